@@ -18,7 +18,14 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def row_batches(frame: DataFrame, size: int) -> Iterator[list[Row]]:
-    """The rows of a parameter table, ``size`` at a time, to bound what one job sends to its tasks."""
+    """A parameter table's rows, ``size`` at a time, to bound what one job sends to its tasks.
+
+    An empty table gives one empty batch, so that callers always build a result with a schema.
+    """
+    head = frame.limit(size + 1).collect()
+    if len(head) <= size:
+        yield head
+        return
     rows = frame.toLocalIterator()
     while batch := list(islice(rows, size)):
         yield batch

@@ -1,6 +1,7 @@
 """Arithmetic on zoneless times. A day is 24 hours, whatever daylight saving does."""
 
 import calendar
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -19,6 +20,11 @@ def within(time: str, start: date, end: date) -> Column:
     return (F.col(time) >= moment(start)) & (F.col(time) < moment(end))
 
 
+def dates_passed(time: str, dates: Iterable[date]) -> Column:
+    """How many of the dates have begun by the time in a column."""
+    return F.expr(" + ".join(f"int(`{time}` >= TIMESTAMP_NTZ '{day}')" for day in dates))
+
+
 def elapsed_days(start: Column, end: Column) -> Column:
     """Whole days from ``start`` to ``end``, floored. ``datediff`` would count midnights instead."""
     gap = end - start

@@ -1,6 +1,7 @@
 """The names given to scores: marketing segments and value tiers."""
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,14 +42,18 @@ def segment_name(recency_score: Column, frequency_score: Column) -> Column:
         for pattern, name in SEGMENT_PATTERNS.items()
         if re.fullmatch(pattern, code)
     ]
-    return F.element_at(F.lit(grid), (recency_score - 1) * SCORE_LEVELS + frequency_score)
+    return F.get(_name_array(grid), (recency_score - 1) * SCORE_LEVELS + frequency_score - 1)
 
 
 def tier_name(quarter: Column) -> Column:
-    """The tier of a quarter numbered from 1 (lowest) to 4."""
-    return F.element_at(F.lit(list(TIERS)), quarter)
+    """The tier of a quarter numbered from 1 (lowest) to 4. Null stays null."""
+    return F.get(_name_array(TIERS), quarter - 1)
 
 
 def tier_number(tier: Column) -> Column:
     """The inverse of :func:`tier_name`."""
-    return F.array_position(F.lit(list(TIERS)), tier)
+    return F.array_position(_name_array(TIERS), tier)
+
+
+def _name_array(names: Iterable[str]) -> Column:
+    return F.split(F.lit(" ".join(names)), " ")

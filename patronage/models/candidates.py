@@ -69,8 +69,7 @@ def candidate_forecasts(
 
 
 def _in_batches(candidates: DataFrame, evaluate: Callable[[list[Row]], DataFrame]) -> DataFrame:
-    results = [evaluate(batch) for batch in row_batches(candidates, _CANDIDATES_PER_JOB)]
-    return union_all(results or [evaluate([])])
+    return union_all(map(evaluate, row_batches(candidates, _CANDIDATES_PER_JOB)))
 
 
 def _usable_models(candidate: Row) -> list[Model]:

@@ -145,20 +145,22 @@ def _population(request: FitRequest, census: list[Row]) -> _Population:
 
 
 def _searches(request: FitRequest, population: _Population) -> list[NewtonSearch]:
-    """One search per starting point."""
+    """The searches of a request: first the one over all parameters, then any special case."""
     penalties = [request.penalty] * len(request.kind.names())
     if request.kind is PurchaseModel:
         penalties[1] /= population.oldest**2
+    if request.start:
+        return [NewtonSearch(request.start.values(), penalties)]
+    if request.kind is PurchaseModel:
         alpha = 2 * population.weeks / max(population.purchases, 1)
         # "Nobody ever leaves" is a local minimum of its own, and on some data the better one.
-        starts = [(2, alpha, 0.3, 3), (2, alpha, 1e-18, 1e-5)]
-    else:
-        v = population.order_values / population.customers * 2 / 3
-        affordable = request.penalty * v**2 <= 1
-        starts = [(3, 3, v) if affordable else (3, 0.5, 0.3 / math.sqrt(request.penalty))]
-    if request.start:
-        starts = [request.start.values()]
-    return [NewtonSearch(start, penalties) for start in starts]
+        without_dropout = NewtonSearch((2, alpha, 1e-18, 1e-5), penalties, free=2)
+        return [NewtonSearch((2, alpha, 0.3, 3), penalties), without_dropout]
+    v = population.order_values / population.customers * 2 / 3
+    if request.penalty * v**2 > 1:
+        # The penalty rules out a v of the size of an order, and a small q makes up for it.
+        return [NewtonSearch((3, 0.5, 0.3 / math.sqrt(request.penalty)), penalties)]
+    return [NewtonSearch((3, 3, v), penalties)]
 
 
 def _search_together(
@@ -183,10 +185,11 @@ def _best_fit(request: FitRequest, population: _Population, searches: list[Newto
     started = [search for search in searches if search.best]
     if not started:
         return Fit(None, math.nan, population.customers, passes, False)
-    winner = min(started, key=lambda search: (not search.converged, search.best.objective))
+    winner = min(started, key=lambda search: search.best.objective)
+    converged = winner.converged and searches[0].converged
     objective = float(winner.best.objective)
     if request.kind is PurchaseModel:
         # The likelihood was evaluated in weeks; changing the unit of time adds a constant.
         objective -= population.purchases / population.customers * math.log(population.oldest)
     model = request.kind(*winner.best.parameters.tolist())
-    return Fit(model, objective, population.customers, passes, winner.converged)
+    return Fit(model, objective, population.customers, passes, converged)

@@ -25,22 +25,23 @@ def fit_by_country(
     spread over all tasks like any other. A country whose search doesn't converge is logged and
     keeps the best parameters found, rather than failing the others.
     """
-    spark = summary.sparkSession
     eligible = (
         summary.groupBy("country")
         .agg(F.count("*").alias("customers"), F.max("t_weeks").alias("oldest"))
         .where((F.col("customers") >= min_customers) & (F.col("oldest") > 0))
     )
-    results = [small_table(spark, [], _SCHEMA)]
-    for batch in row_batches(eligible, _COUNTRIES_PER_JOB):
-        countries = [row.country for row in batch]
-        numbered = summary.withColumn("group", F.array_position(F.lit(countries), F.col("country")))
-        groups = range(1, len(countries) + 1)
-        fits = fit_all(numbered, [FitRequest(PurchaseModel, penalty, Sample(only=g)) for g in groups])
-        rows = []
-        for country, fit in zip(countries, fits):
-            if not fit.converged:
-                _log.warning("The fit for %r didn't converge; it stopped at %s.", country, fit.model)
-            rows.append((country, fit.customers, *fit.model.values(), fit.objective))
-        results.append(small_table(spark, rows, _SCHEMA))
-    return union_all(results)
+    return union_all(
+        _fit_countries(summary, [row.country for row in batch], penalty)
+        for batch in row_batches(eligible, _COUNTRIES_PER_JOB)
+    )
+
+
+def _fit_countries(summary: DataFrame, countries: list[str], penalty: float) -> DataFrame:
+    group = F.array_position(F.lit(countries).cast("array<string>"), F.col("country")) - 1
+    requests = [FitRequest(PurchaseModel, penalty, Sample(only=n)) for n in range(len(countries))]
+    rows = []
+    for country, fit in zip(countries, fit_all(summary.withColumn("group", group), requests)):
+        if not fit.converged:
+            _log.warning("The fit for %r didn't converge; it stopped at %s.", country, fit.model)
+        rows.append((country, fit.customers, *fit.model.values(), fit.objective))
+    return small_table(summary.sparkSession, rows, _SCHEMA)

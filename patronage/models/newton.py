@@ -27,14 +27,16 @@ class NewtonSearch:
     Steps are taken in the logarithms, which keeps the parameters positive. Second derivatives cost
     little next to a pass over the customers, and bring a fit down to about six passes.
     ``proposals`` holds the parameters to evaluate next, and is empty once the search has ended.
+    With ``free``, only that many leading parameters move.
     """
 
-    def __init__(self, start: Sequence[float], penalties: Sequence[float]):
+    def __init__(self, start: Sequence[float], penalties: Sequence[float], free: int | None = None):
         self.proposals = [np.array(start, dtype=float)]
         self.best: Point | None = None
         self.passes = 0
         self.converged = False
         self._penalties = np.array(penalties)
+        self._free = slice(free)
         self._reach = _LONGEST_STEP
         self._expected_gain = np.inf
 
@@ -61,8 +63,8 @@ class NewtonSearch:
         return np.abs(np.log(self.best.parameters)).max() < _LOG_RANGE
 
     def _next_proposals(self, gain: float) -> list[np.ndarray]:
-        curvatures, axes = np.linalg.eigh(self.best.hessian)
-        slopes = axes.T @ self.best.gradient
+        curvatures, axes = np.linalg.eigh(self.best.hessian[self._free, self._free])
+        slopes = axes.T @ self.best.gradient[self._free]
         moves = -slopes / np.maximum(np.abs(curvatures), 1e-14)
         if -slopes @ moves < _GAIN_TOLERANCE and curvatures[0] > -_FLAT_CURVATURE:
             self.converged = True
@@ -73,7 +75,9 @@ class NewtonSearch:
         # Gaining more than expected means a long, flattening slope, so a longer stride is tried too.
         strides = (1, 3) if gain > 1.2 * self._expected_gain else (1,)
         self._expected_gain = -slopes @ moves - curvatures @ moves**2 / 2
-        return [self.best.parameters * np.exp(axes @ moves * stride) for stride in strides]
+        step = np.zeros_like(self.best.parameters)
+        step[self._free] = axes @ moves
+        return [self.best.parameters * np.exp(step * stride) for stride in strides]
 
     def _point(self, parameters: np.ndarray, sums: Sequence[float]) -> Point:
         size = len(parameters)

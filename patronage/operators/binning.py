@@ -2,17 +2,29 @@
 
 Edges are linearly interpolated quantiles, and a value's bin is 1 plus the number of inner edges
 strictly below it. Equal values therefore share a bin. ``ntile`` gives other bins even without ties.
+
+No row lies between an edge and the row just below it, so rows are compared with that row. This
+keeps the rounding of the interpolation out of the result.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.errors import CoincidingEdgesError
+from patronage.frames import row_batches, small_table, union_all
 from patronage.functions.labels import TIERS, tier_name
-from patronage.operators.quantiles import Quantile, even_shares, quantiles
+from patronage.operators.quantiles import (
+    Quantile,
+    as_series,
+    even_shares,
+    quantiles,
+    series_quantiles,
+)
+
+_GROUPS_PER_JOB = 512
 
 
 def quantile_bins(
@@ -23,24 +35,59 @@ def quantile_bins(
     strict: bool = True,
     rank_error: float = 0.0,
 ) -> dict[str, Column]:
-    """For each column, an expression that gives the bin of a row of ``table``, from 1.
+    """For each column, an expression that gives the bin of a row of a stored table, from 1.
 
     The edges become literals, so labelling the rows needs no shuffle. A column with a tie-breaker
     is binned by ordinal rank. If two edges coincide, counting the minimum and maximum, ``strict``
     raises :class:`CoincidingEdgesError`; otherwise some bins stay empty.
     """
     tie_breakers = tie_breakers or {}
-    edges = quantiles(table, columns, even_shares(bins), tie_breakers, rank_error)
-    if strict:
-        for name, points in edges.items():
-            _require_distinct(name, points)
-    return {name: _bin_number(name, tie_breakers.get(name), edges.get(name)) for name in columns}
+    found = quantiles(table, columns, even_shares(bins), tie_breakers, rank_error)
+    numbers = {}
+    for name in columns:
+        edges = found.get(name, [])
+        if strict:
+            _require_distinct(name, edges)
+        numbers[name] = _bin_number(name, tie_breakers.get(name), (e.lower for e in edges[1:-1]))
+    return numbers
+
+
+def with_bins_within(
+    table: DataFrame,
+    group: str,
+    columns: Sequence[str],
+    bins: int,
+    tie_breakers: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Add ``<column>_bin`` to a stored table, with edges taken within each row's group.
+
+    Groups may have any size, since their rows are never brought together. They share their passes,
+    a bounded number at a time. Edges may coincide, as they will in small groups.
+    """
+    tie_breakers = tie_breakers or {}
+    spark = table.sparkSession
+    key_schema = f"group_key {dict(table.dtypes)[group]}, first_series int"
+    edge_schema = ", ".join(f"{c}_edges array<struct<value: double, tie: bigint>>" for c in columns)
 
+    def joined_with(rows: list[tuple], schema: str) -> DataFrame:
+        per_group = F.broadcast(small_table(spark, rows, schema))
+        return table.join(per_group, F.col(group).eqNullSafe(F.col("group_key")))
 
-def bin_of_rank(rows_below: Column, rows: Column, bins: int) -> Column:
-    """The same bins as :func:`quantile_bins`, from the number of strictly smaller values."""
-    passed = [rows_below * bins > (rows - 1) * edge for edge in range(1, bins)]
-    return sum((edge.cast("int") for edge in passed), F.lit(1))
+    def with_edges(batch: list) -> DataFrame:
+        groups = [(row[group], number * len(columns)) for number, row in enumerate(batch)]
+        values = as_series(joined_with(groups, key_schema), columns, tie_breakers, ["first_series"])
+        values = values.withColumn("series", F.col("first_series") + F.col("series"))
+        found = series_quantiles(values, even_shares(bins)[1:-1])
+        edges = {series: [edge.lower for edge in points] for series, points in found.items()}
+        rows = [(key, n, *map(edges.get, range(n, n + len(columns)))) for key, n in groups]
+        return joined_with(rows, f"{key_schema}, {edge_schema}")
+
+    def number(name: str) -> Column:
+        edges = (F.col(f"{name}_edges")[i] for i in range(bins - 1))
+        return _bin_number(name, tie_breakers.get(name), edges).alias(f"{name}_bin")
+
+    batches = row_batches(table.select(group).distinct(), _GROUPS_PER_JOB)
+    return union_all(map(with_edges, batches)).select(*table.columns, *map(number, columns))
 
 
 def with_tiers(
@@ -59,17 +106,12 @@ def _require_distinct(name: str, edges: list[Quantile]) -> None:
         )
 
 
-def _bin_number(name: str, tie_breaker: str | None, edges: list[Quantile] | None) -> Column:
-    """No row lies between an edge and the row just below it, so that row stands in for the edge.
-
-    This keeps the rounding of the interpolation out of the comparison.
-    """
-    if edges is None:
-        return F.lit(None).cast("int")
+def _bin_number(name: str, tie_breaker: str | None, edges: Iterable) -> Column:
+    """1 plus the edges below a row. An edge is a key, or a struct column with the same fields."""
     value, number = F.col(name), F.lit(1)
-    for edge in edges[1:-1]:
-        above = value > edge.lower.value
+    for edge in edges:
+        above = value > edge.value
         if tie_breaker:
-            above |= (value == edge.lower.value) & (F.col(tie_breaker) > edge.lower.tie)
+            above |= (value == edge.value) & (F.col(tie_breaker) > edge.tie)
         number += above.cast("int")
     return F.when(value.isNotNull() & ~F.isnan(value), number)

@@ -13,23 +13,19 @@ lines                  rule                                        used by
 Repeated lines always count, and a cancellation is never netted against its sale.
 """
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.amounts import is_finite, line_total
-from patronage.sources.ledger import LEDGER_TYPES, as_ledger
+from patronage.sources.ledger import LEDGER_COLUMNS, as_ledger
 
 CANCELLATION_MARK = "C"
 
 
 def is_complete() -> Column:
     """Whether all eight columns hold a value, and the numbers are finite. Empty text is a value."""
-    present = [F.col(name).isNotNull() for name in LEDGER_TYPES]
-    ordinary = [is_finite(name) for name, kind in LEDGER_TYPES.items() if kind == "double"]
-    return reduce(and_, present + ordinary)
+    present = [f"{name} IS NOT NULL" for name in LEDGER_COLUMNS]
+    return F.expr(" AND ".join(present)) & is_finite("quantity") & is_finite("unit_price")
 
 
 def is_cancellation() -> Column:

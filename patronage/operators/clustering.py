@@ -1,16 +1,16 @@
 """Clusters of customers who behave alike, as a data-driven alternative to the segment grid."""
 
-from collections.abc import Mapping, Sequence
-
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.errors import FitError
-from patronage.functions.labels import SEGMENTS
 from patronage.operators.rfm import METRICS
 from patronage.session import materialize
 
 _AXES = ("x", "y", "z")
+# With ten segments this bounds the coarse grid to 10 * 25**3 cells, of which few are occupied.
+_GRID_STEPS = 24
 
 
 def behaviour_clusters(
@@ -19,17 +19,16 @@ def behaviour_clusters(
     """Each customer's metrics and ``cluster_id``, by k-means started from their segments.
 
     A customer's point is their recency, log frequency and log spend, each scaled to run from 0
-    to 1. No pass can raise the sum of squared distances, so the clusters are at least as tight as
-    the segments, and need no random start. The search ends when at most ``unsettled_share`` of the
-    customers are nearer to another cluster's centre than to their own.
+    to 1. No step can raise the sum of squared distances, so the clusters are at least as tight as
+    the segments, and need no random start. Passes over all customers go on until at most
+    ``unsettled_share`` of them are nearer to another cluster's centre than to their own.
     """
     points = materialize(_scaled_points(segments))
-    segment_no = F.col("segment_no")
-    centres, _ = _regroup(points, segment_no, segment_no)
-    if not centres:
-        return points.select("customer_id", *METRICS, segment_no.alias("cluster_id"))
+    centres = _starting_centres(points, max_passes)
+    if not len(centres):
+        return points.select("customer_id", *METRICS, F.lit(0).alias("cluster_id"))
     cluster = _nearest(centres)
-    centres, _ = _regroup(points, segment_no, cluster)
+    centres, _ = _regroup(points, cluster, cluster)
     for _ in range(max_passes):
         nearest = _nearest(centres)
         centres, moved_share = _regroup(points, cluster, nearest)
@@ -46,11 +45,28 @@ def _scaled_points(segments: DataFrame) -> DataFrame:
         (F.lit(0.0) if low == high else (value - low) / (high - low)).alias(axis)
         for axis, value, (low, high) in zip(_AXES, coordinates, ranges)
     ]
-    segment_no = F.array_position(F.lit(list(SEGMENTS)), F.col("segment")).cast("int") - 1
-    return segments.select("customer_id", *METRICS, segment_no.alias("segment_no"), *scaled)
+    return segments.select("customer_id", *METRICS, "segment", *scaled)
+
+
+def _starting_centres(points: DataFrame, max_steps: int) -> dict[int, list[float]]:
+    """Take the long first part of the search on a coarse grid, moving whole cells of a segment."""
+    cells = (
+        points.groupBy("segment", *(F.floor(F.col(axis) * _GRID_STEPS) for axis in _AXES))
+        .agg(F.count("*").alias("size"), *(F.avg(axis).alias(axis) for axis in _AXES))
+        .toArrow()
+    )
+    means, sizes = np.column_stack([cells[axis] for axis in _AXES]), cells["size"].to_numpy()
+    labels = np.unique(cells["segment"].to_pylist(), return_inverse=True)[1]
+    centres = []
+    for _ in range(max_steps if len(sizes) else 0):
+        centres = [np.average(means, 0, sizes * (labels == label)) for label in np.unique(labels)]
+        previous, labels = labels, ((means[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+        if (labels == previous).all():
+            break
+    return {number: centre.tolist() for number, centre in enumerate(centres)}
 
 
-def _regroup(points: DataFrame, old: Column, new: Column) -> tuple[dict[int, Sequence], float]:
+def _regroup(points: DataFrame, old: Column, new: Column) -> tuple[dict[int, list[float]], float]:
     """The centres of the new clusters, and the share of customers who aren't in their old one."""
     clusters = (
         points.select(*_AXES, old.alias("old"), new.alias("new"))
@@ -62,15 +78,15 @@ def _regroup(points: DataFrame, old: Column, new: Column) -> tuple[dict[int, Seq
         )
         .collect()
     )
-    moved_share = sum(row.moved for row in clusters) / max(sum(row.size for row in clusters), 1)
+    moved_share = sum(row.moved for row in clusters) / sum(row.size for row in clusters)
     return {row.new: row.centre for row in clusters}, moved_share
 
 
-def _nearest(centres: Mapping[int, Sequence[float]]) -> Column:
+def _nearest(centres: dict[int, list[float]]) -> Column:
     """The number of the nearest centre. The point's own squared length doesn't affect the order."""
     options = ", ".join(
-        f"named_struct('distance', {cx**2 + cy**2 + cz**2!r}D"
-        f" - 2 * (x * {cx!r}D + y * {cy!r}D + z * {cz!r}D), 'number', {number})"
+        f"struct({cx**2 + cy**2 + cz**2!r}D - 2 * (x * {cx!r}D + y * {cy!r}D + z * {cz!r}D)"
+        f" AS distance, {number} AS number)"
         for number, (cx, cy, cz) in centres.items()
     )
     return F.expr(f"array_min(array({options})).number")

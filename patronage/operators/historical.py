@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from patronage.operators.binning import with_tiers
 from patronage.operators.cleaning import order_lines
 from patronage.operators.customers import customer_totals
-from patronage.operators.ranking import top, with_running_totals
+from patronage.operators.ranking import top, with_rank
 from patronage.session import materialize
 
 PROFIT_RATE = 0.10
@@ -103,13 +103,13 @@ def least_valuable(values: DataFrame, count: int) -> DataFrame:
 
 def value_ranking(values: DataFrame) -> DataFrame:
     """Every customer's place, and the share of all value held by the places up to theirs."""
-    rows = values.select("customer_id", "total_price", "cltv", F.lit(1).alias("customers"))
-    return with_running_totals(rows, _by_value(), ["customers", "cltv"]).select(
+    rows = values.select("customer_id", "total_price", "cltv")
+    return with_rank(rows, _by_value(), running_share_of="cltv").select(
         "customer_id",
-        F.col("running_customers").alias("place"),
+        F.col("rank").alias("place"),
         "total_price",
         "cltv",
-        F.try_divide("running_cltv", "overall_cltv").alias("cumulative_share"),
+        F.col("running_share").alias("cumulative_share"),
     )
 
 

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.functions.dates import add_months, moment, within
+from patronage.functions.dates import add_months, dates_passed, within
 from patronage.operators import rfm
 from patronage.operators.cleaning import sale_lines
 from patronage.operators.customers import combine_totals, customer_invoices
@@ -78,25 +78,24 @@ def _trailing_totals(lines: DataFrame, dates: Sequence[date], months: int) -> Da
     are copied to the single runs only at the end, within the customer's own task.
     """
     starts = [add_months(day, -months) for day in dates]
-    ranged = (
-        lines.where(within("invoice_ts", starts[0], dates[-1]))
-        .withColumns({"first_run": _dates_passed(dates), "last_run": _dates_passed(starts) - 1})
-        .where("first_run <= last_run")
+    ranged = lines.where(within("invoice_ts", starts[0], dates[-1])).withColumns(
+        {
+            "first_run": dates_passed("invoice_ts", dates),
+            "last_run": dates_passed("invoice_ts", starts) - 1,
+        }
     )
     # An invoice whose lines fall in several ranges is counted by the first range that has the run.
     pieces = Window.partitionBy("customer_id", "invoice_id").orderBy("first_run", "last_run")
     invoices = customer_invoices(ranged, "first_run", "last_run").withColumn(
         "counted_until", F.lag("last_run", default=-1).over(pieces)
     )
+    # A line between two runs that are more than the period apart has an empty range.
+    runs = F.when(F.col("first_run") <= F.col("last_run"), F.sequence("first_run", "last_run"))
     is_uncounted = F.col("run") > F.col("counted_until")
     per_run = (
         combine_totals(invoices, "first_run", "last_run", "counted_until")
         .repartition("customer_id")
-        .withColumn("run", F.explode(F.sequence("first_run", "last_run")))
+        .withColumn("run", F.explode(runs))
         .withColumn("total_transaction", F.when(is_uncounted, F.col("total_transaction")))
     )
     return combine_totals(per_run, "run").withColumn("as_of", F.lit(list(dates))[F.col("run")])
-
-
-def _dates_passed(dates: Sequence[date]) -> Column:
-    return sum((F.col("invoice_ts") >= moment(day)).cast("int") for day in dates)

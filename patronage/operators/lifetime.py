@@ -16,7 +16,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.dates import DAYS_PER_WEEK, elapsed_days, moment
+from patronage.functions.dates import DAYS_PER_WEEK, dates_passed, elapsed_days, moment
 from patronage.operators.cleaning import paid_lines
 from patronage.operators.customers import (
     PURCHASE_COLUMNS,
@@ -91,7 +91,7 @@ def summarize_as_known_on(ledger: DataFrame, feed: DataFrame, dates: Sequence[da
     """
     dates = sorted(dates)
     posted = distinct_lines(paid_lines(feed), "posted_at", *PURCHASE_COLUMNS)
-    first_run = sum((F.col("posted_at") >= moment(day)).cast("int") for day in dates)
+    first_run = dates_passed("posted_at", dates)
     lines = (
         paid_lines(ledger)
         .select(*PURCHASE_COLUMNS, F.lit(0).alias("first_run"))

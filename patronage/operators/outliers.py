@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from patronage.frames import small_table
 from patronage.operators.cleaning import paid_lines
-from patronage.operators.quantiles import series_quantiles, value_counts
+from patronage.operators.quantiles import quantiles, series_quantiles, value_counts
 
 CAPPED_COLUMNS = ("quantity", "unit_price")
 LIMITS_SCHEMA = "column_name string, p01 double, p99 double, low_limit double, up_limit double"
@@ -104,30 +104,17 @@ def limits_report(lines: DataFrame) -> DataFrame:
     return limits.join(outside, "column_name", "left").fillna(0, ["lines_below", "lines_above"])
 
 
-def estimate_limits(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Limits from fixed-size sketches, for when nearly every price is different.
+def estimate_limits(lines: DataFrame, rank_error: float = 0.0005) -> DataFrame:
+    """The limits and ``line_count`` from fixed-size histograms, for when few values repeat.
 
-    Each percentile's rank is off by at most ``1 / accuracy`` of the lines.
+    No table of distinct values is kept. Each percentile's rank is off by at most ``rank_error``.
     """
-    shares = [float(share) for share in _SHARES]
-    sketches = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("line_count"),
-            F.percentile_approx(name, shares, accuracy).alias("percentiles"),
-        )
-        for name in CAPPED_COLUMNS
-    ]
-    sketched = lines.agg(F.array(*sketches).alias("sketches")).select(F.inline("sketches"))
-    limits = Limits(F.col("percentiles")[0], F.col("percentiles")[1])
-    return sketched.select(
-        "column_name",
-        "line_count",
-        limits.p01.alias("p01"),
-        limits.p99.alias("p99"),
-        limits.low.alias("low_limit"),
-        limits.up.alias("up_limit"),
-    )
+    found = quantiles(lines, CAPPED_COLUMNS, _SHARES, rank_error=rank_error)
+    limits = {name: Limits(low.value, high.value) for name, (low, high) in found.items()}
+    line_count = max((low.rows for low, _ in found.values()), default=0)
+    table = limits_table(lines.sparkSession, limits)
+    name, *numbers = table.columns
+    return table.select(name, F.lit(line_count).cast("long").alias("line_count"), *numbers)
 
 
 def _by_column(limits: Mapping[int, Limits]) -> dict[str, Limits]:

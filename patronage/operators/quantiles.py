@@ -6,24 +6,27 @@ running counts tell which cells hold the wanted positions. Each further pass spl
 cells, until the position is at the known end of a cell or in a cell of equal values.
 
 A pass is one aggregation with map-side combining, so repeated values cost nothing, and only the
-few cells around the wanted positions are collected. Whole numbers usually take one pass, and a
-billion distinct amounts three.
+few cells around the wanted positions are collected. Whole numbers usually take one pass, ten
+million distinct amounts two, and a hundred billion three.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.frames import small_table
 from patronage.functions.amounts import is_finite
 from patronage.session import materialize
 
-_CELLS_PER_E_FOLD = 256
+_CELLS_PER_E_FOLD = 512
 _CELLS_PER_SPLIT = 16_384
+# A cell with at most this many rows is split right down to its single keys.
+_LAST_SPLIT_ROWS = 65_536
 
 
 class Key(NamedTuple):
@@ -34,11 +37,12 @@ class Key(NamedTuple):
 
 
 class Quantile(NamedTuple):
-    """A position in the sorted rows, ``fraction`` of the way from one row to the next."""
+    """A position among ``rows`` sorted rows, ``fraction`` of the way from one row to the next."""
 
     lower: Key
     upper: Key
     fraction: float
+    rows: int
 
     @property
     def value(self) -> float:
@@ -62,9 +66,9 @@ class _Cell(NamedTuple):
 
     def key_at(self, position: int, rank_error: float) -> Key | None:
         """The key at a position, or within the allowed error of it, if the bounds tell."""
-        first, last = Key(self.low, self.low_tie), Key(self.high, self.high_tie)
         if self.low != self.high and self.low_tie != self.high_tie:
             return None
+        first, last = Key(self.low, self.low_tie), Key(self.high, self.high_tie)
         distance, nearest = min(
             (position - self.start, first), (self.start + self.cell_rows - 1 - position, last)
         )
@@ -76,6 +80,35 @@ _CELL_SCHEMA = (
     "low double, high double, low_tie bigint, high_tie bigint"
 )
 
+# A cell number that rises with the value. No double has a logarithm below -745.
+_LOGARITHMIC_CELL = f"""
+    CASE WHEN value = 0 THEN 0
+    ELSE floor(signum(value) * (ln(abs(value)) + 746) * {_CELLS_PER_E_FOLD}) END"""
+
+# A cell number within a larger cell: by value if its values differ, else by tie-breaker.
+_PARTS = f"if(cell_rows <= {_LAST_SPLIT_ROWS}, {2**62}, {_CELLS_PER_SPLIT})"
+_LINEAR_CELL = f"""
+    CASE WHEN low < high THEN floor((value - low) / (high - low) * {_PARTS})
+    ELSE tie div greatest(1, high_tie div {_PARTS} - low_tie div {_PARTS}) END"""
+
+# One pass: count the values per cell, place each cell after its earlier siblings, and keep the
+# cells at or next to a wanted position.
+_PASS = """
+    WITH counted AS (
+        SELECT series, series_rows, start, {cell} AS cell, sum(weight) AS cell_rows,
+            min(value) AS low, max(value) AS high, min(tie) AS low_tie, max(tie) AS high_tie
+        FROM {{values}} GROUP BY ALL
+    ), placed AS (
+        SELECT series, coalesce(series_rows, sum(cell_rows) OVER siblings) AS series_rows,
+            start - cell_rows + sum(cell_rows) OVER so_far AS start,
+            cell_rows, low, high, low_tie, high_tie
+        FROM counted
+        WINDOW so_far AS (PARTITION BY series, start ORDER BY cell ROWS UNBOUNDED PRECEDING),
+            siblings AS (PARTITION BY series, start ORDER BY cell
+                ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+    )
+    SELECT * FROM placed WHERE {near}"""
+
 
 def even_shares(parts: int) -> list[Fraction]:
     """The shares that cut a population into equal parts, from 0 to 1."""
@@ -95,113 +128,78 @@ def quantiles(
     columns, a whole-number column that orders their equal values. With a ``rank_error``, a position
     may be off by that share of the rows, which saves passes. Columns without values are left out.
     """
-    values = _stack(table, columns, tie_breakers or {}).withColumn("weight", F.lit(1))
-    found = series_quantiles(values, shares, rank_error)
+    found = series_quantiles(as_series(table, columns, tie_breakers), shares, rank_error)
     return {columns[series]: points for series, points in found.items()}
 
 
+def as_series(
+    table: DataFrame,
+    columns: Sequence[str],
+    tie_breakers: Mapping[str, str] | None = None,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """The columns' finite values as rows of ``series`` (the column's index), ``value, tie, weight``."""
+    ties = {name: f"`{tie}`" for name, tie in (tie_breakers or {}).items()}
+    entries = ", ".join(
+        f"struct({series} AS series, double(`{name}`) AS value, bigint({ties.get(name, 0)}) AS tie)"
+        for series, name in enumerate(columns)
+    )
+    return table.selectExpr(*keep, f"inline(array({entries}))", "1 AS weight").where(
+        is_finite("value")
+    )
+
+
 def value_counts(table: DataFrame, columns: Sequence[str], *by: str) -> DataFrame:
-    """How often each finite value occurs, stored as input for :func:`series_quantiles`.
+    """Like :func:`as_series`, but stored, and with one weighted row per distinct value.
 
-    ``series`` is the column's index. Quantities and prices repeat so much that one scan of the
-    ledger leaves a tiny table for all later passes.
+    Quantities and prices repeat so much that one scan of the ledger leaves a tiny table for all
+    later passes.
     """
-    values = _stack(table, columns, {}, *by)
-    return materialize(values.groupBy(*values.columns).agg(F.count("*").alias("weight")))
+    values = as_series(table, columns, keep=by).groupBy(*by, "series", "value", "tie")
+    return materialize(values.agg(F.sum("weight").alias("weight")))
 
 
 def series_quantiles(
     values: DataFrame, shares: Sequence[Fraction], rank_error: float = 0.0
 ) -> dict[int, list[Quantile]]:
-    """The quantiles of each of a few numbered series, from rows of ``series, value, tie, weight``."""
-    whole = values.withColumns({"start": F.lit(0), "series_rows": F.lit(None).cast("long")})
-    cells = _cells_near(whole, _logarithmic_cell(), shares)
-    targets = {cell.series: [(cell.series_rows - 1) * share for share in shares] for cell in cells}
-    missing = {
-        (series, nearby(target))
-        for series in targets
-        for target in targets[series]
-        for nearby in (math.floor, math.ceil)
-    }
-    keys = {}
-    while missing:
+    """The quantiles of each series in rows like those of :func:`as_series`.
+
+    A few cells per series and share are collected and broadcast, so callers bound the series.
+    """
+    whole = values.selectExpr("*", "0 AS start", "bigint(NULL) AS series_rows")
+    cells = _cells_near(whole, _LOGARITHMIC_CELL, shares)
+    sizes = {cell.series: cell.series_rows for cell in cells}
+    targets = {series: [(size - 1) * share for share in shares] for series, size in sizes.items()}
+    keys = defaultdict(dict)
+    while cells:
         unsettled = set()
-        for series, position in missing:
-            cell = next(cell for cell in cells if cell.series == series and cell.holds(position))
-            if key := cell.key_at(position, rank_error):
-                keys[series, position] = key
-            else:
-                unsettled.add(cell)
-        missing -= keys.keys()
-        if unsettled:
-            cells = _cells_near(_rows_in(values, unsettled), _linear_cell(), shares)
+        for cell in cells:
+            wanted = {nearby(t) for t in targets[cell.series] for nearby in (math.floor, math.ceil)}
+            for position in filter(cell.holds, wanted):
+                if key := cell.key_at(position, rank_error):
+                    keys[cell.series][position] = key
+                else:
+                    unsettled.add(cell)
+        cells = _cells_near(_rows_in(values, unsettled), _LINEAR_CELL, shares) if unsettled else []
     return {
         series: [
-            Quantile(keys[series, math.floor(t)], keys[series, math.ceil(t)], float(t % 1))
+            Quantile(found[math.floor(t)], found[math.ceil(t)], float(t % 1), sizes[series])
             for t in targets[series]
         ]
-        for series in targets
+        for series, found in keys.items()
     }
 
 
-def _stack(
-    table: DataFrame, columns: Sequence[str], tie_breakers: Mapping[str, str], *others: str
-) -> DataFrame:
-    entries = [
-        F.struct(
-            F.lit(series).alias("series"),
-            F.col(name).cast("double").alias("value"),
-            (F.col(tie_breakers[name]) if name in tie_breakers else F.lit(0))
-            .cast("long")
-            .alias("tie"),
-        )
-        for series, name in enumerate(columns)
-    ]
-    return table.select(*others, F.inline(F.array(*entries))).where(is_finite("value"))
-
-
-def _logarithmic_cell() -> Column:
-    """A cell number that rises with the value. No double has a logarithm below -745."""
-    magnitude = F.floor((F.log(F.abs("value")) + 746) * _CELLS_PER_E_FOLD)
-    return F.when(F.col("value") > 0, magnitude).when(F.col("value") < 0, -magnitude).otherwise(0)
-
-
-def _linear_cell() -> Column:
-    """A cell number within a larger cell: by value if its values differ, else by tie-breaker."""
-    return F.expr(
-        f"""CASE WHEN low < high THEN floor((value - low) / (high - low) * {_CELLS_PER_SPLIT})
-            ELSE tie div greatest(
-                1, high_tie div {_CELLS_PER_SPLIT} - low_tie div {_CELLS_PER_SPLIT}
-            ) END"""
-    )
-
-
 def _rows_in(values: DataFrame, cells: set[_Cell]) -> DataFrame:
-    """The values inside the given cells. There are at most two cells per series and share."""
     bounds = F.broadcast(small_table(values.sparkSession, cells, _CELL_SCHEMA))
     inside = "value BETWEEN low AND high AND tie BETWEEN low_tie AND high_tie"
     return values.join(bounds, "series").where(inside)
 
 
-def _cells_near(values: DataFrame, cell_number: Column, shares: Sequence[Fraction]) -> list[_Cell]:
-    """Count the values per cell and fetch the cells at or next to a wanted position."""
-    counted = values.groupBy("series", "series_rows", "start", cell_number.alias("cell")).agg(
-        F.sum("weight").alias("cell_rows"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-        F.min("tie").alias("low_tie"),
-        F.max("tie").alias("high_tie"),
-    )
-    siblings = Window.partitionBy("series", "start").orderBy("cell")
-    all_siblings = siblings.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = counted.withColumns(
-        {
-            "start": F.col("start") + F.sum("cell_rows").over(siblings) - F.col("cell_rows"),
-            "series_rows": F.coalesce("series_rows", F.sum("cell_rows").over(all_siblings)),
-        }
-    )
+def _cells_near(values: DataFrame, cell: str, shares: Sequence[Fraction]) -> list[_Cell]:
     near = " OR ".join(
         f"(series_rows - 1) * {float(share)!r}D BETWEEN start - 1 AND start + cell_rows"
         for share in shares
     )
-    return [_Cell(*row) for row in placed.where(near).select(*_Cell._fields).collect()]
+    cells = values.sparkSession.sql(_PASS.format(cell=cell, near=near), values=values)
+    return [_Cell(*row) for row in cells.collect()]

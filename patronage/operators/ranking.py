@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from patronage.session import materialize
@@ -22,57 +22,37 @@ def top_per_group(table: DataFrame, group: str, count: int, order: Order) -> Dat
     return table.withColumn("place", place).where(F.col("place") <= count)
 
 
-def with_rank(table: DataFrame, order: Order, within: Sequence[str] = ()) -> DataFrame:
-    """Add each row's ``rank`` from 1, and ``group_rows``, the size of its group or of the table.
+def with_rank(table: DataFrame, order: Order, running_share_of: str | None = None) -> DataFrame:
+    """Add each row's ``rank`` from 1 to a stored table. ``order`` must leave no ties.
 
-    ``order`` must leave no ties. The rows are sorted into slices, which a large group spans many
-    of, and a row's rank is its number in its slice plus the rows of the earlier slices.
-    """
-    sliced = _sorted_slices(table, [*within, *order])
-    keys = [*within, "slice"]
-    slices = sliced.groupBy(*keys).agg(F.count("*").alias("size"), F.max("serial").alias("last"))
-    so_far, overall = _running_frames(within)
-    shifts = slices.select(
-        *keys,
-        (F.sum("size").over(so_far) - F.col("last")).alias("shift"),
-        F.sum("size").over(overall).alias("group_rows"),
-    )
-    ranked = sliced.join(shifts, keys).withColumn("rank", F.col("serial") + F.col("shift"))
-    return ranked.select(*table.columns, "rank", "group_rows")
-
-
-def with_running_totals(table: DataFrame, order: Order, columns: Sequence[str]) -> DataFrame:
-    """Add ``running_<column>``, the sum up to and including each row, and ``overall_<column>``.
+    With ``running_share_of``, also add ``running_share``: that column's sum up to and including
+    the row, divided by its sum over all rows. It ends at exactly 1.
 
-    ``order`` must leave no ties. Each slice sums its own rows and starts from the total of the
-    earlier slices. The last running total equals the overall one to the bit.
+    The rows are sorted into slices, one per shuffle partition. Each slice counts and sums its own
+    rows, starting from the totals of the slices before it. Only those totals, one row per slice,
+    pass through a single task and are broadcast.
     """
-    sliced = _sorted_slices(table, order)
-    slices = sliced.groupBy("slice").agg(*(F.sum(name).alias(name) for name in columns))
-    so_far, overall = _running_frames(())
-    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    ordered = table.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Slice borders come from a sample, so the slices are stored to fix them for both readers.
+    numbering = {"slice": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    sliced = materialize(ordered.withColumns(numbering))
+
+    amount = F.col(running_share_of) if running_share_of else F.lit(0)
+    slices = sliced.groupBy("slice").agg(
+        F.count("*").alias("size"), F.max("serial").alias("last"), F.sum(amount).alias("amount")
+    )
     starts = slices.select(
         "slice",
-        *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"running_{c}") for c in columns),
-        *(F.sum(c).over(overall).alias(f"overall_{c}") for c in columns),
+        (F.sum("size").over(_slices_until(Window.currentRow)) - F.col("last")).alias("shift"),
+        F.coalesce(F.sum("amount").over(_slices_until(-1)), F.lit(0)).alias("sum_before"),
+        F.sum("amount").over(_slices_until(Window.unboundedFollowing)).alias("sum_overall"),
     )
-    in_slice = Window.partitionBy("slice").orderBy("serial")
-    running = {f"running_{c}": F.col(f"running_{c}") + F.sum(c).over(in_slice) for c in columns}
-    # There is one start per shuffle partition.
-    return sliced.join(F.broadcast(starts), "slice").withColumns(running).drop("slice", "serial")
-
-
-def _sorted_slices(table: DataFrame, order: Order) -> DataFrame:
-    """Sorted rows with their ``slice`` and a ``serial`` that counts up by one within it.
-
-    Slice borders come from a sample, so the result is stored to fix them for all its readers.
-    """
-    ordered = table.repartitionByRange(*order).sortWithinPartitions(*order)
-    numbering = {"slice": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
-    return materialize(ordered.withColumns(numbering))
+    added = [(F.col("serial") + F.col("shift")).alias("rank")]
+    if running_share_of:
+        in_slice = F.sum(amount).over(Window.partitionBy("slice").orderBy("serial"))
+        added.append(F.try_divide(F.col("sum_before") + in_slice, "sum_overall").alias("running_share"))
+    return sliced.join(F.broadcast(starts), "slice").select(*table.columns, *added)
 
 
-def _running_frames(within: Sequence[str]) -> tuple:
-    """Windows over a table with one row per slice: up to a slice, and over all of them."""
-    so_far = Window.partitionBy(*within).orderBy("slice")
-    return so_far, so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _slices_until(end: int) -> WindowSpec:
+    return Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, end)

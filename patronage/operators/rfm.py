@@ -8,19 +8,20 @@ customers share a frequency that it is scored by ordinal rank, ties going by cus
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.dates import elapsed_days, moment
 from patronage.functions.labels import SCORE_LEVELS, SEGMENTS, score_code, segment_name
-from patronage.operators.binning import bin_of_rank, quantile_bins
+from patronage.operators.binning import quantile_bins, with_bins_within
 from patronage.operators.cleaning import sale_lines
 from patronage.operators.customers import customer_totals, home_countries
 from patronage.operators.ranking import top_per_group, with_rank
 from patronage.session import materialize
 
 METRICS = ("recency", "frequency", "monetary")
-FREQUENCY_ORDER = ("frequency", "customer_id")
+
+_TIE_BREAKERS = {"frequency": "customer_id"}
 
 
 def metrics_from_totals(totals: DataFrame, as_of: date | Column, *others: str) -> DataFrame:
@@ -59,22 +60,16 @@ def with_scores(metrics: DataFrame, strict: bool = True, rank_error: float = 0.0
 
 
 def with_segments_within(metrics: DataFrame, group: str) -> DataFrame:
-    """Add ``segment`` to a stored table of metrics, scoring each group against itself.
+    """Add ``segment`` to a stored table of metrics, scoring each group against itself."""
+    binned = with_bins_within(metrics, group, ["recency", "frequency"], SCORE_LEVELS, _TIE_BREAKERS)
+    segment = segment_name(_reversed(F.col("recency_bin")), F.col("frequency_bin"))
+    return binned.select(*metrics.columns, segment.alias("segment"))
 
-    There may be any number of groups, of any size. Edges may coincide, as they will in small ones.
-    """
-    ranked = with_rank(metrics, FREQUENCY_ORDER, within=[group])
-    # A group has at most one row per day here.
-    days = metrics.groupBy(group, "recency").count()
-    up_to_day = F.sum("count").over(Window.partitionBy(group).orderBy("recency"))
-    days = days.select(group, "recency", (up_to_day - F.col("count")).alias("more_recent"))
-
-    size = F.col("group_rows")
-    segment = segment_name(
-        _reversed(bin_of_rank(F.col("more_recent"), size, SCORE_LEVELS)),
-        bin_of_rank(F.col("rank") - 1, size, SCORE_LEVELS),
-    )
-    return ranked.join(days, [group, "recency"]).select(*metrics.columns, segment.alias("segment"))
+
+def with_frequency_rank(metrics: DataFrame) -> DataFrame:
+    """Add to a stored table of metrics the ordinal rank that the frequency score is a bin of."""
+    ranked = with_rank(metrics, ["frequency", _TIE_BREAKERS["frequency"]])
+    return ranked.withColumnRenamed("rank", "frequency_rank")
 
 
 def segment_customers(ledger: DataFrame, as_of: date, strict: bool = True) -> DataFrame:
@@ -140,8 +135,7 @@ def favourite_products(ledger: DataFrame, segments: DataFrame, count: int) -> Da
 def _scores(
     metrics: DataFrame, names: Sequence[str], strict: bool, rank_error: float = 0.0
 ) -> dict[str, Column]:
-    tie_breakers = {"frequency": "customer_id"}
-    bins = quantile_bins(metrics, names, SCORE_LEVELS, tie_breakers, strict, rank_error)
+    bins = quantile_bins(metrics, names, SCORE_LEVELS, _TIE_BREAKERS, strict, rank_error)
     return {**bins, "recency": _reversed(bins["recency"])}
 
 

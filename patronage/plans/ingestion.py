@@ -1,12 +1,13 @@
 """Jobs that bring lines into stored tables. Running any of them again doubles no line."""
 
 from collections.abc import Collection
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.functions.dates import add_months, month_start, within
+from patronage.functions.dates import moment, month_start
 from patronage.operators.cleaning import order_lines
 from patronage.operators.customers import PURCHASE_COLUMNS
 from patronage.operators.merging import missing_lines
@@ -18,6 +19,8 @@ from patronage.sources.csv_lines import parse_csv_lines, read_csv_lines
 from patronage.sources.feed import distinct_lines
 from patronage.sources.ledger import LEDGER_COLUMNS, LEDGER_SCHEMA, as_ledger
 
+_LOAD_NAME = "%Y-%m-%dT%H%M%S.%f"
+
 
 class Load(NamedTuple):
     """What a load stored: the typed lines, and what it set aside, with reasons."""
@@ -89,17 +92,21 @@ def merge_into_ledger(sheet: DataFrame, folder: str) -> DataFrame:
 def update_customer_totals(ledger: DataFrame, feed: DataFrame, folder: str) -> DataFrame:
     """Bring a stored table of customer totals up to date, and return it.
 
-    The ledger is the first load, and each calendar month of the feed's postings is another. Loads
-    that were applied before are skipped, so a stopped job resumes at the first unfinished one.
-    Pass only months that are over: lines posted later in an applied month would be skipped too.
+    The ledger is the first load, and each calendar month of the feed's postings is another. A load
+    is named after its last posting, so a stopped job resumes at the first unfinished load, and a
+    month that was still open last time gets one more load with the lines posted since.
     """
     table = CustomerTotalsTable(ledger.sparkSession, folder)
     table.apply("ledger", order_lines(ledger))
-    orders = order_lines(feed)
-    months = feed.select(month_start("posted_at").alias("start")).distinct()
-    for start in sorted(row.start for row in months.collect()):
-        posted = orders.where(within("posted_at", start, add_months(start, 1)))
-        table.apply(f"{start:%Y-%m}", distinct_lines(posted, *PURCHASE_COLUMNS))
+    applied = [datetime.strptime(name, _LOAD_NAME) for name in table.loads() if name != "ledger"]
+    since = max(applied, default=datetime.min)
+
+    posted_at, orders = F.col("posted_at"), order_lines(feed)
+    months = feed.where(posted_at > moment(since)).groupBy(month_start("posted_at"))
+    for until in sorted(row.until for row in months.agg(F.max(posted_at).alias("until")).collect()):
+        posted = orders.where((posted_at > moment(since)) & (posted_at <= moment(until)))
+        table.apply(until.strftime(_LOAD_NAME), distinct_lines(posted, *PURCHASE_COLUMNS))
+        since = until
     return table.read().withColumn("total_price", F.col("total_price").cast("double"))
 
 

@@ -14,7 +14,7 @@ from patronage.operators.history import (
     trailing_segments,
 )
 from patronage.plans.segmentation import segment_runs
-from patronage.sinks.run_table import RunTable
+from patronage.sinks.run_table import RunTable, sequence_label
 
 _RUNS_PER_JOB = 24
 
@@ -36,26 +36,33 @@ def backfill_segments(
     return _dated(runs, _labels(dates))
 
 
-def update_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the folder's new segmentation runs into its history table, and return the history.
+def update_history(spark: SparkSession, folder: str, rebuild: bool = False) -> DataFrame:
+    """Merge the folder's latest segmentation run into its history table, and return the history.
 
-    The first call stores the history of all runs but the latest in one pass. From then on each
-    later run is merged into the version before it, so calling this again changes nothing.
+    The history of the earlier runs is stored first, in one pass, unless the previous call has left
+    it behind. Calling this again without a new run changes nothing. After replacing a run that was
+    already merged, pass ``rebuild``.
     """
     runs = segment_runs(spark, folder)
-    history = RunTable(spark, f"{folder}/history", HISTORY_SCHEMA, "merged_until")
+    history = RunTable(spark, f"{folder}/history", HISTORY_SCHEMA, "version")
     labels = runs.finished()
-    merged_until = max(history.finished(), default="")
-    if not merged_until and len(labels) > 1:
-        earlier = labels[:-1]
-        dates = [date.fromisoformat(label) for label in earlier]
-        merged_until = earlier[-1]
-        history.write(merged_until, segment_history(_dated(runs, earlier), dates))
-    for label in labels:
-        if label > merged_until:
-            merged = merge_run(history.latest(), runs.rows([label]), date.fromisoformat(label))
-            history.write(label, merged)
-    return history.latest()
+    if not labels:
+        return history.rows([])
+    earlier, latest = labels[:-1], labels[-1]
+    stored = [] if rebuild else history.finished()
+    before, after = _history_version(earlier), _history_version(labels)
+    if after not in stored:
+        if earlier and before not in stored:
+            dates = [date.fromisoformat(label) for label in earlier]
+            history.write(before, segment_history(_dated(runs, earlier), dates))
+        so_far = history.rows([before] if earlier else [])
+        history.write(after, merge_run(so_far, runs.rows([latest]), date.fromisoformat(latest)))
+    return history.rows([after])
+
+
+def _history_version(labels: Sequence[str]) -> str:
+    """Named by the last run and the number of runs, so that a run backfilled later is noticed."""
+    return f"{max(labels, default='')}_{sequence_label(len(labels))}"
 
 
 def _labels(dates: Sequence[date]) -> list[str]:

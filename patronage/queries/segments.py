@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators import profiling, rfm
 from patronage.operators.clustering import behaviour_clusters
-from patronage.operators.ranking import with_rank
 from patronage.plans import segmentation
 from patronage.queries.retailer import END_OF_2010, END_OF_WAREHOUSE, ledger_2010, table
 from patronage.session import materialize, scratch_folder
@@ -63,8 +62,7 @@ def first_customers_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordinal rank behind the frequency score, which shows why equal frequencies score apart."""
-    ranked = with_rank(_stored_paying(spark, data_dir), rfm.FREQUENCY_ORDER)
-    return ranked.drop("group_rows").withColumnRenamed("rank", "frequency_rank")
+    return rfm.with_frequency_rank(_stored_paying(spark, data_dir))
 
 
 def segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,10 @@ class UpsertTable:
         self._snapshot_every = snapshot_every
 
     def upsert(self, version: str, rows: DataFrame) -> None:
-        """Insert or replace rows, at most one per key. Repeating the last version is harmless."""
+        """Insert or replace rows, at most one per key. Repeating the last version is harmless.
+
+        A version is a rising :func:`sequence_label`, optionally followed by ``_`` and a name.
+        """
         self.changes.write(version, rows)
         _, recent = self._live_versions()
         if len(recent) >= self._snapshot_every:
@@ -45,7 +48,8 @@ class UpsertTable:
         if matching is not None:
             rows = rows.join(matching.select(*self._keys), self._keys, "left_semi")
         if len(snapshot) + len(recent) > 1:
-            newest = [F.max_by(c, "version").alias(c) for c in columns if c not in self._keys]
+            number = F.substring_index("version", "_", 1).cast("long")
+            newest = [F.max_by(c, number).alias(c) for c in columns if c not in self._keys]
             rows = rows.groupBy(*self._keys).agg(*newest)
         return rows.select(*columns)
 

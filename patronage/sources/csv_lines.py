@@ -13,8 +13,8 @@ from patronage.sources.ledger import LEDGER_COLUMNS, LEDGER_HEADERS, LEDGER_TYPE
 HEADER_LINE = ",".join(LEDGER_HEADERS)
 
 # One RFC 4180 field. Possessive quantifiers keep matching linear and off the stack on long notes.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
-_RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{{len(LEDGER_COLUMNS) - 1}}}\z"
+_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+_RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
 # How values of each type must be written. The first group is the part that is converted.
 _VALUE_FORMATS = {
@@ -56,12 +56,11 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     columns are null unless it is ``ok``. An empty field is a missing value, not damage.
     """
     raw = F.col("raw_line")
-    fields = F.regexp_extract_all(F.concat(raw, F.lit(",")), F.lit(f"({_FIELD}),"))
     text = {name: F.col(f"{name}_text") for name in LEDGER_COLUMNS}
     typed = (
-        lines.withColumn("fields", F.when(raw.rlike(_RECORD), fields))
+        lines.withColumn("fields", _fields(raw))
         .withColumns(
-            {f"{name}_text": _unquote(F.col("fields")[i]) for i, name in enumerate(LEDGER_COLUMNS)}
+            {f"{name}_text": _unquote(F.get("fields", i)) for i, name in enumerate(LEDGER_COLUMNS)}
         )
         .withColumns({name: _convert(text[name], kind) for name, kind in LEDGER_TYPES.items()})
     )
@@ -75,7 +74,7 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     status = (
         F.when(raw == "", "blank")
         .when(raw == HEADER_LINE, "header")
-        .when(F.col("fields").isNull(), "bad_shape")
+        .when(F.size("fields") != len(LEDGER_COLUMNS), "bad_shape")
         .when(unreadable.isNotNull(), "bad_value")
         .otherwise("ok")
     )
@@ -93,6 +92,16 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _fields(raw: Column) -> Column:
+    """A line's fields with their quotes still on, or none if its quoting is broken."""
+    matched = F.regexp_extract_all(F.concat(raw, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return (
+        F.when(~raw.contains('"'), F.split(raw, ","))
+        .when(raw.rlike(_RECORD), matched)
+        .otherwise(F.array())
+    )
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from patronage.frames import small_table
 from patronage.session import ship_to_executors, spread
 from patronage.sources.ledger import LEDGER_COLUMNS, LEDGER_HEADERS, LEDGER_TYPES
 from patronage.sources.xlsx import DAMAGE, read_sheets
@@ -42,10 +43,16 @@ _DIGEST_SALTS = 64
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The xlsx files under a folder as a table of workbooks. Ids follow from the files' paths."""
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.xlsx", recursiveFileLookup=True)
-    return files.select(
-        F.xxhash64("path").alias("workbook_id"),
-        F.col("path").alias("file_name"),
+    reader = spark.read.options(pathGlobFilter="*.xlsx", recursiveFileLookup=True)
+    files = reader.load(folder, "binaryFile")
+    name = F.regexp_replace("uri", ":///", ":/").alias("file_name")
+    filled = files.withColumn("uri", F.col("_metadata.file_path")).select(name, "content")
+    # Spark lists empty files but gives no row for them, and they have to be reported too.
+    listed = small_table(spark, zip(files.inputFiles()), "uri string").select(name)
+    empty = listed.join(filled, "file_name", "left_anti").withColumn("content", F.lit(b""))
+    return filled.unionByName(empty).select(
+        F.xxhash64("file_name").alias("workbook_id"),
+        "file_name",
         F.col("content").alias("xlsx_bytes"),
     )
 

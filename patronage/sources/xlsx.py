@@ -7,7 +7,7 @@ import zipfile
 import zlib
 from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime, timedelta
-from typing import NamedTuple
+from typing import IO, NamedTuple
 from xml.etree import ElementTree
 from xml.parsers import expat
 
@@ -28,6 +28,8 @@ DAMAGE = (
     ValueError,
 )
 
+_MOST_ROWS = 2**31 - 1
+_CHUNK_BYTES = 2**16
 _ESCAPED_CHARACTER = re.compile("_x(00[0-9A-Fa-f]{2})_")
 
 
@@ -48,7 +50,10 @@ class Sheet(NamedTuple):
 def read_sheets(
     content: bytes, headers: Sequence[str], wanted: Callable[[int, str], bool]
 ) -> list[Sheet]:
-    """The wanted worksheets in tab order. Raises one of ``DAMAGE`` unless the whole file is sound."""
+    """The wanted worksheets in tab order. A damaged file raises one of ``DAMAGE``.
+
+    The other sheets are checked for being complete XML, but their cells aren't read.
+    """
     archive = zipfile.ZipFile(io.BytesIO(content))
     book_part = dict(_relations(archive, "").values())["officeDocument"]
     book = ElementTree.fromstring(archive.read(book_part))
@@ -93,20 +98,37 @@ def _relations(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]
 
 def _text(item: ElementTree.Element) -> str:
     """A plain or formatted string, without its pronunciation hints."""
-    plain = len(item) and item[0].tag.endswith("}t")
-    pieces = item[:1] if plain else item.iterfind("{*}r/{*}t")
-    text = "".join([piece.text or "" for piece in pieces])
-    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
-
-
-def _rows(xml, strings: list[str], first_day: datetime) -> Iterator[tuple[int, dict, dict]]:
+    if len(item) and item[0].tag.endswith("}t"):
+        text = item[0].text or ""
+    else:
+        text = "".join(piece.text or "" for piece in item.iterfind("{*}r/{*}t"))
+    return _ESCAPED_CHARACTER.sub(lambda m: chr(int(m[1], 16)), text) if "_x" in text else text
+
+
+def _row_elements(xml: IO[bytes]) -> Iterator[ElementTree.Element]:
+    """A sheet's rows, parsed a chunk at a time so that the whole tree is never in memory."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
+    while chunk := xml.read(_CHUNK_BYTES):
+        parser.feed(chunk)
+        for rows in document.iterfind("*/{*}sheetData"):
+            # The last row may be unfinished.
+            yield from rows[:-1]
+            del rows[:-1]
+    parser.close()
+    yield from document.iterfind("*/{*}sheetData/*")
+
+
+def _rows(xml: IO[bytes], strings: list[str], first_day: datetime) -> Iterator[tuple]:
     """Each row that has a non-empty cell: its number, and its texts and numbers by column."""
     row_no, columns = 0, {}
-    for _, row in ElementTree.iterparse(xml):
-        if not row.tag.endswith("}row"):
-            continue
-        value_tag, inline_tag = (row.tag.removesuffix("row") + name for name in ("v", "is"))
+    for row in _row_elements(xml):
+        namespace = row.tag.removesuffix("row")
+        value_tag, inline_tag = f"{namespace}v", f"{namespace}is"
         row_no = int(row.get("r", row_no + 1))
+        if not 0 < row_no <= _MOST_ROWS:
+            raise ValueError(f"there is no row {row_no}")
         column, texts, numbers = 0, {}, {}
         for cell in row:
             letters = cell.get("r", "").rstrip("0123456789")
@@ -127,12 +149,11 @@ def _rows(xml, strings: list[str], first_day: datetime) -> Iterator[tuple[int, d
                 numbers[column] = repr((time - first_day) / timedelta(days=1))
             else:
                 texts[column] = None if kind == "e" else value
-        row.clear()
         if texts or numbers:
             yield row_no, texts, numbers
 
 
-def _select(rows: Iterator[tuple[int, dict, dict]], headers: Sequence[str]) -> tuple:
+def _select(rows: Iterator[tuple], headers: Sequence[str]) -> tuple[str | None, list]:
     """What is wrong with a sheet's header, or else its rows cut down to the headed columns."""
     row_no, titles, _ = next(rows, (1, {}, {}))
     places = [[c for c, title in titles.items() if row_no == 1 and title == h] for h in headers]
