@@ -1,5 +1,6 @@
 """Comparing Spark results with expected rows or with DuckDB."""
 
+import csv
 import math
 from pathlib import Path
 
@@ -26,6 +27,15 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def csv_rows(folder) -> list[dict[str, str]]:
+    """The rows of an exported folder, as Python's own CSV reader sees them."""
+    rows = []
+    for path in Path(folder).glob("*.csv"):
+        with path.open(newline="", encoding="utf-8") as text:
+            rows += csv.DictReader(text, strict=True)
+    return rows
+
+
 def rows_of(table) -> list[tuple]:
     """The rows of a DataFrame or of a list, sorted so that tiny differences keep the order."""
     rows = table.collect() if isinstance(table, DataFrame) else table
