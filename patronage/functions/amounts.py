@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(38,6)"
 
+_LOT = 2**40
+
 
 def is_finite(value: Column | str) -> Column:
     """True for ordinary numbers, false for NaN and the infinities, null for null."""
@@ -29,10 +31,14 @@ def exact_sum(amount: Column) -> Column:
     """Aggregate: the exact sum of the amounts, each rounded to six decimals; 0 without any.
 
     A floating-point sum depends on row order, and its last bit can move a customer across a score
-    edge. Whole units and millionths are summed as integers instead, which is much cheaper than
-    making a decimal of every line, and are joined into one decimal per group.
+    edge. Each amount is cut into large lots, whole units and millionths, which are summed as
+    integers and joined into one decimal per group. That is much cheaper than making a decimal of
+    every line, and holds amounts up to 1e31.
     """
-    units = amount.cast("long")
-    millionths = ((amount - units) * 1e6 + F.signum(amount) / 2).cast("long")
-    total = F.sum(units) + F.sum(millionths) * F.lit(Decimal("0.000001"))
-    return F.coalesce(total, F.lit(0)).cast(MONEY)
+    lots = (amount / _LOT).cast("long")
+    rest = amount - lots * float(_LOT)
+    units = rest.cast("long")
+    millionths = ((rest - units) * 1e6 + F.signum(amount) / 2).cast("long")
+    small = F.sum(units) + F.sum(millionths) * F.lit(Decimal("0.000001"))
+    large = (F.sum(lots) * F.lit(Decimal(_LOT))).cast("decimal(31,0)")
+    return F.coalesce(F.when(F.sum(lots) != 0, large + small), small, F.lit(0)).cast(MONEY)

@@ -27,6 +27,9 @@ LAPSED_SEGMENTS = ("hibernating", "at_risk", "cant_loose")
 # The value tiers, from the lowest quarter of customers to the highest.
 TIERS = ("D", "C", "B", "A")
 
+# Stands in reports for the segment or tier of a customer who has none.
+NO_LABEL = "none"
+
 
 def score_code(recency_score: Column, frequency_score: Column) -> Column:
     """The two-digit score code. The monetary score has no part in it."""

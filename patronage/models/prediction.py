@@ -6,9 +6,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.functions.labels import NO_LABEL
 from patronage.models.fitting import fit_both
 from patronage.models.parameters import Horizon, PurchaseModel, ValueModels
-from patronage.models.scoring import score_customers, with_expected_purchases, with_predictions
+from patronage.models.scoring import (
+    probability_alive,
+    score_summary,
+    with_expected_purchases,
+    with_predictions,
+    with_value_if_active,
+)
 from patronage.operators.lifetime import customer_lifetimes, in_weeks, summarize_lifetimes
 from patronage.session import materialize
 
@@ -28,7 +35,7 @@ def predict_value(
     if models is None:
         summary = materialize(summary)
         models = fit_both(summary)
-    return score_customers(summary, models, horizon, strict)
+    return score_summary(summary, models, horizon, strict)
 
 
 def predict_from_repeat_counts(
@@ -59,3 +66,26 @@ def company_purchases(summary: DataFrame, model: PurchaseModel, weeks: Sequence[
     ]
     expected = with_expected_purchases(summary, model, forecasts)
     return expected.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
+
+
+def value_at_risk(
+    summary: DataFrame, models: ValueModels, segments: DataFrame, horizon: Horizon = Horizon()
+) -> DataFrame:
+    """Per marketing segment: the predicted value, and the value lost with those who have left.
+
+    ``value_at_risk`` is what winning all of them back would add, and so the most that a campaign
+    for the segment could earn. Repeat customers without a segment are listed under ``none``.
+    """
+    alive, value = probability_alive(models.purchases), F.col("value_if_active")
+    return (
+        with_value_if_active(summary, models, horizon)
+        .join(segments.select("customer_id", "segment"), "customer_id", "left")
+        .fillna(NO_LABEL, ["segment"])
+        .groupBy("segment")
+        .agg(
+            F.count("*").alias("customers"),
+            F.sum(alive).alias("expected_active"),
+            F.sum(alive * value).alias("predicted_value"),
+            F.sum((1 - alive) * value).alias("value_at_risk"),
+        )
+    )

@@ -59,7 +59,14 @@ def with_predictions(
     )
 
 
-def score_customers(
+def with_value_if_active(summary: DataFrame, models: ValueModels, horizon: Horizon = Horizon()) -> DataFrame:
+    """Add ``value_if_active``: what ``clv`` would be if the customer were known not to have left."""
+    orders = _with_purchase_sums(summary, models.purchases, {"orders": horizon.weights()}, F.lit(1.0))
+    value = expected_order_value(models.spend) * F.col("orders")
+    return orders.withColumn("value_if_active", value).drop("orders")
+
+
+def score_summary(
     summary: DataFrame, models: ValueModels, horizon: Horizon = Horizon(), strict: bool = True
 ) -> DataFrame:
     """Add all predictions and the tier of the predicted value."""
@@ -90,7 +97,10 @@ def value_by_horizon(
 
 
 def _with_purchase_sums(
-    summary: DataFrame, model: PurchaseModel, sums: Mapping[str, Mapping[float, float]]
+    summary: DataFrame,
+    model: PurchaseModel,
+    sums: Mapping[str, Mapping[float, float]],
+    chance_alive: Column | None = None,
 ) -> DataFrame:
     """Add columns that each weigh the expected purchases at some horizons, in one Arrow pass."""
     weeks = sorted({horizon for weights in sums.values() for horizon in weights})
@@ -103,7 +113,7 @@ def _with_purchase_sums(
             {name: sum(at[h] * w for h, w in weights.items()) for name, weights in sums.items()}
         )
 
-    alive = F.col("chance_alive")
-    return summary.withColumns(
-        {"if_active": if_active("frequency", "t_weeks"), "chance_alive": probability_alive(model)}
-    ).select(*summary.columns, *((F.col("if_active")[name] * alive).alias(name) for name in sums))
+    alive = probability_alive(model) if chance_alive is None else chance_alive
+    parts = summary.withColumns({"if_active": if_active("frequency", "t_weeks"), "alive": alive})
+    expected = ((F.col("if_active")[name] * F.col("alive")).alias(name) for name in sums)
+    return parts.select(*summary.columns, *expected)

@@ -1,10 +1,9 @@
 """Checking fitted models: against the customers they were fitted on, and against later sales."""
 
-import math
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.errors import FitError
@@ -12,10 +11,11 @@ from patronage.frames import small_table
 from patronage.functions.amounts import line_total
 from patronage.functions.dates import add_months, within
 from patronage.models.fitting import FitRequest, fit_all, require_converged
-from patronage.models.parameters import PurchaseModel
+from patronage.models.parameters import PurchaseModel, SpendModel
 from patronage.models.passes import Sample, Trial, likelihood_sums
-from patronage.models.scoring import with_expected_purchases
+from patronage.models.scoring import expected_order_value, with_expected_purchases
 from patronage.operators.cleaning import paid_lines
+from patronage.operators.customers import PURCHASE_COLUMNS, customer_totals
 from patronage.sources.feed import distinct_lines
 
 
@@ -59,12 +59,11 @@ def holdout_purchases(
         .groupBy("customer_id")
         .agg(F.count_distinct("invoice_id").alias("actual"))
     )
-    bucket = F.least("frequency", F.lit(top_bucket)).cast("int").alias("frequency_bucket")
     return (
         with_expected_purchases(summary, model, {"forecast": weeks})
         .join(actual, "customer_id", "left")
         .fillna(0, ["actual"])
-        .groupBy(bucket)
+        .groupBy(_frequency_bucket(top_bucket))
         .agg(
             F.count("*").alias("customers"),
             F.sum("actual").alias("actual_purchases"),
@@ -74,6 +73,35 @@ def holdout_purchases(
     )
 
 
+def holdout_order_values(
+    summary: DataFrame,
+    model: SpendModel,
+    feed: DataFrame,
+    as_of: date,
+    weeks: int = 12,
+    top_bucket: int = 10,
+) -> DataFrame:
+    """Predicted against actual mean order value of those who bought again, by their frequency.
+
+    ``own_mean_error`` is the error of simply repeating each customer's past mean, which the model
+    should beat. Pass a feed that is capped like the summary's lines.
+    """
+    later = _paid_between(feed, as_of, as_of + timedelta(weeks=weeks))
+    totals = customer_totals(distinct_lines(later, *PURCHASE_COLUMNS), exact=False)
+    actual, predicted = F.col("total_price") / F.col("total_transaction"), expected_order_value(model)
+    return (
+        summary.join(totals, "customer_id")
+        .groupBy(_frequency_bucket(top_bucket))
+        .agg(
+            F.count("*").alias("buyers"),
+            F.avg(actual).alias("actual_order_value"),
+            F.avg(predicted).alias("predicted_order_value"),
+            F.avg(F.abs(predicted - actual)).alias("mean_absolute_error"),
+            F.avg(F.abs(F.col("monetary") - actual)).alias("own_mean_error"),
+        )
+    )
+
+
 def tier_backtest(scored: DataFrame, feed: DataFrame, as_of: date, months: int = 3) -> DataFrame:
     """Each tier's predicted value against what its customers spent in the months after ``as_of``."""
     later = _paid_between(feed, as_of, add_months(as_of, months))
@@ -124,5 +152,9 @@ def select_penalty(summary: DataFrame, exponents: Sequence[int], folds: int = 3)
     )
 
 
+def _frequency_bucket(top_bucket: int) -> Column:
+    return F.least("frequency", F.lit(top_bucket)).cast("int").alias("frequency_bucket")
+
+
 def _paid_between(feed: DataFrame, start: date, end: date) -> DataFrame:
     return paid_lines(feed).where(within("invoice_ts", start, end))

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.functions.labels import tier_number
+from patronage.functions.labels import NO_LABEL, tier_number
 
-ABSENT = "none"
 SUBTOTAL = "all"
 
 
@@ -54,7 +53,7 @@ def segments_by_tier(segments: DataFrame, values: DataFrame) -> DataFrame:
         "full",
     )
     return (
-        customers.fillna({"rfm_segment": ABSENT, "value_tier": ABSENT, "cltv": 0.0})
+        customers.fillna({"rfm_segment": NO_LABEL, "value_tier": NO_LABEL, "cltv": 0.0})
         .cube(*labels)
         .agg(F.count("*").alias("customers"), F.sum("cltv").alias("total_cltv"))
         .fillna(SUBTOTAL, labels)
@@ -62,7 +61,7 @@ def segments_by_tier(segments: DataFrame, values: DataFrame) -> DataFrame:
 
 
 def _paired_segments(old: DataFrame, new: DataFrame) -> DataFrame:
-    return _paired(old, new, "segment", "monetary").fillna(ABSENT, ["old_segment", "new_segment"])
+    return _paired(old, new, "segment", "monetary").fillna(NO_LABEL, ["old_segment", "new_segment"])
 
 
 def _paired(old: DataFrame, new: DataFrame, *columns: str) -> DataFrame:

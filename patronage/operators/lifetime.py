@@ -72,9 +72,12 @@ def customer_lifetimes(ledger: DataFrame, as_of: date) -> DataFrame:
     return lifetimes_from_totals(customer_totals(_model_lines(ledger, as_of), exact=False), as_of)
 
 
-def summarize_lifetimes(ledger: DataFrame, as_of: date) -> DataFrame:
-    """The lifetime summary of a ledger's repeat customers."""
-    return summary_from_totals(customer_totals(_model_lines(ledger, as_of), exact=False), as_of)
+def summarize_lifetimes(
+    ledger: DataFrame, as_of: date, limits: Mapping[str, Limits] | None = None
+) -> DataFrame:
+    """The lifetime summary of a ledger's repeat customers. Known ``limits`` save one of two scans."""
+    lines = _model_lines(ledger, as_of, limits)
+    return summary_from_totals(customer_totals(lines, exact=False), as_of)
 
 
 def summarize_with_country(ledger: DataFrame, as_of: date) -> DataFrame:
@@ -108,8 +111,8 @@ def summarize_as_known_on(ledger: DataFrame, feed: DataFrame, dates: Sequence[da
     return summary_from_totals(totals, F.col("as_of"), "as_of")
 
 
-def _model_lines(ledger: DataFrame, as_of: date) -> DataFrame:
-    return capped_lines(ledger).where(is_before(as_of))
+def _model_lines(ledger: DataFrame, as_of: date, limits: Mapping[str, Limits] | None = None) -> DataFrame:
+    return capped_lines(ledger, limits).where(is_before(as_of))
 
 
 def _limits_per_run(lines: DataFrame, runs: int) -> list[Mapping[str, Limits]]:

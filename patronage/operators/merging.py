@@ -59,6 +59,8 @@ def _on_shared_day(first: DataFrame, second: DataFrame) -> Column:
 def _repeat(lines: DataFrame) -> DataFrame:
     """Each line ``copies`` times. A mass of copies is cut into lots that go to different tasks."""
     starts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_PER_ROW))
-    lots = lines.withColumn("start", F.explode(starts)).repartition(*LEDGER_COLUMNS, "start")
+    # The number of tasks is fixed, because Spark would size them by the lots' bytes, not their copies.
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    lots = lines.withColumn("start", F.explode(starts)).repartition(cores, *LEDGER_COLUMNS, "start")
     size = F.least(F.col("copies") - F.col("start"), F.lit(_COPIES_PER_ROW))
     return lots.withColumn("copy", F.explode(F.sequence(F.lit(1), size))).select(*LEDGER_COLUMNS)

@@ -67,10 +67,10 @@ def cap(lines: DataFrame, limits: Mapping[str, Limits]) -> DataFrame:
     return lines.withColumns({name: capped(name, limits) for name in limits})
 
 
-def capped_lines(ledger: DataFrame) -> DataFrame:
-    """The paid lines of a ledger, capped at their own limits: the lines that the models see."""
+def capped_lines(ledger: DataFrame, limits: Mapping[str, Limits] | None = None) -> DataFrame:
+    """The lines that the models see: the paid ones, capped at their own or at the given limits."""
     lines = paid_lines(ledger)
-    return cap(lines, find_limits(lines))
+    return cap(lines, find_limits(lines) if limits is None else limits)
 
 
 def limits_table(spark: SparkSession, limits: Mapping[str, Limits]) -> DataFrame:

@@ -99,6 +99,23 @@ def customers_with_codes(metrics: DataFrame, codes: Sequence[str]) -> DataFrame:
     return coded.where(F.col("rfm_score").isin(*codes))
 
 
+def score_ranges(scored: DataFrame) -> DataFrame:
+    """Per metric and score: its customers, and the lowest and highest value that earned it."""
+    scores = [
+        F.struct(
+            F.lit(name).alias("metric"),
+            F.col(f"{name}_score").alias("score"),
+            F.col(name).cast("double").alias("value"),
+        )
+        for name in METRICS
+    ]
+    return (
+        scored.select(F.inline(F.array(*scores)))
+        .groupBy("metric", "score")
+        .agg(F.count("*").alias("customers"), F.min("value").alias("lowest"), F.max("value").alias("highest"))
+    )
+
+
 def members(segments: DataFrame, *names: str) -> DataFrame:
     """The customers in the named segments."""
     unknown = sorted(set(names) - set(SEGMENTS))

@@ -12,6 +12,7 @@ _REGISTER_BITS = 14
 _DISTINCT_COLUMNS = {"products": "description", "customers": "customer_id", "invoices": "invoice_id"}
 # A frequent-items sketch that tracks k items miscounts by less than this many k-ths of the rows.
 _MISCOUNT = 3.5
+_RELAYS = 512
 
 
 def distinct_counts_by_month(ledger: DataFrame) -> DataFrame:
@@ -25,7 +26,8 @@ def distinct_counts_by_month(ledger: DataFrame) -> DataFrame:
         hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
         return F.hll_sketch_agg(hashed, _REGISTER_BITS)
 
-    months = ledger.groupBy(month_start("invoice_ts").alias("month")).agg(
+    by_month = _with_relay(ledger).groupBy("relay", month_start("invoice_ts").alias("month"))
+    months = by_month.agg(
         F.count("*").alias("line_count"),
         *(sketch(source).alias(name) for name, source in _DISTINCT_COLUMNS.items()),
     )
@@ -52,12 +54,24 @@ def frequent_products(ledger: DataFrame, share: float = 0.005, slack: float = 0.
         raise ValueError("The slack must lie between 0 and the share.")
     listed = math.ceil(1 / (share - slack))
     tracked = max(listed, math.ceil(2 * _MISCOUNT / slack))
-    leaders = ledger.where(F.col("description").isNotNull()).agg(
-        F.count("*").alias("lines"),
-        F.expr(f"approx_top_k(description, {listed}, {tracked})").alias("leaders"),
+    relays = (
+        _with_relay(ledger.where(F.col("description").isNotNull()))
+        .groupBy("relay")
+        .agg(
+            F.count("*").alias("lines"),
+            F.expr(f"approx_top_k_accumulate(description, {tracked})").alias("sketch"),
+        )
     )
+    merged = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})")
+    # Unlike a global aggregate, a constant key gives no row when there is nothing to merge.
+    leaders = relays.groupBy(F.lit("all")).agg(F.sum("lines").alias("lines"), merged.alias("leaders"))
     return (
         leaders.select("lines", F.inline("leaders"))
         .where(F.col("count") >= F.col("lines") * (share - slack / 2))
         .select(F.col("item").alias("description"), F.col("count").alias("estimated_lines"))
     )
+
+
+def _with_relay(lines: DataFrame) -> DataFrame:
+    """Sketches are merged per relay first, so that no task receives one from every input split."""
+    return lines.withColumn("relay", F.spark_partition_id() % _RELAYS)

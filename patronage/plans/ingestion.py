@@ -11,6 +11,7 @@ from patronage.functions.dates import moment, month_start
 from patronage.operators.cleaning import order_lines
 from patronage.operators.customers import PURCHASE_COLUMNS
 from patronage.operators.merging import missing_lines
+from patronage.session import spread
 from patronage.sinks.csv_files import read_csv, write_csv
 from patronage.sinks.run_table import RunTable, sequence_label
 from patronage.sinks.totals_table import CustomerTotalsTable
@@ -61,7 +62,8 @@ def ingest_csv(spark: SparkSession, lines: DataFrame | str, output: str) -> Load
         lines = read_csv_lines(spark, lines)
     is_ok = F.col("status") == "ok"
     area = F.when(is_ok, "ledger").when(F.col("status") == "header", "headers")
-    parsed = parse_csv_lines(lines).withColumn("raw_line", F.when(~is_ok, F.col("raw_line")))
+    parsed = parse_csv_lines(spread(lines, "record_id"))
+    parsed = parsed.withColumn("raw_line", F.when(~is_ok, F.col("raw_line")))
     stored = _store_by_area(parsed, area.otherwise("quarantine"), output)
     origin = ("record_id", "file_name", "line_no", "status")
     return Load(
@@ -72,7 +74,7 @@ def ingest_csv(spark: SparkSession, lines: DataFrame | str, output: str) -> Load
 
 def export_ledger(ledger: DataFrame, output: str) -> DataFrame:
     """Write a ledger as CSV, and return what the files hold when read back with its types."""
-    write_csv(as_ledger(ledger).select(*LEDGER_COLUMNS), output)
+    write_csv(spread(as_ledger(ledger).select(*LEDGER_COLUMNS)), output)
     return read_csv(ledger.sparkSession, output, LEDGER_SCHEMA)
 
 

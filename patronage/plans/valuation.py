@@ -5,16 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.amounts import line_total
 from patronage.models.parameters import Horizon, ValueModels
 from patronage.models.prediction import predict_value
-from patronage.models.scoring import score_customers
-from patronage.operators import historical, lifetime, outliers, rfm
-from patronage.operators.binning import with_tiers
-from patronage.operators.cleaning import has_price, has_quantity, paid_lines, sale_lines
-from patronage.operators.comparisons import segments_by_tier
-from patronage.operators.customers import Scope, scope_totals, totals_by_scope
-from patronage.session import materialize
+from patronage.models.scoring import score_summary
+from patronage.operators import historical
+from patronage.operators.shared import SharedAnalyses
 from patronage.sinks.csv_files import write_csv
 
 
@@ -46,42 +41,15 @@ def export_predicted_value(
 def publish_overview(ledger: DataFrame, as_of: date, models: ValueModels, output: str) -> DataFrame:
     """Write one Parquet table with each customer's segment, historical value and predicted value.
 
-    The three analyses count different lines, but share one scan of the ledger for their totals.
     The columns of an analysis that doesn't hold a customer are null.
     """
-    limits = outliers.find_limits(paid_lines(ledger))
-    modelled = has_quantity() & has_price() & lifetime.is_before(as_of)
-    totals = _shared_totals(ledger, paid=Scope(modelled, outliers.capped_total(limits), exact=False))
-
-    segments = _segments(totals, as_of).withColumnRenamed("segment", "rfm_segment")
-    past = _values(totals).select("customer_id", "cltv", F.col("segment").alias("cltv_tier"))
-    summary = lifetime.summary_from_totals(scope_totals(totals, "paid"), as_of)
-    future = score_customers(summary, models).select(
-        "customer_id", "clv", F.col("segment").alias("clv_tier")
-    )
+    shared = SharedAnalyses(ledger, as_of, with_summary=True)
+    segments = shared.segments().withColumnRenamed("segment", "rfm_segment")
+    past = shared.historical_values().select("customer_id", "cltv", F.col("segment").alias("cltv_tier"))
+    scored = score_summary(shared.lifetime_summary(), models)
+    future = scored.select("customer_id", "clv", F.col("segment").alias("clv_tier"))
     # Whoever has a predicted value also has a historical one.
     values = past.join(future, "customer_id", "left")
     overview = segments.join(values, "customer_id", "full")
     overview.write.parquet(output, "overwrite")
     return ledger.sparkSession.read.schema(overview.schema).parquet(output)
-
-
-def cross_segments_with_tiers(ledger: DataFrame, as_of: date) -> DataFrame:
-    """Customers and historical value per segment and tier, from one scan of the ledger."""
-    totals = _shared_totals(ledger)
-    return segments_by_tier(_segments(totals, as_of), _values(totals))
-
-
-def _shared_totals(ledger: DataFrame, **more_scopes: Scope) -> DataFrame:
-    scopes = {"sales": Scope(F.lit(True), line_total()), "orders": Scope(has_quantity(), line_total())}
-    return materialize(totals_by_scope(sale_lines(ledger), scopes | more_scopes))
-
-
-def _segments(totals: DataFrame, as_of: date) -> DataFrame:
-    metrics = rfm.metrics_from_totals(scope_totals(totals, "sales"), as_of)
-    return rfm.with_segments(rfm.paying(metrics))
-
-
-def _values(totals: DataFrame) -> DataFrame:
-    spending = historical.spending_from_totals(scope_totals(totals, "orders"))
-    return with_tiers(historical.with_value(spending), "cltv")

@@ -11,8 +11,11 @@ from patronage.models.markets import fit_by_country
 from patronage.models.parameters import Model, PurchaseModel, SpendModel
 from patronage.models.scoring import with_predictions
 from patronage.models.storage import fit_table
-from patronage.operators.lifetime import summarize_with_country
+from patronage.operators.cleaning import paid_lines
+from patronage.operators.lifetime import summarize_lifetimes, summarize_with_country
+from patronage.operators.outliers import capped_lines, find_limits
 from patronage.operators.ranking import top
+from patronage.operators.shared import SharedAnalyses
 from patronage.plans import training
 from patronage.plans.valuation import export_predicted_value
 from patronage.queries.retailer import END_OF_2011, feed, ledger_2011, repeat_customers
@@ -53,6 +56,13 @@ def top_predicted_clv(spark: SparkSession, data_dir: str) -> DataFrame:
     return top(values, 50, [F.desc("clv"), "customer_id"]).dropna()
 
 
+def segment_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three-month value that each segment has lost to dropout, to size win-back budgets."""
+    shared = SharedAnalyses(ledger_2011(spark, data_dir), END_OF_2011, with_summary=True)
+    summary = materialize(shared.lifetime_summary())
+    return prediction.value_at_risk(summary, fit_both(summary), shared.segments())
+
+
 def predicted_clv_repeat_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three-month value of all customers, from models fed repeat purchases only."""
     return prediction.predict_from_repeat_counts(ledger_2011(spark, data_dir), END_OF_2011).select(
@@ -89,6 +99,15 @@ def purchase_forecast_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.holdout_purchases(summary, model, feed(spark, data_dir), END_OF_2011)
 
 
+def order_value_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order value forecast against what customers really paid in the next twelve weeks."""
+    ledger = ledger_2011(spark, data_dir)
+    limits = find_limits(paid_lines(ledger))
+    summary = materialize(summarize_lifetimes(ledger, END_OF_2011, limits))
+    later = capped_lines(feed(spark, data_dir), limits)
+    return validation.holdout_order_values(summary, fit_model(summary, SpendModel).model, later, END_OF_2011)
+
+
 def clv_tier_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the predicted tiers really differ in what they spent in the next three months."""
     scored = prediction.predict_value(ledger_2011(spark, data_dir), END_OF_2011)

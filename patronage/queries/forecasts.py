@@ -67,7 +67,7 @@ def clv_scoring(
     spark: SparkSession, data_dir: str, models: ValueModels = PUBLISHED_MODELS
 ) -> DataFrame:
     """Purchase forecasts, discounted three-month value and tier, from given or saved models."""
-    return scoring.score_customers(repeat_customers(spark, data_dir), models)
+    return scoring.score_summary(repeat_customers(spark, data_dir), models)
 
 
 def clv_tier_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,11 @@ def rfm_best_and_worst_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.customers_with_codes(_stored_paying(spark, data_dir), ["55", "11"])
 
 
+def rfm_score_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each score means: the range of days, invoices or spend behind it."""
+    return rfm.score_ranges(rfm.score_customers(ledger_2010(spark, data_dir), END_OF_2010))
+
+
 def cant_loose_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequent buyers who have stayed away, for a win-back campaign."""
     return rfm.members(_segments(spark, data_dir), "cant_loose")

@@ -30,6 +30,13 @@ WAREHOUSE_RFM_SEGMENTATION = "SELECT * FROM " + sql.segments(
 RFM_BEST_AND_WORST_CODES = f"""
     SELECT {_CUSTOMER}, rfm_score FROM {_SCORES} WHERE rfm_score IN ('55', '11')"""
 
+RFM_SCORE_RANGES = f"WITH scored AS {_SCORES} " + " UNION ALL ".join(
+    f"""SELECT '{name}' AS metric, {name}_score AS score, count(*) AS customers,
+        min({name})::DOUBLE AS lowest, max({name})::DOUBLE AS highest
+    FROM scored GROUP BY score"""
+    for name in ("recency", "frequency", "monetary")
+)
+
 CANT_LOOSE_MEMBERS = f"{RFM_SEGMENTATION} WHERE segment = 'cant_loose'"
 
 RFM_SEGMENT_PROFILE = f"""

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators import historical
-from patronage.operators.comparisons import tier_movements
+from patronage.operators.comparisons import segments_by_tier, tier_movements
 from patronage.operators.customers import cancellation_shares
 from patronage.operators.profiling import segment_profile
+from patronage.operators.shared import SharedAnalyses
 from patronage.plans import valuation
 from patronage.queries.retailer import END_OF_2010, ledger_2010, ledger_2011
 from patronage.session import scratch_folder
@@ -51,7 +52,8 @@ def cltv_tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_tier_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments against value tiers, with subtotals: where valuable customers are slipping away."""
-    return valuation.cross_segments_with_tiers(ledger_2010(spark, data_dir), END_OF_2010)
+    shared = SharedAnalyses(ledger_2010(spark, data_dir), END_OF_2010)
+    return segments_by_tier(shared.segments(), shared.historical_values())
 
 
 def cancellation_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from patronage.functions.amounts import MONEY
 from patronage.operators.customers import combine_totals, customer_invoices
 from patronage.sinks.run_table import RunTable, sequence_label
-from patronage.sinks.upsert_table import UpsertTable
+from patronage.sinks.upsert_table import SNAPSHOT_EVERY, UpsertTable
 
 _INVOICE_KEY = ["customer_id", "invoice_id"]
 
@@ -19,14 +19,18 @@ class CustomerTotalsTable:
     changes to the totals are complete. ``exact`` is as in :func:`customer_invoices`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, exact: bool = True):
+    def __init__(
+        self, spark: SparkSession, folder: str, exact: bool = True, snapshot_every: int = SNAPSHOT_EVERY
+    ):
         schema = (
             "customer_id bigint, first_invoice_ts timestamp_ntz, last_invoice_ts timestamp_ntz, "
             f"total_transaction bigint, total_unit double, total_price {MONEY if exact else 'double'}"
         )
+        self._totals = UpsertTable(spark, f"{folder}/customers", schema, ["customer_id"], snapshot_every)
         self._invoices = RunTable(spark, f"{folder}/invoices", f"{schema}, invoice_id string", "load")
-        self._totals = UpsertTable(spark, f"{folder}/customers", schema, ["customer_id"])
+        self._key_lists = RunTable(spark, f"{folder}/keys", "customer_id bigint, invoice_id string", "until")
         self._exact = exact
+        self._snapshot_every = snapshot_every
 
     def loads(self) -> list[str]:
         """The names of the loads applied so far."""
@@ -42,9 +46,8 @@ class CustomerTotalsTable:
         # Read back from files, the load has a known size: Spark broadcasts it only if it is small.
         parts = self._invoices.rows([version])
         if earlier:
-            parts = self._without_recounts(parts, earlier).unionByName(
-                self._totals.read(matching=parts.select("customer_id").distinct())
-            )
+            known = self._totals.read(matching=parts.select("customer_id").distinct())
+            parts = _without_recounts(parts, self._invoice_keys(earlier)).unionByName(known)
         self._totals.upsert(version, combine_totals(parts))
         return True
 
@@ -52,16 +55,25 @@ class CustomerTotalsTable:
         """One row per customer, in the form of :func:`customer_totals`."""
         return self._totals.read()
 
-    def _without_recounts(self, invoices: DataFrame, earlier: list[str]) -> DataFrame:
-        """The load's invoices, with those begun in an earlier load no longer counted as one."""
-        begun = (
-            self._invoices.rows(earlier)
-            .join(invoices, _INVOICE_KEY, "left_semi")
-            .select(*_INVOICE_KEY, F.lit(0).alias("recount"))
-            .distinct()
-        )
-        return (
-            invoices.join(begun, _INVOICE_KEY, "left")
-            .withColumn("total_transaction", F.coalesce("recount", "total_transaction"))
-            .drop("invoice_id", "recount")
-        )
+    def _invoice_keys(self, versions: list[str]) -> DataFrame:
+        """The keys of these loads' invoices. Many small loads are gathered into one list."""
+        gathered = self._key_lists.finished()[-1:]
+        recent = [version for version in versions if version > max(gathered, default="")]
+        keys = self._key_lists.rows(gathered).union(self._invoices.rows(recent).select(_INVOICE_KEY))
+        if len(recent) < self._snapshot_every:
+            return keys
+        self._key_lists.write(versions[-1], keys)
+        return self._key_lists.latest()
+
+
+def _without_recounts(invoices: DataFrame, earlier_keys: DataFrame) -> DataFrame:
+    """A load's invoice totals, with those begun in an earlier load no longer counted as invoices.
+
+    The earlier keys are first cut down to the load's, so a small load only has to scan them.
+    """
+    begun = earlier_keys.join(invoices, _INVOICE_KEY, "left_semi").distinct()
+    return (
+        invoices.join(begun.withColumn("recount", F.lit(0)), _INVOICE_KEY, "left")
+        .withColumn("total_transaction", F.coalesce("recount", "total_transaction"))
+        .drop("invoice_id", "recount")
+    )

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from patronage.sinks.run_table import RunTable
 
+SNAPSHOT_EVERY = 32
+
 
 class UpsertTable:
     """A table in which the newest version of each key wins.
@@ -21,7 +23,7 @@ class UpsertTable:
         folder: str,
         schema: str,
         keys: Sequence[str],
-        snapshot_every: int = 32,
+        snapshot_every: int = SNAPSHOT_EVERY,
     ):
         self.changes = RunTable(spark, f"{folder}/changes", schema, "version")
         self._snapshots = RunTable(spark, f"{folder}/snapshots", schema, "version")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.errors import LedgerSchemaError
+from patronage.functions.amounts import finite
 
 LEDGER_TYPES = {
     "invoice_id": "string",
@@ -34,15 +35,18 @@ LEDGER_HEADERS = (
 def as_ledger(table: DataFrame) -> DataFrame:
     """Check that a table has the eight ledger columns and give them their types.
 
-    Other columns are kept. Raises :class:`LedgerSchemaError` naming what is missing.
+    The columns may also go by their spreadsheet headings, and other columns are kept. Raises
+    :class:`LedgerSchemaError` naming what is missing.
     """
+    if not set(LEDGER_COLUMNS) <= set(table.columns):
+        table = table.withColumnsRenamed(dict(zip(LEDGER_HEADERS, LEDGER_COLUMNS)))
     found = dict(table.dtypes)
-    missing = [name for name in LEDGER_COLUMNS if name not in found]
-    if missing:
+    if missing := [name for name in LEDGER_COLUMNS if name not in found]:
         raise LedgerSchemaError(f"The ledger lacks these columns: {', '.join(missing)}.")
-    casts = {
-        name: F.col(name).cast(kind) for name, kind in LEDGER_TYPES.items() if found[name] != kind
-    }
+    if found["customer_id"] == "double":
+        # This is how pandas stores whole numbers with gaps.
+        table = table.withColumn("customer_id", finite("customer_id"))
+    casts = {name: F.col(name).cast(kind) for name, kind in LEDGER_TYPES.items() if found[name] != kind}
     return table.withColumns(casts) if casts else table
 
 

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from patronage.session import default_settings
+from patronage.session import default_settings, is_local
 from patronage.sinks.run_table import sequence_label
 
 _STATE_SETTINGS = {
@@ -55,7 +55,11 @@ class FeedJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(lambda batch, number: self.store(batch, sequence_label(number)))
         )
-        with default_settings(self.spark, _STATE_SETTINGS):
+        settings = dict(_STATE_SETTINGS)
+        if is_local(self.spark):
+            # State partitions are never coalesced, and Spark's default of 200 swamps one machine.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with default_settings(self.spark, settings):
             return writer.start()
 
     def catch_up(self, deliveries: DataFrame) -> DataFrame:

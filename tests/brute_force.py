@@ -87,10 +87,13 @@ def purchases_if_active(parameters, x, age, weeks):
         return float(c / (a - 1) * (1 - (1 - z) ** (r + x) * series))
 
 
-def expected_purchases(parameters, x, recency, age, weeks):
+def chance_alive(parameters, x, recency, age):
     r, alpha, a, b = parameters
-    odds_gone = a / (b + x - 1) * ((alpha + age) / (alpha + recency)) ** (r + x) if x else 0
-    return purchases_if_active(parameters, x, age, weeks) / (1 + odds_gone)
+    return 1 / (1 + a / (b + x - 1) * ((alpha + age) / (alpha + recency)) ** (r + x)) if x else 1.0
+
+
+def expected_purchases(parameters, x, recency, age, weeks):
+    return purchases_if_active(parameters, x, age, weeks) * chance_alive(parameters, x, recency, age)
 
 
 def order_value(parameters, x, mean):

@@ -4,10 +4,12 @@ import math
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from patronage import CoincidingEdgesError, LedgerSchemaError
 from patronage.operators import cleaning, historical, lifetime, outliers, rfm
 from patronage.operators.comparisons import tier_movements
+from patronage.sources.ledger import LEDGER_HEADERS
 from tests.comparing import assert_same_rows
 from tests.made_up import EDGE_CASES, Line, ledger_of, sale
 
@@ -39,6 +41,12 @@ def test_segments_ignore_row_order_and_partitioning(spark, ledger):
     assert_same_rows(rfm.segment_customers(shuffled, AS_OF), rfm.segment_customers(ledger, AS_OF))
 
 
+def test_a_ledger_may_come_with_spreadsheet_headings_and_floating_customer_numbers(ledger):
+    loose = ledger.withColumn("customer_id", F.coalesce("customer_id", F.lit(math.nan)))
+    segments = rfm.segment_customers(loose.toDF(*LEDGER_HEADERS), AS_OF)
+    assert_same_rows(segments, rfm.segment_customers(ledger, AS_OF))
+
+
 def test_spend_that_nets_to_zero_is_not_scored(spark):
     lines = [sale(9, "1", "2010-05-05", 1, price) for price in (0.1, 0.2, -0.3)]
     segments = rfm.segment_customers(ledger_of(spark, EDGE_CASES + lines), AS_OF)

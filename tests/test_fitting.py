@@ -52,10 +52,10 @@ def tiers_of(values):
     return {customer: "DCBA"[sum(edges < value)] for customer, value in values.items()}
 
 
-def later_sales(data_dir, end):
+def later_sales(data_dir, end, lines=sql.FEED):
     """Each customer's invoices and spend from the analysis date until ``end``."""
     rows = duck(data_dir).sql(f"""
-        SELECT customer_id, count(DISTINCT invoice_id), sum(quantity * unit_price) FROM {sql.FEED}
+        SELECT customer_id, count(DISTINCT invoice_id), sum(quantity * unit_price) FROM {lines}
         WHERE {sql.IS_PAID} AND invoice_ts >= {sql.END_OF_2011} AND invoice_ts < TIMESTAMP '{end}'
         GROUP BY customer_id""")
     return {customer: (invoices, spent) for customer, invoices, spent in rows.fetchall()}
@@ -130,6 +130,30 @@ def test_holdout(spark, small_dir, customers, purchases):
     assert_same_rows(fits.purchase_forecast_holdout(spark, small_dir), expected, CLOSE)
 
 
+def test_order_value_holdout(spark, small_dir, customers, spend):
+    later = later_sales(small_dir, "2012-03-04", sql.capped(sql.FEED))
+    buckets = {}
+    for customer, _, _, x, mean in customers:
+        if customer in later:
+            invoices, spent = later[customer]
+            actual, predicted = spent / invoices, brute_force.order_value(spend, x, mean)
+            figures = actual, predicted, abs(predicted - actual), abs(mean - actual)
+            buckets.setdefault(min(x, 10), []).append(figures)
+    expected = [(bucket, len(rows), *np.mean(rows, axis=0)) for bucket, rows in buckets.items()]
+    assert_same_rows(fits.order_value_holdout(spark, small_dir), expected, CLOSE)
+
+
+def test_value_at_risk(spark, small_dir, customers, purchases, values):
+    segmented = f"SELECT customer_id, segment FROM {sql.segments('ledger_2011', sql.END_OF_2011)}"
+    segment_of, segments = dict(duck(small_dir).sql(segmented).fetchall()), {}
+    for customer, recency, age, x, _ in customers:
+        alive = brute_force.chance_alive(purchases, x, recency, age)
+        figures = alive, values[customer], values[customer] * (1 / alive - 1)
+        segments.setdefault(segment_of.get(customer, "none"), []).append(figures)
+    expected = [(segment, len(rows), *np.sum(rows, axis=0)) for segment, rows in segments.items()]
+    assert_same_rows(fits.segment_value_at_risk(spark, small_dir), expected, CLOSE)
+
+
 def test_backtest(spark, small_dir, values):
     later, tiers = later_sales(small_dir, "2012-03-11"), tiers_of(values)
     expected = {}

@@ -24,6 +24,7 @@ def evaluate(spark, rows, schema, expression):
         ([1 / 3] * 3, "0.999999"),
         ([-2 / 3, 0.0000004], "-0.666667"),
         ([9e12, 9e12, 0.000001], "18000000000000.000001"),
+        ([2.0**100, -(2.0**70), 0.25], f"{2**100 - 2**70}.25"),
         ([None], "0"),
         ([], "0"),
     ],

@@ -73,7 +73,7 @@ def test_a_mass_of_copies_and_a_long_overlap_merge_exactly(spark):
 
 
 def test_an_invoice_spread_over_loads_counts_once(spark, folder):
-    table = CustomerTotalsTable(spark, folder)
+    table = CustomerTotalsTable(spark, folder, snapshot_every=2)
     loads = {
         "may": [sale(1, "a", "2010-05-05"), sale(2, "a", "2010-05-06")],
         "april": [sale(1, "a", "2010-04-04"), sale(1, "b", "2010-04-05")],
