@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.operators.ranking import with_rank
+from patronage.operators.skew import with_group_aggregate
 
 
 def frequency_value_correlation(summary: DataFrame) -> DataFrame:
@@ -12,35 +13,23 @@ def frequency_value_correlation(summary: DataFrame) -> DataFrame:
     The spend model assumes that both are near 0. Equal values share the mean of their ranks.
     """
     customers = summary.select("customer_id", "frequency", "monetary")
-    ranked = with_rank(customers, ["monetary", "customer_id"])
+    in_order = with_rank(customers, ["monetary", "customer_id"])
     mean_rank = (F.min("rank") + F.max("rank")) / 2
-    shared_values = (
-        ranked.groupBy("monetary")
-        .agg(mean_rank.alias("shared_rank"), F.collect_set(_salt()).alias("salts"))
-        .select("monetary", "shared_rank", F.explode("salts").alias("salt"))
-    )
+    ranked = with_group_aggregate(in_order, "monetary", "value_rank", mean_rank, "customer_id")
+
     # k different counts take k * (k + 1) / 2 invoices, so this table stays small.
     counts = customers.groupBy("frequency").count()
     last_rank = F.sum("count").over(Window.orderBy("frequency"))
     counts = counts.select("frequency", (last_rank - (F.col("count") - 1) / 2).alias("count_rank"))
-    return (
-        ranked.withColumn("salt", _salt())
-        .join(shared_values, ["monetary", "salt"])
-        .join(F.broadcast(counts), "frequency")
-        .agg(
-            F.count("*").alias("customers"),
-            _pearson("frequency", "monetary").alias("pearson"),
-            _pearson("count_rank", "shared_rank").alias("spearman"),
-        )
+    return ranked.join(counts, "frequency").agg(
+        F.count("*").alias("customers"),
+        _pearson("frequency", "monetary").alias("pearson"),
+        _pearson("count_rank", "value_rank").alias("spearman"),
     )
 
 
-def _salt() -> Column:
-    """Spreads the customers who share one order value, such as a flat fee, over many tasks."""
-    return F.col("rank") % 64
-
-
 def _pearson(left: str, right: str) -> Column:
     """Like ``corr``, but null instead of an error when a column is constant."""
     ratio = F.try_divide(F.covar_pop(left, right), F.stddev_pop(left) * F.stddev_pop(right))
-    return F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
+    both_vary = (F.min(left) < F.max(left)) & (F.min(right) < F.max(right))
+    return F.when(both_vary, F.greatest(F.lit(-1.0), F.least(ratio, F.lit(1.0))))

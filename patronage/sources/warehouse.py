@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.operators.skew import hot_keys, join_spreading
 from patronage.sources.ledger import as_ledger
 
 
@@ -11,15 +12,16 @@ def warehouse_ledger(
 ) -> DataFrame:
     """One ledger line per order line that has its order, part, customer and nation.
 
-    Returned lines become cancellations. Every table but ``nation`` grows with the business, so no
-    join is hinted: Spark broadcasts by measured size, and splits skewed partitions otherwise.
+    Returned lines become cancellations. The tables grow with the business, so none is hinted for
+    broadcast, and the lines of a dominant customer, order or part are spread over many tasks.
     """
     buyers = customer.join(nation, F.col("c_nationkey") == F.col("n_nationkey"))
-    invoices = orders.join(buyers, F.col("o_custkey") == F.col("c_custkey"))
-    priced = lineitem.join(part, F.col("l_partkey") == F.col("p_partkey"))
+    invoices = join_spreading(orders, "o_custkey", buyers, "c_custkey", hot_keys(orders, "o_custkey"))
+    priced = join_spreading(lineitem, "l_partkey", part, "p_partkey", hot_keys(lineitem, "l_partkey"))
+    lines = join_spreading(priced, "l_orderkey", invoices, "o_orderkey", hot_keys(lineitem, "l_orderkey"))
     prefix = F.when(F.col("l_returnflag") == "R", "C").otherwise("")
     return as_ledger(
-        priced.join(invoices, F.col("l_orderkey") == F.col("o_orderkey")).select(
+        lines.select(
             F.concat(prefix, F.col("l_orderkey").cast("string")).alias("invoice_id"),
             F.col("l_partkey").alias("product_id"),
             F.col("p_name").alias("description"),

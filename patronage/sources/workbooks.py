@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from patronage.frames import small_table
-from patronage.session import ship_to_executors, spread
+from patronage.operators.skew import with_group_aggregate
+from patronage.session import materialize, ship_to_executors, spread
 from patronage.sources.ledger import LEDGER_COLUMNS, LEDGER_HEADERS, LEDGER_TYPES
 from patronage.sources.xlsx import DAMAGE, read_sheets
 
@@ -38,7 +39,6 @@ _BATCH_ROWS = 10_000
 _SECONDS_PER_DAY = 86_400
 # The day numbers that fall within the years 1 to 9999 in either of the two date systems.
 _DAY_RANGE = (-693_593, 2_957_003)
-_DIGEST_SALTS = 64
 
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,23 +144,13 @@ def audit_workbooks(workbooks: DataFrame) -> DataFrame:
 def _repeated_uploads(workbooks: DataFrame) -> DataFrame:
     """Each file with the bytes of a lower-numbered one, and the lowest such number.
 
-    Only digests are shuffled. The join is salted, because one content, such as the empty file,
-    may account for a large share of all uploads.
+    Only digests are shuffled. One content, such as the empty file, may be very common.
     """
-    uploads = workbooks.select(
-        "workbook_id",
-        F.sha2("xlsx_bytes", 256).alias("digest"),
-        F.pmod(F.xxhash64("workbook_id"), F.lit(_DIGEST_SALTS)).alias("salt"),
-    )
-    originals = (
-        uploads.groupBy("digest")
-        .agg(F.min("workbook_id").alias("duplicate_of"), F.collect_set("salt").alias("salts"))
-        .select("digest", "duplicate_of", F.explode("salts").alias("salt"))
-    )
+    uploads = materialize(workbooks.select("workbook_id", F.sha2("xlsx_bytes", 256).alias("digest")))
     return (
-        uploads.join(originals, ["digest", "salt"])
+        with_group_aggregate(uploads, "digest", "duplicate_of", F.min("workbook_id"), "workbook_id")
         .where(F.col("workbook_id") != F.col("duplicate_of"))
-        .select("workbook_id", "duplicate_of")
+        .drop("digest")
     )
 
 

@@ -13,6 +13,8 @@ from patronage.operators.customers import customer_invoices
 from patronage.operators.ranking import with_rank
 from patronage.queries import forecasts, ledgers, retailer, segments, trends
 from patronage.session import default_settings, materialize, scratch_folder, shared_folder
+from patronage.sources.warehouse import warehouse_ledger
+from tests.comparing import assert_same_rows
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -55,7 +57,7 @@ def test_top_products_are_limited_before_their_shuffle(spark, small_dir, plan):
 
 
 def test_merging_compares_only_the_shared_days(spark, small_dir, plan):
-    assert "invoice_ts#" in (text := plan(trends.monthly_kpis(spark, small_dir)))
+    text = plan(trends.monthly_kpis(spark, small_dir))
     assert re.search(r"invoice_ts#\d+ >= 2010-12-0\d 00:00:00", text)
 
 
@@ -72,6 +74,23 @@ def test_a_dominant_account_is_spread_over_all_tasks(spark):
         assert largest_share(with_rank(lines, ["customer_id", "invoice_id"])) < 0.2
 
 
+def test_a_dominant_order_and_part_are_spread_in_the_warehouse_joins(spark, small_dir):
+    lineitem = spark.range(40_000, numPartitions=64).selectExpr(
+        "if(id % 2 = 0, 7, id % 1500) AS l_orderkey",
+        "if(id % 4 < 2, 5, id % 199) AS l_partkey",
+        "1D AS l_quantity",
+        "'N' AS l_returnflag",
+    )
+    others = [retailer.table(spark, small_dir, name) for name in ("orders", "part", "customer", "nation")]
+    with default_settings(spark, {**UNCOALESCED, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        ledger = materialize(warehouse_ledger(lineitem, *others))
+    assert largest_share(ledger) < 0.3
+    assert_same_rows(
+        ledger.selectExpr("bigint(invoice_id)", "bigint(product_id)"),
+        lineitem.select("l_orderkey", "l_partkey"),
+    )
+
+
 def test_work_goes_to_the_folder_that_the_session_names(spark):
     assert scratch_folder(spark, "test").startswith(f"{shared_folder(spark)}/test-")
     assert shared_folder(spark).removeprefix("file:") in spark.sparkContext.getCheckpointDir()
