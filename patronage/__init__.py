@@ -5,6 +5,7 @@ from patronage.errors import (
     FitError,
     LedgerSchemaError,
     ModelParameterError,
+    OutputFolderError,
     PatronageError,
 )
 from patronage.models.parameters import Horizon, PurchaseModel, SpendModel, ValueModels
@@ -20,6 +21,7 @@ __all__ = [
     "Horizon",
     "LedgerSchemaError",
     "ModelParameterError",
+    "OutputFolderError",
     "PatronageError",
     "PurchaseModel",
     "SpendModel",

@@ -9,7 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.errors import PatronageError
+from patronage.files import SharedPath
 from patronage.functions.dates import monthly_dates
+from patronage.models.parameters import PurchaseModel, ValueModels
 from patronage.models.storage import load_models
 from patronage.operators.historical import PROFIT_RATE
 from patronage.plans import ingestion, segmentation, snapshots, training, valuation
@@ -67,13 +69,13 @@ def predicted_value(
     spark: SparkSession, ledger: str, as_of: date, output: str, months: int = 3, models: str = ""
 ) -> None:
     """Export each repeat customer's predicted value and tier. Without --models, both are fitted."""
-    given = load_models(spark, models) if models else None
+    given = _saved_models(spark, models) if models else None
     valuation.export_predicted_value(read_ledger(spark, ledger), as_of, output, months, given)
 
 
 def overview(spark: SparkSession, ledger: str, as_of: date, models: str, output: str) -> None:
     """Write one Parquet table of each customer's segment, historical and predicted value."""
-    valuation.publish_overview(read_ledger(spark, ledger), as_of, load_models(spark, models), output)
+    valuation.publish_overview(read_ledger(spark, ledger), as_of, _saved_models(spark, models), output)
 
 
 def train(spark: SparkSession, ledger: str, as_of: date, output: str) -> None:
@@ -157,7 +159,7 @@ def stream(
         "folder": output,
         "as_of": as_of,
         "ledger": read_ledger(spark, ledger) if ledger else None,
-        "models": load_models(spark, models) if models else None,
+        "models": _saved_models(spark, models) if models else None,
     }
     needed = [name for name in inspect.signature(_FEED_JOBS[job]).parameters if name in given]
     if missing := [_flag(name) for name in needed if given[name] is None]:
@@ -224,7 +226,7 @@ _OPTIONS = {
     "workbooks": {"help": "folder of xlsx files"},
     "csv": {"help": "folder of CSV files"},
     "data": {"help": "folder with one Parquet table per name"},
-    "models": {"help": "folder written by the train command"},
+    "models": {"help": "folder written by train, or by refit for its newest version"},
     "output": {"help": "folder for the results"},
     "as_of": {"type": date.fromisoformat, "help": "analysis date, as YYYY-MM-DD"},
     "old_as_of": {"type": date.fromisoformat, "help": "analysis date of the earlier period"},
@@ -272,5 +274,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _saved_models(spark: SparkSession, folder: str) -> ValueModels:
+    if SharedPath(spark, folder).holds(PurchaseModel.name):
+        return load_models(spark, folder)
+    return training.load_version(spark, folder)
+
+
 def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")

@@ -1,4 +1,4 @@
-"""The errors that jobs raise when their input can't give a meaningful result."""
+"""The errors that jobs raise when they can't give a meaningful result."""
 
 
 class PatronageError(Exception):
@@ -19,3 +19,7 @@ class ModelParameterError(PatronageError, ValueError):
 
 class FitError(PatronageError, RuntimeError):
     """A model can't be fitted: there is nothing to learn from, or the search didn't converge."""
+
+
+class OutputFolderError(PatronageError, FileExistsError):
+    """An output folder holds files that no earlier run of the job can have written."""

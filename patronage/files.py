@@ -1,7 +1,11 @@
 """Markers and listings on whichever file system Spark reads a path from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
+from patronage.errors import OutputFolderError
+
 
 class SharedPath:
     """A local, HDFS or object store path, reached through the session's Hadoop settings."""
@@ -23,8 +27,16 @@ class SharedPath:
 
     def folders_holding(self, name: str) -> list[str]:
         """The sorted names of the sub-folders that have a file called ``name``."""
-        found = self._system.globStatus(self._path.suffix(f"/*/{name}")) or []
-        return sorted(status.getPath().getParent().getName() for status in found)
+        return sorted(status.getPath().getParent().getName() for status in self._matching(f"*/{name}"))
+
+    def require_only(self, pattern: str) -> None:
+        """Refuse a path that holds anything but names matching ``pattern`` and Spark's own markers.
+
+        Overwriting empties a folder, so a mistyped output path must not get that far.
+        """
+        everything, expected = self._matching("*"), self._matching(f"{{{pattern},_*,.*.crc}}")
+        if self.is_file() or len(everything) > len(expected):
+            raise OutputFolderError(f"Won't replace {self._path.toString()}: it isn't this job's output.")
 
     def make_temporary_folder(self) -> None:
         """Create this folder, which must be new, for the life of the application."""
@@ -32,3 +44,6 @@ class SharedPath:
             raise FileExistsError(self._path.toString())
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+    def _matching(self, pattern: str) -> Sequence:
+        return self._system.globStatus(self._path.suffix(f"/{pattern}")) or []

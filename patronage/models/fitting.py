@@ -102,7 +102,8 @@ def fit_all(
     """Carry out many fits on a stored lifetime summary, in shared passes.
 
     The summary's ``group`` column, if it has one, must hold only the numbers that the requests
-    speak of. A request without customers raises :class:`FitError`.
+    speak of. The purchase model needs no ``monetary``. A request without customers raises
+    :class:`FitError`.
     """
     census = _census(summary)
     populations = [_population(request, census) for request in requests]
@@ -114,9 +115,10 @@ def fit_all(
 
 
 def _census(summary: DataFrame) -> list[Row]:
-    group = F.col("group") if "group" in summary.columns else F.lit(0)
+    absent = {name: F.lit(0) for name in ("group", "monetary") if name not in summary.columns}
     return (
-        summary.groupBy(group.alias("group"), (F.col("frequency") > 0).alias("has_purchases"))
+        summary.withColumns(absent)
+        .groupBy("group", (F.col("frequency") > 0).alias("has_purchases"))
         .agg(
             F.count("*").alias("customers"),
             F.sum("frequency").alias("purchases"),

@@ -30,7 +30,7 @@ class Block:
         self.frequency = columns["frequency"][rows].astype(float)
         self.recency = columns["recency"][rows]
         self.age = columns["t_weeks"][rows]
-        self.monetary = columns["monetary"][rows]
+        self.monetary = columns["monetary"][rows] if "monetary" in columns else None
         # Gamma functions depend on the purchase count alone, so they are evaluated once per count.
         self.counts, position = np.unique(self.frequency, return_inverse=True)
         self.count_weight = np.bincount(position, self.weight)
@@ -113,8 +113,10 @@ def spend_likelihood(parameters, block: Block) -> tuple[float, np.ndarray, np.nd
     inverse = 1 / (v + spend)
     p_term, q_term = weight @ (x * np.log1p(v / spend)), weight @ np.log1p(spend / v)
 
-    value = count_weight @ (by_p[0] - math.lgamma(q)) - weight @ np.log(block.monetary)
-    value -= p * p_term + q * q_term
+    # Of the two ways to write ln B(px, q), the one based on the larger argument cancels nothing.
+    smaller = np.fromiter(map(math.lgamma, np.minimum(p * counts, q)), float)
+    log_beta = smaller - np.where(p * counts > q, by_p[0], by_q[0])
+    value = -(count_weight @ log_beta + weight @ np.log(block.monetary) + p * p_term + q * q_term)
     p_q = count_weight @ (counts * trigamma(p * counts + q))
     p_v = -weight @ (x * inverse)
     q_v = weight @ (spend * inverse) / v
@@ -126,6 +128,6 @@ def spend_likelihood(parameters, block: Block) -> tuple[float, np.ndarray, np.nd
     hessian = [
         [count_weight @ (counts**2 * by_p[2]), p_q, p_v],
         [p_q, count_weight @ by_q[2], q_v],
-        [p_v, q_v, weight @ ((p * x + q) * inverse**2 - q / v**2)],
+        [p_v, q_v, weight @ ((p * x - q * spend * (2 * v + spend) / v**2) * inverse**2)],
     ]
     return value, np.array(gradient), np.array(hessian)

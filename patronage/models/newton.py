@@ -8,6 +8,7 @@ import numpy as np
 _LONGEST_STEP = 2.0
 _SHORTEST_STEP = 1e-9
 _GAIN_TOLERANCE = 1e-10
+_NOISE = 1e-14
 _FLAT_CURVATURE = 1e-7
 _LOG_RANGE = 60.0
 
@@ -66,7 +67,9 @@ class NewtonSearch:
         curvatures, axes = np.linalg.eigh(self.best.hessian[self._free, self._free])
         slopes = axes.T @ self.best.gradient[self._free]
         moves = -slopes / np.maximum(np.abs(curvatures), 1e-14)
-        if -slopes @ moves < _GAIN_TOLERANCE and curvatures[0] > -_FLAT_CURVATURE:
+        # A gain below the objective's rounding noise could never be confirmed by a pass.
+        tolerance = max(_GAIN_TOLERANCE, _NOISE * abs(self.best.objective))
+        if -slopes @ moves < tolerance and curvatures[0] > -_FLAT_CURVATURE:
             self.converged = True
             return []
         # Along an axis with nothing left to gain, a parameter would only drift towards 0.

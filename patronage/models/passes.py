@@ -68,26 +68,26 @@ def likelihood_sums(summary: DataFrame, trials: Sequence[Trial]) -> DataFrame:
     The derivative columns hold the gradient, then the Hessian row by row. The spend model leaves
     out customers without a counted purchase.
     """
-    numbers_by_block = defaultdict(list)
+    by_sample = defaultdict(list)
     for number, trial in enumerate(trials):
-        numbers_by_block[trial.model_name, trial.sample].append(number)
+        by_sample[trial.sample].append((number, trial))
 
     def add_block(columns: Columns, sums: np.ndarray) -> None:
-        for (model_name, sample), numbers in numbers_by_block.items():
+        for sample, numbered_trials in by_sample.items():
             weight = sample.weights(columns)
-            if model_name == "gamma_gamma":
-                weight *= columns["frequency"] > 0
             if not weight.any():
                 continue
-            block = Block(columns, weight)
-            for number in numbers:
-                loglik, gradient, hessian = _LIKELIHOODS[model_name](trials[number].parameters, block)
-                row = [weight.sum(), loglik, *gradient, *hessian.ravel()]
+            everyone = buyers = Block(columns, weight)
+            if not everyone.frequency.all():
+                buyers = Block(columns, weight * (columns["frequency"] > 0))
+            for number, trial in numbered_trials:
+                likelihood = _LIKELIHOODS[trial.model_name]
+                block = buyers if likelihood is spend_likelihood else everyone
+                loglik, gradient, hessian = likelihood(trial.parameters, block)
+                row = [block.weight.sum(), loglik, *gradient, *hessian.ravel()]
                 sums[number, : len(row)] += row
 
-    inputs = list(SUMMARY_COLUMNS)
-    if "group" in summary.columns:
-        inputs.append("group")
+    inputs = [name for name in summary.columns if name in (*SUMMARY_COLUMNS, "group")]
     if any(trial.sample.resample is not None for trial in trials):
         inputs.append("customer_id")
     outputs = ["customers", "loglik", *_DERIVATIVES]

@@ -80,11 +80,18 @@ def summarize_lifetimes(
     return summary_from_totals(customer_totals(lines, exact=False), as_of)
 
 
-def summarize_with_country(ledger: DataFrame, as_of: date) -> DataFrame:
-    """The lifetime summary with each customer's home country. The caps stay global."""
-    lines = _model_lines(ledger, as_of)
-    totals = customer_totals(lines, exact=False).join(home_countries(lines), "customer_id")
-    return summary_from_totals(totals, as_of, "country")
+def purchase_histories(ledger: DataFrame, as_of: date) -> DataFrame:
+    """The lifetime summary without ``monetary``, which is all that the purchase model reads.
+
+    Capping changes no date or invoice count, so this takes one scan of the ledger instead of two.
+    """
+    return summarize_lifetimes(ledger, as_of, limits={}).drop("monetary")
+
+
+def purchase_histories_with_country(ledger: DataFrame, as_of: date) -> DataFrame:
+    """The purchase histories with each customer's home country."""
+    countries = home_countries(_model_lines(ledger, as_of, limits={}))
+    return purchase_histories(ledger, as_of).join(countries, "customer_id")
 
 
 def summarize_as_known_on(ledger: DataFrame, feed: DataFrame, dates: Sequence[date]) -> DataFrame:

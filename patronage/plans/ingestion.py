@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.files import SharedPath
 from patronage.functions.dates import moment, month_start
 from patronage.operators.cleaning import order_lines
 from patronage.operators.customers import PURCHASE_COLUMNS
@@ -114,6 +115,7 @@ def update_customer_totals(ledger: DataFrame, feed: DataFrame, folder: str) -> D
 
 def _store_by_area(rows: DataFrame, area: Column, output: str) -> DataFrame:
     """Write good and rejected rows in one job, so the input is parsed once and they stay in step."""
+    SharedPath(rows.sparkSession, output).require_only("area=*")
     labelled = rows.withColumn("area", area)
     writer = labelled.write.option("partitionOverwriteMode", "static")
     writer.parquet(output, "overwrite", partitionBy="area")

@@ -12,7 +12,7 @@ from patronage.models.fitting import Fit, FitRequest, fit_all, require_converged
 from patronage.models.parameters import Model, PurchaseModel, SpendModel, ValueModels
 from patronage.models.passes import Sample
 from patronage.models.storage import save_fit
-from patronage.operators.lifetime import summarize_as_known_on, summarize_lifetimes
+from patronage.operators.lifetime import purchase_histories, summarize_as_known_on, summarize_lifetimes
 from patronage.session import materialize
 from patronage.sinks.run_table import RunTable
 
@@ -26,7 +26,8 @@ def train_models(
     ledger: DataFrame, as_of: date, folder: str, kinds: Sequence[type[Model]] = BOTH_MODELS
 ) -> Sequence[Fit]:
     """Fit models to a ledger's repeat customers and save them. If a fit fails, none is saved."""
-    summary = materialize(summarize_lifetimes(ledger, as_of))
+    summarize = summarize_lifetimes if SpendModel in kinds else purchase_histories
+    summary = materialize(summarize(ledger, as_of))
     requests = [FitRequest(kind, kind.default_penalty) for kind in kinds]
     fits = require_converged(fit_all(summary, requests))
     for fit in fits:

@@ -41,7 +41,8 @@ def export_predicted_value(
 def publish_overview(ledger: DataFrame, as_of: date, models: ValueModels, output: str) -> DataFrame:
     """Write one Parquet table with each customer's segment, historical value and predicted value.
 
-    The columns of an analysis that doesn't hold a customer are null.
+    The table is ``<output>/customer_overview``, and replaces the earlier one. The columns of an
+    analysis that doesn't hold a customer are null.
     """
     shared = SharedAnalyses(ledger, as_of, with_summary=True)
     segments = shared.segments().withColumnRenamed("segment", "rfm_segment")
@@ -51,5 +52,6 @@ def publish_overview(ledger: DataFrame, as_of: date, models: ValueModels, output
     # Whoever has a predicted value also has a historical one.
     values = past.join(future, "customer_id", "left")
     overview = segments.join(values, "customer_id", "full")
-    overview.write.parquet(output, "overwrite")
-    return ledger.sparkSession.read.schema(overview.schema).parquet(output)
+    table = f"{output}/customer_overview"
+    overview.write.parquet(table, "overwrite")
+    return ledger.sparkSession.read.schema(overview.schema).parquet(table)

@@ -12,13 +12,13 @@ from patronage.models.parameters import Model, PurchaseModel, SpendModel
 from patronage.models.scoring import with_predictions
 from patronage.models.storage import fit_table
 from patronage.operators.cleaning import paid_lines
-from patronage.operators.lifetime import summarize_lifetimes, summarize_with_country
+from patronage.operators.lifetime import purchase_histories_with_country, summarize_lifetimes
 from patronage.operators.outliers import capped_lines, find_limits
 from patronage.operators.ranking import top
 from patronage.operators.shared import SharedAnalyses
 from patronage.plans import training
 from patronage.plans.valuation import export_predicted_value
-from patronage.queries.retailer import END_OF_2011, feed, ledger_2011, repeat_customers
+from patronage.queries.retailer import END_OF_2011, feed, ledger_2011, repeat_customers, repeat_histories
 from patronage.session import materialize, scratch_folder
 
 
@@ -79,8 +79,8 @@ def predicted_clv_repeat_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def bgnbd_fit_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """A purchase model for every country with at least thirty repeat customers."""
-    summary = summarize_with_country(ledger_2011(spark, data_dir), END_OF_2011)
-    return fit_by_country(materialize(summary))
+    histories = purchase_histories_with_country(ledger_2011(spark, data_dir), END_OF_2011)
+    return fit_by_country(materialize(histories))
 
 
 def model_monthly_refit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +116,7 @@ def clv_tier_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bgnbd_penalty_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the purchase model's penalty by three-fold cross-validation."""
-    return validation.select_penalty(_stored_summary(spark, data_dir), [-4, -3, -2])
+    return validation.select_penalty(materialize(repeat_histories(spark, data_dir)), [-4, -3, -2])
 
 
 def clv_uncertainty_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,8 +129,8 @@ def _stored_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_purchase_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, PurchaseModel]:
-    summary = _stored_summary(spark, data_dir)
-    return summary, fit_model(summary, PurchaseModel).model
+    histories = materialize(repeat_histories(spark, data_dir))
+    return histories, fit_model(histories, PurchaseModel).model
 
 
 def _train(spark: SparkSession, data_dir: str, kind: type[Model]) -> DataFrame:

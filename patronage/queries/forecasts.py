@@ -10,7 +10,7 @@ from patronage.operators import lifetime, profiling
 from patronage.operators.correlation import frequency_value_correlation
 from patronage.operators.ranking import top
 from patronage.plans.valuation import publish_overview
-from patronage.queries.retailer import END_OF_2011, ledger_2011, repeat_customers, table
+from patronage.queries.retailer import END_OF_2011, ledger_2011, repeat_customers, repeat_histories, table
 from patronage.session import materialize, scratch_folder
 
 
@@ -32,16 +32,16 @@ def frequency_monetary_correlation(spark: SparkSession, data_dir: str) -> DataFr
 
 def expected_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repeat customer's expected purchases in the next week, month and three months."""
-    summary = repeat_customers(spark, data_dir)
-    expected = scoring.with_expected_purchases(summary, PUBLISHED_MODELS.purchases)
+    histories = repeat_histories(spark, data_dir)
+    expected = scoring.with_expected_purchases(histories, PUBLISHED_MODELS.purchases)
     return expected.drop(*lifetime.SUMMARY_COLUMNS)
 
 
 def top_expected_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers expected to buy most often next week."""
     name = "expected_purc_1_week"
-    summary = repeat_customers(spark, data_dir)
-    expected = scoring.with_expected_purchases(summary, PUBLISHED_MODELS.purchases, {name: 1})
+    histories = repeat_histories(spark, data_dir)
+    expected = scoring.with_expected_purchases(histories, PUBLISHED_MODELS.purchases, {name: 1})
     return top(expected.select("customer_id", name), 10, [F.desc(name), "customer_id"])
 
 
@@ -60,7 +60,7 @@ def top_expected_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def probability_alive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each repeat customer hasn't left."""
     chance = scoring.probability_alive(PUBLISHED_MODELS.purchases)
-    return repeat_customers(spark, data_dir).withColumn("p_alive", chance).drop("monetary")
+    return repeat_histories(spark, data_dir).withColumn("p_alive", chance)
 
 
 def clv_scoring(

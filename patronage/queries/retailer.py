@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.frames import union_all
-from patronage.operators.lifetime import summarize_lifetimes
+from patronage.operators.lifetime import purchase_histories, summarize_lifetimes
 from patronage.operators.merging import merge_sheets
 from patronage.sources.feed import read_feed, stream_feed
 from patronage.sources.ledger import read_ledger
@@ -53,6 +53,11 @@ def repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_lifetimes(ledger_2011(spark, data_dir), END_OF_2011)
 
 
+def repeat_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same customers without their order values."""
+    return purchase_histories(ledger_2011(spark, data_dir), END_OF_2011)
+
+
 def for_each_year(
     spark: SparkSession, data_dir: str, analyse: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from patronage.files import SharedPath
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -31,6 +33,7 @@ def csv_writer(table: DataFrame) -> DataFrameWriter:
 
 def write_csv(table: DataFrame, folder: str, folder_per: str | None = None) -> None:
     """Export a table, optionally into one sub-folder for each value of a column."""
+    SharedPath(table.sparkSession, folder).require_only(f"{folder_per}=*" if folder_per else "part-*.csv")
     csv_writer(table).save(folder, partitionBy=folder_per)
 
 

@@ -10,6 +10,7 @@ from patronage.files import SharedPath
 from patronage.frames import small_table
 
 _FINISHED = "_FINISHED"
+_OUTDATED = "_OUTDATED"
 
 
 def sequence_label(number: int) -> str:
@@ -43,15 +44,17 @@ class RunTable:
 
     def write_runs(self, labels: Sequence[str], rows: DataFrame) -> None:
         """Store several runs with one job. Each row names its run in the label column."""
+        # Spark leaves the partition of a run without rows as it was. The flag shows where it did.
+        flags = {label: f"{self._partition(label)}/{_OUTDATED}" for label in labels}
+        for flag in flags.values():
+            self._path.touch(flag)
         writer = self._typed(rows, self.column).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder, "overwrite", partitionBy=self.column)
-        for label in labels:
-            marker = self._marker(label)
-            if self._path.holds(self._partition(label)) and not self._path.holds(marker):
-                self._path.touch(marker)
-            else:
-                # Spark leaves the partition of a run without rows as it was.
+        for label, flag in flags.items():
+            if self._path.holds(flag):
                 self.write(label, rows.limit(0))
+            else:
+                self._path.touch(self._marker(label))
 
     def read(self, labels: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given runs, or of all complete ones, with their label as text."""

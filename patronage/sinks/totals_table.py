@@ -47,7 +47,10 @@ class CustomerTotalsTable:
         parts = self._invoices.rows([version])
         if earlier:
             known = self._totals.read(matching=parts.select("customer_id").distinct())
-            parts = _without_recounts(parts, self._invoice_keys(earlier)).unionByName(known)
+            begun_earlier = self._invoice_keys(earlier).join(parts, _INVOICE_KEY, "left_semi").distinct()
+            counted_twice = begun_earlier.withColumn("total_transaction", F.lit(-1))
+            for more in (known, counted_twice):
+                parts = parts.unionByName(more, allowMissingColumns=True)
         self._totals.upsert(version, combine_totals(parts))
         return True
 
@@ -64,16 +67,3 @@ class CustomerTotalsTable:
             return keys
         self._key_lists.write(versions[-1], keys)
         return self._key_lists.latest()
-
-
-def _without_recounts(invoices: DataFrame, earlier_keys: DataFrame) -> DataFrame:
-    """A load's invoice totals, with those begun in an earlier load no longer counted as invoices.
-
-    The earlier keys are first cut down to the load's, so a small load only has to scan them.
-    """
-    begun = earlier_keys.join(invoices, _INVOICE_KEY, "left_semi").distinct()
-    return (
-        invoices.join(begun.withColumn("recount", F.lit(0)), _INVOICE_KEY, "left")
-        .withColumn("total_transaction", F.coalesce("recount", "total_transaction"))
-        .drop("invoice_id", "recount")
-    )

@@ -15,7 +15,7 @@ def stopped_before_marker(prefix: str):
     touch = SharedPath.touch
 
     def touch_or_stop(path, name):
-        if name.startswith(prefix):
+        if name.startswith(prefix) and name.endswith("_FINISHED"):
             raise Stopped(name)
         touch(path, name)
 

@@ -116,7 +116,7 @@ def test_millions_of_invoices_give_finite_forecasts(spark):
 def test_an_order_value_without_a_finite_mean_is_null(spark):
     models = ValueModels(PUBLISHED_MODELS.purchases, SpendModel(p=0.25, q=0.5, v=3.0))
     rows = [(x, 20.0, 30.0, x, 10.0) for x in range(1, 9)]
-    scored = scoring.score_customers(small_table(spark, rows, SUMMARY_SCHEMA), models)
+    scored = scoring.score_summary(small_table(spark, rows, SUMMARY_SCHEMA), models)
     for row in scored.collect():
         blanks = [value is None for value in (row.expected_average_profit, row.clv, row.segment)]
         assert blanks == [row.frequency <= 2] * 3

@@ -2,6 +2,7 @@
 
 import importlib
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -10,28 +11,32 @@ from tests.comparing import assert_matches_sql
 MODULES = ("ledgers", "segments", "values", "forecasts", "trends", "loads", "live")
 
 
-def cases(wanted=lambda sql: True):
-    found = []
-    for name in MODULES:
-        queries = importlib.import_module(f"patronage.queries.{name}")
-        statements = importlib.import_module(f"patronage.queries.{name}_sql")
-        found += [
-            pytest.param(getattr(queries, constant.lower()), sql, id=constant.lower())
-            for constant, sql in vars(statements).items()
-            if re.fullmatch("[A-Z][A-Z_]*", constant) and wanted(sql)
-        ]
-    return found
+def cases():
+    """Each query on the sample tables, and on the awkward ledgers if it reads nothing else."""
+    for module in MODULES:
+        queries = importlib.import_module(f"patronage.queries.{module}")
+        statements = vars(importlib.import_module(f"patronage.queries.{module}_sql"))
+        for constant in filter(re.compile("[A-Z][A-Z_]*").fullmatch, statements):
+            name, sql = constant.lower(), statements[constant]
+            yield pytest.param((getattr(queries, name), sql, "small_dir"), id=f"{name}-sample")
+            if not re.search("lineitem|model_candidates|ledger_csv_lines", sql):
+                yield pytest.param((getattr(queries, name), sql, "awkward_dir"), id=f"{name}-awkward")
 
 
-def reads_other_tables(sql):
-    return re.search("lineitem|model_candidates|ledger_csv_lines", sql) is not None
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_dir, awkward_dir):
+    """The selected comparisons, run side by side because each one leaves most cores idle."""
+    folders = {"small_dir": small_dir, "awkward_dir": awkward_dir}
 
+    def compare(query, sql, folder):
+        assert_matches_sql(query(spark, folders[folder]), sql, folders[folder])
 
-@pytest.mark.parametrize(("query", "sql"), cases())
-def test_on_the_retailers_tables(spark, small_dir, query, sql):
-    assert_matches_sql(query(spark, small_dir), sql, small_dir)
+    selected = [test.callspec.params["case"] for test in request.session.items if test.path == request.path]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("query", "sql"), cases(lambda sql: not reads_other_tables(sql)))
-def test_on_awkward_ledgers(spark, awkward_dir, query, sql):
-    assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
+@pytest.mark.parametrize("case", list(cases()))
+def test_query_matches_its_sql(comparisons, case):
+    comparisons[case].result()

@@ -1,8 +1,11 @@
 """Loading, auditing and analysing spreadsheets. The damaged files are made up for these tests."""
 
+import html
 import io
 import math
+import re
 import zipfile
+from collections import defaultdict
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -13,7 +16,7 @@ from patronage.plans import refresh
 from patronage.plans.ingestion import ingest_workbooks
 from patronage.plans.segmentation import export_workbook_segments
 from patronage.queries import loads, retailer
-from patronage.sources.ledger import LEDGER_COLUMNS, LEDGER_HEADERS
+from patronage.sources.ledger import LEDGER_COLUMNS, LEDGER_HEADERS, LEDGER_TYPES
 from patronage.sources.workbooks import audit_workbooks, ledger_lines, scan_workbooks
 from tests.comparing import assert_same_rows, csv_rows
 from tests.made_up import (
@@ -155,6 +158,50 @@ def test_first_sheets_are_pooled_for_segmentation(spark, folder):
     assert sorted(row["workbook_id"] for row in csv_rows(f"{folder}/skipped")) == ["3", "4"]
 
 
+def plainly_read(content):
+    """The ledger rows of one of the sample uploads, picked out of its XML with patterns."""
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    parts = {name: archive.read(name).decode() for name in archive.namelist()}
+    strings = re.findall("<t[^>]*>(.*?)</t>", parts.get("xl/sharedStrings.xml", ""), re.S)
+    targets = dict(re.findall(r'Id="(\w+)"[^>]*Target="(.*?)"', parts["xl/_rels/workbook.xml.rels"]))
+
+    def value(attributes, xml):
+        text = re.sub("<.*?>", "", xml)
+        if " t=" not in attributes:
+            return float(text)
+        text = strings[int(text)] if 't="s"' in attributes else text
+        return None if 't="e"' in attributes else html.unescape(text) or None
+
+    def typed(cell, kind):
+        if not isinstance(cell, float):
+            return cell if kind == "string" else None
+        if kind == "timestamp_ntz":
+            return datetime(1899, 12, 30) + timedelta(seconds=round(cell * 86_400))
+        return {"string": f"{cell:.0f}", "bigint": int(cell), "double": cell}[kind]
+
+    tabs = re.findall(r'<sheet name="(.*?)"[^>]*r:id="(\w+)"', parts["xl/workbook.xml"])
+    for tab, (name, link) in enumerate(tabs, 1):
+        rows = defaultdict(dict)
+        cells = re.findall(r'<c r="([A-Z])(\d+)"(.*?)>(.*?)</c>', parts[f"xl/{targets[link]}"], re.S)
+        for column, number, attributes, xml in cells:
+            rows[int(number)][column] = value(attributes, xml)
+        columns = {title: column for column, title in rows.pop(1, {}).items()}
+        if set(LEDGER_HEADERS) <= columns.keys():
+            for number, row in rows.items():
+                ordered = (row.get(columns[header]) for header in LEDGER_HEADERS)
+                yield tab, name, number, *map(typed, ordered, LEDGER_TYPES.values())
+
+
+def test_the_uploads_are_loaded_as_a_plain_reader_sees_them(spark, medium_dir):
+    expected = [
+        (upload.workbook_id, *row)
+        for upload in retailer.workbooks(spark, medium_dir).collect()
+        if zipfile.is_zipfile(io.BytesIO(upload.xlsx_bytes))
+        for row in plainly_read(upload.xlsx_bytes)
+    ]
+    assert_same_rows(loads.workbook_ingest(spark, medium_dir), expected, 0)
+
+
 def test_the_uploads_give_what_their_lines_give(spark, medium_dir):
     lines = loads.workbook_ingest(spark, medium_dir)
     audited = loads.workbook_audit(spark, medium_dir).where("ledger_rows > 0")
