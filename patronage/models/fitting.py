@@ -115,19 +115,25 @@ def fit_all(
 
 
 def _census(summary: DataFrame) -> list[Row]:
-    absent = {name: F.lit(0) for name in ("group", "monetary") if name not in summary.columns}
-    return (
-        summary.withColumns(absent)
+    """Totals per group, from which the starting points follow. Impossible customers are refused."""
+    stand_ins = {name: F.lit(1) for name in ("group", "monetary") if name not in summary.columns}
+    possible = "frequency >= 0 AND recency BETWEEN 0 AND t_weeks AND (monetary > 0 OR frequency = 0)"
+    census = (
+        summary.withColumns(stand_ins)
         .groupBy("group", (F.col("frequency") > 0).alias("has_purchases"))
         .agg(
             F.count("*").alias("customers"),
             F.sum("frequency").alias("purchases"),
             F.sum("t_weeks").alias("weeks"),
-            F.sum("monetary").alias("order_values"),
+            F.coalesce(F.sum("monetary"), F.lit(0)).alias("order_values"),
             F.max("t_weeks").alias("oldest"),
+            F.count_if(F.expr(possible)).alias("possible"),
         )
         .collect()
     )
+    if impossible := sum(row.customers - row.possible for row in census):
+        raise FitError(f"{impossible} rows of the lifetime summary break the rule: {possible}.")
+    return census
 
 
 def _population(request: FitRequest, census: list[Row]) -> _Population:

@@ -1 +1,6 @@
-"""DataFrame operators: each takes tables and returns a table, and writes no output of its own."""
+"""DataFrame operators: each takes tables and returns a table, and writes no output of its own.
+
+Operators that need figures of the whole table, such as score edges or capping limits, run those
+passes when they are called. Where a docstring asks for a *stored* table, the operator reads its
+input more than once: pass it one that comes from files or from :func:`patronage.session.materialize`.
+"""

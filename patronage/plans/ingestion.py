@@ -59,12 +59,10 @@ def ingest_csv(spark: SparkSession, lines: DataFrame | str, output: str) -> Load
     Damaged lines go to ``<output>/area=quarantine`` with their file, line number, text and reason.
     Header lines go to ``<output>/area=headers``, so that every input line is accounted for.
     """
-    if isinstance(lines, str):
-        lines = read_csv_lines(spark, lines)
+    lines = read_csv_lines(spark, lines) if isinstance(lines, str) else spread(lines, "record_id")
     is_ok = F.col("status") == "ok"
     area = F.when(is_ok, "ledger").when(F.col("status") == "header", "headers")
-    parsed = parse_csv_lines(spread(lines, "record_id"))
-    parsed = parsed.withColumn("raw_line", F.when(~is_ok, F.col("raw_line")))
+    parsed = parse_csv_lines(lines).withColumn("raw_line", F.when(~is_ok, F.col("raw_line")))
     stored = _store_by_area(parsed, area.otherwise("quarantine"), output)
     origin = ("record_id", "file_name", "line_no", "status")
     return Load(

@@ -15,7 +15,7 @@ from patronage.files import SharedPath
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression doubles the time it takes to build a plan.
+    # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs repeat their passes, and the default of 100 classes evicts code that is still needed.
     "spark.sql.codegen.cache.maxEntries": "1000",

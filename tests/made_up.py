@@ -167,6 +167,25 @@ def write_awkward_folder(folder: Path) -> None:
     write_deliveries(awkward_deliveries(), folder / "ledger_feed.parquet")
 
 
+def write_lifelike_folder(folder: Path) -> None:
+    """A ledger and feed of customers who buy at their own rates and leave, plus the awkward lines."""
+    rng = np.random.default_rng(4)
+    start, closed, end = datetime(2010, 12, 1), datetime(2011, 12, 10), datetime(2012, 3, 20)
+    lines = []
+    for customer in range(-1150, -1000):
+        time = start + timedelta(days=rng.uniform(0, 370))
+        rate, leaving, typical = rng.gamma(1.5, 1 / 40), rng.beta(0.8, 4), 30 / rng.gamma(4)
+        country = rng.choice(["UK", "Île", "DE"], p=[0.4, 0.5, 0.1])
+        while time < end:
+            price = round(rng.gamma(3, typical / 3), 2)
+            lines.append(sale(customer, f"S{len(lines)}", str(time), 6, price, country=str(country)))
+            time = end if rng.random() < leaving else time + timedelta(days=rng.exponential(1 / rate))
+    later = [(10_000 + n, line.invoice_ts, *line) for n, line in enumerate(lines) if line.invoice_ts > closed]
+    ledger = [line for line in lines if line.invoice_ts <= closed] + awkward_lines(2, start, 374, 120)
+    write_ledger(ledger, folder / "ledger_2011.parquet")
+    write_deliveries(later + later[::9] + awkward_deliveries(), folder / "ledger_feed.parquet")
+
+
 def simulated_summary(customers: int, models, seed: int) -> list[tuple]:
     """Customers who behave exactly as the two models say, with repeat purchases as frequency."""
     (r, alpha, a, b), (p, q, v) = (model.values() for model in models)

@@ -18,14 +18,21 @@ from patronage.queries import shared_sql as sql
 from patronage.queries.forecasts_sql import LIFETIME_SUMMARY
 from tests import brute_force
 from tests.comparing import assert_same_rows, duck
-from tests.made_up import SUMMARY_SCHEMA, simulated_summary
+from tests.made_up import SUMMARY_SCHEMA, simulated_summary, write_lifelike_folder
 
 CLOSE = 1e-3
 
 
 @pytest.fixture(scope="module")
-def customers(small_dir):
-    return duck(small_dir).sql(LIFETIME_SUMMARY).fetchall()
+def data_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("lifelike")
+    write_lifelike_folder(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def customers(data_dir):
+    return duck(data_dir).sql(LIFETIME_SUMMARY).fetchall()
 
 
 @pytest.fixture(scope="module")
@@ -61,8 +68,8 @@ def later_sales(data_dir, end, lines=sql.FEED):
     return {customer: (invoices, spent) for customer, invoices, spent in rows.fetchall()}
 
 
-def test_purchase_model(spark, small_dir, customers, purchases):
-    fit = fits.bgnbd_fit(spark, small_dir).first()
+def test_purchase_model(spark, data_dir, customers, purchases):
+    fit = fits.bgnbd_fit(spark, data_dir).first()
     objective = brute_force.purchase_objective(customers, 0.001)
     assert fit[:4] == pytest.approx(purchases, rel=CLOSE)
     assert fit.objective == pytest.approx(objective(fit[:4]), abs=1e-10)
@@ -71,13 +78,13 @@ def test_purchase_model(spark, small_dir, customers, purchases):
     assert 0 < fit.iterations <= 10
 
 
-def test_spend_model(spark, small_dir, customers, spend):
-    fit = fits.gamma_gamma_fit(spark, small_dir).first()
+def test_spend_model(spark, data_dir, customers, spend):
+    fit = fits.gamma_gamma_fit(spark, data_dir).first()
     assert fit[:3] == pytest.approx(spend, rel=CLOSE)
     assert fit.objective == pytest.approx(brute_force.spend_objective(customers, 0.01)(spend), abs=1e-9)
 
 
-def test_predicted_values_and_tiers(spark, small_dir, customers, purchases, spend, values):
+def test_predicted_values_and_tiers(spark, data_dir, customers, purchases, spend, values):
     tiers = tiers_of(values)
     expected = [
         (
@@ -89,24 +96,31 @@ def test_predicted_values_and_tiers(spark, small_dir, customers, purchases, spen
         )
         for row in customers
     ]
-    assert_same_rows(fits.predicted_clv(spark, small_dir), expected, CLOSE)
+    assert_same_rows(fits.predicted_clv(spark, data_dir), expected, CLOSE)
+
 
+def test_predicted_values_of_the_sample_tables(spark, small_dir):
+    rows = duck(small_dir).sql(LIFETIME_SUMMARY).fetchall()
+    models = brute_force.fit_purchases(rows), brute_force.fit_spend(rows)
+    expected = [(row[0], brute_force.lifetime_value(*models, row)) for row in rows]
+    assert_same_rows(fits.predicted_clv(spark, small_dir).select("customer_id", "clv"), expected, CLOSE)
 
-def test_top_predicted_values(spark, small_dir, values):
+
+def test_top_predicted_values(spark, data_dir, values):
     best = sorted(values.items(), key=lambda item: -item[1])[:50]
     expected = [(place, *item) for place, item in enumerate(best, 1)]
-    assert_same_rows(fits.top_predicted_clv(spark, small_dir), expected, CLOSE)
+    assert_same_rows(fits.top_predicted_clv(spark, data_dir), expected, CLOSE)
 
 
-def test_company_forecast(spark, small_dir, customers, purchases):
+def test_company_forecast(spark, data_dir, customers, purchases):
     expected = [
         (weeks, len(customers), sum(forecast(purchases, row, weeks) for row in customers))
         for weeks in (1, 4, 12)
     ]
-    assert_same_rows(fits.company_purchase_forecast(spark, small_dir), expected, CLOSE)
+    assert_same_rows(fits.company_purchase_forecast(spark, data_dir), expected, CLOSE)
 
 
-def test_calibration(spark, small_dir, customers, purchases):
+def test_calibration(spark, data_dir, customers, purchases):
     expected = [
         (
             x,
@@ -115,11 +129,11 @@ def test_calibration(spark, small_dir, customers, purchases):
         )
         for x in range(7)
     ]
-    assert_same_rows(fits.frequency_calibration(spark, small_dir), expected, CLOSE)
+    assert_same_rows(fits.frequency_calibration(spark, data_dir), expected, CLOSE)
 
 
-def test_holdout(spark, small_dir, customers, purchases):
-    later = later_sales(small_dir, "2012-03-04")
+def test_holdout(spark, data_dir, customers, purchases):
+    later = later_sales(data_dir, "2012-03-04")
     expected = []
     for bucket in {min(row[3], 10) for row in customers}:
         members = [row for row in customers if min(row[3], 10) == bucket]
@@ -127,11 +141,11 @@ def test_holdout(spark, small_dir, customers, purchases):
         predicted = [forecast(purchases, row, 12) for row in members]
         error = float(np.abs(np.subtract(actual, predicted)).mean())
         expected.append((bucket, len(members), sum(actual), sum(predicted), error))
-    assert_same_rows(fits.purchase_forecast_holdout(spark, small_dir), expected, CLOSE)
+    assert_same_rows(fits.purchase_forecast_holdout(spark, data_dir), expected, CLOSE)
 
 
-def test_order_value_holdout(spark, small_dir, customers, spend):
-    later = later_sales(small_dir, "2012-03-04", sql.capped(sql.FEED))
+def test_order_value_holdout(spark, data_dir, customers, spend):
+    later = later_sales(data_dir, "2012-03-04", sql.capped(sql.FEED))
     buckets = {}
     for customer, _, _, x, mean in customers:
         if customer in later:
@@ -140,34 +154,34 @@ def test_order_value_holdout(spark, small_dir, customers, spend):
             figures = actual, predicted, abs(predicted - actual), abs(mean - actual)
             buckets.setdefault(min(x, 10), []).append(figures)
     expected = [(bucket, len(rows), *np.mean(rows, axis=0)) for bucket, rows in buckets.items()]
-    assert_same_rows(fits.order_value_holdout(spark, small_dir), expected, CLOSE)
+    assert_same_rows(fits.order_value_holdout(spark, data_dir), expected, CLOSE)
 
 
-def test_value_at_risk(spark, small_dir, customers, purchases, values):
+def test_value_at_risk(spark, data_dir, customers, purchases, values):
     segmented = f"SELECT customer_id, segment FROM {sql.segments('ledger_2011', sql.END_OF_2011)}"
-    segment_of, segments = dict(duck(small_dir).sql(segmented).fetchall()), {}
+    segment_of, segments = dict(duck(data_dir).sql(segmented).fetchall()), {}
     for customer, recency, age, x, _ in customers:
         alive = brute_force.chance_alive(purchases, x, recency, age)
         figures = alive, values[customer], values[customer] * (1 / alive - 1)
         segments.setdefault(segment_of.get(customer, "none"), []).append(figures)
     expected = [(segment, len(rows), *np.sum(rows, axis=0)) for segment, rows in segments.items()]
-    assert_same_rows(fits.segment_value_at_risk(spark, small_dir), expected, CLOSE)
+    assert_same_rows(fits.segment_value_at_risk(spark, data_dir), expected, CLOSE)
 
 
-def test_backtest(spark, small_dir, values):
-    later, tiers = later_sales(small_dir, "2012-03-11"), tiers_of(values)
+def test_backtest(spark, data_dir, values):
+    later, tiers = later_sales(data_dir, "2012-03-11"), tiers_of(values)
     expected = {}
     for tier in "ABCD":
         members = [customer for customer in values if tiers[customer] == tier]
         spent = [later[customer][1] for customer in members if customer in later]
         predicted = sum(values[customer] for customer in members)
         expected[tier] = (tier, len(members), predicted, len(spent), float(sum(spent)))
-    assert_same_rows(fits.clv_tier_backtest(spark, small_dir), list(expected.values()), CLOSE)
+    assert_same_rows(fits.clv_tier_backtest(spark, data_dir), list(expected.values()), CLOSE)
     assert expected["A"][-1] > 3 * expected["D"][-1]
 
 
-def test_repeat_counts_cover_one_time_buyers(spark, small_dir):
-    everyone = duck(small_dir).sql(f"FROM {sql.summary(sql.capped('ledger_2011'), sql.END_OF_2011, 1)}")
+def test_repeat_counts_cover_one_time_buyers(spark, data_dir):
+    everyone = duck(data_dir).sql(f"FROM {sql.summary(sql.capped('ledger_2011'), sql.END_OF_2011, 1)}")
     rows = [(customer, w, t, x - 1, m) for customer, w, t, x, m in everyone.fetchall()]
     purchases = brute_force.fit_purchases(rows)
     spend = brute_force.fit_spend([row for row in rows if row[3]], penalty=0)
@@ -180,10 +194,10 @@ def test_repeat_counts_cover_one_time_buyers(spark, small_dir):
         )
         for row in rows
     ]
-    assert_same_rows(fits.predicted_clv_repeat_counts(spark, small_dir), expected, CLOSE)
+    assert_same_rows(fits.predicted_clv_repeat_counts(spark, data_dir), expected, CLOSE)
 
 
-def test_penalty_selection(spark, small_dir, customers):
+def test_penalty_selection(spark, data_dir, customers):
     means = {}
     for exponent in (-4, -3, -2):
         folds = [[row for row in customers if row[0] % 3 != fold] for fold in range(3)]
@@ -191,11 +205,11 @@ def test_penalty_selection(spark, small_dir, customers):
         logliks = [brute_force.purchase_loglik(fitted[c % 3], x, w, t) for c, w, t, x, _ in customers]
         means[exponent] = float(np.mean(logliks))
     expected = [(e, len(customers), mean, mean == max(means.values())) for e, mean in means.items()]
-    assert_same_rows(fits.bgnbd_penalty_selection(spark, small_dir), expected, 1e-5)
+    assert_same_rows(fits.bgnbd_penalty_selection(spark, data_dir), expected, 1e-5)
 
 
-def test_each_country_gets_its_own_best_fit(spark, medium_dir):
-    with_country = duck(medium_dir).sql(f"""
+def test_each_country_gets_its_own_best_fit(spark, data_dir):
+    with_country = duck(data_dir).sql(f"""
         FROM ({LIFETIME_SUMMARY}) JOIN (
             SELECT customer_id, first(country ORDER BY invoice_ts DESC, country) FROM ledger_2011
             WHERE {sql.IS_PAID} AND invoice_ts < {sql.END_OF_2011} GROUP BY customer_id
@@ -203,30 +217,31 @@ def test_each_country_gets_its_own_best_fit(spark, medium_dir):
     markets = {}
     for *customer, country in with_country.fetchall():
         markets.setdefault(country, []).append(customer)
-    found = fits.bgnbd_fit_by_country(spark, medium_dir).collect()
+    found = fits.bgnbd_fit_by_country(spark, data_dir).collect()
     sizes = {country: len(rows) for country, rows in markets.items() if len(rows) >= 30}
     assert {row.country: row.customers for row in found} == sizes
+    assert 2 <= len(sizes) < len(markets)
     for row in found:
         objective = brute_force.purchase_objective(markets[row.country], 0.001)
         assert row.objective == pytest.approx(objective(row[2:6]), abs=1e-9)
         assert row.objective <= objective(brute_force.minimise(objective, 4)) + 1e-8
 
 
-def test_each_monthly_version_sees_only_what_was_posted_by_then(spark, awkward_dir):
-    versions = sorted(fits.model_monthly_refit(spark, awkward_dir).collect())
+def test_each_monthly_version_sees_only_what_was_posted_by_then(spark, data_dir):
+    versions = sorted(fits.model_monthly_refit(spark, data_dir).collect())
     assert [str(row.as_of) for row in versions] == ["2011-12-11", "2012-01-11", "2012-02-11", "2012-03-11"]
     for version in versions:
         as_of = f"TIMESTAMP '{version.as_of}'"
         known = f"(FROM ledger_2011 UNION ALL SELECT {sql.COLUMNS} FROM {sql.FEED} WHERE posted_at < {as_of})"
-        rows = duck(awkward_dir).sql(f"FROM {sql.summary(sql.capped(known, known), as_of)}").fetchall()
+        rows = duck(data_dir).sql(f"FROM {sql.summary(sql.capped(known, known), as_of)}").fetchall()
         objective = brute_force.purchase_objective(rows, 0.001)
         assert version.customers == len(rows)
         assert objective(version[2:6]) == pytest.approx(objective(brute_force.fit_purchases(rows)), abs=1e-8)
         assert version[6:] == pytest.approx(brute_force.fit_spend(rows), rel=CLOSE)
 
 
-def test_refits_resume_and_replace_only_their_date(spark, small_dir, tmp_path):
-    tables = retailer.ledger_2011(spark, small_dir), retailer.feed(spark, small_dir)
+def test_refits_resume_and_replace_only_their_date(spark, data_dir, tmp_path):
+    tables = retailer.ledger_2011(spark, data_dir), retailer.feed(spark, data_dir)
     dates = [date(2011, 12, 11), date(2012, 1, 11)]
 
     def files(day):
@@ -278,8 +293,14 @@ def test_failed_fits_raise(spark, customers):
         fit_model(small_table(spark, [(1, 0.0, 0.0, 2, 5.0)], SUMMARY_SCHEMA), PurchaseModel)
 
 
-def test_saved_models_load_unchanged(spark, small_dir, folder):
-    ledger = retailer.ledger_2011(spark, small_dir)
+@pytest.mark.parametrize("row", [(0, 9.0, 5.0, 2, 5.0), (0, 1.0, 5.0, 2, 0.0), (0, None, 5.0, 2, 5.0)])
+def test_impossible_customers_are_refused(spark, customers, row):
+    with pytest.raises(FitError, match="1 rows"):
+        fit_both(small_table(spark, [*customers, row], SUMMARY_SCHEMA))
+
+
+def test_saved_models_load_unchanged(spark, data_dir, folder):
+    ledger = retailer.ledger_2011(spark, data_dir)
     with pytest.raises(ModelParameterError, match="no saved bgnbd"):
         storage.load_models(spark, folder)
     trained = training.train_models(ledger, retailer.END_OF_2011, folder)
@@ -293,8 +314,8 @@ def test_resamples_draw_each_customer_once_on_average_and_independently():
     assert abs(np.corrcoef(first, second)[0, 1]) < 0.02
 
 
-def test_intervals_agree_with_a_classic_bootstrap(spark, small_dir, customers, spend, values):
-    found = {row.statistic: row for row in fits.clv_uncertainty_intervals(spark, small_dir).collect()}
+def test_intervals_agree_with_a_classic_bootstrap(spark, data_dir, customers, spend, values):
+    found = {row.statistic: row for row in fits.clv_uncertainty_intervals(spark, data_dir).collect()}
     assert set(found) == {*"r alpha a b p q v total_purchases total_clv".split()}
     for row in found.values():
         assert row.lower_bound < row.estimate < row.upper_bound and row.resamples >= 195
