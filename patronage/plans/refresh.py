@@ -3,7 +3,7 @@
 import hashlib
 from dataclasses import dataclass
 from datetime import date
-from functools import cache
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,17 +14,10 @@ from patronage.models.prediction import predict_value
 from patronage.models.scoring import PREDICTIONS
 from patronage.operators import historical, rfm
 from patronage.operators.lifetime import SUMMARY_COLUMNS
-from patronage.session import materialize
+from patronage.session import materialize, side_by_side
 from patronage.sinks.exports import ExportFolder
 from patronage.sources.workbooks import FIRST_SHEET, ledger_lines, scan_workbooks, skipped_inputs
 
-# Each analysis, the export that it is summarised from, and that export's measures, its value last.
-_SUMMARISED = {
-    "rfm": ("rfm_segments", rfm.METRICS),
-    "historical": ("historical_value", historical.MEASURES),
-    "predicted": ("predicted_value", (*SUMMARY_COLUMNS, *PREDICTIONS)),
-}
-
 
 @dataclass(frozen=True)
 class RefreshSettings:
@@ -41,36 +34,56 @@ class RefreshSettings:
 def full_refresh(workbooks: DataFrame, settings: RefreshSettings, output: str) -> DataFrame:
     """Run all analyses and return the customers and total value of each segment and tier.
 
-    The exports are ``skipped_inputs``, ``rfm_scores``, ``rfm_segments``, ``new_customers``,
-    ``historical_value`` and ``predicted_value``. Each remembers the workbooks and settings that it
-    was made from, so a restarted run makes only what is missing, while new uploads renew them all.
-    The summary is read from the exports themselves.
+    Each export remembers the workbooks and settings that it was made from, so a restarted run makes
+    only what is missing, while new uploads renew them all. An analysis that fails doesn't hold up
+    the others. The summary is read from the exports themselves.
     """
-    exports = ExportFolder(workbooks.sparkSession, output, _fingerprint(workbooks, settings))
-
-    @cache
-    def scan() -> DataFrame:
+    spark = workbooks.sparkSession
+    exports = ExportFolder(spark, output, _fingerprint(workbooks, settings))
+    steps = {
+        _report_skipped: ["skipped_inputs"],
+        _segment: ["rfm_scores", "rfm_segments", "new_customers"],
+        _value_past: ["historical_value"],
+        _value_future: ["predicted_value"],
+    }
+    if pending := [step for step, names in steps.items() if not exports.is_current(*names)]:
         sheets = [FIRST_SHEET, settings.historical_sheet, settings.prediction_sheet]
-        return materialize(scan_workbooks(workbooks, sheets))
-
-    def lines(column: str, sheet: int | str) -> DataFrame:
-        return ledger_lines(scan()).where(F.col(column) == sheet)
-
-    if not exports.is_current("skipped_inputs"):
-        exports.publish("skipped_inputs", skipped_inputs(scan()))
-    if not exports.is_current("rfm_scores", "rfm_segments", "new_customers"):
-        scored = rfm.score_customers(lines("sheet_no", FIRST_SHEET), settings.segmentation_date)
-        exports.publish("rfm_scores", scored)
-        exports.publish("rfm_segments", scored.select("customer_id", *rfm.METRICS, "segment"))
-        exports.publish("new_customers", rfm.new_customer_ids(scored))
-    if not exports.is_current("historical_value"):
-        ledger = lines("sheet_name", settings.historical_sheet)
-        exports.publish("historical_value", historical.historical_value(ledger, settings.profit_rate))
-    if not exports.is_current("predicted_value"):
-        ledger = lines("sheet_name", settings.prediction_sheet)
-        predicted = predict_value(ledger, settings.prediction_date, settings.horizon)
-        exports.publish("predicted_value", predicted)
-    return _summary(exports)
+        scan = materialize(scan_workbooks(workbooks, sheets))
+        side_by_side(spark, *(partial(step, scan, settings, exports) for step in pending))
+
+    values = [
+        _exported_values(exports, "rfm", "rfm_segments", rfm.METRICS),
+        _exported_values(exports, "historical", "historical_value", historical.MEASURES),
+        _exported_values(exports, "predicted", "predicted_value", (*SUMMARY_COLUMNS, *PREDICTIONS)),
+    ]
+    return (
+        union_all(values)
+        .where(F.col("segment").isNotNull())
+        .groupBy("analysis", "segment")
+        .agg(F.count("*").alias("customers"), F.sum("value").alias("total_value"))
+    )
+
+
+def _report_skipped(scan: DataFrame, settings: RefreshSettings, exports: ExportFolder) -> None:
+    exports.publish("skipped_inputs", skipped_inputs(scan))
+
+
+def _segment(scan: DataFrame, settings: RefreshSettings, exports: ExportFolder) -> None:
+    ledger = ledger_lines(scan).where(F.col("sheet_no") == FIRST_SHEET)
+    scored = rfm.score_customers(ledger, settings.segmentation_date)
+    exports.publish("rfm_scores", scored)
+    exports.publish("rfm_segments", scored.select("customer_id", *rfm.METRICS, "segment"))
+    exports.publish("new_customers", rfm.new_customer_ids(scored))
+
+
+def _value_past(scan: DataFrame, settings: RefreshSettings, exports: ExportFolder) -> None:
+    ledger = ledger_lines(scan).where(F.col("sheet_name") == settings.historical_sheet)
+    exports.publish("historical_value", historical.historical_value(ledger, settings.profit_rate))
+
+
+def _value_future(scan: DataFrame, settings: RefreshSettings, exports: ExportFolder) -> None:
+    ledger = ledger_lines(scan).where(F.col("sheet_name") == settings.prediction_sheet)
+    exports.publish("predicted_value", predict_value(ledger, settings.prediction_date, settings.horizon))
 
 
 def _fingerprint(workbooks: DataFrame, settings: RefreshSettings) -> str:
@@ -80,17 +93,8 @@ def _fingerprint(workbooks: DataFrame, settings: RefreshSettings) -> str:
     return hashlib.sha256(repr((contents, settings)).encode()).hexdigest()[:16]
 
 
-def _summary(exports: ExportFolder) -> DataFrame:
-    values = []
-    for analysis, (export, measures) in _SUMMARISED.items():
-        schema = ", ".join(["customer_id bigint", *(f"{m} double" for m in measures), "segment string"])
-        value = F.col(measures[-1]).alias("value")
-        values.append(
-            exports.read(export, schema).select(F.lit(analysis).alias("analysis"), "segment", value)
-        )
-    return (
-        union_all(values)
-        .where(F.col("segment").isNotNull())
-        .groupBy("analysis", "segment")
-        .agg(F.count("*").alias("customers"), F.sum("value").alias("total_value"))
-    )
+def _exported_values(exports: ExportFolder, analysis: str, name: str, measures: tuple[str, ...]) -> DataFrame:
+    """Each customer's segment and value in an export whose last measure is the value."""
+    schema = ", ".join(["customer_id bigint", *(f"{m} double" for m in measures), "segment string"])
+    value = F.col(measures[-1]).alias("value")
+    return exports.read(name, schema).select(F.lit(analysis).alias("analysis"), "segment", value)

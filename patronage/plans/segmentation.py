@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators import rfm
 from patronage.operators.comparisons import segment_changes
-from patronage.session import materialize
+from patronage.session import materialize, side_by_side
 from patronage.sinks.csv_files import write_csv
 from patronage.sinks.run_table import RunTable
 from patronage.sources.workbooks import FIRST_SHEET, ledger_lines, scan_workbooks, skipped_inputs
@@ -65,8 +65,11 @@ def report_segment_changes(
         raise ValueError("The new analysis date must come after the old one.")
     runs = segment_runs(old_ledger.sparkSession, output)
     old, new = old_date.isoformat(), new_date.isoformat()
-    runs.write(old, rfm.segment_customers(old_ledger, old_date))
-    runs.write(new, rfm.segment_customers(new_ledger, new_date))
+    side_by_side(
+        old_ledger.sparkSession,
+        lambda: runs.write(old, rfm.segment_customers(old_ledger, old_date)),
+        lambda: runs.write(new, rfm.segment_customers(new_ledger, new_date)),
+    )
     changes = segment_changes(runs.rows([old]), runs.rows([new]))
     write_csv(changes, f"{output}/changes", folder_per="new_segment")
     return changes

@@ -10,6 +10,7 @@ from patronage.models.prediction import predict_value
 from patronage.models.scoring import score_summary
 from patronage.operators import historical
 from patronage.operators.shared import SharedAnalyses
+from patronage.session import side_by_side
 from patronage.sinks.csv_files import write_csv
 
 
@@ -45,10 +46,15 @@ def publish_overview(ledger: DataFrame, as_of: date, models: ValueModels, output
     analysis that doesn't hold a customer are null.
     """
     shared = SharedAnalyses(ledger, as_of, with_summary=True)
-    segments = shared.segments().withColumnRenamed("segment", "rfm_segment")
-    past = shared.historical_values().select("customer_id", "cltv", F.col("segment").alias("cltv_tier"))
-    scored = score_summary(shared.lifetime_summary(), models)
-    future = scored.select("customer_id", "clv", F.col("segment").alias("clv_tier"))
+    segments, past, future = side_by_side(
+        ledger.sparkSession,
+        shared.segments,
+        shared.historical_values,
+        lambda: score_summary(shared.lifetime_summary(), models),
+    )
+    segments = segments.withColumnRenamed("segment", "rfm_segment")
+    past = past.select("customer_id", "cltv", F.col("segment").alias("cltv_tier"))
+    future = future.select("customer_id", "clv", F.col("segment").alias("clv_tier"))
     # Whoever has a predicted value also has a historical one.
     values = past.join(future, "customer_id", "left")
     overview = segments.join(values, "customer_id", "full")

@@ -15,7 +15,7 @@ from patronage.queries.retailer import (
     ledger_2010,
     ledger_2011,
 )
-from patronage.session import scratch_folder
+from patronage.session import scratch_folder, side_by_side
 
 SNAPSHOT_DATES = monthly_dates(END_OF_2010, 13)
 
@@ -29,10 +29,12 @@ def segment_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers flow between segments from one year to the next."""
-    return segment_transitions(
-        segment_customers(ledger_2010(spark, data_dir), END_OF_2010),
-        segment_customers(ledger_2011(spark, data_dir), END_OF_2011),
+    old, new = side_by_side(
+        spark,
+        lambda: segment_customers(ledger_2010(spark, data_dir), END_OF_2010),
+        lambda: segment_customers(ledger_2011(spark, data_dir), END_OF_2011),
     )
+    return segment_transitions(old, new)
 
 
 def rfm_monthly_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

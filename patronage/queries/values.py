@@ -9,7 +9,7 @@ from patronage.operators.profiling import segment_profile
 from patronage.operators.shared import SharedAnalyses
 from patronage.plans import valuation
 from patronage.queries.retailer import END_OF_2010, ledger_2010, ledger_2011
-from patronage.session import scratch_folder
+from patronage.session import scratch_folder, side_by_side
 
 
 def historical_cltv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,14 +46,18 @@ def cltv_tier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cltv_tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's value tier in the two years, and which way they moved."""
-    ledgers = ledger_2010(spark, data_dir), ledger_2011(spark, data_dir)
-    return tier_movements(*map(historical.historical_value, ledgers))
+    old, new = side_by_side(
+        spark,
+        lambda: historical.historical_value(ledger_2010(spark, data_dir)),
+        lambda: historical.historical_value(ledger_2011(spark, data_dir)),
+    )
+    return tier_movements(old, new)
 
 
 def segment_tier_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments against value tiers, with subtotals: where valuable customers are slipping away."""
     shared = SharedAnalyses(ledger_2010(spark, data_dir), END_OF_2010)
-    return segments_by_tier(shared.segments(), shared.historical_values())
+    return segments_by_tier(*side_by_side(spark, shared.segments, shared.historical_values))
 
 
 def cancellation_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,12 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.errors import PatronageError
@@ -86,6 +88,17 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame if frame.rdd.getNumPartitions() >= cores else frame.repartition(cores, *keys)
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps at once and return their results, after all of them have ended.
+
+    An analysis alternates large scans with small passes. While one is in a small pass, another
+    keeps the executors busy.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def ship_to_executors(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need no installed copy."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.operators.skew import hot_keys, join_spreading
+from patronage.session import side_by_side
 from patronage.sources.ledger import as_ledger
 
 
@@ -15,10 +16,16 @@ def warehouse_ledger(
     Returned lines become cancellations. The tables grow with the business, so none is hinted for
     broadcast, and the lines of a dominant customer, order or part are spread over many tasks.
     """
+    hot_customers, hot_parts, hot_orders = side_by_side(
+        lineitem.sparkSession,
+        lambda: hot_keys(orders, "o_custkey"),
+        lambda: hot_keys(lineitem, "l_partkey"),
+        lambda: hot_keys(lineitem, "l_orderkey"),
+    )
     buyers = customer.join(nation, F.col("c_nationkey") == F.col("n_nationkey"))
-    invoices = join_spreading(orders, "o_custkey", buyers, "c_custkey", hot_keys(orders, "o_custkey"))
-    priced = join_spreading(lineitem, "l_partkey", part, "p_partkey", hot_keys(lineitem, "l_partkey"))
-    lines = join_spreading(priced, "l_orderkey", invoices, "o_orderkey", hot_keys(lineitem, "l_orderkey"))
+    invoices = join_spreading(orders, "o_custkey", buyers, "c_custkey", hot_customers)
+    priced = join_spreading(lineitem, "l_partkey", part, "p_partkey", hot_parts)
+    lines = join_spreading(priced, "l_orderkey", invoices, "o_orderkey", hot_orders)
     prefix = F.when(F.col("l_returnflag") == "R", "C").otherwise("")
     return as_ledger(
         lines.select(

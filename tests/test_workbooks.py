@@ -30,6 +30,7 @@ from tests.made_up import (
     workbook,
     zipped,
 )
+from tests.stopping import Stopped
 
 NOTES = [["Outlet", "Remark"], ["North", "none"]]
 GOOD = workbook({"Notes": NOTES, "Sales": sheet_rows(EDGE_CASES), "Later": sheet_rows([])})
@@ -226,10 +227,10 @@ def test_a_refresh_resumes_and_is_renewed_by_new_uploads(spark, medium_dir, tmp_
         return set(tmp_path.glob(f"export={export}/*.csv"))
 
     def stop(*_):
-        raise KeyboardInterrupt
+        raise Stopped
 
     workbooks = retailer.workbooks(spark, medium_dir)
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(refresh, "predict_value", stop)
         refresh.full_refresh(workbooks, SETTINGS, str(tmp_path))
     finished = files("*")
