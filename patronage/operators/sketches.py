@@ -45,21 +45,22 @@ def distinct_counts_by_month(ledger: DataFrame) -> DataFrame:
     )
 
 
-def frequent_products(ledger: DataFrame, share: float = 0.005, slack: float = 0.001) -> DataFrame:
-    """The products on at least ``share`` of the described lines, with estimated line counts.
+def frequent_values(table: DataFrame, column: str, share: float = 0.005, slack: float = 0.001) -> DataFrame:
+    """The values on at least ``share`` of a column's non-null rows, with ``estimated_lines``.
 
-    None is missed. A product up to ``slack`` short of that share may be listed too.
+    None is missed. A value up to ``slack`` short of that share may be listed too, so there are at
+    most ``1 / (share - slack)`` rows.
     """
     if not 0 < slack < share:
         raise ValueError("The slack must lie between 0 and the share.")
     listed = math.ceil(1 / (share - slack))
     tracked = max(listed, math.ceil(2 * _MISCOUNT / slack))
     relays = (
-        _with_relay(ledger.where(F.col("description").isNotNull()))
+        _with_relay(table.where(F.col(column).isNotNull()))
         .groupBy("relay")
         .agg(
             F.count("*").alias("lines"),
-            F.expr(f"approx_top_k_accumulate(description, {tracked})").alias("sketch"),
+            F.expr(f"approx_top_k_accumulate(`{column}`, {tracked})").alias("sketch"),
         )
     )
     merged = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})")
@@ -68,7 +69,7 @@ def frequent_products(ledger: DataFrame, share: float = 0.005, slack: float = 0.
     return (
         leaders.select("lines", F.inline("leaders"))
         .where(F.col("count") >= F.col("lines") * (share - slack / 2))
-        .select(F.col("item").alias("description"), F.col("count").alias("estimated_lines"))
+        .select(F.col("item").alias(column), F.col("count").alias("estimated_lines"))
     )
 
 

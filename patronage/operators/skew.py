@@ -3,21 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patronage.operators.sketches import frequent_values
+
 _SALTS = 1024
-_MOST_HOT_KEYS = 500
-_SAMPLE_SHARE = 0.01
-_FEWEST_SAMPLED_ROWS = 50
+_FEWEST_HOT_ROWS = 5_000
 
 
 def hot_keys(table: DataFrame, key: str) -> list:
-    """The keys that hold more than a 500th of the rows, judged from a sample.
-
-    The answer only steers how work is spread, so a missed key never changes a result.
-    """
-    counts = table.select(key).dropna().sample(_SAMPLE_SHARE, seed=0).rollup(key).count()
-    leaders = dict(counts.orderBy(F.desc("count")).take(_MOST_HOT_KEYS + 1))
-    threshold = max(leaders.pop(None, 0) / _MOST_HOT_KEYS, _FEWEST_SAMPLED_ROWS)
-    return [value for value, rows in leaders.items() if rows > threshold]
+    """The keys, at most 250, that hold half a percent of the rows and are worth spreading."""
+    frequent = frequent_values(table, key).where(F.col("estimated_lines") >= _FEWEST_HOT_ROWS)
+    return [row[key] for row in frequent.collect()]
 
 
 def join_spreading(rows: DataFrame, key: str, details: DataFrame, details_key: str, hot: list) -> DataFrame:

@@ -2,5 +2,5 @@
 
 They bind the operators and jobs to the tables and dates of :mod:`patronage.queries.retailer`. Jobs
 that write do so into a scratch folder; to keep their output, call :mod:`patronage.plans` directly.
-Beside each module, ``<module>_sql`` states the same results in plain DuckDB SQL for the tests.
+Where a result is exact, ``<module>_sql`` states it in plain DuckDB SQL for the tests.
 """

@@ -82,4 +82,4 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products on at least half a percent of all lines, found in bounded memory."""
-    return sketches.frequent_products(ledger_2011(spark, data_dir))
+    return sketches.frequent_values(ledger_2011(spark, data_dir), "description")

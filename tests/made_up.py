@@ -24,8 +24,8 @@ AWKWARD_TEXTS = [
     "MUG ",
     " MUG",
     "",
-    "CAFÉ",
-    "CAFÉ",
+    "CAF\u00c9",
+    "CAFE\u0301",
     'TRAY, 8" WIDE',
     '"',
     '""',
@@ -39,7 +39,7 @@ AWKWARD_TEXTS = [
     "\ttab",
     "null",
     "\U0001f381 gift",
-    "～ wave",
+    "\uff5e wave",
     "note " * 2000,
 ]
 

@@ -8,7 +8,7 @@ import pytest
 from patronage.frames import small_table
 from patronage.operators.clustering import behaviour_clusters
 from patronage.operators.correlation import frequency_value_correlation
-from patronage.operators.sketches import frequent_products
+from patronage.operators.sketches import frequent_values
 from patronage.queries import forecasts, ledgers, segments, values
 from patronage.queries import shared_sql as sql
 from patronage.queries.segments_sql import FREQUENCY_RANK, RFM_SEGMENTATION
@@ -95,7 +95,8 @@ def test_frequent_products_stand_out_among_more_products_than_the_sketch_tracks(
         """CASE WHEN id % 200 = 0 THEN 'spread' WHEN id > 397900 THEN 'late'
             WHEN id < 1590 THEN 'too rare' ELSE string(id) END AS description"""
     )
-    assert dict(frequent_products(lines).collect()) == pytest.approx({"spread": 2000, "late": 2089}, abs=400)
+    found = dict(frequent_values(lines, "description").collect())
+    assert found == pytest.approx({"spread": 2000, "late": 2089}, abs=400)
 
 
 def test_clusters_are_settled_and_tighter_than_segments(spark, data_dir):

@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage import PatronageError
-from patronage.operators import rfm
+from patronage.operators import historical, rfm
 from patronage.operators.customers import customer_invoices
 from patronage.operators.ranking import with_rank
 from patronage.queries import forecasts, ledgers, retailer, segments, trends
 from patronage.session import default_settings, materialize, scratch_folder, shared_folder
 from patronage.sources.warehouse import warehouse_ledger
 from tests.comparing import assert_same_rows
+from tests.made_up import EDGE_CASES, write_ledger
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -91,6 +92,17 @@ def test_a_dominant_order_and_part_are_spread_in_the_warehouse_joins(spark, smal
     )
 
 
+def test_losing_all_shuffle_output_does_not_send_a_job_back_to_the_ledger(spark, tmp_path):
+    path = tmp_path / "ledger.parquet"
+    write_ledger(EDGE_CASES, path)
+    ranking = historical.value_ranking(historical.customer_values(spark.read.parquet(str(path))))
+    before = ranking.collect()
+    write_ledger([], path)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(ranking, before)
+
+
 def test_work_goes_to_the_folder_that_the_session_names(spark):
     assert scratch_folder(spark, "test").startswith(f"{shared_folder(spark)}/test-")
     assert shared_folder(spark).removeprefix("file:") in spark.sparkContext.getCheckpointDir()
