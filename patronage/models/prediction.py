@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.labels import NO_LABEL
+from patronage.functions.rows import as_rows
 from patronage.models.fitting import fit_both
 from patronage.models.parameters import Horizon, PurchaseModel, ValueModels
 from patronage.models.scoring import (
@@ -57,15 +58,14 @@ def company_purchases(summary: DataFrame, model: PurchaseModel, weeks: Sequence[
     """One row per horizon: the purchases expected from all customers of the summary together."""
     forecasts = {f"purchases_{horizon}": horizon for horizon in weeks}
     totals = [
-        F.struct(
-            F.lit(horizon).alias("horizon_weeks"),
-            F.count("*").alias("customers"),
-            F.coalesce(F.sum(name), F.lit(0.0)).alias("expected_purchases"),
-        )
+        {
+            "horizon_weeks": horizon,
+            "customers": F.count("*"),
+            "expected_purchases": F.coalesce(F.sum(name), F.lit(0.0)),
+        }
         for name, horizon in forecasts.items()
     ]
-    expected = with_expected_purchases(summary, model, forecasts)
-    return expected.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
+    return with_expected_purchases(summary, model, forecasts).agg(as_rows(totals))
 
 
 def value_at_risk(

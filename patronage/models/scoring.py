@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.labels import TIERS, tier_name
+from patronage.functions.rows import as_rows
 from patronage.models.parameters import Horizon, PurchaseModel, SpendModel, ValueModels
 from patronage.models.purchase_curve import purchases_if_active
 from patronage.operators.binning import quantile_bins, with_tiers
@@ -86,14 +87,10 @@ def value_by_horizon(
     )
     quarters = quantile_bins(values, list(sums), len(TIERS))
     scenarios = [
-        F.struct(
-            F.lit(horizon.months).alias("months"),
-            F.col(name).alias("clv"),
-            tier_name(quarters[name]).alias("segment"),
-        )
+        {"months": horizon.months, "clv": F.col(name), "segment": tier_name(quarters[name])}
         for name, horizon in zip(sums, horizons)
     ]
-    return values.select("customer_id", F.inline(F.array(*scenarios)))
+    return values.select("customer_id", as_rows(scenarios))
 
 
 def _with_purchase_sums(

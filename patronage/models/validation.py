@@ -10,6 +10,7 @@ from patronage.errors import FitError
 from patronage.frames import small_table
 from patronage.functions.amounts import line_total
 from patronage.functions.dates import add_months, within
+from patronage.functions.rows import as_rows
 from patronage.models.fitting import FitRequest, fit_all, require_converged
 from patronage.models.parameters import PurchaseModel, SpendModel
 from patronage.models.passes import Sample, Trial, likelihood_sums
@@ -22,27 +23,28 @@ from patronage.sources.feed import distinct_lines
 def purchase_count_calibration(summary: DataFrame, model: PurchaseModel, counts: int = 7) -> DataFrame:
     """For each purchase count from 0, the customers who have it and the number the model expects.
 
-    A customer ends on x purchases by making x and staying, or by leaving after the x-th. Both
-    chances are linear in the chances of someone who never leaves, so only those are summed.
+    A customer ends on x purchases by making x and staying, or by reaching the x-th and leaving.
+    How many would make or reach x if nobody left depends on their ages, and is summed by Spark.
     """
     r, alpha, a, b = model.values()
-    busy = F.col("t_weeks") / (alpha + F.col("t_weeks"))
+    exposure = F.col("t_weeks") / (alpha + F.col("t_weeks"))
     rows = []
-    ways, stays, leaves = 1.0, 1.0, 0.0
+    coefficient, chance_staying, chance_leaving = 1.0, 1.0, 0.0
     reaching = F.count("*")
     for x in range(counts):
-        making = F.coalesce(F.sum(F.pow(1 - busy, r) * F.pow(busy, x)), F.lit(0.0)) * ways
+        making = coefficient * F.coalesce(F.sum(F.pow(1 - exposure, r) * F.pow(exposure, x)), F.lit(0.0))
         rows.append(
-            F.struct(
-                F.lit(x).alias("purchases"),
-                F.count_if(F.col("frequency") == x).alias("actual_customers"),
-                (making * stays + reaching * leaves).alias("model_customers"),
-            )
+            {
+                "purchases": x,
+                "actual_customers": F.count_if(F.col("frequency") == x),
+                "model_customers": making * chance_staying + reaching * chance_leaving,
+            }
         )
         reaching -= making
-        ways *= (r + x) / (x + 1)
-        stays, leaves = stays * (b + x) / (a + b + x), stays * a / (a + b + x)
-    return summary.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+        coefficient *= (r + x) / (x + 1)
+        chance_leaving = chance_staying * a / (a + b + x)
+        chance_staying -= chance_leaving
+    return summary.agg(as_rows(rows))
 
 
 def holdout_purchases(

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.amounts import is_finite, line_total
+from patronage.functions.rows import as_rows
 from patronage.sources.ledger import LEDGER_COLUMNS, as_ledger
 
 CANCELLATION_MARK = "C"
@@ -91,13 +92,13 @@ def funnel(ledger: DataFrame) -> DataFrame:
     )
     kept = [F.coalesce(F.sum(name), F.lit(0)) for name in rules]
     steps = [
-        F.struct(
-            F.lit(number).alias("step_no"),
-            F.lit(name).alias("step_name"),
-            kept[number].alias("lines_kept"),
-            (kept[max(number - 1, 0)] - kept[number]).alias("lines_dropped"),
-            F.count(F.when(F.col(name) > 0, F.col("customer_id"))).alias("customers_kept"),
-        )
+        {
+            "step_no": number,
+            "step_name": name,
+            "lines_kept": kept[number],
+            "lines_dropped": kept[max(number - 1, 0)] - kept[number],
+            "customers_kept": F.count(F.when(F.col(name) > 0, F.col("customer_id"))),
+        }
         for number, name in enumerate(rules)
     ]
-    return per_customer.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
+    return per_customer.agg(as_rows(steps))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.dates import add_months, dates_passed, within
+from patronage.functions.rows import as_rows
 from patronage.operators import rfm
 from patronage.operators.cleaning import sale_lines
 from patronage.operators.customers import combine_totals, customer_invoices
@@ -57,14 +58,14 @@ def merge_run(history: DataFrame, run: DataFrame, as_of: date) -> DataFrame:
         run.select("customer_id", F.col("segment").alias("new_segment")), "customer_id", "full"
     )
     changed = ~F.col("segment").eqNullSafe(F.col("new_segment"))
-    earlier = F.struct("segment", "valid_from", F.when(changed, F.lit(as_of)).alias("valid_to"))
-    opened = F.struct(
-        F.when(changed, F.col("new_segment")).alias("segment"),
-        F.lit(as_of).alias("valid_from"),
-        F.lit(None).cast("date").alias("valid_to"),
-    )
+    earlier = {
+        "segment": F.col("segment"),
+        "valid_from": F.col("valid_from"),
+        "valid_to": F.when(changed, as_of),
+    }
+    opened = {"segment": F.when(changed, F.col("new_segment")), "valid_from": as_of, "valid_to": None}
     updated = (
-        paired.select("customer_id", F.inline(F.array(earlier, opened)))
+        paired.select("customer_id", as_rows([earlier, opened]))
         .where(F.col("segment").isNotNull())
         .withColumn("is_current", F.col("valid_to").isNull())
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.dates import elapsed_days, moment
 from patronage.functions.labels import SCORE_LEVELS, SEGMENTS, score_code, segment_name
+from patronage.functions.rows import as_rows
 from patronage.operators.binning import quantile_bins, with_bins_within
 from patronage.operators.cleaning import sale_lines
 from patronage.operators.customers import customer_totals, home_countries
@@ -102,15 +103,11 @@ def customers_with_codes(metrics: DataFrame, codes: Sequence[str]) -> DataFrame:
 def score_ranges(scored: DataFrame) -> DataFrame:
     """Per metric and score: its customers, and the lowest and highest value that earned it."""
     scores = [
-        F.struct(
-            F.lit(name).alias("metric"),
-            F.col(f"{name}_score").alias("score"),
-            F.col(name).cast("double").alias("value"),
-        )
+        {"metric": name, "score": F.col(f"{name}_score"), "value": F.col(name).cast("double")}
         for name in METRICS
     ]
     return (
-        scored.select(F.inline(F.array(*scores)))
+        scored.select(as_rows(scores))
         .groupBy("metric", "score")
         .agg(F.count("*").alias("customers"), F.min("value").alias("lowest"), F.max("value").alias("highest"))
     )
