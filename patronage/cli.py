@@ -6,6 +6,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.errors import PatronageError
@@ -263,12 +264,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit code."""
+    """Run one command and return its exit code. Unusable input or options are reported in a line."""
     options = vars(build_parser().parse_args(arguments))
     command = options.pop("command")
     try:
         command(SparkSession.getActiveSession() or build_session(), **options)
-    except PatronageError as error:
+    except (PatronageError, AnalysisException, ValueError) as error:
         print(f"patronage: {error}", file=sys.stderr)
         return 1
     return 0

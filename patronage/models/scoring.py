@@ -1,4 +1,4 @@
-"""Predictions for each customer of a lifetime summary, from given models. Nothing is shuffled."""
+"""Predictions for each customer of a lifetime summary, from given models. No customer is shuffled."""
 
 from collections.abc import Mapping, Sequence
 

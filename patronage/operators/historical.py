@@ -57,8 +57,7 @@ def repeat_rates(spending: DataFrame) -> DataFrame:
 
 def with_value(spending: DataFrame, profit_rate: float = PROFIT_RATE) -> DataFrame:
     """Add the value measures to a stored table of spending. Without churn, ``cltv`` is null."""
-    if not 0 < profit_rate < math.inf:
-        raise ValueError(f"The profit rate must be above 0, not {profit_rate}.")
+    _check_rate(profit_rate)
     rates = repeat_rates(spending).first()
     spend, invoices = F.col("total_price"), F.col("total_transaction")
     # The invoice count cancels out. Leaving it out gives equal spenders equal values to the bit.
@@ -77,6 +76,7 @@ def with_value(spending: DataFrame, profit_rate: float = PROFIT_RATE) -> DataFra
 
 def customer_values(ledger: DataFrame, profit_rate: float = PROFIT_RATE) -> DataFrame:
     """The value measures of each customer in a ledger."""
+    _check_rate(profit_rate)
     return with_value(materialize(customer_spending(ledger)), profit_rate)
 
 
@@ -113,6 +113,11 @@ def value_ranking(values: DataFrame) -> DataFrame:
     )
 
 
+def _check_rate(profit_rate: float) -> None:
+    if not 0 < profit_rate < math.inf:
+        raise ValueError(f"The profit rate must be above 0, not {profit_rate}.")
+
+
 def _by_value() -> list[Column | str]:
     """Value grows with the square of spend, so this is its order, even where it is null."""
     return [F.abs("total_price").desc(), "customer_id"]

@@ -95,7 +95,8 @@ def update_customer_totals(ledger: DataFrame, feed: DataFrame, folder: str) -> D
 
     The ledger is the first load, and each calendar month of the feed's postings is another. A load
     is named after its last posting, so a stopped job resumes at the first unfinished load, and a
-    month that was still open last time gets one more load with the lines posted since.
+    month that was still open last time gets one more load with the lines posted since. A line that
+    turns up only after a later posting was loaded is missed; use a streaming job for such a feed.
     """
     table = CustomerTotalsTable(ledger.sparkSession, folder)
     table.apply("ledger", order_lines(ledger))

@@ -55,7 +55,7 @@ def minimise(objective, size):
     for _ in range(3000):
         simplex.sort(key=lambda entry: entry[0])
         (best, leader), (worst, laggard) = simplex[0], simplex[-1]
-        if worst - best < 1e-12:
+        if worst - best < 1e-12 or np.abs(laggard - leader).max() < 1e-12:
             break
         centre = np.mean([point for _, point in simplex[:-1]], axis=0)
         tried = [scored(centre + (centre - laggard) * reach) for reach in (1, 2, -0.5)]

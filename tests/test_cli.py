@@ -44,3 +44,5 @@ def test_problems_are_explained_without_a_traceback(small_dir, folder, capsys):
     assert "lacks these columns: invoice_id" in capsys.readouterr().err
     assert main(["stream", "--job", "winback", "--feed", small_dir, "--output", folder]) == 1
     assert "needs --ledger and --as-of" in capsys.readouterr().err
+    assert main(["historical-value", "--ledger", f"{folder}/nowhere", "--output", folder]) == 1
+    assert "Path does not exist" in capsys.readouterr().err

@@ -72,6 +72,20 @@ def test_a_batch_emits_only_its_own_customers(spark, inbox, folder):
     assert_same_rows(job.table.changes.latest(), [(1, june.invoice_ts, 1, 10.0)])
 
 
+def test_a_running_job_picks_up_new_deliveries(spark, inbox, folder):
+    job, line = InvoiceTotals(spark, folder), sale(1, "a", "2012-01-01")
+    query = job.start(stream_feed(spark, str(inbox)), every="1 second")
+    try:
+        for lines in (1, 2):
+            # A file is moved in when it is complete, so that the running job never sees half of it.
+            write_deliveries([(lines, line.invoice_ts, *line)], inbox / "_unfinished")
+            (inbox / "_unfinished").rename(inbox / f"{lines}.parquet")
+            query.processAllAvailable()
+            assert_same_rows(job.result(), [("a", lines, 5.0 * lines, line.invoice_ts)])
+    finally:
+        query.stop()
+
+
 def test_segments_are_published_before_the_first_delivery_and_after_each(spark, inbox, folder):
     job = SegmentRefresh(ledger_of(spark, EDGE_CASES), folder)
 
