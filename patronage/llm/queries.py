@@ -7,14 +7,18 @@ small enough to keep and to compare between runs.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.llm import labelers, secret_scan
 from patronage.llm.bpe import decode_tokens, encode_texts, load_vocabulary
 from patronage.llm.columns import digest, word_count
 from patronage.llm.minhash import MinHash
 from patronage.llm.mixing import plan_mix, repeating_weights
 from patronage.llm.near_duplicates import group_near_duplicates
+from patronage.llm.personal_data import find_personal_data
 from patronage.llm.quality import MEASURES, apply_quality_rules
 from patronage.llm.search import quantized, top_matches
 from patronage.llm.sharding import assign_shards, stored_size
+from patronage.llm.site_templates import extract_main_text
+from patronage.llm.spans import span_report
 from patronage.queries.retailer import table
 from patronage.session import materialize, spread
 
@@ -51,6 +55,22 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_near_duplicates(_texts(spark, data_dir), MinHash(shingle_words=2))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    extracted = extract_main_text(table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data."""
+    return span_report(find_personal_data(_texts(spark, data_dir)), labelers.BASE_KINDS)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials."""
+    return span_report(secret_scan.find_secrets(_texts(spark, data_dir)), secret_scan.BASE_KINDS)
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text decoded from them."""
     vocabulary = load_vocabulary()
