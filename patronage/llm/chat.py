@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from patronage.llm.batches import batched
 from patronage.llm.columns import text_or_empty
+from patronage.llm.prefix_sums import sum_before
 from patronage.session import ship_to_executors
 
 ship_to_executors(__name__)
 
 PART_TYPE = "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
-_SEGMENT_TYPE = """formatted string, n_turns long, loss_spans array<struct<start: int, end: int>>,
-    attachments array<struct<type: string, uri: string, start: int, tokens: long>>, attachment_tokens long"""
+_FLAT_TURN = """text string, length long, loss array<struct<start: long, end: long>>,
+    attached array<struct<type: string, uri: string, start: long, tokens: long>>"""
+_SEGMENT = ("conv_id", "segment")
 _CONTROL = re.compile("<(?=(?:/?turn|content|image|audio|document)>)")
 _LIKE_AN_ESCAPE = re.compile("&(?=lt;|amp;)")
 _TURN = re.compile("<turn>(.*?)<content>(.*?)</turn>\n", re.DOTALL)
@@ -106,22 +108,35 @@ def format_conversations(turns: DataFrame, parts: Column, chat_format: ChatForma
     tasks and rows. Its segments in order are its whole text.
 
     Null roles, texts and parts are empty, and a part of unknown type counts as its text. Rows with
-    the same turn number all stay, ordered by role and parts; those without one come last. Rows
+    the same turn number all stay, ordered by role and content; those without one come last. Rows
     without an id are one conversation. Other columns are ignored. An empty table gives no rows.
     """
 
-    def flatten(ordered: list[dict]) -> tuple:
+    def flatten(role: str, own_parts: list[dict] | None) -> tuple:
         visitor = PartVisitor(chat_format)
-        for turn in ordered:
-            visitor.visit_turn(turn["role"], turn["parts"] or [])
-        tokens = sum(attachment["tokens"] for attachment in visitor.attachments)
-        return "".join(visitor.pieces), len(ordered), visitor.loss_spans, visitor.attachments, tokens
+        visitor.visit_turn(role, own_parts or [])
+        return "".join(visitor.pieces), visitor.length, visitor.loss_spans, visitor.attachments
 
+    role, offset = text_or_empty("role"), F.col("offset")
     segment = F.coalesce(F.floor(F.col("turn") / chat_format.segment_turns), F.lit(2**63 - 1))
-    turn = F.struct("turn", text_or_empty("role").alias("role"), parts.alias("parts"))
-    gathered = turns.groupBy("conv_id", segment.alias("segment")).agg(F.collect_list(turn).alias("turns"))
-    flattened = batched(turns.sparkSession, flatten, _SEGMENT_TYPE)(F.sort_array("turns"))
-    return gathered.select("conv_id", "segment", flattened.alias("flat")).select("conv_id", "segment", "flat.*")
+    flat = batched(turns.sparkSession, flatten, _FLAT_TURN)(role, parts)
+    placed = turns.select("conv_id", segment.alias("segment"), "turn", role.alias("role"), flat.alias("flat"))
+    placed = placed.withColumn("offset", sum_before("flat.length", _SEGMENT, ["turn", "role", "flat"]))
+
+    loss = F.transform("flat.loss", lambda span: _moved(_moved(span, "start", offset), "end", offset))
+    attached = F.transform("flat.attached", lambda attachment: _moved(attachment, "start", offset))
+    turn = F.struct(offset, "flat.text", loss.alias("loss"), attached.alias("attached"))
+    attachments = F.flatten("turns.attached")
+    tokens = F.aggregate(attachments, F.lit(0).cast("long"), lambda total, each: total + each["tokens"])
+    gathered = placed.groupBy(*_SEGMENT).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    return gathered.select(
+        *_SEGMENT,
+        F.array_join("turns.text", "").alias("formatted"),
+        F.size("turns").cast("long").alias("n_turns"),
+        F.flatten("turns.loss").alias("loss_spans"),
+        attachments.alias("attachments"),
+        tokens.alias("attachment_tokens"),
+    )
 
 
 def escape(text: str) -> str:
@@ -135,3 +150,13 @@ def unescape(text: str) -> str:
 def read_turns(formatted: str) -> list[tuple[str, str]]:
     """The role and content of each turn of a formatted text, with attachments as their placeholders."""
     return [(unescape(role), unescape(content)) for role, content in _TURN.findall(formatted)]
+
+
+def _measure(part: dict, name: str) -> float:
+    """A part's size in some unit, or 0 if it isn't given or can't be true."""
+    size = part.get(name) or 0
+    return size if 0 < size < 2**31 else 0
+
+
+def _moved(place: Column, field: str, offset: Column) -> Column:
+    return place.withField(field, place[field] + offset)

@@ -34,6 +34,7 @@ _IP_OR_RUN = re.compile(r"[0-9]++((?:\.[0-9]++){3})?")
 _DIGIT_GROUPS = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _INTERNATIONAL = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
+_RUNS_INTO = re.compile(r"(?:[^\W_]|\b[a-z]{2}[0-9]{2} )$")
 _COUNTER_CUE = re.compile(
     r"\b(?:version|release|build|order|invoice|tracking|serial|isbn|sku|part|ticket|section|reference|total)"
     r"\b(?:\W+(?:number|no|id|code|is))*\W*$"
@@ -175,13 +176,12 @@ def labelled_candidates(text: str) -> Iterator[tuple[Span, tuple[int, ...]]]:
         for found in re.finditer(kind.candidate, text):
             value, (start, end) = found[0], found.span()
             before = text[max(0, start - _CONTEXT) : start].rpartition("\n")[2].lower()
-            votes = (
-                int(bool(kind.usual and re.fullmatch(kind.usual, value))),
-                kind.validity(value),
-                int(kind.listed(value)),
-                int(bool(re.search(rf"\b(?:{kind.cue})(?!\w)", before))),
-                -bool(_COUNTER_CUE.search(before)),
-                -(before[-1:].isalnum() or text[end : end + 1].isalnum()),
-            )
+            announced = bool(re.search(rf"\b(?:{kind.cue})(?!\w)", before))
+            disowned = bool(_COUNTER_CUE.search(before))
+            glued = bool(_RUNS_INTO.search(before)) or text[end : end + 1].isalnum()
+            # Looks deceive together where the context names something else, so they then abstain.
+            usual = bool(kind.usual and re.fullmatch(kind.usual, value))
+            looks = (0, 0, 0) if disowned or glued else (int(usual), kind.validity(value), int(kind.listed(value)))
+            votes = (*looks, int(announced), -disowned, -glued)
             if 1 in votes:
                 yield Span(kind.name, start, end, False), votes

@@ -63,7 +63,7 @@ def plan_mix(
     source_size, target = F.col(quota)["source_size"], F.col(quota)["target"]
     budget, epoch = F.round(target).cast("long"), F.greatest(source_size, F.lit(1))
     rest = budget % epoch
-    before = F.col(quota)["offset"] + sum_before(tokens, part, [key, tokens])
+    before = F.col(quota)["offset"] + sum_before(tokens, [part], [key, tokens])
     in_last_epoch = F.least(F.col(tokens), F.greatest(rest - before, F.lit(0)))
     taken = ((budget - rest) / epoch).cast("long") * F.col(tokens) + in_last_epoch
     results = {"size": F.col(tokens), "source_size": source_size, "target": target, "taken": taken}

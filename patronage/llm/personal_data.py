@@ -1,8 +1,8 @@
 """Finding personal data with a span classifier that is trained without hand-made labels.
 
 Regex, gazetteer and context labelers vote on every candidate in the corpus, and Spark counts how
-often each combination of votes and features occurs. The possible combinations are fixed in number
-(24 by 4 by 8 for each kind), so that table stays small although it covers all documents. From it,
+often each combination of votes and features occurs. The possible combinations are fixed in number,
+under a thousand for each kind, so that table stays small although it covers all documents. From it,
 expectation-maximisation estimates how reliable each labeler is, and the probable labels that result
 train a logistic regression. A second scan applies it.
 """

@@ -24,10 +24,10 @@ def slice_of(spark: SparkSession, key: Column | str, group: Column) -> Column:
 def slice_offsets(table: DataFrame, slice_name: str, amount: str) -> DataFrame:
     """A stored row per ``slice``, with its ``amount`` and the ``offset`` at which it starts in its group."""
     totals = table.groupBy(F.col(slice_name).alias("slice")).agg(F.sum(amount).alias("amount"))
-    return materialize(totals.withColumn("offset", sum_before("amount", "slice.group", ["slice.range"])))
+    return materialize(totals.withColumn("offset", sum_before("amount", ["slice.group"], ["slice.range"])))
 
 
-def sum_before(amount: str, within: str, order: Sequence[str]) -> Column:
-    """The sum of ``amount`` over the earlier rows that have the same value of ``within``."""
-    so_far = Window.partitionBy(within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+def sum_before(amount: str, within: Sequence[str], order: Sequence[str]) -> Column:
+    """The sum of ``amount`` over the earlier rows that have the same values of ``within``."""
+    so_far = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return F.sum(amount).over(so_far) - F.col(amount)

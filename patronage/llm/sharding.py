@@ -77,7 +77,7 @@ def _pages(ranked: DataFrame) -> DataFrame:
     )
     laid_out = (
         groups.join(slice_offsets(groups, "slice", "bytes"), "slice")
-        .withColumn("start", F.col("offset") + sum_before("bytes", "slice", ["rank"]))
+        .withColumn("start", F.col("offset") + sum_before("bytes", ["slice"], ["rank"]))
         .withColumn("end", F.col("start") + F.col("bytes"))
     )
     pages = laid_out.groupBy(F.floor(F.col("rank") / _PAGE_ROWS).alias("page")).agg(
