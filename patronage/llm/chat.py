@@ -111,18 +111,27 @@ def format_conversations(turns: DataFrame, parts: Column, chat_format: ChatForma
     the same turn number all stay, ordered by role and content; those without one come last. Rows
     without an id are one conversation. Other columns are ignored. An empty table gives no rows.
     """
+    return assemble_segments(flatten_turns(turns, parts, chat_format))
+
+
+def flatten_turns(turns: DataFrame, parts: Column, chat_format: ChatFormat = ChatFormat()) -> DataFrame:
+    """The first half of ``format_conversations``: each turn formatted by itself, without a shuffle."""
 
     def flatten(role: str, own_parts: list[dict] | None) -> tuple:
         visitor = PartVisitor(chat_format)
         visitor.visit_turn(role, own_parts or [])
         return "".join(visitor.pieces), visitor.length, visitor.loss_spans, visitor.attachments
 
-    role, offset = text_or_empty("role"), F.col("offset")
+    role = text_or_empty("role")
     segment = F.coalesce(F.floor(F.col("turn") / chat_format.segment_turns), F.lit(2**63 - 1))
     flat = batched(turns.sparkSession, flatten, _FLAT_TURN)(role, parts)
-    placed = turns.select("conv_id", segment.alias("segment"), "turn", role.alias("role"), flat.alias("flat"))
-    placed = placed.withColumn("offset", sum_before("flat.length", _SEGMENT, ["turn", "role", "flat"]))
+    return turns.select("conv_id", segment.alias("segment"), "turn", role.alias("role"), flat.alias("flat"))
+
 
+def assemble_segments(flattened: DataFrame) -> DataFrame:
+    """The second half: each segment's turns in order, with their spans moved to where they now stand."""
+    placed = flattened.withColumn("offset", sum_before("flat.length", _SEGMENT, ["turn", "role", "flat"]))
+    offset = F.col("offset")
     loss = F.transform("flat.loss", lambda span: _moved(_moved(span, "start", offset), "end", offset))
     attached = F.transform("flat.attached", lambda attachment: _moved(attachment, "start", offset))
     turn = F.struct(offset, "flat.text", loss.alias("loss"), attached.alias("attached"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from patronage.llm.chat import format_conversations, read_turns, text_parts, unescape
+from patronage.llm.chat import assemble_segments, flatten_turns, read_turns, text_parts, unescape
 from patronage.session import ship_to_executors
 
 ship_to_executors(__name__)
@@ -36,9 +36,9 @@ def audit_conversations(turns: DataFrame) -> DataFrame:
     ``format_conversations``.
 
     A digest can't be computed in parts, so one task streams a conversation, a segment at a time.
-    Dealing the turns by conversation first lets formatting and reading share one shuffle.
+    Dealing the turns by conversation first lets assembling and reading share one shuffle.
     """
-    segments = format_conversations(turns.repartition("conv_id"), text_parts("text"))
+    segments = assemble_segments(flatten_turns(turns, text_parts("text")).repartition("conv_id"))
     # The window also guarantees that a conversation's segments arrive together and in order.
     so_far = F.sum(F.char_length("formatted")).over(Window.partitionBy("conv_id").orderBy("segment"))
     ordered = segments.select("conv_id", "formatted", "loss_spans", so_far.alias("chars_so_far"))
