@@ -4,6 +4,7 @@ Everything here is built-in Spark SQL. Words never leave their row; only line ha
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -145,7 +146,7 @@ def _repeated_words(found: Column, length: int) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, index: Column) -> Column:
-            return window["words"].isin(F.get(ordered, index - 1)["words"], F.get(ordered, index + 1)["words"])
+            return window["hash"].isin(*(F.get(ordered, index + side)["hash"] for side in (-1, 1)))
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -154,9 +155,23 @@ def _repeated_words(found: Column, length: int) -> Column:
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
     def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, start: F.struct(window.alias("words"), start.alias("start")))
+        placed = F.transform(windows, lambda window, start: F.struct(window.alias("hash"), start.alias("start")))
         return F.when(_surplus(windows) > 0, bind(bind(F.sort_array(placed), repeated_starts), covered))
 
-    starts = F.sequence(F.lit(1), F.size(found) - (length - 1))
-    windows = F.transform(starts, lambda start: F.array_join(F.slice(found, start, length), " "))
-    return F.coalesce(F.when(F.size(found) > length, bind(windows, count)), F.lit(0))
+    return F.coalesce(F.when(F.size(found) > length, bind(_window_hashes(found, length), count)), F.lit(0))
+
+
+def _window_hashes(found: Column, length: int) -> Column:
+    """A 64-bit hash of each window, by joining windows of half the length.
+
+    Slicing out each window would take quadratic time, as ``slice`` copies the whole array first.
+    """
+
+    def widened(windows: Column, step: int) -> Column:
+        left, right = (F.slice(windows, start, F.size(windows) - step) for start in (1, 1 + step))
+        return F.zip_with(left, right, lambda first, second: F.xxhash64(first, second))
+
+    hashes, width = found, 1
+    while step := min(width, length - width):
+        hashes, width = bind(hashes, partial(widened, step=step)), width + step
+    return hashes
