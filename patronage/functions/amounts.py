@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 MONEY = "decimal(38,6)"
 
 _LOT = 2**40
+_MOST_MONEY = 1e31
+# From here on, doubles lie too far apart for one to be half-way between two millionths.
+_LARGEST_TIE = 2.0**32
 
 
 def is_finite(value: Column | str) -> Column:
@@ -33,12 +36,20 @@ def exact_sum(amount: Column) -> Column:
     A floating-point sum depends on row order, and its last bit can move a customer across a score
     edge. Each amount is cut into large lots, whole units and millionths, which are summed as
     integers and joined into one decimal per group. That is much cheaper than making a decimal of
-    every line, and holds amounts up to 1e31.
+    every line. Only amounts that are about half-way between two millionths do become decimals, so
+    they round as Spark's cast does: by their shortest decimal form, away from zero.
+
+    A group whose amounts, without their signs, come to 1e31 fails the job with a clear message.
     """
-    lots = (amount / _LOT).cast("long")
+    lots = (amount / _LOT).try_cast("long")
     rest = amount - lots * float(_LOT)
     units = rest.cast("long")
-    millionths = ((rest - units) * 1e6 + F.signum(amount) / 2).cast("long")
+    scaled, size = (rest - units) * 1e6, F.abs(amount)
+    near_tie = (F.abs(scaled - F.rint(scaled)) > 0.5 - (size + 1) * 1e-9) & (size < _LARGEST_TIE)
+    by_decimal = (amount.cast("decimal(16,6)") * 1_000_000).cast("long") - units * 1_000_000
+    millionths = F.when(near_tie, by_decimal).otherwise(F.rint(scaled).cast("long"))
     small = F.sum(units) + F.sum(millionths) * F.lit(Decimal("0.000001"))
-    large = (F.sum(lots) * F.lit(Decimal(_LOT))).cast("decimal(31,0)")
-    return F.coalesce(F.when(F.sum(lots) != 0, large + small), small, F.lit(0)).cast(MONEY)
+    large = (F.try_sum(lots) * F.lit(Decimal(_LOT))).cast("decimal(31,0)")
+    too_much = F.raise_error(f"Amounts that come to {_MOST_MONEY:g} or more can't be summed exactly.")
+    total = F.when(F.sum(size) >= _MOST_MONEY, too_much).when(F.try_sum(lots) != 0, large + small)
+    return F.coalesce(total, small, F.lit(0)).cast(MONEY)

@@ -2,14 +2,16 @@
 
 import math
 from datetime import date, datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from patronage.frames import small_table
 from patronage.functions import amounts, dates, labels
 from patronage.operators.cleaning import is_cancellation
+from patronage.session import default_settings
 
 
 def evaluate(spark, rows, schema, expression):
@@ -34,6 +36,21 @@ def test_exact_sum(spark, values, total):
     assert evaluate(spark, rows, "x double", amounts.exact_sum(F.col("x"))) == [Decimal(total)]
 
 
+def test_half_way_amounts_round_away_from_zero_as_they_are_written(spark):
+    written = [Decimal(sign * (10 * n**3 + 5)).scaleb(-7) for n in range(0, 40_000, 7) for sign in (1, -1)]
+    table = small_table(spark, [(float(value),) for value in written], "x double")
+    rounded = dict(table.groupBy("x").agg(amounts.exact_sum(F.col("x"))).collect())
+    assert rounded == {float(value): value.quantize(Decimal("1e-6"), ROUND_HALF_UP) for value in written}
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize("values", [[2e31], [9e30, 9e30], [-math.inf]])
+def test_amounts_out_of_range_are_refused_in_plain_words(spark, ansi, values):
+    with default_settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        with pytest.raises(SparkRuntimeException, match="can't be summed exactly"):
+            evaluate(spark, zip(values), "x double", amounts.exact_sum(F.col("x")))
+
+
 def test_finite_blanks_nan_and_infinities(spark):
     rows = [(-1.5,), (math.nan,), (math.inf,), (-math.inf,), (None,)]
     assert evaluate(spark, rows, "x double", amounts.finite("x")) == [-1.5, None, None, None, None]
