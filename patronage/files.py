@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from patronage.errors import OutputFolderError
+from patronage.frames import small_table
 
 
 class SharedPath:
     """A local, HDFS or object store path, reached through the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -29,6 +31,15 @@ class SharedPath:
         """The sorted names of the sub-folders that have a file called ``name``."""
         return sorted(status.getPath().getParent().getName() for status in self._matching(f"*/{name}"))
 
+    def hidden_entries(self) -> DataFrame:
+        """The ``path`` of everything below this folder that Spark's readers pass over for its name."""
+        paths, depth = set(), ""
+        while len(self._matching(f"{depth}*")):
+            paths.update(found.getPath().toString() for found in self._matching(f"{depth}{{_*,.*,*._COPYING_}}"))
+            depth += "*/"
+        # Spark does read a name such as _day=1, taking it for a partition.
+        return small_table(self._spark, zip(paths), "path string").where("path NOT RLIKE '/_[^/]*=[^/]*$'")
+
     def require_only(self, pattern: str) -> None:
         """Refuse a path that holds anything but names matching ``pattern`` and Spark's own markers.
 
@@ -47,3 +58,14 @@ class SharedPath:
 
     def _matching(self, pattern: str) -> Sequence:
         return self._system.globStatus(self._path.suffix(f"/{pattern}")) or []
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` of each file that a scan has listed, empty ones included.
+
+    The listing goes from the scan to the tasks without being copied into Python.
+    """
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    table = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(table, spark).toDF("path")

@@ -20,6 +20,14 @@ def within(time: str, start: date, end: date) -> Column:
     return (F.col(time) >= moment(start)) & (F.col(time) < moment(end))
 
 
+def between(time: str, first: str, last: str) -> Column:
+    """Whether a time column lies from ``first`` to ``last`` inclusive, both as Spark writes times.
+
+    Text carries the times that Python's calendar, which ends with the year 9999, can't.
+    """
+    return F.col(time).between(moment(F.lit(first)), moment(F.lit(last)))
+
+
 def dates_passed(time: str, dates: Iterable[date]) -> Column:
     """How many of the dates have begun by the time in a column."""
     return F.expr(" + ".join(f"int(`{time}` >= TIMESTAMP_NTZ '{day}')" for day in dates))

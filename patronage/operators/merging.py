@@ -4,15 +4,14 @@ A line found m times on one sheet and n times on the other belongs in the merged
 times: repeats within a sheet are real, while copies across sheets are not.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.dates import within
+from patronage.functions.dates import between
 from patronage.sources.ledger import LEDGER_COLUMNS, as_ledger
 
-_MOST_SHARED_DAYS = 1_000
+# Days are told apart within a cycle of 179 years, which bounds their list whatever the dates are.
+_DAY_CYCLE = 2**16
 _COPIES_PER_ROW = 10_000
 
 
@@ -42,17 +41,20 @@ def missing_lines(known: DataFrame, sheet: DataFrame) -> DataFrame:
 
 def _on_shared_day(first: DataFrame, second: DataFrame) -> Column:
     """A test, never null, that holds on the days of both tables. Undated lines share a day."""
-    day = F.col("invoice_ts").cast("date")
-    sides = first.select(day.alias("day"), F.lit(1).alias("side")).union(second.select(day, F.lit(2)))
-    shared = sides.groupBy("day").agg((F.min("side") < F.max("side")).alias("both")).where("both")
-    days = [row.day for row in shared.limit(_MOST_SHARED_DAYS + 1).collect()]
-    if len(days) > _MOST_SHARED_DAYS:
-        return F.lit(True)
-    test = F.col("invoice_ts").isNull() if None in days else F.lit(False)
-    if dated := sorted(filter(None, days)):
+    day = f"pmod(unix_date(date(invoice_ts)), {_DAY_CYCLE})"
+    sides = first.select("invoice_ts", F.lit(1).alias("side")).union(second.select("invoice_ts", F.lit(2)))
+    per_day = sides.groupBy(F.expr(day).alias("day")).agg(
+        (F.min("side") < F.max("side")).alias("both"),
+        F.min("invoice_ts").alias("first"),
+        F.max("invoice_ts").alias("last"),
+    )
+    span = F.min("first").cast("string"), F.max("last").cast("string")
+    days, undated, *ends = per_day.where("both").agg(F.collect_list("day"), F.some(F.isnull("day")), *span).first()
+    test = F.isnull("invoice_ts") if undated else F.lit(False)
+    if days:
         # The plain range lets the scan skip files; the list then picks the days.
-        span = within("invoice_ts", dated[0], dated[-1] + timedelta(days=1))
-        test |= F.col("invoice_ts").isNotNull() & span & day.isin(dated)
+        is_listed = F.expr(f"{day} IN ({', '.join(map(str, sorted(days)))})")
+        test |= F.isnotnull("invoice_ts") & between("invoice_ts", *ends) & is_listed
     return test
 
 

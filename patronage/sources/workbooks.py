@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from patronage.frames import small_table
+from patronage.files import SharedPath, listed_files
+from patronage.functions.dates import between
 from patronage.operators.skew import with_group_aggregate
 from patronage.session import materialize, ship_to_executors, spread
 from patronage.sources.ledger import LEDGER_COLUMNS, LEDGER_HEADERS, LEDGER_TYPES
@@ -37,20 +38,25 @@ _CELLS = pa.schema(
 )
 _BATCH_ROWS = 10_000
 _SECONDS_PER_DAY = 86_400
-# The day numbers that fall within the years 1 to 9999 in either of the two date systems.
-_DAY_RANGE = (-693_593, 2_957_003)
+# Times lie in the years 1 to 9999. No day number this far from a workbook's first day can.
+_CALENDAR = ("0001-01-01 00:00:00", "9999-12-31 23:59:59")
+_IMPOSSIBLE_DAYS = 4_000_000
 
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The xlsx files under a folder as a table of workbooks. Ids follow from the files' paths."""
-    reader = spark.read.options(pathGlobFilter="*.xlsx", recursiveFileLookup=True)
-    files = reader.load(folder, "binaryFile")
-    name = F.regexp_replace("uri", ":///", ":/").alias("file_name")
-    filled = files.withColumn("uri", F.col("_metadata.file_path")).select(name, "content")
-    # Spark lists empty files but gives no row for them, and they have to be reported too.
-    listed = small_table(spark, zip(files.inputFiles()), "uri string").select(name)
-    empty = listed.join(filled, "file_name", "left_anti").withColumn("content", F.lit(b""))
-    return filled.unionByName(empty).select(
+    """Every file under a folder as a table of workbooks. Ids follow from the files' paths.
+
+    A file's bytes, not its name, decide whether it is a workbook. Empty files have a row too, and
+    so do the files and folders whose names hide them from Spark, with null for their bytes.
+    """
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    name = F.regexp_replace("path", ":///", ":/").alias("file_name")
+    filled = files.withColumn("path", F.col("_metadata.file_path")).select(name, "content")
+    # Spark lists empty files but gives no row for them.
+    empty = listed_files(files).select(name).join(filled, "file_name", "left_anti").withColumn("content", F.lit(b""))
+    hidden = SharedPath(spark, folder).hidden_entries().select(name)
+    uploads = filled.unionByName(empty).unionByName(hidden, allowMissingColumns=True)
+    return uploads.select(
         F.xxhash64("file_name").alias("workbook_id"),
         "file_name",
         F.col("content").alias("xlsx_bytes"),
@@ -86,7 +92,8 @@ def scan_workbooks(
         name: _typed(F.col("texts")[i], F.col("numbers")[i], kind)
         for i, (name, kind) in enumerate(LEDGER_TYPES.items())
     }
-    return cells.withColumns(typed).drop("first_day", "texts", "numbers")
+    time = F.when(between("invoice_ts", *_CALENDAR), F.col("invoice_ts"))
+    return cells.withColumns(typed).withColumn("invoice_ts", time).drop("first_day", "texts", "numbers")
 
 
 def is_line() -> Column:
@@ -156,6 +163,9 @@ def _repeated_uploads(workbooks: DataFrame) -> DataFrame:
 
 def _file_records(workbook_id, file_name, content, wanted, with_lines) -> Iterator[dict]:
     file = {"workbook_id": workbook_id, "file_name": file_name}
+    if content is None:
+        yield {**file, "problem": "unreadable: no content; Spark can't open names that start with _ or ."}
+        return
     try:
         sheets = read_sheets(content, LEDGER_HEADERS, wanted)
     except DAMAGE as error:
@@ -179,7 +189,7 @@ def _typed(text: Column, stored_number: Column, kind: str) -> Column:
     if kind == "double":
         return number
     if kind == "timestamp_ntz":
-        seconds = F.when(number.between(*_DAY_RANGE), F.floor(number * _SECONDS_PER_DAY + 0.5))
+        seconds = F.when(F.abs(number) < _IMPOSSIBLE_DAYS, F.floor(number * _SECONDS_PER_DAY + 0.5))
         return F.col("first_day") + F.make_dt_interval(secs=seconds)
     whole = F.when(number == F.rint(number), stored_number.try_cast("decimal(38,0)"))
     if kind == "bigint":

@@ -150,6 +150,25 @@ def test_loading_a_folder_again_doubles_nothing(spark, tmp_path, folder):
     assert skipped == ["cut.xlsx", "empty.xlsx"]
 
 
+def test_every_file_in_a_folder_is_loaded_or_listed(spark, tmp_path, folder):
+    loaded, hidden = ["a.xlsx", "B.XLSX", "far north/f.xls", "plain", "_x=1.xlsx"], ["_c.xlsx", "far north/.d"]
+    (tmp_path / "in" / "far north").mkdir(parents=True)
+    for name in loaded + hidden:
+        (tmp_path / "in" / name).write_bytes(GOOD)
+    (tmp_path / "in" / "notes.txt").write_text("no workbook")
+    load = ingest_workbooks(spark, str(tmp_path / "in"), folder, ["Sales"])
+    assert load.ledger.count() == len(loaded) * len(EDGE_CASES)
+    listed = [row.file_name.rpartition("/in/")[2] for row in load.set_aside.collect()]
+    assert sorted(listed) == sorted([*hidden, "notes.txt"])
+
+
+def test_dates_are_read_to_the_end_of_the_calendar(spark):
+    header, line = sheet_rows([Line()])
+    rows = [header, *([*line[:4], days, *line[5:]] for days in (2_958_465.5, 2_958_466, 1e300))]
+    times = lines_of(spark, workbook({"S": rows})).orderBy("row_no").selectExpr("string(invoice_ts)")
+    assert times.collect() == [("9999-12-31 12:00:00",), (None,), (None,)]
+
+
 def test_first_sheets_are_pooled_for_segmentation(spark, folder):
     halves = [{"S": sheet_rows(EDGE_CASES[i::2]), "Second": sheet_rows([Line()])} for i in (0, 1)]
     as_of = date(2011, 1, 1)
@@ -226,7 +245,7 @@ def test_a_refresh_resumes_and_is_renewed_by_new_uploads(spark, medium_dir, tmp_
     def files(export):
         return set(tmp_path.glob(f"export={export}/*.csv"))
 
-    def stop(*_):
+    def stop(*_, **__):
         raise Stopped
 
     workbooks = retailer.workbooks(spark, medium_dir)
