@@ -10,26 +10,40 @@ from patronage.operators.skew import with_group_aggregate
 def frequency_value_correlation(summary: DataFrame) -> DataFrame:
     """One row: the Pearson and Spearman correlation of a stored summary's frequency and monetary.
 
-    The spend model assumes that both are near 0. Equal values share the mean of their ranks.
+    The spend model assumes that both are near 0. Equal values share the mean of their ranks. Most
+    customers share a few frequencies, so they are summed per frequency and never joined on it.
     """
-    customers = summary.select("customer_id", "frequency", "monetary")
-    in_order = with_rank(customers, ["monetary", "customer_id"])
+    in_order = with_rank(summary.select("customer_id", "frequency", "monetary"), ["monetary", "customer_id"])
     mean_rank = (F.min("rank") + F.max("rank")) / 2
     ranked = with_group_aggregate(in_order, "monetary", "value_rank", mean_rank, "customer_id")
 
     # k different counts take k * (k + 1) / 2 invoices, so this table stays small.
-    counts = customers.groupBy("frequency").count()
-    last_rank = F.sum("count").over(Window.orderBy("frequency"))
-    counts = counts.select("frequency", (last_rank - (F.col("count") - 1) / 2).alias("count_rank"))
-    return ranked.join(counts, "frequency").agg(
-        F.count("*").alias("customers"),
+    counts = ranked.groupBy("frequency").agg(
+        F.count("*").alias("size"),
+        *(F.avg(name).alias(name) for name in ("monetary", "value_rank")),
+        *(F.var_pop(name).alias(f"{name}_variance") for name in ("monetary", "value_rank")),
+        F.min("monetary").alias("lowest"),
+        F.max("monetary").alias("highest"),
+    )
+    size, in_turn = F.col("size"), Window.orderBy("frequency")
+    everyone = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    centred = counts.withColumn("count_rank", F.sum(size).over(in_turn) - (size - 1) / 2).withColumns(
+        {
+            name: F.col(name) - F.sum(size * F.col(name)).over(everyone) / F.sum(size).over(everyone)
+            for name in ("frequency", "monetary", "count_rank", "value_rank")
+        }
+    )
+    return centred.agg(
+        F.coalesce(F.sum(size), F.lit(0)).alias("customers"),
         _pearson("frequency", "monetary").alias("pearson"),
         _pearson("count_rank", "value_rank").alias("spearman"),
     )
 
 
-def _pearson(left: str, right: str) -> Column:
-    """Like ``corr``, but null instead of an error when a column is constant."""
-    ratio = F.try_divide(F.covar_pop(left, right), F.stddev_pop(left) * F.stddev_pop(right))
-    both_vary = (F.min(left) < F.max(left)) & (F.min(right) < F.max(right))
+def _pearson(count: str, value: str) -> Column:
+    """From each frequency's centred means and its variance of ``value``. Null if a column is constant."""
+    size, x, y = F.col("size"), F.col(count), F.col(value)
+    spreads = F.sum(size * x * x) * F.sum(size * (y * y + F.col(f"{value}_variance")))
+    ratio = F.try_divide(F.sum(size * x * y), F.sqrt(spreads))
+    both_vary = (F.count("*") > 1) & (F.min("lowest") < F.max("highest"))
     return F.when(both_vary, F.greatest(F.lit(-1.0), F.least(ratio, F.lit(1.0))))

@@ -4,6 +4,7 @@ With ``d`` the distance from the 1st to the 99th percentile, the limits lie ``1.
 those percentiles. Values beyond a limit are set to it; no line is dropped.
 """
 
+import math
 from collections.abc import Mapping
 from fractions import Fraction
 from typing import NamedTuple
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from patronage.frames import small_table
 from patronage.operators.cleaning import paid_lines
-from patronage.operators.quantiles import quantiles, series_quantiles, value_counts
+from patronage.operators.quantiles import series_quantiles, value_counts
 
 CAPPED_COLUMNS = ("quantity", "unit_price")
 LIMITS_SCHEMA = "column_name string, p01 double, p99 double, low_limit double, up_limit double"
@@ -105,13 +106,14 @@ def limits_report(lines: DataFrame) -> DataFrame:
 
 
 def estimate_limits(lines: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """The limits and ``line_count`` from fixed-size histograms, for when few values repeat.
+    """The limits and ``line_count`` from one scan with a mergeable sketch, for when few values repeat.
 
     No table of distinct values is kept. Each percentile's rank is off by at most ``rank_error``.
     """
-    found = quantiles(lines, CAPPED_COLUMNS, _SHARES, rank_error=rank_error)
-    limits = {name: Limits(low.value, high.value) for name, (low, high) in found.items()}
-    line_count = max((low.rows for low, _ in found.values()), default=0)
+    shares, accuracy = [float(share) for share in _SHARES], math.ceil(2 / rank_error)
+    sketches = (F.percentile_approx(name, shares, accuracy) for name in CAPPED_COLUMNS)
+    line_count, *found = lines.agg(F.count("*"), *sketches).first()
+    limits = {name: Limits(*ends) for name, ends in zip(CAPPED_COLUMNS, found) if ends}
     table = limits_table(lines.sparkSession, limits)
     name, *numbers = table.columns
     return table.select(name, F.lit(line_count).cast("long").alias("line_count"), *numbers)

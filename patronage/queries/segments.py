@@ -82,7 +82,7 @@ def rfm_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores in fewer passes, from edges that may be off by a thousandth of the customers."""
+    """Scores from edges that may be off by a thousandth of the customers."""
     ledger = ledger_2010(spark, data_dir)
     return rfm.score_customers(ledger, END_OF_2010, strict=False, rank_error=0.001).drop("rfm_score")
 

@@ -4,10 +4,12 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from patronage.frames import small_table
 from patronage.operators.clustering import behaviour_clusters
 from patronage.operators.correlation import frequency_value_correlation
+from patronage.operators.outliers import estimate_limits
 from patronage.operators.sketches import frequent_values
 from patronage.queries import forecasts, ledgers, segments, values
 from patronage.queries import shared_sql as sql
@@ -16,6 +18,14 @@ from patronage.queries.values_sql import HISTORICAL_CLTV
 from tests.comparing import duck
 
 METRICS = ["customer_id", "recency", "frequency", "monetary"]
+# The segment by recency score, in rows, and frequency score.
+SEGMENT_GRID = [
+    "hibernating hibernating at_risk at_risk cant_loose",
+    "hibernating hibernating at_risk at_risk cant_loose",
+    "about_to_sleep about_to_sleep need_attention loyal_customers loyal_customers",
+    "promising potential_loyalist potential_loyalist loyal_customers loyal_customers",
+    "new_customers potential_loyalist potential_loyalist champions champions",
+]
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir"])
@@ -48,11 +58,14 @@ def test_approximate_scores(spark, data_dir):
     assert_nearly_even_bins(found.recency, 6 - found.recency_score, 5)
     assert_nearly_even_bins(found.monetary, found.monetary_score, 5)
     assert_nearly_even_bins(exact.frequency_rank, found.frequency_score, 5)
+    grid = [SEGMENT_GRID[row.recency_score - 1].split()[row.frequency_score - 1] for row in found.itertuples()]
+    assert found.segment.tolist() == grid
 
 
 def test_approximate_tiers(spark, data_dir):
     found = by_customer(values.approx_cltv_tiers(spark, data_dir).toPandas())
     exact = by_customer(duck(data_dir).sql(HISTORICAL_CLTV).df())
+    assert found.total_price.tolist() == pytest.approx(exact.total_price.tolist())
     assert found.cltv.tolist() == pytest.approx(exact.cltv.tolist())
     assert_nearly_even_bins(found.cltv, found.segment.map("DCBA".index) + 1, 4)
 
@@ -142,3 +155,17 @@ def test_correlations_with_ties_and_constants(spark, pairs, expected):
     rows = [(number, *pair) for number, pair in enumerate(pairs)]
     summary = small_table(spark, rows, "customer_id bigint, frequency bigint, monetary double")
     assert frequency_value_correlation(summary).first() == pytest.approx(expected)
+
+
+def test_limits_of_continuous_prices_take_one_scan(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    lines = spark.range(200_000).select(F.rand(1).alias("quantity"), F.exp(F.randn(2)).alias("unit_price"))
+    found = {row.column_name: row for row in estimate_limits(lines.mapInArrow(counted, lines.schema)).collect()}
+    assert seen.value == found["quantity"].line_count == 200_000
+    assert (found["quantity"].p01, found["quantity"].p99) == pytest.approx((0.01, 0.99), abs=0.0015)

@@ -103,6 +103,10 @@ def test_losing_all_shuffle_output_does_not_send_a_job_back_to_the_ledger(spark,
     assert_same_rows(ranking, before)
 
 
+def test_the_correlation_joins_no_customer_on_frequency(spark, small_dir, plan):
+    assert not re.search(r"Left keys.*frequency", plan(forecasts.frequency_monetary_correlation(spark, small_dir)))
+
+
 def test_work_goes_to_the_folder_that_the_session_names(spark):
     assert scratch_folder(spark, "test").startswith(f"{shared_folder(spark)}/test-")
     assert shared_folder(spark).removeprefix("file:") in spark.sparkContext.getCheckpointDir()
