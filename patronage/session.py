@@ -2,6 +2,7 @@
 
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -23,6 +24,7 @@ _SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
+_FOLDER_LOCK = threading.Lock()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -52,17 +54,20 @@ def is_local(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The working folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out. It then gets one temporary folder, which is
+    removed when the application ends.
     """
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
-    if folder is None:
-        if not is_local(spark):
-            raise PatronageError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="patronage-")
-    if in_use is None:
-        context.setCheckpointDir(folder)
+    with _FOLDER_LOCK:
+        in_use = context.getCheckpointDir()
+        folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
+        if folder is None:
+            if not is_local(spark):
+                raise PatronageError("Set spark.checkpoint.dir to a folder that all executors share.")
+            folder = f"file:{tempfile.gettempdir()}/patronage-{uuid.uuid4().hex}"
+            SharedPath(spark, folder).make_temporary_folder()
+        if in_use is None:
+            context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
