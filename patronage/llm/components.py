@@ -10,11 +10,11 @@ from patronage.session import materialize
 def component_roots(links: DataFrame) -> DataFrame:
     """Each ``node`` with the smallest node that it can reach, its ``root``. Roots themselves have no row.
 
-    ``links`` has the node numbers ``left`` and ``right``. In each step a node takes its smallest
+    ``links`` has two columns of node numbers. In each step a node takes its smallest
     neighbour as its parent, moves its other links to that parent, and links itself to its
     grandparent. Paths halve, so few steps are needed, and each step is stored.
     """
-    edges = materialize(_downward(links, F.col("left"), F.col("right"), moved=F.lit(True)))
+    edges = materialize(_downward(links, links[0], links[1], moved=F.lit(True)))
     while not edges.where("moved").isEmpty():
         parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
         above = parents.select(F.col("node").alias("root"), F.col("parent").alias("above"))

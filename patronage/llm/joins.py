@@ -21,7 +21,8 @@ def salted_join(
     """
     (salt,) = unused_names(rows, "salt")
     salted = rows.withColumn(salt, F.pmod(F.hash(spread_by), F.lit(_SALTS)))
-    copies = salted.select(key, salt).distinct().join(details, key)
+    salts = salted.groupBy(key).agg(F.collect_set(salt).alias(salt))
+    copies = salts.join(details, key).withColumn(salt, F.explode(salt))
     return salted.join(copies, [key, salt], how).drop(salt)
 
 

@@ -2,7 +2,7 @@
 
 import math
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
@@ -78,11 +78,30 @@ class MinHash:
         differ = (1 - similarity) * telling
         return similarity - self.margin * math.sqrt(differ * (1 - differ) / self._minima) / telling
 
-    def are_near_copies(self, left: bytes, right: bytes) -> bool:
-        """The exact answer, from the shingles themselves."""
-        first, second = self._shingles(left), self._shingles(right)
+    def look_alike(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return self.estimate(left, right) >= self.lowest_estimate
+
+    def spanning_links(
+        self, groups: list[int], blocks: list[int], signatures: list[bytes], texts: list[bytes]
+    ) -> list[tuple[int, int]]:
+        """Which of these texts' groups join which, because they hold near copies. The first group stays.
+
+        Texts of one block count as compared already. Others are compared on their full sets if their
+        signatures look alike, unless they have been connected meanwhile.
+        """
+        joined, block, unpacked = np.array(groups), np.array(blocks), self.unpack(signatures)
+        shingles = cache(lambda at: self._shingles(texts[at]))
+        for one in range(len(texts) - 1):
+            unsettled = np.flatnonzero((joined[one:] != joined[one]) & (block[one:] != block[one])) + one
+            for other in unsettled[self.look_alike(unpacked[one], unpacked[unsettled])].tolist():
+                if joined[other] != joined[one] and self._are_near_copies(shingles(one), shingles(other)):
+                    staying, going = (other, one) if joined[other] == joined[0] else (one, other)
+                    joined[joined == joined[going]] = joined[staying]
+        return sorted({pair for pair in zip(groups, joined.tolist()) if pair[0] != pair[1]})
+
+    def _are_near_copies(self, first: set, second: set) -> bool:
         shared = len(first & second)
-        return shared > 0 and 100 * shared >= self.percent * (len(first) + len(second) - shared)
+        return 100 * shared >= self.percent * (len(first) + len(second) - shared)
 
     def _shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()

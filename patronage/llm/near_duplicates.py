@@ -3,12 +3,15 @@
 Equal texts become one node. Nodes that agree on a band share a bucket, and the pairs of a bucket
 are settled without being listed:
 
-1. Every member is compared with the bucket's smallest node, its pivot. That takes one comparison
-   per member and joins nearly all of a group of near copies, however large it is.
+1. Each node's home is the most central node of its buckets, as a rule the text that it was copied
+   from. The nodes of one home are dealt into blocks of bounded size, and each block is linked up
+   within itself and with its home. That joins a group of near copies, however large, in one pass.
 2. Where a bucket still spans several groups, the signatures of members in different groups are
-   compared in tiles of bounded size. Only pairs whose estimate is high enough leave a tile.
+   compared in tiles. Those that are alike call their two blocks to a meeting, to which each text
+   concerned is sent once.
 
-So every candidate pair is either compared or already connected, and no bucket is capped.
+Only links that connect something new leave a task. So every candidate pair is either compared or
+already connected, and no bucket is capped.
 """
 
 from collections.abc import Iterator
@@ -23,9 +26,12 @@ from patronage.llm.columns import digest, text_or_empty, unused_names, with_resu
 from patronage.llm.components import component_roots
 from patronage.llm.joins import salted_join
 from patronage.llm.minhash import MinHash
+from patronage.operators.skew import with_group_aggregate
 from patronage.session import materialize
 
+_SKETCH = "n_shingles long, signature binary, bands array<long>"
 _BLOCK_MEMBERS = 512
+_BLOCK_BYTES = 2**20
 
 
 def group_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -66,30 +72,28 @@ def _identity(text_digest: Column) -> Column:
 def _find_leaders(documents: DataFrame, minhash: MinHash) -> tuple[DataFrame, DataFrame]:
     """Each row's ``digest`` and ``n_shingles``, and per digest with words the identity of its ``leader``."""
     text = text_or_empty("text")
-    sketch = batched(documents.sparkSession, minhash.sketch, "n_shingles long, signature binary, bands array<long>")
-    sketched = documents.select("doc_id", digest(text).alias("digest"), sketch(text.cast("binary")).alias("sketch"))
-    rows = materialize(sketched.select("doc_id", "digest", "sketch.*"))
+    texts = documents.select(_identity(digest(text)).alias("first"), text.cast("binary").alias("text"))
+    sketch = batched(documents.sparkSession, minhash.sketch, _SKETCH)("text").alias("sketch")
+    sketched = texts.select("first", F.octet_length("text").alias("bytes"), sketch)
+    rows = materialize(sketched.select("first", "bytes", "sketch.*"))
     nodes = materialize(
         rows.where(F.col("n_shingles") > 0)
-        .groupBy("digest")
-        .agg(
-            F.min(_identity(F.col("digest"))).alias("first"),
-            *(F.any_value(name).alias(name) for name in ("signature", "bands")),
-        )
-        .select(F.monotonically_increasing_id().alias("node"), "first", "signature", "bands")
+        .groupBy("first.digest")
+        .agg(*(F.min(name).alias(name) for name in ("first", "bytes", "signature", "bands")))
+        .withColumn("node", F.monotonically_increasing_id())
+        .drop("digest")
     )
     members = _shared_buckets(nodes)
-    suspects = _with_texts(nodes.join(members.select("node").distinct(), "node"), documents)
+    placed = _in_blocks(nodes.drop("bands").join(_homes(members), "node"))
+    # Joining by identity rather than by digest spreads the copies of one text.
+    suspects = materialize(texts.join(placed, "first").dropDuplicates(["first"]).drop("first"))
 
-    roots = component_roots(_confirmed(_pivot_pairs(members, suspects, minhash), suspects, minhash))
-    further = materialize(_confirmed(_remaining_pairs(members, suspects, roots, minhash), suspects, minhash))
-    if not further.isEmpty():
-        roots = component_roots(further.union(roots))
-
-    grouped = _with_roots(nodes.select("node", "first"), roots)
-    leaders = grouped.groupBy("root").agg(F.min("first").alias("leader"))
-    led = salted_join(grouped, leaders, "root", spread_by="node")
-    return rows.select("doc_id", "digest", "n_shingles"), led.select("first.digest", "leader")
+    nearby = materialize(_links(_blocks_with_homes(suspects), minhash))
+    known = _with_roots(suspects, nearby.groupBy("node").agg(F.min("root").alias("root")))
+    further = _links(_meetings(members, known, minhash), minhash)
+    grouped = _with_roots(nodes.select("node", "first"), component_roots(nearby.union(further)))
+    led = with_group_aggregate(grouped, "root", "leader", F.min("first"), "node")
+    return rows.select("first.doc_id", "first.digest", "n_shingles"), led.select("first.digest", "leader")
 
 
 def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
@@ -97,58 +101,65 @@ def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """A stored row for each ``node`` of each ``bucket`` that has several, with the bucket's ``pivot``."""
+    """A stored row for each ``node`` of each ``bucket`` that has several, with the bucket's ``size``."""
     members = nodes.select("node", F.explode("bands").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    shared = buckets.where(F.col("size") > 1).drop("size")
-    return materialize(salted_join(members, shared, "bucket", spread_by="node"))
+    return materialize(with_group_aggregate(members, "bucket", "size", F.count("*"), "node").where("size > 1"))
 
 
-def _with_texts(nodes: DataFrame, documents: DataFrame) -> DataFrame:
-    """The nodes' signatures and texts, stored. Joining by identity spreads the copies of one text."""
-    text = text_or_empty("text")
-    texts = documents.select(_identity(digest(text)).alias("first"), text.cast("binary").alias("text"))
-    joined = texts.join(nodes.select("first", "node", "signature").hint("shuffle_hash"), "first")
-    return materialize(joined.dropDuplicates(["first"]).drop("first"))
+def _homes(members: DataFrame) -> DataFrame:
+    """Each node's ``home``: of the nodes in its buckets, the one whose own buckets are fullest."""
+    weights = members.groupBy("node").agg(F.sum(F.col("size") - 1).alias("weight"))
+    heaviest = F.max(F.struct("weight", "node"))
+    pivots = with_group_aggregate(members.join(weights, "node"), "bucket", "pivot", heaviest, "node")
+    return pivots.groupBy("node").agg(F.max("pivot")["node"].alias("home"))
 
 
-def _pivot_pairs(members: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:
-    """The pairs of a pivot and a member of its bucket whose signatures are alike."""
+def _in_blocks(nodes: DataFrame) -> DataFrame:
+    """Add ``block``, which nodes of one home share up to a bounded number and size."""
+    load = F.sum(F.greatest(F.col("bytes") / _BLOCK_BYTES, F.lit(1 / _BLOCK_MEMBERS)))
+    counted = with_group_aggregate(nodes, "home", "blocks", F.ceil(load), "node")
+    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    return counted.withColumn("block", block).drop("blocks", "bytes")
 
-    @F.arrow_udf("double")
-    def estimate(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array(minhash.estimate(minhash.unpack(left.to_pylist()), minhash.unpack(right.to_pylist())))
 
-    others = members.where(F.col("node") != F.col("pivot"))
-    pairs = others.select(F.col("pivot").alias("left"), F.col("node").alias("right")).distinct()
-    signed = _with_both(pairs, suspects, "signature")
-    return signed.where(estimate("of_left", "of_right") >= minhash.lowest_estimate).select("left", "right")
+def _blocks_with_homes(suspects: DataFrame) -> DataFrame:
+    """A ``meeting`` of each block, at which its home comes first."""
+    guests = suspects.select("block", F.col("home").alias("node")).distinct()
+    homes = salted_join(guests, suspects.select("node", "signature", "text"), "node", spread_by="block")
+    own = suspects.where(F.col("node") != F.col("home")).drop("home")
+    both = homes.withColumn("place", F.lit(0)).unionByName(own.withColumn("place", F.lit(1)))
+    return both.withColumns({"meeting": F.col("block"), "root": F.col("node"), "block": F.col("node")})
 
 
-def _remaining_pairs(members: DataFrame, suspects: DataFrame, roots: DataFrame, minhash: MinHash) -> DataFrame:
-    """The pairs within a bucket that aren't yet connected and whose signatures are alike."""
+def _meetings(members: DataFrame, known: DataFrame, minhash: MinHash) -> DataFrame:
+    """A ``meeting`` of each two blocks, for their nodes that share a bucket, look alike and aren't connected."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in (tile.values for batch in batches for tile in batch["members"]):
-            node, root, side = (tile.field(name).to_numpy() for name in ("node", "root", "side"))
+            node, root, block, side = (tile.field(name).to_numpy() for name in ("node", "root", "block", "side"))
             signatures = minhash.unpack(tile.field("signature").to_pylist())
             left, right = np.flatnonzero(side <= 0)[:, None], np.flatnonzero(side >= 0)
-            alike = minhash.estimate(signatures[left], signatures[right]) >= minhash.lowest_estimate
-            once = (side[left] != 0) | (node[left] < node[right])
-            rows, columns = np.nonzero(alike & once & (root[left] != root[right]))
+            unsettled = (root[left] != root[right]) & (block[left] != block[right])
+            rows, columns = np.nonzero(unsettled & minhash.look_alike(signatures[left], signatures[right]))
             if len(rows):
-                yield pa.record_batch({"left": node[left[rows, 0]], "right": node[right[columns]]})
-
-    grouped = _with_roots(suspects.select("node", "signature"), roots)
-    others = members.where(F.col("node") != F.col("pivot")).join(grouped, "node")
-    return _tiles(others).mapInArrow(compare, "left long, right long").distinct()
+                one, other = np.r_[left[rows, 0], right[columns]], np.r_[right[columns], left[rows, 0]]
+                blocks, numbers = np.unique(block, return_inverse=True)
+                who, whom = np.divmod(np.unique(one * len(blocks) + numbers[other]), len(blocks))
+                yield pa.record_batch({"node": node[who], "partner": blocks[whom]})
+
+    tiles = _tiles(members.join(known.select("node", "root", "block", "signature"), "node"))
+    calls = tiles.mapInArrow(compare, "node long, partner long").distinct()
+    meeting = F.struct(F.least("block", "partner"), F.greatest("block", "partner"))
+    return salted_join(materialize(calls), known, "node", spread_by="partner").withColumns(
+        {"meeting": meeting, "place": F.lit(0)}
+    )
 
 
 def _tiles(members: DataFrame) -> DataFrame:
-    """The ``members`` of each two blocks of a bucket that may hold an unconnected pair.
+    """The ``members`` of each two lots of a bucket that may hold an unconnected pair.
 
-    A bucket's largest group, its core, has blocks of its own, which never meet each other. A
-    member's ``side`` is -1 or 1 by its block, or 0 where a block meets itself.
+    A bucket's largest group, its core, has lots of its own, which never meet each other. A member's
+    ``side`` is -1 or 1 by its lot, or 0 where a lot meets itself.
     """
     buckets = (
         members.groupBy("bucket", "root")
@@ -156,33 +167,31 @@ def _tiles(members: DataFrame) -> DataFrame:
         .groupBy("bucket")
         .agg(
             F.max(F.struct("count", "root"))["root"].alias("core"),
-            F.ceil(F.max("count") / _BLOCK_MEMBERS).alias("core_blocks"),
-            F.ceil((F.sum("count") - F.max("count")) / _BLOCK_MEMBERS).alias("outer_blocks"),
+            F.ceil(F.max("count") / _BLOCK_MEMBERS).alias("core_lots"),
+            F.ceil((F.sum("count") - F.max("count")) / _BLOCK_MEMBERS).alias("outer_lots"),
         )
-        .where(F.col("outer_blocks") > 0)
+        .where(F.col("outer_lots") > 0)
     )
-    in_core, outer, core = F.col("root") == F.col("core"), F.col("outer_blocks"), F.col("core_blocks")
-    block = F.when(in_core, outer + F.pmod(F.xxhash64("node"), core)).otherwise(F.pmod(F.xxhash64("node"), outer))
+    in_core, outer, core = F.col("root") == F.col("core"), F.col("outer_lots"), F.col("core_lots")
+    lot = F.when(in_core, outer + F.pmod(F.xxhash64("node"), core)).otherwise(F.pmod(F.xxhash64("node"), outer))
     partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + core) - 1)
     placed = salted_join(members, buckets, "bucket", spread_by="node").select(
-        "*", block.alias("block"), F.explode(partners).alias("partner")
+        "*", lot.alias("lot"), F.explode(partners).alias("partner")
     )
-    side = F.signum(F.col("block") - F.col("partner")).cast("int").alias("side")
-    tiles = placed.groupBy("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
-    return tiles.agg(F.collect_list(F.struct("node", "root", side, "signature")).alias("members")).select("members")
-
-
-def _confirmed(pairs: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-    are_near_copies = batched(pairs.sparkSession, minhash.are_near_copies, "boolean")
-    texts = _with_both(materialize(pairs), suspects, "text")
-    return texts.where(are_near_copies("of_left", "of_right")).select("left", "right")
+    side = F.signum(F.col("lot") - F.col("partner")).alias("side")
+    gathered = F.collect_list(F.struct("node", "root", "block", side, "signature")).alias("members")
+    tiles = placed.groupBy("bucket", F.least("lot", "partner"), F.greatest("lot", "partner"))
+    return tiles.agg(gathered).select("members")
 
 
-def _with_both(pairs: DataFrame, suspects: DataFrame, value: str) -> DataFrame:
-    """Add a value of both nodes as ``of_left`` and ``of_right``. A left node may be in very many pairs."""
+def _links(attending: DataFrame, minhash: MinHash) -> DataFrame:
+    """Within each ``meeting``, links from ``node`` to ``root`` that join the groups of confirmed near copies."""
 
-    def of(side: str) -> DataFrame:
-        return suspects.select(F.col("node").alias(side), F.col(value).alias(f"of_{side}"))
+    def link_up(present: list[dict]) -> list[tuple[int, int]]:
+        columns = ([member[name] for member in present] for name in ("root", "block", "signature", "text"))
+        return minhash.spanning_links(*columns)
 
-    return salted_join(pairs, of("left"), "left", spread_by="right").join(of("right"), "right")
+    member = F.struct("place", "node", "root", "block", "signature", "text")
+    meetings = attending.groupBy("meeting").agg(F.sort_array(F.collect_list(member)).alias("present"))
+    links = batched(attending.sparkSession, link_up, "array<struct<node: long, root: long>>")
+    return meetings.select(F.inline(links("present")))
