@@ -8,7 +8,7 @@ from patronage.errors import (
     OutputFolderError,
     PatronageError,
 )
-from patronage.models.parameters import Horizon, PurchaseModel, SpendModel, ValueModels
+from patronage.models.parameters import Horizon, Penalties, PurchaseModel, SpendModel, ValueModels
 from patronage.models.prediction import predict_value
 from patronage.operators.historical import historical_value
 from patronage.operators.rfm import score_customers, segment_customers
@@ -23,6 +23,7 @@ __all__ = [
     "ModelParameterError",
     "OutputFolderError",
     "PatronageError",
+    "Penalties",
     "PurchaseModel",
     "SpendModel",
     "ValueModels",

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.errors import FitError
 from patronage.frames import small_table
 from patronage.models.fitting import FitRequest, fit_all, fit_both
-from patronage.models.parameters import Horizon, PurchaseModel, SpendModel
+from patronage.models.parameters import Horizon, Penalties, PurchaseModel, SpendModel
 from patronage.models.passes import Sample, forecast_sums
 
 _MOST_RESAMPLES = 10_000
@@ -17,19 +18,22 @@ def bootstrap_intervals(
     confidence: float = 0.95,
     purchase_weeks: float = 12,
     horizon: Horizon = Horizon(),
+    penalties: Penalties = Penalties(),
+    least_converged: float = 0.9,
 ) -> DataFrame:
     """Percentile intervals for the seven parameters, ``total_purchases`` and ``total_clv``.
 
     Both models are refitted on each resample of a stored summary. A resample gives every customer
     a Poisson(1) weight, so no row is copied and all refits share a few passes. The totals are
     those of the real customers under each refit: they show the uncertainty of the parameters, not
-    the chance in what customers will do. ``resamples`` reports the refits that converged.
+    the chance in what customers will do. ``resamples`` reports the refits that converged. If their
+    share is below ``least_converged``, intervals from them would mislead and :class:`FitError` is raised.
     """
     if not (2 <= resamples <= _MOST_RESAMPLES and 0 < confidence < 1):
         raise ValueError(f"Use 2 to {_MOST_RESAMPLES} resamples and a confidence between 0 and 1.")
-    fitted = fit_both(summary)
+    fitted = fit_both(summary, penalties)
     requests = [
-        FitRequest(type(model), model.default_penalty, Sample(resample=number), start=model)
+        FitRequest(type(model), penalties.of(type(model)), Sample(resample=number), start=model)
         for number in range(resamples)
         for model in fitted
     ]
@@ -39,6 +43,8 @@ def bootstrap_intervals(
         for purchases, spend in zip(refits[::2], refits[1::2])
         if purchases.converged and spend.converged
     ]
+    if len(sets) - 1 < least_converged * resamples:
+        raise FitError(f"Only {len(sets) - 1} of {resamples} refits converged; intervals need {least_converged:.0%}.")
 
     parameters = small_table(
         summary.sparkSession,

@@ -26,7 +26,7 @@ def candidate_likelihoods(summary: DataFrame, candidates: DataFrame) -> DataFram
         models = [(row.model_id, m) for row in batch for m in _usable_models(row)]
         trials = [Trial(model.name, Sample(), model.values()) for _, model in models]
         owners = [(number, owner, model.name) for number, (owner, model) in enumerate(models)]
-        return likelihood_sums(summary, trials).join(
+        return likelihood_sums(summary, trials, derivatives=False).join(
             small_table(spark, owners, "number bigint, model_id bigint, kind string"), "number"
         )
 
@@ -61,7 +61,8 @@ def candidate_forecasts(
         sets = [purchases.values() + spend.values() for purchases, spend in usable.values()]
         owners = small_table(spark, enumerate(usable), "number bigint, model_id bigint")
         sums = forecast_sums(summary, sets, purchase_weeks, horizon.weights())
-        return owners.join(sums, "number", "left").fillna(0.0)
+        totals = {name: F.coalesce(name, F.lit(0.0)) for name in ("total_purchases", "total_clv")}
+        return owners.join(sums, "number", "left").withColumns(totals)
 
     return candidates.join(_in_batches(candidates, evaluate), "model_id", "left").select(
         "model_id", F.col("number").isNotNull().alias("usable"), "total_purchases", "total_clv"

@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 
 from patronage.errors import FitError
 from patronage.models.newton import NewtonSearch
-from patronage.models.parameters import Model, PurchaseModel, SpendModel, ValueModels
+from patronage.models.parameters import Model, Penalties, PurchaseModel, SpendModel, ValueModels
 from patronage.models.passes import Sample, Trial, likelihood_sums
 
+BOTH_MODELS = (PurchaseModel, SpendModel)
 MAX_PASSES = 100
 
 _FITS_PER_JOB = 512
+# Further starts for the purchase model, as (r, a, b). The last one has practically no dropout.
+_RESTARTS = ((8, 0.05, 3), (4, 0.01, 0.5), (1, 0.3, 0.5), (2, 1e-18, 1e-5))
 
 _log = logging.getLogger(__name__)
 
@@ -68,21 +71,22 @@ def fit_model(
     return require_converged(fit_all(summary, [request], max_passes))[0]
 
 
-def fit_both(
-    summary: DataFrame,
-    purchase_penalty: float = PurchaseModel.default_penalty,
-    spend_penalty: float = SpendModel.default_penalty,
-) -> ValueModels:
+def fit_both(summary: DataFrame, penalties: Penalties = Penalties()) -> ValueModels:
     """Fit the purchase and the spend model to a stored summary, or raise :class:`FitError`."""
-    requests = [FitRequest(PurchaseModel, purchase_penalty), FitRequest(SpendModel, spend_penalty)]
-    models = ValueModels(*(fit.model for fit in require_converged(fit_all(summary, requests))))
-    if models.spend.q <= 1:
-        _log.warning(
-            "The spend model has q = %.3g. With q at or below 1 it predicts more per order than "
-            "customers have spent; a smaller penalty avoids that.",
-            models.spend.q,
-        )
-    return models
+    return ValueModels(*(fit.model for fit in fit_models(summary, BOTH_MODELS, penalties)))
+
+
+def fit_models(summary: DataFrame, kinds: Sequence[type[Model]], penalties: Penalties) -> Sequence[Fit]:
+    """Fit these models to a stored summary in shared passes, or raise :class:`FitError`."""
+    fits = require_converged(fit_all(summary, [FitRequest(kind, penalties.of(kind)) for kind in kinds]))
+    for fit in fits:
+        if isinstance(fit.model, SpendModel) and fit.model.q <= 1:
+            _log.warning(
+                "The spend model has q = %.3g. With q at or below 1 it predicts more per order than "
+                "customers have spent; a smaller spend penalty avoids that.",
+                fit.model.q,
+            )
+    return fits
 
 
 def require_converged(fits: Sequence[Fit]) -> Sequence[Fit]:
@@ -104,9 +108,35 @@ def fit_all(
     The summary's ``group`` column, if it has one, must hold only the numbers that the requests
     speak of. The purchase model needs no ``monetary``. A request without customers raises
     :class:`FitError`.
+
+    Customers whose purchases all fell on one day let the purchase model's objective fall without
+    end as ``alpha`` tends to 0. A search that runs off that way has found no fit. It is repeated
+    from other starts, and the lowest regular minimum among them counts.
     """
     census = _census(summary)
     populations = [_population(request, census) for request in requests]
+    fits = _fit_once(summary, requests, populations, max_passes)
+    again = [
+        (number, request._replace(start=PurchaseModel(r, r * known.weeks / max(known.purchases, 1), a, b)), known)
+        for number, (request, known, fit) in enumerate(zip(requests, populations, fits))
+        if request.kind is PurchaseModel and not request.start and _ran_off(fit, known)
+        for r, a, b in _RESTARTS
+    ]
+    if again:
+        numbers, *restarts = zip(*again)
+        for number, fit in zip(numbers, _fit_once(summary, *restarts, max_passes)):
+            if fit.converged and (not fits[number].converged or fit.objective < fits[number].objective):
+                fits[number] = fit
+    return fits
+
+
+def _ran_off(fit: Fit, population: _Population) -> bool:
+    return not fit.converged and fit.model is not None and fit.model.alpha < 1e-6 * population.oldest
+
+
+def _fit_once(
+    summary: DataFrame, requests: Sequence[FitRequest], populations: Sequence[_Population], max_passes: int
+) -> list[Fit]:
     searches = [_searches(*pair) for pair in zip(requests, populations)]
     work = [(request, search) for request, group in zip(requests, searches) for search in group]
     for first in range(0, len(work), _FITS_PER_JOB):

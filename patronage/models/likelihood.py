@@ -20,6 +20,9 @@ _ORDERS = np.array([2, 4, 6, 8, 10])[:, None]
 _SHIFT = 12
 _STEPS = np.arange(_SHIFT)[:, None]
 
+# A value with its gradient and Hessian, which are empty where only the value was asked for.
+Likelihood = tuple[float, np.ndarray, np.ndarray]
+
 
 class Block:
     """The model inputs of some customers, each with the weight that they carry in a fit."""
@@ -50,7 +53,7 @@ def gamma_gap(base, gap) -> np.ndarray:
     def power_gap(order):
         return low**-order * np.expm1(-order * growth)
 
-    value = (low - 0.5) * growth + gap * (np.log(low + gap) - 1) - np.log1p(gap / skipped).sum(0)
+    value = (low - 0.5) * growth + gap * (np.log(low + gap) - 1) - _log1p_ratio(gap, skipped).sum(0)
     value += (_BERNOULLI / (_ORDERS * (_ORDERS - 1)) * power_gap(_ORDERS - 1.0)).sum(0)
     slope = growth - power_gap(1.0) / 2 + fall.sum(0)
     slope -= (_BERNOULLI / _ORDERS * power_gap(_ORDERS + 0.0)).sum(0)
@@ -66,25 +69,27 @@ def trigamma(value: np.ndarray) -> np.ndarray:
     return ((value + _STEPS) ** -2.0).sum(0) + 1 / high + 0.5 / high**2 + series
 
 
-def purchase_likelihood(parameters, block: Block) -> tuple[float, np.ndarray, np.ndarray]:
+def purchase_likelihood(parameters, block: Block, derivatives: bool = True) -> Likelihood:
     """The BG/NBD log-likelihood of a block, with its gradient and Hessian in (r, alpha, a, b)."""
     r, alpha, a, b = parameters
     weight, x = block.weight, block.frequency
     rate, stay, leave = (gamma_gap(z, block.counts) @ block.count_weight for z in (r, b, a + b))
 
     shape = r + x
-    now, last = 1 / (alpha + block.age), 1 / (alpha + block.recency)
-    exposure = np.log1p(block.age / alpha)
-    silence = np.log1p((block.age - block.recency) * last)
+    exposure = _log1p_ratio(block.age, alpha)
+    silence = _log1p_ratio(block.age - block.recency, alpha + block.recency)
     chances = b + np.maximum(x - 1, 0)
-    log_odds = np.where(x > 0, np.log(a / chances) + shape * silence, -np.inf)
+    log_odds = np.where(x > 0, math.log(a) - np.log(chances) + shape * silence, -np.inf)
     mixture = np.maximum(log_odds, 0) + np.log1p(np.exp(-np.abs(log_odds)))
+    value = rate[0] + stay[0] - leave[0]
+    value += weight @ (mixture - shape * exposure - x * math.log(alpha))
+    if not derivatives:
+        return value, np.empty(0), np.empty(0)
+
+    now, last = 1 / (alpha + block.age), 1 / (alpha + block.recency)
     gone = np.exp(log_odds - mixture)
     gone_weight = weight * gone
     odds_slope = np.array([silence, shape * (now - last), np.full_like(x, 1 / a), -1 / chances])
-
-    value = rate[0] + stay[0] - leave[0]
-    value += weight @ (mixture - shape * exposure - x * math.log(alpha))
     gradient = odds_slope @ gone_weight + [
         rate[1] - weight @ exposure,
         weight @ (r / alpha - shape * now),
@@ -102,7 +107,7 @@ def purchase_likelihood(parameters, block: Block) -> tuple[float, np.ndarray, np
     return value, gradient, hessian
 
 
-def spend_likelihood(parameters, block: Block) -> tuple[float, np.ndarray, np.ndarray]:
+def spend_likelihood(parameters, block: Block, derivatives: bool = True) -> Likelihood:
     """The Gamma-Gamma log-likelihood of a block, with its gradient and Hessian in (p, q, v)."""
     p, q, v = parameters
     weight, x = block.weight, block.frequency
@@ -110,13 +115,16 @@ def spend_likelihood(parameters, block: Block) -> tuple[float, np.ndarray, np.nd
     by_p, by_q = gamma_gap(p * counts, q), gamma_gap(q, p * counts)
 
     spend = x * block.monetary
-    inverse = 1 / (v + spend)
-    p_term, q_term = weight @ (x * np.log1p(v / spend)), weight @ np.log1p(spend / v)
+    p_term, q_term = weight @ (x * _log1p_ratio(v, spend)), weight @ _log1p_ratio(spend, v)
 
     # Of the two ways to write ln B(px, q), the one based on the larger argument cancels nothing.
     smaller = np.fromiter(map(math.lgamma, np.minimum(p * counts, q)), float)
     log_beta = smaller - np.where(p * counts > q, by_p[0], by_q[0])
     value = -(count_weight @ log_beta + weight @ np.log(block.monetary) + p * p_term + q * q_term)
+    if not derivatives:
+        return value, np.empty(0), np.empty(0)
+
+    inverse = 1 / (v + spend)
     p_q = count_weight @ (counts * trigamma(p * counts + q))
     p_v = -weight @ (x * inverse)
     q_v = weight @ (spend * inverse) / v
@@ -131,3 +139,10 @@ def spend_likelihood(parameters, block: Block) -> tuple[float, np.ndarray, np.nd
         [p_v, q_v, weight @ ((p * x - q * spend * (2 * v + spend) / v**2) * inverse**2)],
     ]
     return value, np.array(gradient), np.array(hessian)
+
+
+def _log1p_ratio(top, bottom) -> np.ndarray:
+    """``ln(1 + top / bottom)``, also where the ratio itself is too large for a double."""
+    with np.errstate(over="ignore", divide="ignore"):
+        value = np.log1p(top / bottom)
+        return value if np.isfinite(value).all() else np.where(np.isinf(value), np.log(top) - np.log(bottom), value)

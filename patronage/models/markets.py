@@ -1,10 +1,9 @@
 """A purchase model of its own for each country."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.errors import FitError
 from patronage.frames import row_batches, small_table, union_all
 from patronage.models.fitting import FitRequest, fit_all
 from patronage.models.parameters import PurchaseModel
@@ -13,8 +12,6 @@ from patronage.models.passes import Sample
 _SCHEMA = f"country string, customers bigint, {PurchaseModel.schema()}, objective double"
 _COUNTRIES_PER_JOB = 256
 
-_log = logging.getLogger(__name__)
-
 
 def fit_by_country(
     summary: DataFrame, min_customers: int = 30, penalty: float = PurchaseModel.default_penalty
@@ -22,8 +19,8 @@ def fit_by_country(
     """The fitted parameters of each country with enough customers in a stored summary.
 
     Customers stay in their partitions and all countries share each pass, so the home market is
-    spread over all tasks like any other. A country whose search doesn't converge is logged and
-    keeps the best parameters found, rather than failing the others.
+    spread over all tasks like any other. A country for which no start leads to a regular minimum
+    raises :class:`FitError`.
     """
     eligible = (
         summary.groupBy("country")
@@ -42,6 +39,6 @@ def _fit_countries(summary: DataFrame, countries: list[str], penalty: float) ->
     rows = []
     for country, fit in zip(countries, fit_all(summary.withColumn("group", group), requests)):
         if not fit.converged:
-            _log.warning("The fit for %r didn't converge; it stopped at %s.", country, fit.model)
+            raise FitError(f"The fit for {country!r} didn't converge: it stopped at {fit.model}.")
         rows.append((country, fit.customers, *fit.model.values(), fit.objective))
     return small_table(summary.sparkSession, rows, _SCHEMA)

@@ -74,6 +74,21 @@ class ValueModels(NamedTuple):
     spend: SpendModel
 
 
+@dataclass(frozen=True)
+class Penalties:
+    """How strongly each model's fit is held to small parameters."""
+
+    purchases: float = PurchaseModel.default_penalty
+    spend: float = SpendModel.default_penalty
+
+    def __post_init__(self):
+        if not all(0 <= penalty < math.inf for penalty in astuple(self)):
+            raise ValueError("A penalty must be a finite number of 0 or more.")
+
+    def of(self, kind: type[Model]) -> float:
+        return self.purchases if kind is PurchaseModel else self.spend
+
+
 @dataclass(frozen=True)
 class Horizon:
     """How many months of future orders count, and the monthly rate at which they are discounted."""
@@ -82,8 +97,8 @@ class Horizon:
     discount_rate: float = 0.01
 
     def __post_init__(self):
-        if self.months < 1 or not self.discount_rate >= 0:
-            raise ValueError("A horizon needs at least one month and a discount rate of 0 or more.")
+        if self.months < 1 or not 0 <= self.discount_rate < math.inf:
+            raise ValueError("A horizon needs at least one month and a finite discount rate of 0 or more.")
 
     def weights(self) -> dict[float, float]:
         """Discounted purchases as a weighted sum of the purchases up to each month's end, by week.

@@ -62,11 +62,12 @@ class Trial(NamedTuple):
     parameters: tuple[float, ...]
 
 
-def likelihood_sums(summary: DataFrame, trials: Sequence[Trial]) -> DataFrame:
+def likelihood_sums(summary: DataFrame, trials: Sequence[Trial], derivatives: bool = True) -> DataFrame:
     """Per trial, by its ``number`` in the list: ``customers``, ``loglik`` and the derivatives.
 
     The derivative columns hold the gradient, then the Hessian row by row. The spend model leaves
-    out customers without a counted purchase.
+    out customers without a counted purchase. Without ``derivatives``, which overflow long before
+    the value does, even extreme parameters can be evaluated.
     """
     by_sample = defaultdict(list)
     for number, trial in enumerate(trials):
@@ -83,14 +84,14 @@ def likelihood_sums(summary: DataFrame, trials: Sequence[Trial]) -> DataFrame:
             for number, trial in numbered_trials:
                 likelihood = _LIKELIHOODS[trial.model_name]
                 block = buyers if likelihood is spend_likelihood else everyone
-                loglik, gradient, hessian = likelihood(trial.parameters, block)
+                loglik, gradient, hessian = likelihood(trial.parameters, block, derivatives)
                 row = [block.weight.sum(), loglik, *gradient, *hessian.ravel()]
                 sums[number, : len(row)] += row
 
     inputs = [name for name in summary.columns if name in (*SUMMARY_COLUMNS, "group")]
     if any(trial.sample.resample is not None for trial in trials):
         inputs.append("customer_id")
-    outputs = ["customers", "loglik", *_DERIVATIVES]
+    outputs = ["customers", "loglik", *(_DERIVATIVES if derivatives else [])]
     return _sum_over_blocks(summary.select(*inputs), add_block, len(trials), outputs)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from patronage.functions.labels import NO_LABEL
 from patronage.functions.rows import as_rows
 from patronage.models.fitting import fit_both
-from patronage.models.parameters import Horizon, PurchaseModel, ValueModels
+from patronage.models.parameters import Horizon, Penalties, PurchaseModel, ValueModels
 from patronage.models.scoring import (
     probability_alive,
     score_summary,
@@ -27,15 +27,16 @@ def predict_value(
     horizon: Horizon = Horizon(),
     models: ValueModels | None = None,
     strict: bool = True,
+    penalties: Penalties = Penalties(),
 ) -> DataFrame:
     """Each repeat customer's summary, forecasts, discounted value and tier.
 
-    Both models are fitted to these customers, unless ``models`` are given.
+    Both models are fitted to these customers under the ``penalties``, unless ``models`` are given.
     """
     summary = summarize_lifetimes(ledger, as_of)
     if models is None:
         summary = materialize(summary)
-        models = fit_both(summary)
+        models = fit_both(summary, penalties)
     return score_summary(summary, models, horizon, strict)
 
 
@@ -50,7 +51,7 @@ def predict_from_repeat_counts(
     """
     everyone = in_weeks(customer_lifetimes(ledger, as_of))
     summary = materialize(everyone.withColumn("frequency", F.col("frequency") - 1))
-    predicted = with_predictions(summary, fit_both(summary, spend_penalty=0.0), horizon)
+    predicted = with_predictions(summary, fit_both(summary, Penalties(spend=0.0)), horizon)
     return predicted.withColumnRenamed("frequency", "repeat_purchases")
 
 

@@ -144,7 +144,7 @@ def select_penalty(summary: DataFrame, exponents: Sequence[int], folds: int = 3)
 
     customers = sum(sizes.values())
     means = dict.fromkeys(exponents, 0.0)
-    for row in sorted(likelihood_sums(folded, trials).collect()):
+    for row in sorted(likelihood_sums(folded, trials, derivatives=False).collect()):
         means[cases[row.number][0]] += row.loglik / customers
     best = max(exponents, key=lambda exponent: (means[exponent], exponent))
     return small_table(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.frames import union_all
-from patronage.models.parameters import Horizon
+from patronage.models.parameters import Horizon, Penalties
 from patronage.models.prediction import predict_value
 from patronage.models.scoring import PREDICTIONS
 from patronage.operators import historical, rfm
@@ -29,6 +29,7 @@ class RefreshSettings:
     prediction_sheet: str = "Year 2010-2011"
     profit_rate: float = historical.PROFIT_RATE
     horizon: Horizon = Horizon()
+    penalties: Penalties = Penalties()
 
 
 def full_refresh(workbooks: DataFrame, settings: RefreshSettings, output: str) -> DataFrame:
@@ -83,7 +84,8 @@ def _value_past(scan: DataFrame, settings: RefreshSettings, exports: ExportFolde
 
 def _value_future(scan: DataFrame, settings: RefreshSettings, exports: ExportFolder) -> None:
     ledger = ledger_lines(scan).where(F.col("sheet_name") == settings.prediction_sheet)
-    exports.publish("predicted_value", predict_value(ledger, settings.prediction_date, settings.horizon))
+    predicted = predict_value(ledger, settings.prediction_date, settings.horizon, penalties=settings.penalties)
+    exports.publish("predicted_value", predicted)
 
 
 def _fingerprint(workbooks: DataFrame, settings: RefreshSettings) -> str:

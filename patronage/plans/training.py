@@ -8,35 +8,40 @@ from pyspark.sql import functions as F
 
 from patronage.errors import ModelParameterError
 from patronage.frames import small_table
-from patronage.models.fitting import Fit, FitRequest, fit_all, require_converged
-from patronage.models.parameters import Model, PurchaseModel, SpendModel, ValueModels
+from patronage.models.fitting import BOTH_MODELS, Fit, FitRequest, fit_all, fit_models, require_converged
+from patronage.models.parameters import Model, Penalties, PurchaseModel, SpendModel, ValueModels
 from patronage.models.passes import Sample
 from patronage.models.storage import save_fit
 from patronage.operators.lifetime import purchase_histories, summarize_as_known_on, summarize_lifetimes
 from patronage.session import materialize
 from patronage.sinks.run_table import RunTable
 
-BOTH_MODELS = (PurchaseModel, SpendModel)
-
 _VERSION_SCHEMA = f"customers bigint, {PurchaseModel.schema()}, {SpendModel.schema()}"
 _VERSIONS_PER_JOB = 6
 
 
 def train_models(
-    ledger: DataFrame, as_of: date, folder: str, kinds: Sequence[type[Model]] = BOTH_MODELS
+    ledger: DataFrame,
+    as_of: date,
+    folder: str,
+    kinds: Sequence[type[Model]] = BOTH_MODELS,
+    penalties: Penalties = Penalties(),
 ) -> Sequence[Fit]:
     """Fit models to a ledger's repeat customers and save them. If a fit fails, none is saved."""
     summarize = summarize_lifetimes if SpendModel in kinds else purchase_histories
-    summary = materialize(summarize(ledger, as_of))
-    requests = [FitRequest(kind, kind.default_penalty) for kind in kinds]
-    fits = require_converged(fit_all(summary, requests))
+    fits = fit_models(materialize(summarize(ledger, as_of)), kinds, penalties)
     for fit in fits:
         save_fit(ledger.sparkSession, fit, folder)
     return fits
 
 
 def refit_versions(
-    ledger: DataFrame, feed: DataFrame, dates: Sequence[date], folder: str, rerun: bool = False
+    ledger: DataFrame,
+    feed: DataFrame,
+    dates: Sequence[date],
+    folder: str,
+    rerun: bool = False,
+    penalties: Penalties = Penalties(),
 ) -> DataFrame:
     """Store both models for each date, fitted on the ledger and the feed lines posted by then.
 
@@ -49,7 +54,7 @@ def refit_versions(
     missing = sorted({day for day in dates if day.isoformat() not in done})
     for first in range(0, len(missing), _VERSIONS_PER_JOB):
         batch = missing[first : first + _VERSIONS_PER_JOB]
-        rows = _fit_versions(summarize_as_known_on(ledger, feed, batch), batch)
+        rows = _fit_versions(summarize_as_known_on(ledger, feed, batch), batch, penalties)
         table = small_table(spark, rows, f"as_of date, {_VERSION_SCHEMA}")
         versions.write_runs([day.isoformat() for day in batch], table)
     stored = versions.read(sorted({day.isoformat() for day in dates}))
@@ -70,10 +75,10 @@ def _versions(spark: SparkSession, folder: str) -> RunTable:
     return RunTable(spark, folder, _VERSION_SCHEMA, "as_of")
 
 
-def _fit_versions(summaries: DataFrame, dates: Sequence[date]) -> list[tuple]:
+def _fit_versions(summaries: DataFrame, dates: Sequence[date], penalties: Penalties) -> list[tuple]:
     group = F.array_position(F.lit(list(dates)), F.col("as_of")) - 1
     requests = [
-        FitRequest(kind, kind.default_penalty, Sample(only=number))
+        FitRequest(kind, penalties.of(kind), Sample(only=number))
         for number in range(len(dates))
         for kind in BOTH_MODELS
     ]

@@ -1,17 +1,26 @@
 """Jobs that value customers, by their past and by the predictive models."""
 
+from dataclasses import astuple
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.models.parameters import Horizon, ValueModels
+from patronage.frames import small_table, union_all
+from patronage.models.fitting import BOTH_MODELS, fit_models
+from patronage.models.parameters import Horizon, Penalties, ValueModels
 from patronage.models.prediction import predict_value
+from patronage.models.reports import REPORT_SCHEMA, value_reports
 from patronage.models.scoring import score_summary
+from patronage.models.storage import save_fit
 from patronage.operators import historical
+from patronage.operators.lifetime import summarize_lifetimes
 from patronage.operators.shared import SharedAnalyses
-from patronage.session import side_by_side
-from patronage.sinks.csv_files import write_csv
+from patronage.session import materialize, side_by_side
+from patronage.sinks.csv_files import read_csv, write_csv
+
+_SETTINGS_SCHEMA = "as_of date, purchase_penalty double, spend_penalty double, months int, discount_rate double"
 
 
 def export_historical_value(
@@ -27,18 +36,41 @@ def export_predicted_value(
     ledger: DataFrame,
     as_of: date,
     output: str,
-    months: int = 3,
+    horizon: Horizon = Horizon(),
     models: ValueModels | None = None,
+    penalties: Penalties = Penalties(),
 ) -> DataFrame:
-    """Export each repeat customer's forecasts, value over ``months`` and tier.
+    """Export each repeat customer's forecasts, value over the ``horizon`` and tier.
 
-    Both models are fitted to the ledger, unless ``models`` are given.
+    Both models are fitted to the ledger under the ``penalties``, unless ``models`` are given.
     """
-    predicted = predict_value(ledger, as_of, Horizon(months), models)
+    predicted = predict_value(ledger, as_of, horizon, models, penalties=penalties)
     write_csv(predicted, output)
     return predicted
 
 
+def publish_fitted_reports(
+    ledger: DataFrame, as_of: date, output: str, penalties: Penalties = Penalties(), horizon: Horizon = Horizon()
+) -> DataFrame:
+    """Fit both models once, export the tier profile and the leading customers, and return those reports.
+
+    Each report replaces the CSV folder of its name. ``<output>/models`` gets the fitted models and
+    the settings behind them. Nothing is written if a fit fails or tier edges coincide.
+    """
+    spark, summary = ledger.sparkSession, materialize(summarize_lifetimes(ledger, as_of))
+    fits = fit_models(summary, BOTH_MODELS, penalties)
+    reports = value_reports(score_summary(summary, ValueModels(*(fit.model for fit in fits)), horizon))
+    settings = small_table(spark, [(as_of, *astuple(penalties), *astuple(horizon))], _SETTINGS_SCHEMA)
+    side_by_side(
+        spark,
+        partial(settings.write.json, f"{output}/models/settings", "overwrite"),
+        *(partial(save_fit, spark, fit, f"{output}/models") for fit in fits),
+        *(partial(write_csv, report, f"{output}/{name}") for name, report in reports.items()),
+    )
+    exported = {name: read_csv(spark, f"{output}/{name}", REPORT_SCHEMA) for name in reports}
+    return union_all(report.select(F.lit(name).alias("report"), "*") for name, report in exported.items())
+
+
 def publish_overview(ledger: DataFrame, as_of: date, models: ValueModels, output: str) -> DataFrame:
     """Write one Parquet table with each customer's segment, historical value and predicted value.
 

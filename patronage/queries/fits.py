@@ -17,7 +17,7 @@ from patronage.operators.outliers import capped_lines, find_limits
 from patronage.operators.ranking import top
 from patronage.operators.shared import SharedAnalyses
 from patronage.plans import training
-from patronage.plans.valuation import export_predicted_value
+from patronage.plans.valuation import export_predicted_value, publish_fitted_reports
 from patronage.queries.retailer import END_OF_2011, feed, ledger_2011, repeat_customers, repeat_histories
 from patronage.session import materialize, scratch_folder
 
@@ -28,6 +28,12 @@ def predicted_clv(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_predicted_value(ledger_2011(spark, data_dir), END_OF_2011, output)
 
 
+def fitted_clv_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit both models once, and publish the tier profile and the ten leading buyers and order values."""
+    output = scratch_folder(spark, "value-reports")
+    return publish_fitted_reports(ledger_2011(spark, data_dir), END_OF_2011, output)
+
+
 def bgnbd_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the purchase and dropout model."""
     return _train(spark, data_dir, PurchaseModel)

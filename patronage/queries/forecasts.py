@@ -1,4 +1,4 @@
-"""The models' inputs, and forecasts from given parameters. Nothing here is fitted."""
+"""The models' inputs, and forecasts from given or saved parameters. Nothing here is fitted."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,24 +37,30 @@ def expected_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return expected.drop(*lifetime.SUMMARY_COLUMNS)
 
 
-def top_expected_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_expected_buyers(
+    spark: SparkSession, data_dir: str, models: ValueModels = PUBLISHED_MODELS
+) -> DataFrame:
     """The ten customers expected to buy most often next week."""
     name = "expected_purc_1_week"
     histories = repeat_histories(spark, data_dir)
-    expected = scoring.with_expected_purchases(histories, PUBLISHED_MODELS.purchases, {name: 1})
+    expected = scoring.with_expected_purchases(histories, models.purchases, {name: 1})
     return top(expected.select("customer_id", name), 10, [F.desc(name), "customer_id"])
 
 
-def expected_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_order_value(
+    spark: SparkSession, data_dir: str, models: ValueModels = PUBLISHED_MODELS
+) -> DataFrame:
     """Each repeat customer's expected revenue per future order."""
-    value = scoring.expected_order_value(PUBLISHED_MODELS.spend).alias("expected_average_profit")
+    value = scoring.expected_order_value(models.spend).alias("expected_average_profit")
     return repeat_customers(spark, data_dir).select("customer_id", "frequency", "monetary", value)
 
 
-def top_expected_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_expected_order_value(
+    spark: SparkSession, data_dir: str, models: ValueModels = PUBLISHED_MODELS
+) -> DataFrame:
     """The ten customers with the highest expected revenue per order."""
     order = [F.desc("expected_average_profit"), "customer_id"]
-    return top(expected_order_value(spark, data_dir), 10, order)
+    return top(expected_order_value(spark, data_dir, models), 10, order)
 
 
 def probability_alive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,10 +76,12 @@ def clv_scoring(
     return scoring.score_summary(repeat_customers(spark, data_dir), models)
 
 
-def clv_tier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def clv_tier_profile(
+    spark: SparkSession, data_dir: str, models: ValueModels = PUBLISHED_MODELS
+) -> DataFrame:
     """The count, mean and sum of every input and prediction in each predicted tier."""
     measures = (*lifetime.SUMMARY_COLUMNS, *scoring.PREDICTIONS)
-    return profiling.segment_profile(clv_scoring(spark, data_dir), measures)
+    return profiling.segment_profile(clv_scoring(spark, data_dir, models), measures)
 
 
 def clv_horizon_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,10 +101,10 @@ def order_value(parameters, x, mean):
     return p * (v + x * mean) / (p * x + q - 1)
 
 
-def lifetime_value(purchases, spend, customer, months=3):
+def lifetime_value(purchases, spend, customer, months=3, discount_rate=0.01):
     _, recency, age, x, mean = customer
     so_far = [expected_purchases(purchases, x, recency, age, 4.345 * m) for m in range(months + 1)]
-    orders = sum((so_far[m] - so_far[m - 1]) / 1.01**m for m in range(1, months + 1))
+    orders = sum((so_far[m] - so_far[m - 1]) / (1 + discount_rate) ** m for m in range(1, months + 1))
     return order_value(spend, x, mean) * orders
 
 

@@ -5,15 +5,16 @@ from datetime import date
 import numpy as np
 import pytest
 
-from patronage import FitError, ModelParameterError, PurchaseModel, SpendModel
+from patronage import FitError, Horizon, ModelParameterError, Penalties, PurchaseModel, SpendModel
 from patronage.frames import small_table
-from patronage.models import storage
+from patronage.models import bootstrap, fitting, storage
 from patronage.models.bootstrap import bootstrap_intervals
 from patronage.models.fitting import fit_both, fit_model
+from patronage.models.markets import fit_by_country
 from patronage.models.parameters import PUBLISHED_MODELS
 from patronage.models.passes import Sample
-from patronage.plans import training
-from patronage.queries import fits, retailer
+from patronage.plans import training, valuation
+from patronage.queries import fits, forecasts, retailer
 from patronage.queries import shared_sql as sql
 from patronage.queries.forecasts_sql import LIFETIME_SUMMARY
 from tests import brute_force
@@ -236,7 +237,9 @@ def test_each_monthly_version_sees_only_what_was_posted_by_then(spark, data_dir)
         rows = duck(data_dir).sql(f"FROM {sql.summary(sql.capped(known, known), as_of)}").fetchall()
         objective = brute_force.purchase_objective(rows, 0.001)
         assert version.customers == len(rows)
-        assert objective(version[2:6]) == pytest.approx(objective(brute_force.fit_purchases(rows)), abs=1e-8)
+        best = brute_force.fit_purchases(rows)
+        assert objective(version[2:6]) == pytest.approx(objective(best), abs=1e-8)
+        assert version[2:6] == pytest.approx(best, rel=0.01)
         assert version[6:] == pytest.approx(brute_force.fit_spend(rows), rel=CLOSE)
 
 
@@ -261,7 +264,7 @@ def test_refits_resume_and_replace_only_their_date(spark, data_dir, tmp_path):
 
 def test_known_parameters_are_recovered(spark):
     rows = simulated_summary(50_000, PUBLISHED_MODELS, seed=1)
-    fitted = fit_both(small_table(spark, rows, SUMMARY_SCHEMA), 0, 0)
+    fitted = fit_both(small_table(spark, rows, SUMMARY_SCHEMA), Penalties(0, 0))
     assert fitted.purchases.values()[:2] == pytest.approx((0.243, 4.414), rel=0.06)
     assert fitted.purchases.values()[2:] == pytest.approx((0.793, 2.426), rel=0.24)
     assert fitted.spend.values() == pytest.approx((6.25, 3.74, 15.44), rel=0.14)
@@ -330,3 +333,61 @@ def test_intervals_agree_with_a_classic_bootstrap(spark, data_dir, customers, sp
 def test_intervals_do_not_depend_on_partitioning(spark, customers):
     summary = small_table(spark, customers, SUMMARY_SCHEMA)
     assert_same_rows(bootstrap_intervals(summary.coalesce(1), 5), bootstrap_intervals(summary, 5), 1e-6)
+
+
+def test_intervals_are_refused_when_too_few_refits_converge(spark, customers, monkeypatch):
+    monkeypatch.setattr(bootstrap, "fit_all", lambda summary, requests: fitting.fit_all(summary, requests, 1))
+    with pytest.raises(FitError, match="Only 0 of 4 refits"):
+        bootstrap_intervals(small_table(spark, customers, SUMMARY_SCHEMA).coalesce(1), 4)
+
+
+def test_a_country_with_same_day_buyers_gets_a_regular_minimum_or_none(spark, monkeypatch):
+    rows = [(n, 0.0 if n < 6 else 10.0 + n, 20.0 + n, 2 + n % 3, 5.0) for n in range(30)]
+    summary = small_table(spark, rows, SUMMARY_SCHEMA).selectExpr("*", "'Lilliput' AS country").coalesce(1)
+    (fit,) = fit_by_country(summary).collect()
+    objective, parameters = brute_force.purchase_objective(rows, 0.001), np.array(fit[2:6])
+    assert fit.alpha > 0.01 and fit.objective == pytest.approx(objective(parameters), abs=1e-9)
+    steps = np.exp(0.01 * np.vstack([np.eye(4), -np.eye(4)]))
+    assert min(map(objective, parameters * steps)) > fit.objective - 1e-9
+
+    monkeypatch.setattr(fitting, "_RESTARTS", ())
+    with pytest.raises(FitError, match="Lilliput"):
+        fit_by_country(summary)
+
+
+@pytest.mark.parametrize("usual", [True, False])
+def test_fitted_reports_follow_their_settings(spark, data_dir, customers, folder, usual):
+    penalties, horizon = (Penalties(), Horizon()) if usual else (Penalties(0.01, 0.0001), Horizon(6, 0.05))
+    purchases = brute_force.fit_purchases(customers, penalties.purchases)
+    spend = brute_force.fit_spend(customers, penalties.spend)
+    measures = {
+        **{name: lambda row, at=at: row[at] for at, name in enumerate("recency t_weeks frequency monetary".split(), 1)},
+        "expected_purc_1_week": lambda row: forecast(purchases, row, 1),
+        "expected_purc_1_month": lambda row: forecast(purchases, row, 4),
+        "expected_purc_3_month": lambda row: forecast(purchases, row, 12),
+        "expected_average_profit": lambda row: brute_force.order_value(spend, *row[3:]),
+        "clv": lambda row: brute_force.lifetime_value(purchases, spend, row, horizon.months, horizon.discount_rate),
+    }
+    columns = {name: {row[0]: float(measure(row)) for row in customers} for name, measure in measures.items()}
+    tiers, expected = tiers_of(columns["clv"]), []
+    for name, column in columns.items():
+        for place, tier in enumerate("ABCD", 1):
+            own = [value for customer, value in column.items() if tiers[customer] == tier]
+            expected.append(("tier_profile", place, name, tier, None, len(own), sum(own) / len(own), sum(own)))
+    for report, name in [("top_buyers", "expected_purc_1_week"), ("top_order_value", "expected_average_profit")]:
+        best = enumerate(sorted(columns[name].items(), key=lambda item: (-item[1], item[0]))[:10], 1)
+        expected += [(report, place, name, tiers[who], who, 1, value, value) for place, (who, value) in best]
+
+    if usual:
+        assert_same_rows(fits.fitted_clv_report(spark, data_dir), expected, CLOSE)
+        return
+    ledger = retailer.ledger_2011(spark, data_dir)
+    reports = valuation.publish_fitted_reports(ledger, retailer.END_OF_2011, folder, penalties, horizon)
+    assert_same_rows(reports, expected, CLOSE)
+    assert spark.read.json(f"{folder}/models/settings").first().discount_rate == 0.05
+    saved = storage.load_models(spark, f"{folder}/models")
+    queries = {"top_buyers": forecasts.top_expected_buyers, "top_order_value": forecasts.top_expected_order_value}
+    for report, query in queries.items():
+        leaders = [(row[1], row[4], row[6]) for row in expected if row[0] == report]
+        found = query(spark, data_dir, saved)
+        assert_same_rows(found.select("place", "customer_id", found.columns[-1]), leaders, CLOSE)

@@ -160,3 +160,14 @@ def test_candidates_beyond_one_job_are_evaluated_in_further_jobs(spark, monkeypa
         candidates.candidate_likelihoods(summary, table.limit(4)).drop("model_name"),
         [(1, 2, buying, spending), (2, 2, buying, None), (3, 2, None, spending), (4, 2, None, None)],
     )
+
+
+def test_extreme_candidates_have_finite_likelihoods(spark):
+    usual = PURCHASES + SPEND
+    sets = [(*usual[:at], extreme, *usual[at + 1 :]) for extreme in (1e-200, 1e-310, 1e200) for at in range(7)]
+    schema = f"model_id bigint, model_name string, {PurchaseModel.schema()}, {SpendModel.schema()}"
+    table = small_table(spark, [(number, None, *values) for number, values in enumerate(sets)], schema)
+    found = sorted(candidates.candidate_likelihoods(small_table(spark, CUSTOMERS, SUMMARY_SCHEMA), table).collect())
+    assert np.isfinite([row[3:] for row in found]).all()
+    logliks = [brute_force.purchase_loglik(sets[1][:4], x, w, t) for _, w, t, x, _ in CUSTOMERS]
+    assert found[1].bgnbd_mean_loglik == pytest.approx(np.mean(logliks))
