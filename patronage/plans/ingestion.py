@@ -1,28 +1,24 @@
 """Jobs that bring lines into stored tables. Running any of them again doubles no line."""
 
 from collections.abc import Collection
-from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.files import SharedPath
-from patronage.functions.dates import moment, month_start
+from patronage.functions.dates import between, month_start
 from patronage.operators.cleaning import order_lines
-from patronage.operators.customers import PURCHASE_COLUMNS
 from patronage.operators.merging import missing_lines
+from patronage.operators.returns import match_cancellations
 from patronage.session import spread
 from patronage.sinks.csv_files import read_csv, write_csv
 from patronage.sinks.run_table import RunTable, sequence_label
 from patronage.sinks.totals_table import CustomerTotalsTable
 from patronage.sources import workbooks as books
 from patronage.sources.csv_lines import parse_csv_lines, read_csv_lines
-from patronage.sources.feed import distinct_lines
 from patronage.sources.ledger import LEDGER_COLUMNS, LEDGER_SCHEMA, as_ledger
 
-_LOAD_NAME = "%Y-%m-%dT%H%M%S.%f"
-
 
 class Load(NamedTuple):
     """What a load stored: the typed lines, and what it set aside, with reasons."""
@@ -93,25 +89,35 @@ def merge_into_ledger(sheet: DataFrame, folder: str) -> DataFrame:
 def update_customer_totals(ledger: DataFrame, feed: DataFrame, folder: str) -> DataFrame:
     """Bring a stored table of customer totals up to date, and return it.
 
-    The ledger is the first load, and each calendar month of the feed's postings is another. A load
-    is named after its last posting, so a stopped job resumes at the first unfinished load, and a
-    month that was still open last time gets one more load with the lines posted since. A line that
-    turns up only after a later posting was loaded is missed; use a streaming job for such a feed.
+    The ledger is the first load, and each calendar month of the feed's postings is another. What is
+    new is decided by the stored line numbers, so ``feed`` may hold all deliveries so far or only the
+    latest, in any order and however late. A month that holds exactly the lines of an earlier load is
+    skipped unshuffled, so a stopped job resumes at the first unfinished load.
     """
-    table = CustomerTotalsTable(ledger.sparkSession, folder)
-    table.apply("ledger", order_lines(ledger))
-    applied = [datetime.strptime(name, _LOAD_NAME) for name in table.loads() if name != "ledger"]
-    since = max(applied, default=datetime.min)
-
-    posted_at, orders = F.col("posted_at"), order_lines(feed)
-    months = feed.where(posted_at > moment(since)).groupBy(month_start("posted_at"))
-    for until in sorted(row.until for row in months.agg(F.max(posted_at).alias("until")).collect()):
-        posted = orders.where((posted_at > moment(since)) & (posted_at <= moment(until)))
-        table.apply(until.strftime(_LOAD_NAME), distinct_lines(posted, *PURCHASE_COLUMNS))
-        since = until
+    table, finished = CustomerTotalsTable(ledger.sparkSession, folder), SharedPath(ledger.sparkSession, folder)
+    table.apply(0, order_lines(ledger))
+    months = feed.groupBy(month_start("posted_at").alias("month")).agg(
+        F.min("posted_at").cast("string").alias("first"),
+        F.max("posted_at").cast("string").alias("last"),
+        F.concat_ws("_", F.count("*"), F.sum(F.xxhash64("line_id").cast("decimal(28,0)"))).alias("contents"),
+    )
+    for first, last, contents in sorted(months.drop("month").collect()):
+        if not finished.holds(marker := f"months/{contents}"):
+            table.add_deliveries(order_lines(feed).where(between("posted_at", first, last)))
+            finished.touch(marker)
     return table.read().withColumn("total_price", F.col("total_price").cast("double"))
 
 
+def store_net_sales(ledger: DataFrame, output: str) -> DataFrame:
+    """Match cancellations to sales, replace the earlier result in ``output``, and return all its rows.
+
+    ``area=net_sales`` holds the sales with what returns left of them, ``area=unmatched`` the
+    cancellations with units that no sale accounts for, and ``area=matched`` the other cancellations.
+    """
+    area = F.when(F.col("kind") == "sale", "net_sales").when(F.col("open_units") > 0, "unmatched")
+    return _store_by_area(match_cancellations(ledger), area.otherwise("matched"), output).drop("area")
+
+
 def _store_by_area(rows: DataFrame, area: Column, output: str) -> DataFrame:
     """Write good and rejected rows in one job, so the input is parsed once and they stay in step."""
     SharedPath(rows.sparkSession, output).require_only("area=*")

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronage.operators import returns
 from patronage.plans import ingestion
 from patronage.plans.refresh import RefreshSettings, full_refresh
 from patronage.plans.segmentation import export_workbook_segments
 from patronage.queries.retailer import (
     END_OF_2010,
     END_OF_2011,
+    both_years,
     feed,
     ledger_2010,
     ledger_2011,
@@ -67,3 +69,13 @@ def customer_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.update_customer_totals(
         ledger_2011(spark, data_dir), feed(spark, data_dir), scratch_folder(spark, "totals")
     )
+
+
+def cancellation_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match both years' cancellations to the sales that they undo, and store the sales net of returns."""
+    return ingestion.store_net_sales(both_years(spark, data_dir), scratch_folder(spark, "net-sales"))
+
+
+def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each product's sales came back, to find the goods that disappoint."""
+    return returns.product_return_rates(returns.match_cancellations(both_years(spark, data_dir)))

@@ -1,5 +1,6 @@
 """A Parquet table made of labelled runs, such as analysis dates, loads or stream batches."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,20 @@ class RunTable:
         """The labels of the complete runs, oldest first."""
         return [name.partition("=")[2] for name in self._path.folders_holding(_FINISHED)]
 
+    def has(self, label: str) -> bool:
+        """Whether this run is complete."""
+        return self._path.holds(self._marker(label))
+
+    def count(self) -> int:
+        """How many runs there are, if their labels are the :func:`sequence_label` of 0, 1, 2 and so on.
+
+        It is found by doubling and halving, without a listing: about forty look-ups for a million runs.
+        """
+        beyond = 1
+        while self.has(sequence_label(beyond - 1)):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2, key=lambda n: not self.has(sequence_label(n)))
+
     def write(self, label: str, rows: DataFrame) -> None:
         """Store ``rows`` as one run."""
         self._typed(rows).write.parquet(f"{self.folder}/{self._partition(label)}", "overwrite")

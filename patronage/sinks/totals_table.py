@@ -3,20 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.frames import union_all
 from patronage.functions.amounts import MONEY
-from patronage.operators.customers import combine_totals, customer_invoices
+from patronage.operators.bloom import split_by_keys
+from patronage.operators.customers import PURCHASE_COLUMNS, combine_totals, customer_invoices
 from patronage.sinks.run_table import RunTable, sequence_label
 from patronage.sinks.upsert_table import SNAPSHOT_EVERY, UpsertTable
+from patronage.sources.ledger import LEDGER_TYPES
 
-_INVOICE_KEY = ["customer_id", "invoice_id"]
+_INVOICE_KEY = {"customer_id": "bigint", "invoice_id": "string"}
+_LINE_KEY = {"line_id": "bigint"}
+_LINE_COLUMNS = _LINE_KEY | {name: LEDGER_TYPES[name] for name in PURCHASE_COLUMNS}
 
 
 class CustomerTotalsTable:
-    """Customer totals, kept current by named loads of cleaned lines, in any order.
+    """Customer totals, kept current by numbered loads of cleaned lines of any age.
 
     The invoices of each load are kept beside the totals, so that an invoice whose lines are spread
     over several loads counts once. A load takes effect, and counts as applied, only when its
-    changes to the totals are complete. ``exact`` is as in :func:`customer_invoices`.
+    changes to the totals are complete. It scans the earlier keys and totals, but shuffles only those
+    that a Bloom filter of its own keys lets through. ``exact`` is as in :func:`customer_invoices`.
     """
 
     def __init__(
@@ -28,42 +34,79 @@ class CustomerTotalsTable:
         )
         self._totals = UpsertTable(spark, f"{folder}/customers", schema, ["customer_id"], snapshot_every)
         self._invoices = RunTable(spark, f"{folder}/invoices", f"{schema}, invoice_id string", "load")
-        self._key_lists = RunTable(spark, f"{folder}/keys", "customer_id bigint, invoice_id string", "until")
+        self._lines = RunTable(spark, f"{folder}/lines", _schema(_LINE_COLUMNS), "load")
+        self._invoice_keys = _KeyHistory(self._invoices, _INVOICE_KEY, snapshot_every)
+        self._line_ids = _KeyHistory(self._lines, _LINE_KEY, snapshot_every)
         self._exact = exact
-        self._snapshot_every = snapshot_every
 
-    def loads(self) -> list[str]:
-        """The names of the loads applied so far."""
-        return [version.partition("_")[2] for version in self._totals.changes.finished()]
+    def loads(self) -> int:
+        """How many loads have been applied, which is also the number of the next one."""
+        return self._totals.changes.count()
 
-    def apply(self, load: str, lines: DataFrame) -> bool:
+    def apply(self, number: int, lines: DataFrame) -> bool:
         """Update known customers and insert new ones. Returns False for a load applied before."""
-        if load in self.loads():
+        applied = self.loads()
+        if number > applied:
+            raise ValueError(f"Load {number} can't be applied before load {applied}.")
+        if number < applied:
             return False
-        earlier = self._totals.changes.finished()
-        version = f"{sequence_label(len(earlier))}_{load}"
+        version = sequence_label(number)
         self._invoices.write(version, customer_invoices(lines, exact=self._exact))
-        # Read back from files, the load has a known size: Spark broadcasts it only if it is small.
         parts = self._invoices.rows([version])
-        if earlier:
-            known = self._totals.read(matching=parts.select("customer_id").distinct())
-            begun_earlier = self._invoice_keys(earlier).join(parts, _INVOICE_KEY, "left_semi").distinct()
-            counted_twice = begun_earlier.withColumn("total_transaction", F.lit(-1))
+        if number:
+            known = self._totals.read(matching=parts)
+            begun_earlier = parts.join(self._invoice_keys.like(parts, number), list(_INVOICE_KEY), "left_semi")
+            counted_twice = begun_earlier.select("customer_id", F.lit(-1).alias("total_transaction"))
             for more in (known, counted_twice):
                 parts = parts.unionByName(more, allowMissingColumns=True)
         self._totals.upsert(version, combine_totals(parts))
         return True
 
+    def add_deliveries(self, deliveries: DataFrame) -> bool:
+        """Apply as the next load the lines whose ``line_id`` no earlier call has brought, if there are any."""
+        number = self.loads()
+        lines, version = deliveries.select(*_LINE_COLUMNS), sequence_label(number)
+        self._lines.write(version, lines.distinct().join(self._line_ids.like(lines, number), "line_id", "anti"))
+        new = self._lines.rows([version])
+        return not new.isEmpty() and self.apply(number, new)
+
     def read(self) -> DataFrame:
         """One row per customer, in the form of :func:`customer_totals`."""
         return self._totals.read()
 
-    def _invoice_keys(self, versions: list[str]) -> DataFrame:
-        """The keys of these loads' invoices. Many small loads are gathered into one list."""
-        gathered = self._key_lists.finished()[-1:]
-        recent = [version for version in versions if version > max(gathered, default="")]
-        keys = self._key_lists.rows(gathered).union(self._invoices.rows(recent).select(_INVOICE_KEY))
-        if len(recent) < self._snapshot_every:
-            return keys
-        self._key_lists.write(versions[-1], keys)
-        return self._key_lists.latest()
+
+class _KeyHistory:
+    """The keys in the runs of a table of loads.
+
+    Each ``fan`` loads are gathered into a list, each ``fan`` lists into a longer one, and so on. The
+    lists to read and the times that a key is copied thus grow with the logarithm of the loads.
+    """
+
+    def __init__(self, loads: RunTable, key: dict[str, str], fan: int):
+        self._loads = loads
+        self._lists = RunTable(loads.spark, f"{loads.folder}_keys", _schema(key), "loads")
+        self._key = list(key)
+        self._fan = max(fan, 2)
+
+    def like(self, load: DataFrame, before: int) -> DataFrame:
+        """Of the loads numbered below ``before``, all keys that ``load`` has too, and a few others."""
+        parts, first = [self._loads.rows([]).select(self._key)], 0
+        while first < before:
+            size = 1
+            while first + size * self._fan <= before:
+                size *= self._fan
+            parts.append(self._keys(first, size))
+            first += size
+        return split_by_keys(union_all(parts), load, self._key)[0]
+
+    def _keys(self, first: int, size: int) -> DataFrame:
+        if size == 1:
+            return self._loads.rows(list(filter(self._loads.has, [sequence_label(first)]))).select(self._key)
+        label, step = f"{sequence_label(first)}_{size}", size // self._fan
+        if not self._lists.has(label):
+            self._lists.write(label, union_all(self._keys(at, step) for at in range(first, first + size, step)))
+        return self._lists.rows([label])
+
+
+def _schema(types: dict[str, str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in types.items())

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.sinks.run_table import RunTable
+from patronage.operators.bloom import split_by_keys
+from patronage.sinks.run_table import RunTable, sequence_label
 
 SNAPSHOT_EVERY = 32
 
@@ -14,7 +15,8 @@ class UpsertTable:
     """A table in which the newest version of each key wins.
 
     An upsert writes only its own rows. After ``snapshot_every`` of them the whole table is stored
-    once, so that readers never merge more than that many versions.
+    once, so that readers never merge more than that many versions. A read shuffles only the keys
+    that changed since the snapshot.
     """
 
     def __init__(
@@ -33,30 +35,34 @@ class UpsertTable:
     def upsert(self, version: str, rows: DataFrame) -> None:
         """Insert or replace rows, at most one per key. Repeating the last version is harmless.
 
-        A version is a rising :func:`sequence_label`, optionally followed by ``_`` and a name.
+        Versions are the :func:`sequence_label` of 0, 1, 2 and so on, without gaps.
         """
         self.changes.write(version, rows)
-        _, recent = self._live_versions()
-        if len(recent) >= self._snapshot_every:
+        if (int(version) + 1) % self._snapshot_every == 0 and not self._snapshots.has(version):
             self._snapshots.write(version, self.read())
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, only those whose key occurs in that table."""
-        snapshot, recent = self._live_versions()
-        rows = self.changes.read(recent)
-        if snapshot:
-            rows = rows.unionByName(self._snapshots.read(snapshot))
-        columns = [name for name in rows.columns if name != "version"]
+        """The current rows; with ``matching``, only those whose key occurs in that stored table."""
+        base, recent = self._live_versions()
+        changed = self.changes.read(recent)
         if matching is not None:
-            rows = rows.join(matching.select(*self._keys), self._keys, "left_semi")
-        if len(snapshot) + len(recent) > 1:
-            number = F.substring_index("version", "_", 1).cast("long")
-            newest = [F.max_by(c, number).alias(c) for c in columns if c not in self._keys]
-            rows = rows.groupBy(*self._keys).agg(*newest)
-        return rows.select(*columns)
-
-    def _live_versions(self) -> tuple[list[str], list[str]]:
-        """The newest snapshot, if there is one, and the versions written since."""
-        snapshot = self._snapshots.finished()[-1:]
-        covered = snapshot[0] if snapshot else ""
-        return snapshot, [version for version in self.changes.finished() if version > covered]
+            likely, _ = split_by_keys(base.unionByName(changed), matching, self._keys)
+            return self._newest(likely).join(matching.select(*self._keys).distinct(), self._keys)
+        if not recent:
+            return base.drop("version")
+        touched, untouched = split_by_keys(base, changed, self._keys)
+        return untouched.drop("version").unionByName(self._newest(touched.unionByName(changed)))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = [name for name in rows.columns if name not in (*self._keys, "version")]
+        number = F.col("version").cast("long")
+        return rows.groupBy(*self._keys).agg(*(F.max_by(name, number).alias(name) for name in values))
+
+    def _live_versions(self) -> tuple[DataFrame, list[str]]:
+        """The newest snapshot, or else the first version, and the labels of the versions since."""
+        count, every = self.changes.count(), self._snapshot_every
+        for covered in range(count - count % every, 0, -every):
+            if self._snapshots.has(label := sequence_label(covered - 1)):
+                return self._snapshots.read([label]), list(map(sequence_label, range(covered, count)))
+        labels = list(map(sequence_label, range(count)))
+        return self.changes.read(labels[:1]), labels[1:]

@@ -5,10 +5,9 @@ edges move. Scoring reads the stored customer totals, never the ledger's lines.
 """
 
 from abc import abstractmethod
-from datetime import date, timedelta
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.models.parameters import Horizon, ValueModels
@@ -24,8 +23,8 @@ from patronage.streaming.job import FeedJob
 from patronage.streaming.lines import frozen_limits
 from patronage.streaming.state import first_arrivals
 
-# The analysis time is midnight this long after the date of the latest sale.
-ANALYSIS_LAG = timedelta(days=2)
+# The analysis time is midnight this many days after the date of the latest sale.
+ANALYSIS_LAG_DAYS = 2
 
 
 class Rescoring(FeedJob):
@@ -45,44 +44,48 @@ class Rescoring(FeedJob):
         """The lines that count, of the ledger and of the feed alike."""
 
     @abstractmethod
-    def score(self, totals: DataFrame, as_of: date) -> DataFrame:
+    def score(self, totals: DataFrame, as_of: Column) -> DataFrame:
         """The table to publish, from all customers' totals."""
 
     def prepare(self) -> None:
-        self._totals.apply("ledger", self.clean(self._ledger))
+        self._totals.apply(0, self.clean(self._ledger))
 
     def transform(self, deliveries: DataFrame) -> DataFrame:
         return first_arrivals(self.clean(deliveries).select("line_id", *PURCHASE_COLUMNS))
 
     def store(self, batch: DataFrame, label: str) -> None:
-        if not self._totals.apply(label, batch):
+        if not self._totals.apply(int(label) + 1, batch):
             # The totals have this batch already, but the stream's state has yet to see its lines.
             batch.count()
         self._publish(label)
 
     def catch_up(self, deliveries: DataFrame) -> DataFrame:
         self.start(deliveries).awaitTermination()
-        if not self.published.finished():
+        if not self.published.count():
             # Nothing was delivered yet: the ledger alone stands in for the first batch.
             self._publish(sequence_label(0))
         return self.result()
 
     def result(self) -> DataFrame:
-        return self.published.latest()
+        return self.published.rows([sequence_label(last) for last in range(self.published.count())[-1:]])
 
     def _publish(self, label: str) -> None:
         totals = self._totals.read().persist()
         try:
-            last_sale = totals.agg(F.max("last_invoice_ts").cast("date")).first()[0]
-            # Without customers the table is empty, whatever the date.
-            as_of = last_sale + ANALYSIS_LAG if last_sale else date.today()
+            # A day number, as Python has no date beyond 9999. Without customers any date will do.
+            last_sale = totals.agg(F.unix_date(F.max("last_invoice_ts").cast("date"))).first()[0] or 0
+            as_of = F.date_from_unix_date(F.lit(last_sale + ANALYSIS_LAG_DAYS))
             self.published.write(label, self.score(totals, as_of))
         finally:
             totals.unpersist()
 
 
 class SegmentRefresh(Rescoring):
-    """Publishes every paying customer's RFM metrics and segment."""
+    """Publishes every paying customer's RFM metrics and segment.
+
+    Score edges may coincide after one batch and part after the next, so a batch is published even
+    then, with some scores unused. :meth:`catch_up` raises if they still coincide at the feed's end.
+    """
 
     schema = (
         "customer_id bigint, as_of date, recency bigint, frequency bigint, monetary double, "
@@ -93,9 +96,14 @@ class SegmentRefresh(Rescoring):
     def clean(self, lines: DataFrame) -> DataFrame:
         return sale_lines(lines)
 
-    def score(self, totals: DataFrame, as_of: date) -> DataFrame:
+    def score(self, totals: DataFrame, as_of: Column) -> DataFrame:
         metrics = rfm.paying(rfm.metrics_from_totals(totals, as_of))
-        return rfm.with_segments(metrics).withColumn("as_of", F.lit(as_of))
+        return rfm.with_segments(metrics, strict=False).withColumn("as_of", as_of)
+
+    def catch_up(self, deliveries: DataFrame) -> DataFrame:
+        segments = super().catch_up(deliveries)
+        rfm.require_distinct_edges(segments)
+        return segments
 
 
 class ValueRefresh(Rescoring):
@@ -122,5 +130,5 @@ class ValueRefresh(Rescoring):
     def clean(self, lines: DataFrame) -> DataFrame:
         return cap(paid_lines(lines), self._limits)
 
-    def score(self, totals: DataFrame, as_of: date) -> DataFrame:
+    def score(self, totals: DataFrame, as_of: Column) -> DataFrame:
         return with_predictions(summary_from_totals(totals, as_of), self._models, self._horizon)

@@ -6,17 +6,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage import segment_customers
+from patronage.files import SharedPath
 from patronage.frames import small_table
 from patronage.functions.dates import add_months, monthly_dates, within
 from patronage.operators import history, merging
 from patronage.plans import ingestion, snapshots
 from patronage.queries import retailer
 from patronage.queries.loads_sql import CUSTOMER_TOTALS_UPSERT
+from patronage.session import default_settings
 from patronage.sinks.run_table import RunTable, sequence_label
 from patronage.sinks.totals_table import CustomerTotalsTable
 from patronage.sinks.upsert_table import UpsertTable
+from patronage.sources.feed import read_feed
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.made_up import Line, ledger_of, sale
+from tests.made_up import Line, awkward_deliveries, ledger_of, sale, write_deliveries
+from tests.measuring import shuffled_rows
 from tests.stopping import Stopped, stopped_before_marker
 
 
@@ -79,8 +83,8 @@ def test_an_invoice_spread_over_loads_counts_once(spark, folder):
         "april": [sale(1, "a", "2010-04-04"), sale(1, "b", "2010-04-05")],
         "june": [sale(1, "a", "2010-06-06"), sale(3, "c", "2010-06-07")],
     }
-    assert all(table.apply(name, ledger_of(spark, lines)) for name, lines in loads.items())
-    assert not table.apply("april", ledger_of(spark, loads["april"]))
+    assert all(table.apply(number, ledger_of(spark, lines)) for number, lines in enumerate(loads.values()))
+    assert not table.apply(1, ledger_of(spark, loads["april"]))
     assert_same_rows(
         table.read().withColumn("total_price", F.col("total_price").cast("double")),
         [
@@ -99,7 +103,59 @@ def test_totals_resume_after_a_stop_and_in_an_open_month(spark, awkward_dir, fol
     for _ in range(2):
         totals = ingestion.update_customer_totals(ledger, feed, folder)
         assert_matches_sql(totals, CUSTOMER_TOTALS_UPSERT, awkward_dir)
-    assert len(CustomerTotalsTable(spark, folder).loads()) == 6
+    assert CustomerTotalsTable(spark, folder).loads() == 6
+
+
+def test_totals_take_in_lines_that_are_delivered_after_later_postings(spark, awkward_dir, tmp_path, folder):
+    """Each part has the same two posting times, and repeats some lines of the part before."""
+    times = datetime(2011, 12, 31, 23, 59), datetime(2012, 1, 1)
+    rows = [(line_id, times[line_id % 2], *line) for line_id, _, *line in awkward_deliveries()]
+
+    def load(part):
+        write_deliveries(rows[part::3] + rows[:40], tmp_path / f"{part}.parquet")
+        feed = read_feed(spark, str(tmp_path / f"{part}.parquet"))
+        return ingestion.update_customer_totals(retailer.ledger_2011(spark, awkward_dir), feed, folder)
+
+    load(0)
+    with pytest.raises(Stopped), stopped_before_marker("version=0000000004"):
+        load(1)
+    load(2)
+    assert_matches_sql(load(1), CUSTOMER_TOTALS_UPSERT, awkward_dir)
+
+
+def test_a_load_shuffles_no_more_against_ten_times_the_history(spark, tmp_path):
+    def lines(numbers):
+        line = {name: F.lit(value) for name, value in Line()._asdict().items()}
+        keys = {name: F.col("id") for name in ("line_id", "customer_id", "invoice_id")}
+        return spark.range(numbers.start, numbers.stop).withColumns(line | keys)
+
+    def shuffled_by_a_load(history):
+        table = CustomerTotalsTable(spark, f"{tmp_path}/{history}")
+        table.add_deliveries(lines(range(history)))
+        with shuffled_rows(spark) as rows:
+            table.add_deliveries(lines(range(-100, 100)))
+            assert table.read().count() == history + 100
+        return sum(rows)
+
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_by_a_load(100_000) == pytest.approx(shuffled_by_a_load(10_000), rel=0.05)
+
+
+def test_versions_are_found_without_listing_them(spark, folder, monkeypatch):
+    monkeypatch.delattr(SharedPath, "folders_holding")
+    table = RunTable(spark, folder, "id bigint")
+    for number in range(40):
+        assert table.count() == number
+        SharedPath(spark, folder).touch(f"run={sequence_label(number)}/_FINISHED")
+    totals = CustomerTotalsTable(spark, f"{folder}/totals")
+    assert all(totals.apply(number, ledger_of(spark, [Line()])) for number in range(2))
+    assert totals.read().first().total_unit == 2
+
+
+def test_lines_on_the_last_day_of_the_calendar_merge(spark):
+    last, usual = sale(1, "a", "9999-12-31 23:59"), Line()
+    merged = merging.merge_sheets(ledger_of(spark, [last, usual]), ledger_of(spark, [last, last, usual]))
+    assert dict(merged.groupBy("invoice_id").count().collect()) == {"a": 2, usual.invoice_id: 1}
 
 
 def test_runs_further_apart_than_their_period_skip_the_lines_between(spark, awkward_dir):

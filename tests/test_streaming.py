@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from patronage import CoincidingEdgesError
 from patronage.models.parameters import PUBLISHED_MODELS
 from patronage.queries import live_sql
 from patronage.queries.retailer import END_OF_2011, ledger_2011
@@ -107,3 +108,29 @@ def test_without_ledger_lines_nothing_is_capped_and_nobody_has_lapsed(spark, inb
     capped = OutlierCapping(empty, str(tmp_path / "caps")).catch_up(deliveries)
     assert_same_rows(capped, [(1, 1, 1e6, 2.0, 2e6, False)])
     assert WinbackAlerts(empty, END_OF_2011, str(tmp_path / "alerts")).catch_up(deliveries).isEmpty()
+
+
+def test_edges_may_coincide_between_batches_but_not_at_the_end(spark, inbox, tmp_path):
+    ledger = ledger_of(spark, [sale(n, f"old{n}", f"2011-{1 + n // 20:02}-{1 + n % 20:02}") for n in range(40)])
+
+    def deliver(number, days):
+        lines = [sale(n, f"new{number}", f"2011-0{6 + number}-{day:02}") for n, day in enumerate(days)]
+        rows = [(100 * number + n, line.invoice_ts, *line) for n, line in enumerate(lines)]
+        write_deliveries(rows, inbox / f"{number}.parquet")
+
+    def segments(name):
+        return SegmentRefresh(ledger, str(tmp_path / name)).catch_up(stream_feed(spark, str(inbox)))
+
+    deliver(0, [1] * 12)
+    with pytest.raises(CoincidingEdgesError):
+        segments("two batches")
+    deliver(1, range(1, 13))
+    at_once = segments("one batch").collect()
+    assert len(at_once) == 40
+    assert_same_rows(segments("two batches"), at_once)
+
+
+def test_a_sale_on_the_last_day_of_the_calendar_is_scored(spark, inbox, folder):
+    job = SegmentRefresh(ledger_of(spark, [*EDGE_CASES, sale(9, "a", "9999-12-31")]), folder)
+    published = job.catch_up(stream_feed(spark, str(inbox))).where("customer_id = 9")
+    assert published.selectExpr("year(as_of)", "recency").collect() == [(10_000, 2)]
