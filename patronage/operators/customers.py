@@ -6,14 +6,15 @@ Counting the invoice rows gives the exact number of distinct invoices.
 """
 
 from collections.abc import Mapping
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.amounts import exact_sum, line_total
+from patronage.functions.dates import moment
 from patronage.operators.cleaning import complete_lines, is_cancellation
-from patronage.operators.ranking import top_per_group
 
 PURCHASE_COLUMNS = ("customer_id", "invoice_id", "invoice_ts", "quantity", "unit_price")
 
@@ -83,11 +84,17 @@ def scope_totals(scoped: DataFrame, label: str) -> DataFrame:
     return scoped.select("customer_id", f"{label}.*").where(F.col("total_transaction") > 0)
 
 
-def home_countries(lines: DataFrame) -> DataFrame:
-    """The country on each customer's latest line. Ties go to the smallest name."""
-    stays = lines.groupBy("customer_id", "country").agg(F.max("invoice_ts").alias("last_seen"))
-    latest = top_per_group(stays, "customer_id", 1, [F.desc("last_seen"), "country"])
-    return latest.select("customer_id", "country")
+def totals_with_country(lines: DataFrame, exact: bool = True) -> DataFrame:
+    """The totals and, from the same scan, the ``country`` on each customer's latest line.
+
+    Ties go to the smallest name. An invoice whose lines name several countries counts once.
+    """
+    # Sorts before the stays that ended earlier.
+    stay = F.struct((moment(date(1970, 1, 1)) - F.col("last_invoice_ts")).alias("ago"), "country")
+    stays = customer_invoices(lines, "country", exact=exact).withColumn("stay", stay)
+    combined = [combine(name).alias(name) for name, combine in (_COMBINERS | {"stay": F.min}).items()]
+    invoices = stays.groupBy("customer_id", "invoice_id").agg(*combined).withColumn("total_transaction", F.lit(1))
+    return invoices.groupBy("customer_id").agg(*combined).select("customer_id", *_COMBINERS, "stay.country")
 
 
 def cancellation_shares(ledger: DataFrame) -> DataFrame:

@@ -22,8 +22,8 @@ from patronage.operators.customers import (
     PURCHASE_COLUMNS,
     Scope,
     customer_totals,
-    home_countries,
     totals_by_scope,
+    totals_with_country,
 )
 from patronage.operators.outliers import (
     CAPPED_COLUMNS,
@@ -90,8 +90,8 @@ def purchase_histories(ledger: DataFrame, as_of: date) -> DataFrame:
 
 def purchase_histories_with_country(ledger: DataFrame, as_of: date) -> DataFrame:
     """The purchase histories with each customer's home country."""
-    countries = home_countries(_model_lines(ledger, as_of, limits={}))
-    return purchase_histories(ledger, as_of).join(countries, "customer_id")
+    totals = totals_with_country(_model_lines(ledger, as_of, limits={}), exact=False)
+    return summary_from_totals(totals, as_of, "country").drop("monetary")
 
 
 def summarize_as_known_on(ledger: DataFrame, feed: DataFrame, dates: Sequence[date]) -> DataFrame:

@@ -16,7 +16,7 @@ from patronage.functions.labels import SCORE_LEVELS, SEGMENTS, score_code, segme
 from patronage.functions.rows import as_rows
 from patronage.operators.binning import quantile_bins, with_bins_within
 from patronage.operators.cleaning import sale_lines
-from patronage.operators.customers import customer_totals, home_countries
+from patronage.operators.customers import customer_totals, totals_with_country
 from patronage.operators.ranking import top_per_group, with_rank
 from patronage.session import materialize
 
@@ -52,6 +52,11 @@ def with_segments(metrics: DataFrame, strict: bool = True) -> DataFrame:
     return metrics.withColumn("segment", segment_name(scores["recency"], scores["frequency"]))
 
 
+def require_distinct_edges(metrics: DataFrame) -> None:
+    """Raise :class:`CoincidingEdgesError` if a stored table of metrics can't be segmented strictly."""
+    _scores(metrics, ["recency", "frequency"], strict=True)
+
+
 def with_scores(metrics: DataFrame, strict: bool = True, rank_error: float = 0.0) -> DataFrame:
     """Add all three scores, the score code and the segment to a stored table of metrics."""
     scores = _scores(metrics, ["recency", "monetary", "frequency"], strict, rank_error)
@@ -87,8 +92,7 @@ def score_customers(
 
 def segment_by_country(ledger: DataFrame, as_of: date) -> DataFrame:
     """Segments scored within each customer's home country. The metrics cover all their lines."""
-    lines = sale_lines(ledger)
-    totals = customer_totals(lines).join(home_countries(lines), "customer_id")
+    totals = totals_with_country(sale_lines(ledger))
     metrics = materialize(paying(metrics_from_totals(totals, as_of, "country")))
     return with_segments_within(metrics, "country")
 
