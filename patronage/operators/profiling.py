@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from patronage.frames import small_table
 from patronage.functions.amounts import exact_sum, finite, line_total
 from patronage.functions.dates import epoch_seconds
-from patronage.operators.cleaning import is_cancellation, is_complete
+from patronage.operators.cleaning import is_cancellation, is_complete, with_line_total
 from patronage.operators.quantiles import even_shares, series_quantiles, value_counts
 
+_NUMERIC = ("quantity", "unit_price", "customer_id", "invoice_ts", "total_price")
 _SPREAD = ("min_value", "p25", "p50", "p75", "max_value")
 _STATISTICS = {"count": F.count, "mean": F.avg, "sum": F.sum}
 
@@ -78,6 +79,17 @@ def describe(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return described.select("column_name", "value_count", "mean_value", "std_value", *_SPREAD)
 
 
+def describe_cleaning(ledger: DataFrame) -> DataFrame:
+    """Per ``stage``, :func:`describe` of the lines that pass either cleaning rule or both, from one scan."""
+    rules = {"complete": is_complete(), "not_cancelled": ~is_cancellation()}
+    rules["cleaned"] = rules["complete"] & rules["not_cancelled"]
+    staged = with_line_total(ledger).select(
+        *(F.when(rule, F.col(name)).alias(f"{stage}__{name}") for stage, rule in rules.items() for name in _NUMERIC)
+    )
+    stage, name = (F.split("column_name", "__")[part] for part in range(2))
+    return describe(staged, staged.columns).select(stage.alias("stage"), "*").withColumn("column_name", name)
+
+
 def product_totals(ledger: DataFrame) -> DataFrame:
     """Each product's number of lines and net units, returns included."""
     return (

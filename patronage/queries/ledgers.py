@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.operators import cleaning, outliers, profiling, sketches
+from patronage.operators import cleaning, outliers, profiling, rfm, sketches
 from patronage.operators.ranking import top
-from patronage.queries.retailer import for_each_year, ledger_2010, ledger_2011
+from patronage.queries.retailer import END_OF_2010, for_each_year, ledger_2010, ledger_2011
+from patronage.session import side_by_side
 
 
 def ledger_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +25,17 @@ def ledger_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.describe(ledger_2011(spark, data_dir), columns)
 
 
+def cleaned_ledger_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same spreads after each cleaning rule, and those of the customers left, to see that it worked."""
+    ledger = ledger_2010(spark, data_dir)
+    lines, customers = side_by_side(
+        spark,
+        lambda: profiling.describe_cleaning(ledger),
+        lambda: profiling.describe(rfm.paying(rfm.customer_metrics(ledger, END_OF_2010)), rfm.METRICS),
+    )
+    return lines.unionByName(customers.withColumn("stage", F.lit("paying_customers")))
+
+
 def product_net_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units sold of every product, less returns."""
     return profiling.product_totals(ledger_2010(spark, data_dir)).drop("line_count")

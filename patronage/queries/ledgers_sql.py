@@ -19,14 +19,26 @@ LEDGER_NULL_PROFILE = sql.each_year(
     )
 )
 
-LEDGER_DESCRIBE = sql.described(
-    "ledger_2011",
-    {
-        "quantity": "quantity",
-        "unit_price": "unit_price",
-        "customer_id": "customer_id",
-        "invoice_ts": "epoch(invoice_ts)",
-    },
+_NUMBERS = {
+    "quantity": "quantity",
+    "unit_price": "unit_price",
+    "customer_id": "customer_id",
+    "invoice_ts": "epoch(invoice_ts)",
+}
+LEDGER_DESCRIBE = sql.described("ledger_2011", _NUMBERS)
+
+_WITH_AMOUNT = _NUMBERS | {"total_price": "quantity * unit_price"}
+_STAGES = {
+    "complete": sql.described(f"ledger_2010 WHERE {sql.IS_COMPLETE}", _WITH_AMOUNT),
+    "not_cancelled": sql.described("ledger_2010 WHERE contains(invoice_id, 'C') IS NOT TRUE", _WITH_AMOUNT),
+    "cleaned": sql.described(f"ledger_2010 WHERE {sql.IS_SALE}", _WITH_AMOUNT),
+    "paying_customers": sql.described(
+        f"{sql.rfm_metrics('ledger_2010', sql.END_OF_2010)} WHERE monetary > 0",
+        {name: name for name in ("recency", "frequency", "monetary")},
+    ),
+}
+CLEANED_LEDGER_DESCRIBE = " UNION ALL ".join(
+    f"SELECT '{stage}' AS stage, * FROM ({rows})" for stage, rows in _STAGES.items()
 )
 
 PRODUCT_NET_UNITS = """

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.functions.dates import monthly_dates
 from patronage.operators import kpis
+from patronage.operators.attribution import attribute_sales
 from patronage.operators.comparisons import segment_transitions
+from patronage.operators.history import trailing_segments
 from patronage.operators.rfm import segment_customers
 from patronage.plans.segmentation import report_segment_changes
 from patronage.plans.snapshots import backfill_segments, update_history
@@ -50,6 +52,12 @@ def segment_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return update_history(spark, folder)
 
 
+def segment_sales_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each segment's response rate and revenue in the month after each monthly run."""
+    ledger, (*dates, until) = both_years(spark, data_dir), SNAPSHOT_DATES
+    return attribute_sales(trailing_segments(ledger, dates), ledger, dates, until)
+
+
 def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, active and new customers, order value and repeat rate, month by month."""
     return kpis.monthly_figures(both_years(spark, data_dir))

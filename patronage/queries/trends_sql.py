@@ -35,6 +35,20 @@ SEGMENT_HISTORY_MERGE = f"""
         FROM ({RFM_MONTHLY_SNAPSHOTS}))
     GROUP BY customer_id, segment, stretch"""
 
+SEGMENT_SALES_ATTRIBUTION = f"""
+    WITH runs AS (FROM ({RFM_MONTHLY_SNAPSHOTS}) WHERE as_of < {sql.END_OF_2011}),
+    sales AS (
+        SELECT (date_trunc('month', invoice_ts - INTERVAL 10 DAY) + INTERVAL 10 DAY)::DATE AS as_of, *
+        FROM {sql.BOTH_YEARS}
+        WHERE {sql.IS_ORDER} AND invoice_ts >= {sql.END_OF_2010} AND invoice_ts < {sql.END_OF_2011})
+    SELECT *, revenue / nullif(sum(revenue) OVER (PARTITION BY as_of), 0) AS revenue_share
+    FROM (
+        SELECT as_of, coalesce(runs.segment, 'none') AS segment, count(DISTINCT runs.customer_id) AS members,
+            count(DISTINCT sales.customer_id) AS buyers, buyers / nullif(members, 0) AS response_rate,
+            count(DISTINCT (sales.customer_id, invoice_id)) FILTER (invoice_id IS NOT NULL) AS invoices,
+            {sql.SPEND} AS revenue
+        FROM runs FULL JOIN sales USING (as_of, customer_id) GROUP BY as_of, runs.segment)"""
+
 _ORDERS = f"""(
     SELECT *, date_trunc('month', invoice_ts)::DATE AS month_start,
         min(month_start) OVER (PARTITION BY customer_id) AS cohort_month,
