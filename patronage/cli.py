@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.errors import PatronageError
 from patronage.files import SharedPath
 from patronage.functions.dates import monthly_dates
-from patronage.models.parameters import PurchaseModel, ValueModels
+from patronage.models.parameters import Horizon, Penalties, PurchaseModel, ValueModels
 from patronage.models.storage import load_models
 from patronage.operators.historical import PROFIT_RATE
 from patronage.plans import ingestion, segmentation, snapshots, training, valuation
@@ -67,11 +67,35 @@ def historical_value(
 
 
 def predicted_value(
-    spark: SparkSession, ledger: str, as_of: date, output: str, months: int = 3, models: str = ""
+    spark: SparkSession,
+    ledger: str,
+    as_of: date,
+    output: str,
+    months: int = Horizon.months,
+    discount_rate: float = Horizon.discount_rate,
+    models: str = "",
+    purchase_penalty: float = Penalties.purchases,
+    spend_penalty: float = Penalties.spend,
 ) -> None:
     """Export each repeat customer's predicted value and tier. Without --models, both are fitted."""
     given = _saved_models(spark, models) if models else None
-    valuation.export_predicted_value(read_ledger(spark, ledger), as_of, output, months, given)
+    horizon, penalties = Horizon(months, discount_rate), Penalties(purchase_penalty, spend_penalty)
+    valuation.export_predicted_value(read_ledger(spark, ledger), as_of, output, horizon, given, penalties)
+
+
+def value_reports(
+    spark: SparkSession,
+    ledger: str,
+    as_of: date,
+    output: str,
+    months: int = Horizon.months,
+    discount_rate: float = Horizon.discount_rate,
+    purchase_penalty: float = Penalties.purchases,
+    spend_penalty: float = Penalties.spend,
+) -> None:
+    """Fit and save both models, and export the tier profile and the leading customers as CSV."""
+    horizon, penalties = Horizon(months, discount_rate), Penalties(purchase_penalty, spend_penalty)
+    valuation.publish_fitted_reports(read_ledger(spark, ledger), as_of, output, penalties, horizon)
 
 
 def overview(spark: SparkSession, ledger: str, as_of: date, models: str, output: str) -> None:
@@ -79,9 +103,17 @@ def overview(spark: SparkSession, ledger: str, as_of: date, models: str, output:
     valuation.publish_overview(read_ledger(spark, ledger), as_of, _saved_models(spark, models), output)
 
 
-def train(spark: SparkSession, ledger: str, as_of: date, output: str) -> None:
+def train(
+    spark: SparkSession,
+    ledger: str,
+    as_of: date,
+    output: str,
+    purchase_penalty: float = Penalties.purchases,
+    spend_penalty: float = Penalties.spend,
+) -> None:
     """Fit the purchase and the spend model and save them for --models."""
-    for fit in training.train_models(read_ledger(spark, ledger), as_of, output):
+    penalties = Penalties(purchase_penalty, spend_penalty)
+    for fit in training.train_models(read_ledger(spark, ledger), as_of, output, penalties=penalties):
         print(fit)
 
 
@@ -93,17 +125,30 @@ def refit(
     output: str,
     runs: int = 1,
     rerun: bool = False,
+    purchase_penalty: float = Penalties.purchases,
+    spend_penalty: float = Penalties.spend,
 ) -> None:
     """Store monthly versions of both models, each fitted on the lines known by then."""
     tables = read_ledger(spark, ledger), read_feed(spark, feed)
-    training.refit_versions(*tables, monthly_dates(as_of, runs), output, rerun).show()
+    penalties = Penalties(purchase_penalty, spend_penalty)
+    training.refit_versions(*tables, monthly_dates(as_of, runs), output, rerun, penalties).show()
 
 
 def refresh(
-    spark: SparkSession, workbooks: str, as_of: date, prediction_as_of: date, output: str
+    spark: SparkSession,
+    workbooks: str,
+    as_of: date,
+    prediction_as_of: date,
+    output: str,
+    profit_rate: float = PROFIT_RATE,
+    months: int = Horizon.months,
+    discount_rate: float = Horizon.discount_rate,
+    purchase_penalty: float = Penalties.purchases,
+    spend_penalty: float = Penalties.spend,
 ) -> None:
     """Run all three analyses from a folder of workbooks to their CSV exports."""
-    settings = RefreshSettings(as_of, prediction_as_of)
+    horizon, penalties = Horizon(months, discount_rate), Penalties(purchase_penalty, spend_penalty)
+    settings = RefreshSettings(as_of, prediction_as_of, profit_rate=profit_rate, horizon=horizon, penalties=penalties)
     full_refresh(read_workbook_folder(spark, workbooks), settings, output).show()
 
 
@@ -139,6 +184,11 @@ def merge_sheet(spark: SparkSession, ledger: str, output: str) -> None:
     ingestion.merge_into_ledger(read_ledger(spark, ledger), output)
 
 
+def net_sales(spark: SparkSession, ledger: str, output: str) -> None:
+    """Match cancellations to sales; store the sales net of returns and the unmatched cancellations."""
+    ingestion.store_net_sales(read_ledger(spark, ledger), output)
+
+
 def update_totals(spark: SparkSession, ledger: str, feed: str, output: str) -> None:
     """Bring a stored table of customer totals up to date with the feed's monthly loads."""
     ingestion.update_customer_totals(read_ledger(spark, ledger), read_feed(spark, feed), output)
@@ -166,7 +216,10 @@ def stream(
     if missing := [_flag(name) for name in needed if given[name] is None]:
         raise PatronageError(f"The {job} job also needs {' and '.join(missing)}.")
     feed_job = _FEED_JOBS[job](**{name: given[name] for name in needed})
-    feed_job.start(stream_feed(spark, feed), every).awaitTermination()
+    if every:
+        feed_job.start(stream_feed(spark, feed), every).awaitTermination()
+    else:
+        feed_job.catch_up(stream_feed(spark, feed))
 
 
 def report(spark: SparkSession, name: str, data: str, output: str = "") -> None:
@@ -186,6 +239,7 @@ _COMMANDS = (
     backfill,
     historical_value,
     predicted_value,
+    value_reports,
     overview,
     train,
     refit,
@@ -196,6 +250,7 @@ _COMMANDS = (
     load_csv,
     export_ledger,
     merge_sheet,
+    net_sales,
     update_totals,
     stream,
     report,
@@ -234,6 +289,9 @@ _OPTIONS = {
     "prediction_as_of": {"type": date.fromisoformat, "help": "analysis date of the prediction"},
     "profit_rate": {"type": float, "help": "share of spend that is profit (%(default)s)"},
     "months": {"type": int, "help": "months of future value (%(default)s)"},
+    "discount_rate": {"type": float, "help": "monthly discount on future value (%(default)s)"},
+    "purchase_penalty": {"type": float, "help": "penalty on the purchase model's parameters (%(default)s)"},
+    "spend_penalty": {"type": float, "help": "penalty on the spend model's parameters (%(default)s)"},
     "runs": {"type": int, "help": "number of monthly runs, from --as-of on (%(default)s)"},
     "rerun": {"action": "store_true", "help": "replace the runs that are already stored"},
     "sheets": {

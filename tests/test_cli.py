@@ -1,8 +1,14 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from patronage.cli import main
+from patronage.models.fitting import Fit
+from patronage.models.parameters import PUBLISHED_MODELS
+from patronage.models.storage import save_fit
+from patronage.sources.ledger import LEDGER_HEADERS
 from tests.comparing import csv_rows
 
 
@@ -46,3 +52,62 @@ def test_problems_are_explained_without_a_traceback(small_dir, folder, capsys):
     assert "needs --ledger and --as-of" in capsys.readouterr().err
     assert main(["historical-value", "--ledger", f"{folder}/nowhere", "--output", folder]) == 1
     assert "Path does not exist" in capsys.readouterr().err
+
+
+@pytest.fixture(scope="module")
+def inputs(spark, small_dir, medium_dir, tmp_path_factory):
+    """The values of the commands' options."""
+    folder = tmp_path_factory.mktemp("inputs")
+    (folder / "workbooks").mkdir()
+    for upload in spark.read.parquet(f"{medium_dir}/ledger_workbooks.parquet").collect():
+        (folder / "workbooks" / f"{upload.workbook_id}.xlsx").write_bytes(upload.xlsx_bytes)
+    (folder / "counter.csv").write_text(",".join(LEDGER_HEADERS) + "\n1,P,MUG,2,2011-03-04 09:15:00,1.5,7,UK\n")
+    for model in PUBLISHED_MODELS:
+        save_fit(spark, Fit(model, 0.0, 1, 1, True), f"{folder}/models")
+    return {
+        "ledger": f"{small_dir}/ledger_2011.parquet",
+        "old-ledger": f"{small_dir}/ledger_2010.parquet",
+        "feed": f"{small_dir}/ledger_feed.parquet",
+        "as-of": "2011-12-11",
+        "old-as-of": "2010-12-11",
+        "prediction-as-of": "2011-12-11",
+        "workbooks": f"{folder}/workbooks",
+        "csv": f"{folder}/counter.csv",
+        "models": f"{folder}/models",
+        "discount-rate": "0.02",
+        "spend-penalty": "0.001",
+        "purchase-penalty": "0.01",
+    }
+
+
+@pytest.mark.parametrize(
+    ("command", "options", "written"),
+    [
+        ("score", "ledger as-of", "*.csv"),
+        ("new-customers", "ledger as-of", "*.csv"),
+        ("segment-changes", "ledger as-of old-ledger old-as-of", "new_segment=*/*.csv"),
+        ("backfill", "ledger as-of", "history/*/*.parquet"),
+        ("historical-value", "ledger", "*.csv"),
+        ("value-reports", "ledger as-of discount-rate spend-penalty purchase-penalty", "top_buyers/*.csv"),
+        ("overview", "ledger as-of models", "customer_overview/*.parquet"),
+        ("refit", "ledger feed as-of spend-penalty", "as_of=2011-12-11/*.parquet"),
+        ("refresh", "workbooks as-of prediction-as-of discount-rate", "export=predicted_value/*.csv"),
+        ("segment-workbooks", "workbooks as-of", "segments/*.csv"),
+        ("check-workbooks", "workbooks", "*.csv"),
+        ("load-workbooks", "workbooks", "area=ledger/*.parquet"),
+        ("load-csv", "csv", "area=ledger/*.parquet"),
+        ("export-ledger", "ledger", "*.csv"),
+        ("merge-sheet", "ledger", "part=*/*.parquet"),
+        ("net-sales", "ledger", "area=unmatched/*.parquet"),
+        ("update-totals", "ledger feed", "customers/changes/*/*.parquet"),
+    ],
+)
+def test_each_command_writes_its_output(inputs, folder, command, options, written):
+    assert main([command, "--output", folder, *(f"--{name}={inputs[name]}" for name in options.split())]) == 0
+    assert list(Path(folder).rglob(written))
+
+
+@pytest.mark.parametrize("option", ["--spend-penalty=-1", "--purchase-penalty=nan", "--discount-rate=inf"])
+def test_impossible_settings_are_refused(inputs, folder, capsys, option):
+    assert main(["value-reports", "--ledger", inputs["ledger"], "--as-of=2011-12-11", "--output", folder, option]) == 1
+    assert "finite" in capsys.readouterr().err
