@@ -48,7 +48,7 @@ def _on_shared_day(first: DataFrame, second: DataFrame) -> Column:
         F.min("invoice_ts").alias("first"),
         F.max("invoice_ts").alias("last"),
     )
-    span = F.min("first").cast("string"), F.max("last").cast("string")
+    span = F.min("first").cast("date").cast("string"), F.max("last").cast("string")
     days, undated, *ends = per_day.where("both").agg(F.collect_list("day"), F.some(F.isnull("day")), *span).first()
     test = F.isnull("invoice_ts") if undated else F.lit(False)
     if days:
