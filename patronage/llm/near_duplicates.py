@@ -27,7 +27,9 @@ from patronage.llm.components import component_roots
 from patronage.llm.joins import salted_join
 from patronage.llm.minhash import MinHash
 from patronage.operators.skew import with_group_aggregate
-from patronage.session import materialize
+from patronage.session import materialize, ship_to_executors
+
+ship_to_executors(__name__)
 
 _SKETCH = "n_shingles long, signature binary, bands array<long>"
 _BLOCK_MEMBERS = 512
@@ -135,31 +137,43 @@ def _meetings(members: DataFrame, known: DataFrame, minhash: MinHash) -> DataFra
     """A ``meeting`` of each two blocks, for their nodes that share a bucket, look alike and aren't connected."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in (tile.values for batch in batches for tile in batch["members"]):
-            node, root, block, side = (tile.field(name).to_numpy() for name in ("node", "root", "block", "side"))
-            signatures = minhash.unpack(tile.field("signature").to_pylist())
-            left, right = np.flatnonzero(side <= 0)[:, None], np.flatnonzero(side >= 0)
-            unsettled = (root[left] != root[right]) & (block[left] != block[right])
-            rows, columns = np.nonzero(unsettled & minhash.look_alike(signatures[left], signatures[right]))
-            if len(rows):
-                one, other = np.r_[left[rows, 0], right[columns]], np.r_[right[columns], left[rows, 0]]
-                blocks, numbers = np.unique(block, return_inverse=True)
-                who, whom = np.divmod(np.unique(one * len(blocks) + numbers[other]), len(blocks))
-                yield pa.record_batch({"node": node[who], "partner": blocks[whom]})
+        for batch in filter(len, batches):
+            found = np.hstack([calls for tile in batch["members"] for calls in _calls(tile.values, minhash)])
+            per_meeting = pa.table(list(found), ["block", "partner", "node"]).group_by(["block", "partner"])
+            yield from per_meeting.aggregate([("node", "distinct")]).to_batches()
 
     tiles = _tiles(members.join(known.select("node", "root", "block", "signature"), "node"))
-    calls = tiles.mapInArrow(compare, "node long, partner long").distinct()
+    calls = (
+        tiles.mapInArrow(compare, "block long, partner long, node_distinct array<long>")
+        .groupBy("block", "partner")
+        .agg(F.explode(F.array_distinct(F.flatten(F.collect_list("node_distinct")))).alias("node"))
+        .drop("block")
+    )
     meeting = F.struct(F.least("block", "partner"), F.greatest("block", "partner"))
     return salted_join(materialize(calls), known, "node", spread_by="partner").withColumns(
         {"meeting": meeting, "place": F.lit(0)}
     )
 
 
+def _calls(tile: pa.StructArray, minhash: MinHash) -> Iterator[np.ndarray]:
+    """For each side of a tile, three rows: a block, a block that it has to meet, and the node that has to come."""
+    node, root, block, side = (tile.field(name).to_numpy() for name in ("node", "root", "block", "side"))
+    signatures = minhash.unpack(tile.field("signature").to_pylist())
+    left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
+    strips = np.array_split(left[:, None], 1 + len(left) * len(right) // _BLOCK_MEMBERS**2)
+    alike = np.vstack([minhash.look_alike(signatures[strip], signatures[right]) for strip in strips])
+    unsettled = alike & (root[left, None] != root[right]) & (block[left, None] != block[right])
+    for callers, called, pairs in ((left, right, unsettled), (right, left, unsettled.T)):
+        partners, starts = np.unique(block[called], return_index=True)
+        who, whom = np.nonzero(np.logical_or.reduceat(pairs, starts, axis=1))
+        yield np.array([block[callers[who]], partners[whom], node[callers[who]]])
+
+
 def _tiles(members: DataFrame) -> DataFrame:
-    """The ``members`` of each two lots of a bucket that may hold an unconnected pair.
+    """The ``members`` of each two lots of a bucket that may hold an unconnected pair, by block.
 
-    A bucket's largest group, its core, has lots of its own, which never meet each other. A member's
-    ``side`` is -1 or 1 by its lot, or 0 where a lot meets itself.
+    Lots are made of whole blocks. A bucket's largest group, its core, has lots of its own, which never
+    meet each other. A member's ``side`` is -1 or 1 by its lot, or 0 where a lot meets itself.
     """
     buckets = (
         members.groupBy("bucket", "root")
@@ -173,13 +187,13 @@ def _tiles(members: DataFrame) -> DataFrame:
         .where(F.col("outer_lots") > 0)
     )
     in_core, outer, core = F.col("root") == F.col("core"), F.col("outer_lots"), F.col("core_lots")
-    lot = F.when(in_core, outer + F.pmod(F.xxhash64("node"), core)).otherwise(F.pmod(F.xxhash64("node"), outer))
+    lot = F.when(in_core, outer + F.pmod("block", core)).otherwise(F.pmod("block", outer))
     partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + core) - 1)
     placed = salted_join(members, buckets, "bucket", spread_by="node").select(
         "*", lot.alias("lot"), F.explode(partners).alias("partner")
     )
     side = F.signum(F.col("lot") - F.col("partner")).alias("side")
-    gathered = F.collect_list(F.struct("node", "root", "block", side, "signature")).alias("members")
+    gathered = F.sort_array(F.collect_list(F.struct("block", "node", "root", side, "signature"))).alias("members")
     tiles = placed.groupBy("bucket", F.least("lot", "partner"), F.greatest("lot", "partner"))
     return tiles.agg(gathered).select("members")
 
