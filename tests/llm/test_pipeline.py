@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from patronage.llm.bpe import load_vocabulary
+from tests.comparing import assert_same_rows
 from tests.llm.corpora import assert_passed_through, documents, odd_rows, prose, with_clashing_columns, words_of
 
 
@@ -36,6 +37,14 @@ def test_each_decision_takes_effect(spark, folder):
     )
 
 
+def test_later_stages_take_the_odd_rows_that_the_first_would_reject(spark, folder):
+    docs = with_clashing_columns(documents(spark, odd_rows()))
+    assert_same_rows(corpus_pipeline.redact_secrets(spark, docs, folder), docs)
+    assert all(words_of(row.text) for row in corpus_pipeline.mix_sources(spark, docs, folder).collect())
+    tokens = corpus_pipeline.tokenize(spark, docs, folder).select("doc_id", F.col("n_tokens") > 0, "round_trip")
+    assert_same_rows(tokens, [(key, bool(text), True) for key, text, _ in odd_rows()])
+
+
 def test_the_sample_corpus(spark, small_dir):
     tokens = corpus_pipeline.run(spark, small_dir)
     assert tokens.select(F.bool_and("round_trip"), F.min("n_tokens") > 0).first() == (True, True)

@@ -44,7 +44,8 @@ def test_the_largest_shard_is_as_small_as_possible(spark, monkeypatch, count, sh
     monkeypatch.setattr(sharding, "_PAGE_ROWS", 4)
     chance = random.Random(count)
     rows = [(n, n % 250, chance.randint(1, largest)) for n in range(count)]
-    placed = assign_shards(documents(spark, rows, "doc_id long, kin long, size long"), shards, F.col("size"), F.col("kin"))
+    table = documents(spark, rows, "doc_id long, kin long, size long")
+    placed = assign_shards(table, shards, F.col("size"), F.col("kin"))
     assert_optimal(placed.select("shard", "slot", "kin", "size").collect(), shards)
 
 
