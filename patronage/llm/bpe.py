@@ -7,19 +7,20 @@ them into memory: ``numpy.frombuffer(token_ids, "<u4")`` unpacks them.
 import heapq
 import json
 import os
-import struct
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.batches import batched
+from patronage.llm.batches import batched, bound_batches
 from patronage.llm.columns import text_or_empty, unused_names, with_results
 from patronage.session import ship_to_executors
 
@@ -30,8 +31,7 @@ _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 _DEFAULT_FILE = "byte_bpe_50k.json"
 _ID_BYTES = 4
 _NO_MERGE = 2**29
-_LONGEST_SCANNED_WORD = 256
-_CACHED_WORDS = 2**18
+_LONGEST_SCANNED_WORD = 128
 
 
 @dataclass(frozen=True)
@@ -39,20 +39,20 @@ class Vocabulary:
     """The bytes of each id, the rank of each pair of ids that merges, and the id that each rank makes."""
 
     token_bytes: list[bytes]
-    byte_ids: list[int]
+    byte_ids: np.ndarray
     ranks: dict[tuple[int, int], int]
-    merged_ids: list[int]
+    merged_ids: np.ndarray
     special_ids: dict[str, int]
 
-    def encode(self, text: str) -> bytes:
-        """The packed ids of a text. A special token's string becomes that token."""
-        packed = []
-        for index, piece in enumerate(self._split_at_special(text)):
-            if index % 2:
-                packed.append(_pack([self.special_ids[piece]]))
-            else:
-                packed += map(self._encode_word, _WORD.findall(piece))
-        return b"".join(packed)
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text. A special token's string becomes that token.
+
+        Each distinct word of the batch is merged once.
+        """
+        words = pa.array(map(self._words, texts.to_pylist()), pa.list_(pa.string()))
+        distinct = words.flatten().dictionary_encode()
+        packed = self._encode_words(distinct.dictionary).take(distinct.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, packed), b"")
 
     def decode(self, packed: bytes | None) -> str:
         """The text of packed ids. Unknown ids are skipped, and bytes that aren't UTF-8 become U+FFFD."""
@@ -60,28 +60,44 @@ class Vocabulary:
         ids = np.frombuffer(packed, "<u4", len(packed) // _ID_BYTES)
         return b"".join(self._tokens[ids[ids < len(self._tokens)]].tolist()).decode(errors="replace")
 
-    def merge_by_scanning(self, word: bytes) -> list[int]:
-        """The ids of a short word.
+    def merge_by_scanning(self, words: pa.Array, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Groups of words, as their positions and a row of ids for each. Length 0 leaves a word out.
 
-        ``ranks[i]`` is the rank of the boundary between parts ``i`` and ``i + 1``. The leftmost
-        boundary of the lowest rank is deleted and its two neighbours are ranked anew, until none merges.
+        Words with equally many parts form one contiguous array, with the rank of each boundary
+        beside it. Each step scans every row for its leftmost lowest rank, deletes that boundary and
+        ranks its two neighbours anew. The rows are then one part shorter and the next words join them.
         """
-        rank_of = self.ranks.get
-        parts = [self.byte_ids[byte] for byte in word]
-        ranks = [rank_of(pair, _NO_MERGE) for pair in pairwise(parts)]
-        while ranks and (lowest := min(ranks)) != _NO_MERGE:
-            at = ranks.index(lowest)
-            parts[at] = merged = self.merged_ids[lowest]
-            del parts[at + 1], ranks[at]
-            if at > 0:
-                ranks[at - 1] = rank_of((parts[at - 1], merged), _NO_MERGE)
-            if at < len(ranks):
-                ranks[at] = rank_of((merged, parts[at + 1]), _NO_MERGE)
-        return parts
+        longest = lengths.max(initial=0)
+        who, parts, ranks = np.empty(0, int), *np.empty((2, 0, longest), np.int32)
+        for width in range(longest, 0, -1):
+            joining = np.flatnonzero(lengths == width)
+            raw = words.take(joining).cast(pa.binary(width)).buffers()[1] or b""
+            spelled = np.frombuffer(raw, np.uint8, len(joining) * width).reshape(-1, width)
+            first_ranks = np.full(spelled.shape, _NO_MERGE, np.int32)
+            first_ranks[:, :-1] = self._byte_ranks[spelled[:, :-1], spelled[:, 1:]]
+            who, parts, ranks = np.r_[who, joining], np.r_[parts, self.byte_ids[spelled]], np.r_[ranks, first_ranks]
+
+            going_on = ranks.min(axis=1) < _NO_MERGE
+            yield who[~going_on], parts[~going_on]
+            who, (parts, ranks) = who[going_on], self._merge_once(parts[going_on], ranks[going_on])
+
+    def _merge_once(self, parts: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``ranks[:, i]`` belongs to the boundary after part ``i``, and the last one never merges."""
+        (count, width), at = parts.shape, ranks.argmin(axis=1)
+        rows = np.arange(count)
+        parts[rows, at] = self.merged_ids[ranks[rows, at]]
+        ranks[rows, at] = _NO_MERGE
+        stays = np.arange(width) != at[:, None] + 1
+        parts, ranks = (table[stays].reshape(count, width - 1) for table in (parts, ranks))
+        for boundary in (at - 1, at):
+            inner = np.flatnonzero((boundary >= 0) & (boundary < width - 2))
+            left = boundary[inner]
+            ranks[inner, left] = self._ranks_of(parts[inner, left], parts[inner, left + 1])
+        return parts, ranks
 
     def merge_by_heap(self, word: bytes) -> list[int]:
         """The same merges in the same order for a long word, where scanning would take quadratic time."""
-        parts = [None, *(self.byte_ids[byte] for byte in word), None]
+        parts = [None, *self.byte_ids[list(word)].tolist(), None]
         before, after = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
         waiting = [(self.ranks[pair], at) for at, pair in enumerate(pairwise(parts)) if pair in self.ranks]
         heapq.heapify(waiting)
@@ -89,7 +105,7 @@ class Vocabulary:
             rank, at = heapq.heappop(waiting)
             if self.ranks.get((parts[at], parts[after[at]])) != rank:
                 continue
-            parts[at], parts[after[at]] = self.merged_ids[rank], None
+            parts[at], parts[after[at]] = self.merged_ids.item(rank), None
             after[at] = after[after[at]]
             before[after[at]] = at
             for left in (before[at], at):
@@ -97,15 +113,41 @@ class Vocabulary:
                     heapq.heappush(waiting, (self.ranks[pair], left))
         return [part for part in parts if part is not None]
 
+    def _words(self, text: str) -> list[str]:
+        words = []
+        for index, piece in enumerate(self._split_at_special(text)):
+            words += [piece] if index % 2 else _WORD.findall(piece)
+        return words
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        lengths = pc.binary_length(words).to_numpy()
+        is_special = np.asarray(pc.is_in(words, pa.array(list(self.special_ids), pa.string())))
+        apart = is_special | (lengths > _LONGEST_SCANNED_WORD)
+        positions = [np.flatnonzero(apart)]
+        packed = [pa.array(map(self._encode_apart, words.filter(apart).to_pylist()), pa.binary())]
+        for who, ids in self.merge_by_scanning(words, np.where(apart, 0, lengths)):
+            positions.append(who)
+            row_type, buffer = pa.binary(_ID_BYTES * ids.shape[1]), pa.py_buffer(ids.astype("<u4").tobytes())
+            packed.append(pa.Array.from_buffers(row_type, len(who), [None, buffer]).cast(pa.binary()))
+        return pa.concat_arrays(packed).take(np.argsort(np.concatenate(positions)))
+
+    def _encode_apart(self, word: str) -> bytes:
+        ids = [self.special_ids[word]] if word in self.special_ids else self.merge_by_heap(word.encode())
+        return np.array(ids, "<u4").tobytes()
+
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys, ranks = self._sorted_pairs
+        wanted = left.astype(np.int64) << 32 | right
+        found = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
+        return np.where(keys[found] == wanted, ranks[found], _NO_MERGE)
+
     @cached_property
-    def _encode_word(self) -> Callable[[str], bytes]:
-        @lru_cache(_CACHED_WORDS)
-        def encode_word(word: str) -> bytes:
-            raw = word.encode()
-            merge = self.merge_by_scanning if len(raw) <= _LONGEST_SCANNED_WORD else self.merge_by_heap
-            return _pack(merge(raw))
+    def _sorted_pairs(self) -> np.ndarray:
+        return np.array(sorted((left << 32 | right, rank) for (left, right), rank in self.ranks.items())).T.copy()
 
-        return encode_word
+    @cached_property
+    def _byte_ranks(self) -> np.ndarray:
+        return self._ranks_of(self.byte_ids[:, None], self.byte_ids)
 
     @cached_property
     def _split_at_special(self) -> Callable[[str], list[str]]:
@@ -134,9 +176,9 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     spelled |= {number: token.encode() for token, number in special_ids.items()}
     return Vocabulary(
         token_bytes=[spelled.get(number, b"") for number in range(max(spelled) + 1)],
-        byte_ids=[ids[letter] for letter in letters],
+        byte_ids=np.array([ids[letter] for letter in letters], np.int32),
         ranks={(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)},
-        merged_ids=[ids[left + right] for left, right in merges],
+        merged_ids=np.array([ids[left + right] for left, right in merges], np.int32),
         special_ids=special_ids,
     )
 
@@ -147,10 +189,15 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null text is empty and has no tokens. Each row is encoded by itself, without a shuffle, so
     repeated rows stay and an empty table gives no rows.
     """
-    # Spark would copy a deterministic call into each later Python call that reads its result.
-    encode = batched(documents.sparkSession, vocabulary.encode, "binary").asNondeterministic()
+
+    @F.arrow_udf("binary")
+    def encode(texts: pa.Array) -> pa.Array:
+        return vocabulary.encode(texts)
+
+    bound_batches(documents.sparkSession)
     (ids,) = unused_names(documents, "ids")
-    encoded = documents.withColumn(ids, encode(text_or_empty("text")))
+    # Spark would copy a deterministic call into each later Python call that reads its result.
+    encoded = documents.withColumn(ids, encode.asNondeterministic()(text_or_empty("text")))
     count = (F.octet_length(ids) / _ID_BYTES).cast("long")
     return with_results(encoded, documents, token_ids=F.col(ids), n_tokens=count)
 
@@ -161,10 +208,6 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_results(encoded, encoded, decoded=decode("token_ids"))
 
 
-def _pack(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
 def _byte_letters() -> list[str]:
     """How a vocabulary file spells each byte: as itself if that is visible, else as a letter from U+0100."""
     stand_ins = map(chr, range(256, 512))

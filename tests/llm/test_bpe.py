@@ -4,6 +4,7 @@ import os
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -32,10 +33,11 @@ def packed_ids(library, text: str | None) -> bytes:
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.sampled_from(PIECES) | st.text(ASSIGNED, max_size=8)).map("".join))
-def test_encoding_matches_the_library_and_decodes_back(vocabulary, library, text):
-    assert vocabulary.encode(text) == packed_ids(library, text)
-    assert vocabulary.decode(vocabulary.encode(text)) == text
+@given(st.lists(st.lists(st.sampled_from(PIECES) | st.text(ASSIGNED, max_size=8)).map("".join)))
+def test_encoding_matches_the_library_and_decodes_back(vocabulary, library, texts):
+    encoded = vocabulary.encode(pa.array(texts, pa.string())).to_pylist()
+    assert encoded == [packed_ids(library, text) for text in texts]
+    assert list(map(vocabulary.decode, encoded)) == texts
 
 
 @settings(deadline=None)
@@ -45,9 +47,10 @@ def test_any_ids_decode_as_in_the_library(vocabulary, library, ids):
 
 
 @settings(deadline=None)
-@given(st.text("aeinst=é", max_size=400))
+@given(st.text("aeinsté", min_size=1, max_size=64))
 def test_scanning_and_the_heap_merge_alike(vocabulary, word):
-    assert vocabulary.merge_by_scanning(word.encode()) == vocabulary.merge_by_heap(word.encode())
+    scanned = np.frombuffer(vocabulary.encode(pa.array([word]))[0].as_py(), "<u4")
+    assert scanned.tolist() == vocabulary.merge_by_heap(word.encode())
 
 
 def test_odd_rows_and_clashing_columns(spark, vocabulary, library):
