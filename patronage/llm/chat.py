@@ -24,7 +24,9 @@ ship_to_executors(__name__)
 PART_TYPE = "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
 _FLAT_TURN = """text string, length long, loss array<struct<start: long, end: long>>,
     attached array<struct<type: string, uri: string, start: long, tokens: long>>"""
-_SEGMENT = ("conv_id", "segment")
+_SECTION = ("conv_id", "section")
+_SEGMENT = (*_SECTION, "segment")
+_TURN_ORDER = ("turn", "role", "flat")
 _CONTROL = re.compile("<(?=(?:/?turn|content|image|audio|document)>)")
 _LIKE_AN_ESCAPE = re.compile("&(?=lt;|amp;)")
 _TURN = re.compile("<turn>(.*?)<content>(.*?)</turn>\n", re.DOTALL)
@@ -34,7 +36,8 @@ _TURN = re.compile("<turn>(.*?)<content>(.*?)</turn>\n", re.DOTALL)
 class ChatFormat:
     """Whose text is learned, and how many tokens a model puts in place of each placeholder.
 
-    An attachment whose size is missing or not positive counts ``unknown_tokens``.
+    An attachment whose size is missing or not positive counts ``unknown_tokens``. Each
+    ``section_turns`` turn numbers make a section, and about ``segment_chars`` of a section a segment.
     """
 
     learned_role: str = "assistant"
@@ -42,7 +45,8 @@ class ChatFormat:
     tokens_per_second: int = 25
     tokens_per_page: int = 512
     unknown_tokens: int = 256
-    segment_turns: int = 1024
+    section_turns: int = 1024
+    segment_chars: int = 2**22
 
 
 class PartVisitor:
@@ -99,19 +103,19 @@ def text_parts(text: Column | str) -> Column:
 
 
 def format_conversations(turns: DataFrame, parts: Column, chat_format: ChatFormat = ChatFormat()) -> DataFrame:
-    """A row per ``conv_id`` and ``segment``, from rows with ``conv_id``, ``turn``, ``role`` and parts.
+    """A row per ``conv_id``, ``section`` and ``segment``, from rows with ``conv_id``, ``turn`` and ``role``.
 
     ``parts`` is an array of ``PART_TYPE``, of which only ``type`` and ``text`` are required fields.
     The result has the ``formatted`` text, ``n_turns``, the ``loss_spans`` of learned text in code
     points, the ``attachments`` with their references, places and tokens, and ``attachment_tokens``.
-    Each ``segment_turns`` turn numbers make a segment, so an endless conversation is spread over
-    tasks and rows. Its segments in order are its whole text.
+    An ordinary conversation is one row. An endless one is spread over tasks by section and over rows
+    of bounded size by segment, and those rows in order are its whole text.
 
     Null roles, texts and parts are empty, and a part of unknown type counts as its text. Rows with
     the same turn number all stay, ordered by role and content; those without one come last. Rows
     without an id are one conversation. Other columns are ignored. An empty table gives no rows.
     """
-    return assemble_segments(flatten_turns(turns, parts, chat_format))
+    return assemble_segments(flatten_turns(turns, parts, chat_format), chat_format)
 
 
 def flatten_turns(turns: DataFrame, parts: Column, chat_format: ChatFormat = ChatFormat()) -> DataFrame:
@@ -123,14 +127,16 @@ def flatten_turns(turns: DataFrame, parts: Column, chat_format: ChatFormat = Cha
         return "".join(visitor.pieces), visitor.length, visitor.loss_spans, visitor.attachments
 
     role = text_or_empty("role")
-    segment = F.coalesce(F.floor(F.col("turn") / chat_format.segment_turns), F.lit(2**63 - 1))
+    section = F.coalesce(F.floor(F.col("turn") / chat_format.section_turns), F.lit(2**63 - 1))
     flat = batched(turns.sparkSession, flatten, _FLAT_TURN)(role, parts)
-    return turns.select("conv_id", segment.alias("segment"), "turn", role.alias("role"), flat.alias("flat"))
+    return turns.select("conv_id", section.alias("section"), "turn", role.alias("role"), flat.alias("flat"))
 
 
-def assemble_segments(flattened: DataFrame) -> DataFrame:
+def assemble_segments(flattened: DataFrame, chat_format: ChatFormat = ChatFormat()) -> DataFrame:
     """The second half: each segment's turns in order, with their spans moved to where they now stand."""
-    placed = flattened.withColumn("offset", sum_before("flat.length", _SEGMENT, ["turn", "role", "flat"]))
+    segment = F.floor(sum_before("flat.length", _SECTION, _TURN_ORDER) / chat_format.segment_chars)
+    placed = flattened.withColumn("segment", segment)
+    placed = placed.withColumn("offset", sum_before("flat.length", _SEGMENT, _TURN_ORDER))
     offset = F.col("offset")
     loss = F.transform("flat.loss", lambda span: _moved(_moved(span, "start", offset), "end", offset))
     attached = F.transform("flat.attached", lambda attachment: _moved(attachment, "start", offset))

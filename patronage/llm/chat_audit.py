@@ -40,7 +40,7 @@ def audit_conversations(turns: DataFrame) -> DataFrame:
     """
     segments = assemble_segments(flatten_turns(turns, text_parts("text")).repartition("conv_id"))
     # The window also guarantees that a conversation's segments arrive together and in order.
-    so_far = F.sum(F.char_length("formatted")).over(Window.partitionBy("conv_id").orderBy("segment"))
+    so_far = F.sum(F.char_length("formatted")).over(Window.partitionBy("conv_id").orderBy("section", "segment"))
     ordered = segments.select("conv_id", "formatted", "loss_spans", so_far.alias("chars_so_far"))
     return ordered.mapInArrow(_read_back, from_arrow_schema(_DIGESTS))
 

@@ -69,12 +69,19 @@ def test_odd_rows_read_back(spark):
 def test_an_endless_conversation_is_cut_into_segments(spark):
     turns = [(("user", "assistant")[n % 2], f"line {n}") for n in range(5000)]
     table = documents(spark, [(1, n, *turn) for n, turn in enumerate(turns)], TURNS)
-    segments = format_conversations(table, text_parts("text")).orderBy("segment").collect()
+    segments = format_conversations(table, text_parts("text")).orderBy("section", "segment").collect()
     whole = "".join(row.formatted for row in segments)
     assert [row.n_turns for row in segments] == [1024] * 4 + [904] and read_turns(whole) == turns
     assert audit_conversations(table).collect() == [(*digests(1, turns), len(whole))]
 
 
+def test_a_mass_of_rows_with_one_turn_number_is_cut_by_size(spark):
+    table = documents(spark, [(1, None, "assistant", "again")] * 1000, TURNS)
+    segments = format_conversations(table, text_parts("text"), ChatFormat(segment_chars=3700)).collect()
+    assert [row.n_turns for row in segments] == [100] * 10
+    assert {row.formatted[start:end] for row in segments for start, end in row.loss_spans} == {"again"}
+
+
 def test_the_sample_conversations_take_one_shuffle(spark, medium_dir):
     table, conversations = spark.read.parquet(f"{medium_dir}/conversations.parquet"), {}
     for row in table.orderBy("turn").collect():
