@@ -16,11 +16,15 @@ def split_by_keys(table: DataFrame, load: DataFrame, keys: Sequence[str]) -> tup
     two million. Of the rows with other keys, under 1% land in the first part while the load has up
     to ten million keys. Larger loads let more through, which costs time but changes no result.
     """
-    hashed = F.xxhash64(*keys)
-    word, mask = F.shiftrightunsigned(hashed, 64 - _WORD_BITS), _mask(hashed)
-    words = load.groupBy(word.alias("bloom_word")).agg(F.bit_or(mask).alias("bloom_bits"))
-    probed = table.withColumn("bloom_word", word).join(F.broadcast(words), "bloom_word", "left")
-    may_occur = F.col("bloom_bits").bitwiseAND(mask).eqNullSafe(mask)
+    hashed = F.col("bloom_hash")
+
+    def placed(rows: DataFrame) -> DataFrame:
+        places = {"bloom_word": F.shiftrightunsigned(hashed, 64 - _WORD_BITS), "bloom_mask": _mask(hashed)}
+        return rows.withColumn("bloom_hash", F.xxhash64(*keys)).withColumns(places)
+
+    words = placed(load).groupBy("bloom_word").agg(F.bit_or("bloom_mask").alias("bloom_bits"))
+    probed = placed(table).join(F.broadcast(words), "bloom_word", "left")
+    may_occur = F.expr("(bloom_bits & bloom_mask) <=> bloom_mask")
     return probed.where(may_occur).select(*table.columns), probed.where(~may_occur).select(*table.columns)
 
 
