@@ -2,35 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_WORD_BITS = 21
-_BITS_PER_KEY = 4
+# The top 21 bits of a key's hash pick a 64-bit word, and four lower fields a bit each within it.
+_WORD = "shiftrightunsigned(bloom_hash, 43) AS bloom_word"
+_MASK = " | ".join(f"shiftleft(1L, int(shiftright(bloom_hash, {6 * field}) & 63))" for field in range(4))
 
 
 def split_by_keys(table: DataFrame, load: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows of ``table`` whose key may occur in ``load``, and those whose key certainly doesn't.
 
     Only the filter's occupied words are broadcast: never more than the load has keys, nor more than
-    two million. Of the rows with other keys, under 1% land in the first part while the load has up
-    to ten million keys. Larger loads let more through, which costs time but changes no result.
+    two million. Of the rows with other keys, about 1% land in the first part when the load has
+    ten million keys. Larger loads let more through, which costs time but changes no result.
     """
-    hashed = F.col("bloom_hash")
 
     def placed(rows: DataFrame) -> DataFrame:
-        places = {"bloom_word": F.shiftrightunsigned(hashed, 64 - _WORD_BITS), "bloom_mask": _mask(hashed)}
-        return rows.withColumn("bloom_hash", F.xxhash64(*keys)).withColumns(places)
+        hashed = rows.withColumn("bloom_hash", F.xxhash64(*keys))
+        return hashed.selectExpr("*", _WORD, f"{_MASK} AS bloom_mask")
 
     words = placed(load).groupBy("bloom_word").agg(F.bit_or("bloom_mask").alias("bloom_bits"))
     probed = placed(table).join(F.broadcast(words), "bloom_word", "left")
     may_occur = F.expr("(bloom_bits & bloom_mask) <=> bloom_mask")
     return probed.where(may_occur).select(*table.columns), probed.where(~may_occur).select(*table.columns)
-
-
-def _mask(hashed: Column) -> Column:
-    mask, one = F.lit(0).cast("long"), F.lit(1).cast("long")
-    for number in range(_BITS_PER_KEY):
-        place = F.shiftrightunsigned(hashed, 6 * number).bitwiseAND(63).cast("int")
-        mask = mask.bitwiseOR(F.call_function("shiftleft", one, place))
-    return mask
