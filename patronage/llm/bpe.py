@@ -22,12 +22,11 @@ from pyspark.sql import functions as F
 
 from patronage.llm.batches import batched, bound_batches
 from patronage.llm.columns import text_or_empty, unused_names, with_results
+from patronage.llm.word_splitting import WordSplitter, library_splitter
 from patronage.session import ship_to_executors
 
 ship_to_executors(__name__)
 
-# How byte-level vocabularies cut a text into the words within which bytes may merge.
-_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _DEFAULT_FILE = "byte_bpe_50k.json"
 _ID_BYTES = 4
 _NO_MERGE = 2**29
@@ -43,13 +42,15 @@ class Vocabulary:
     ranks: dict[tuple[int, int], int]
     merged_ids: np.ndarray
     special_ids: dict[str, int]
+    splitter: WordSplitter
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text. A special token's string becomes that token.
 
         Each distinct word of the batch is merged once.
         """
-        words = pa.array(map(self._words, texts.to_pylist()), pa.list_(pa.string()))
+        split = self.splitter.for_batch(texts)
+        words = pa.array((self._words(text, split) for text in texts.to_pylist()), pa.list_(pa.string()))
         distinct = words.flatten().dictionary_encode()
         packed = self._encode_words(distinct.dictionary).take(distinct.indices)
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, packed), b"")
@@ -113,10 +114,10 @@ class Vocabulary:
                     heapq.heappush(waiting, (self.ranks[pair], left))
         return [part for part in parts if part is not None]
 
-    def _words(self, text: str) -> list[str]:
+    def _words(self, text: str, split: Callable[[str], list[str]]) -> list[str]:
         words = []
         for index, piece in enumerate(self._split_at_special(text)):
-            words += [piece] if index % 2 else _WORD.findall(piece)
+            words += [piece] if index % 2 else split(piece)
         return words
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
@@ -180,6 +181,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
         ranks={(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)},
         merged_ids=np.array([ids[left + right] for left, right in merges], np.int32),
         special_ids=special_ids,
+        splitter=library_splitter(),
     )
 
 

@@ -1,11 +1,13 @@
 """BPE against the tokenizers library, and exact round trips."""
 
 import os
+import sys
 from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -15,7 +17,7 @@ from patronage.llm.queries import token_round_trip
 from tests.llm.corpora import assert_passed_through, documents, odd_rows, plan_of, with_clashing_columns
 
 PIECES = [" ", "  ", "\n", "\r\n", "\x1c", "\x85", " ", "'s", "'LL", "<|endoftext|>", "<|endof", "12", "the"]
-ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
+CHARACTERS = st.characters(exclude_categories=["Cs"])
 
 
 @pytest.fixture(scope="module")
@@ -33,13 +35,21 @@ def packed_ids(library, text: str | None) -> bytes:
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(PIECES) | st.text(ASSIGNED, max_size=8)).map("".join)))
+@given(st.lists(st.lists(st.sampled_from(PIECES) | st.text(CHARACTERS, max_size=8)).map("".join)))
 def test_encoding_matches_the_library_and_decodes_back(vocabulary, library, texts):
     encoded = vocabulary.encode(pa.array(texts, pa.string())).to_pylist()
     assert encoded == [packed_ids(library, text) for text in texts]
     assert list(map(vocabulary.decode, encoded)) == texts
 
 
+def test_every_assigned_character_encodes_as_in_the_library(vocabulary, library):
+    assigned = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = [f"a{each}'s 1{each}'ll" for each in assigned]
+    expected = [np.array(each.ids, "<u4").tobytes() for each in library.encode_batch(texts, add_special_tokens=False)]
+    encoded = vocabulary.encode(pa.array(texts)).to_pylist()
+    assert [text for text, ours, theirs in zip(texts, encoded, expected, strict=True) if ours != theirs] == []
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 300) | st.integers(50_000, 50_300)))
 def test_any_ids_decode_as_in_the_library(vocabulary, library, ids):
