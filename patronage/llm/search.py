@@ -1,27 +1,45 @@
 """Exact search for the highest inner products, by tiled matrix products.
 
-Queries are dealt into blocks and candidates into shards, both of bounded size. Each pair of a block
-and a shard is one tile, which keeps only its best candidates per query. A query's lists are then
-merged a few at a time. Nothing is broadcast or collected, so both sides may be of any size.
+The candidates stay where they are, and each of their partitions is a shard. The queries visit them
+in blocks of bounded size, one block per job. A task multiplies the block with its shard tile by
+tile, selects each tile's best, and hands on one list per query. Those lists are merged in a tree,
+and the block's result is stored. So memory and shuffle follow one block, however many there are,
+and a lost executor costs a part of one block.
 """
 
 import math
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from patronage.session import materialize, ship_to_executors
+from patronage.llm.batches import bound_batches
+from patronage.operators.ranking import with_rank
+from patronage.session import materialize, scratch_folder, ship_to_executors, spread
 
 ship_to_executors(__name__)
 
-_SCORES_AT_ONCE = 2**21
+_NUMBERS_AT_ONCE = 2**21
 _EXACT_IN_DOUBLES = 2.0**53
 _LARGEST_LONG = 2**63 - 1
 
 
+class _Matches(NamedTuple):
+    """Per match, the query's row in its block, the cost and the candidate's id.
+
+    A cost is a negated score, so the best matches sort first.
+    """
+
+    rows: np.ndarray
+    costs: np.ndarray
+    ids: np.ndarray
+
+
 def quantized(vector: Column, steps: int) -> Column:
     """Each component as ``floor(steps * x)``, or null for a vector that can't take part in a search."""
     return F.when(_is_usable(vector), F.transform(vector, lambda x: F.floor(x.cast("double") * steps)))
@@ -34,8 +52,9 @@ def top_matches(
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. Scores are exact longs
     if both hold integers, stopping at the ends of that type's range, and doubles otherwise. Ties go
-    to the smaller id, and a query never finds its own id. A block or shard holds about
-    ``block_components`` numbers, and ``fan_in`` lists are merged at a time.
+    to the smaller id, and a query never finds its own id. A block's vectors, which are broadcast,
+    and its lists each hold at most ``block_components`` numbers, or else those of one query.
+    ``fan_in`` lists are merged at a time. The result lasts until the application ends.
 
     Rows with a null id or vector, or a null or non-finite component, take no part. Shorter vectors
     are padded with zeros. A repeated candidate is listed as often as it comes, and a repeated query
@@ -43,73 +62,99 @@ def top_matches(
     """
     if k < 1 or fan_in < 2:
         raise ValueError("A search needs k of 1 or more and must merge at least two lists at a time.")
+    spark = queries.sparkSession
+    bound_batches(spark)
     types = [table.schema["embedding"].dataType.elementType for table in (queries, candidates)]
     number = "long" if all(isinstance(kind, IntegralType) for kind in types) else "double"
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    asking, blocks = _dealt(queries, "block", number, block_components, fewest=1)
-    offered, shards = _dealt(candidates, "shard", number, block_components, fewest=math.ceil(cores / blocks))
-
-    def tiles(side: DataFrame, other: str, count: int):
-        copies = side.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-        return copies.repartition(blocks * shards, "block", "shard").groupBy("block", "shard")
-
-    lists = tiles(asking, "shard", shards).cogroup(tiles(offered, "block", blocks))
-    lists = lists.applyInArrow(
-        lambda block, shard: _best_in_tile(block, shard, k),
-        f"serial long, query_id long, shard int, best array<struct<cost: {number}, vec_id: long>>",
-    )
-    while shards > 1:
-        merged = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k).alias("best")
-        lists = lists.groupBy("serial", "query_id", F.floor(F.col("shard") / fan_in).alias("shard")).agg(merged)
-        shards = math.ceil(shards / fan_in)
-    return lists.select("query_id", F.posexplode("best")).select(
-        "query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", (0 - F.col("col.cost")).alias("score")
-    )
+    offered = spread(_usable(candidates, number))
+    shards = offered.rdd.getNumPartitions()
+    folder = scratch_folder(spark, "matches")
+    for index, block in enumerate(_blocks(_usable(queries, number), k, block_components)):
+        visiting = spark.sparkContext.broadcast(block)
+        lists = _shard_lists(visiting, offered, k, number)
+        _merged(lists, shards, k, fan_in).write.parquet(f"{folder}/block={index}")
+        visiting.destroy()
+    return spark.read.parquet(folder).drop("block")
 
 
 def _is_usable(vector: Column) -> Column:
     return F.forall(vector, lambda x: x.isNotNull() & (F.abs(x.cast("double")) < math.inf))
 
 
-def _dealt(table: DataFrame, part: str, number: str, components: int, fewest: int) -> tuple[DataFrame, int]:
-    """The usable rows, each with a unique ``serial`` and the ``part`` it falls in, and the number of parts."""
+def _usable(table: DataFrame, number: str) -> DataFrame:
     usable = table.where(F.col("vec_id").isNotNull() & _is_usable(F.col("embedding")))
-    stored = materialize(
-        usable.select(
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("vec_id").cast("long"),
-            F.col("embedding").cast(f"array<{number}>"),
-        )
-    )
-    rows, width = stored.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    parts = max(fewest, math.ceil(rows * (width or 1) / components))
-    return stored.withColumn(part, F.pmod(F.hash("serial"), F.lit(parts))), parts
-
-
-def _best_in_tile(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    """Each query's best candidates in one shard. A cost is a negated score, so lists sort ascending."""
-    shard = shard.sort_by("vec_id")
-    query_ids, ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
-    queries, candidates = _matrix(block["embedding"]), _matrix(shard["embedding"])
+    return usable.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{number}>"))
+
+
+def _blocks(queries: DataFrame, k: int, components: int) -> Iterator[pa.Table]:
+    """The queries, fetched one bounded block at a time. An empty table gives one empty block."""
+    numbered = materialize(with_rank(queries, ["vec_id"]))
+    count, width = numbered.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    size = max(1, components // max(width or 0, 2 * k))
+    for first in range(0, max(count, 1), size):
+        yield numbered.where(F.col("rank").between(first + 1, first + size)).drop("rank").toArrow()
+
+
+def _shard_lists(visiting: Broadcast, candidates: DataFrame, k: int, number: str) -> DataFrame:
+    """A row per ``shard`` and ``row`` of the visiting block, with that query's ``best`` matches there."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        query_ids, queries = visiting.value["vec_id"].to_numpy(), _matrix(visiting.value["embedding"].combine_chunks())
+        best = _Matches(np.empty(0, np.int64), np.empty(0, queries.dtype), np.empty(0, np.int64))
+        for batch in _fit_for_padding(batches):
+            best = _best_of([best, *_best_per_tile(query_ids, queries, batch, k)], k)
+        if len(best.rows):
+            rows, starts = np.unique(best.rows, return_index=True)
+            matches = pa.StructArray.from_arrays([best.costs, best.ids], ["cost", "vec_id"])
+            lists = pa.ListArray.from_arrays(np.r_[starts, len(matches)].astype(np.int32), matches)
+            yield pa.record_batch({"row": rows, "query_id": query_ids[rows], "best": lists})
+
+    found = candidates.mapInArrow(search, f"row long, query_id long, best array<struct<cost: {number}, vec_id: long>>")
+    return found.withColumn("shard", F.spark_partition_id())
+
+
+def _merged(lists: DataFrame, shards: int, k: int, fan_in: int) -> DataFrame:
+    """Each query's lists merged level by level, and then laid out as a row per match."""
+    best = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k).alias("best")
+    while shards > fan_in:
+        lists = lists.groupBy("row", "query_id", F.floor(F.col("shard") / fan_in).alias("shard")).agg(best)
+        shards = math.ceil(shards / fan_in)
+    matches = lists.groupBy("row", "query_id").agg(best).select("query_id", F.posexplode("best"))
+    rank, score = F.col("pos") + 1, 0 - F.col("col.cost")
+    return matches.select("query_id", rank.alias("rank"), "col.vec_id", score.alias("score"))
+
+
+def _fit_for_padding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut smaller where one long vector would make the matrix of all of them large."""
+    for batch in batches:
+        step = max(1, _NUMBERS_AT_ONCE // batch["embedding"].value_lengths().to_numpy().max(initial=1))
+        yield from (batch.slice(first, step) for first in range(0, len(batch), step))
+
+
+def _best_per_tile(query_ids: np.ndarray, queries: np.ndarray, batch: pa.RecordBatch, k: int) -> Iterator[_Matches]:
+    """The best matches of each tile, which is a strip of the queries against this batch of a shard."""
+    batch = batch.sort_by("vec_id")
+    ids, candidates = batch["vec_id"].to_numpy(), _matrix(batch["embedding"])
     number, width = queries.dtype, min(queries.shape[1], candidates.shape[1])
     queries, candidates = _in_exact_arithmetic(queries[:, :width], candidates[:, :width])
-
-    chosen = [(np.empty(0, np.int64), np.empty(0, number), np.empty(0, np.int64))]
-    step = max(1, _SCORES_AT_ONCE // max(1, len(ids)))
-    for first in range(0, len(query_ids) if len(ids) else 0, step):
+    step = max(1, _NUMBERS_AT_ONCE // len(ids))
+    for first in range(0, len(query_ids), step):
         costs = -queries[first : first + step] @ candidates.T
         if costs.dtype == object:
             costs = costs.clip(-_LARGEST_LONG, _LARGEST_LONG).astype(number)
         rows, columns = _lowest(costs, query_ids[first : first + step, None] == ids, k)
-        chosen.append((first + rows, costs[rows, columns].astype(number), ids[columns]))
-    rows, costs, found = map(np.concatenate, zip(*chosen))
-    offsets = np.searchsorted(rows, np.arange(len(query_ids) + 1)).astype(np.int32)
-    best = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([costs, found], ["cost", "vec_id"]))
-    return pa.table({"serial": block["serial"], "query_id": query_ids, "shard": block["shard"], "best": best})
+        yield _Matches(first + rows, costs[rows, columns].astype(number), ids[columns])
+
 
+def _best_of(found: list[_Matches], k: int) -> _Matches:
+    """Each query's ``k`` best of all these matches, in order."""
+    rows, costs, ids = map(np.concatenate, zip(*found))
+    order = np.lexsort((ids, costs, rows))
+    wanted = order[_among_first(rows[order], k)]
+    return _Matches(rows[wanted], costs[wanted], ids[wanted])
 
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    vectors = vectors.combine_chunks()
+
+def _matrix(vectors: pa.Array) -> np.ndarray:
     lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
     matrix = np.zeros((len(lengths), lengths.max(initial=0)), values.dtype)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
@@ -131,5 +176,10 @@ def _lowest(costs: np.ndarray, barred: np.ndarray, k: int) -> tuple[np.ndarray,
     last = min(k, costs.shape[1]) - 1
     rows, columns = np.nonzero((costs <= np.partition(costs, last, axis=1)[:, [last]]) & ~barred)
     columns = columns[np.lexsort((costs[rows, columns], rows))]
-    wanted = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
+    wanted = _among_first(rows, k)
     return rows[wanted], columns[wanted]
+
+
+def _among_first(rows: np.ndarray, k: int) -> np.ndarray:
+    """Which of these sorted row numbers are among the first ``k`` of their like."""
+    return np.arange(len(rows)) - np.searchsorted(rows, rows) < k

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.llm.search import quantized, top_matches
+from patronage.session import default_settings
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, with_clashing_columns
 
@@ -30,6 +31,23 @@ def test_many_ties_over_many_tiles_and_merge_levels(spark, components):
     assert_same_rows(found, by_all_pairs(rows[::3], rows, 7))
 
 
+def test_a_shard_of_many_batches_with_a_third_of_the_vectors_equal(spark):
+    chance = random.Random(1)
+    rows = [(key, [chance.randint(-9, 9) if key % 3 else 9 for _ in range(3)]) for key in range(300)]
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        found = top_matches(documents(spark, rows[::7], WHOLE), documents(spark, rows, WHOLE), 6)
+    assert_same_rows(found, by_all_pairs(rows[::7], rows, 6))
+
+
+def test_no_broadcast_exceeds_its_bound_even_if_all_queries_share_an_id(spark, monkeypatch):
+    sizes, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda block: sizes.append(len(block)) or broadcast(block))
+    queries, candidates = [(0, [n] * 10) for n in range(-12, 13)], [(key, [key] * 10) for key in range(5)]
+    found = top_matches(documents(spark, queries, WHOLE), documents(spark, candidates, WHOLE), 2, block_components=100)
+    assert sizes == [10, 10, 5]
+    assert_same_rows(found, by_all_pairs(queries, candidates, 2))
+
+
 def test_odd_vectors_and_fewer_candidates_than_wanted(spark):
     usable = [(1, [1.5, 2.0]), (2, [0.5, -1.0, 9.0]), (3, []), (4, [2.0]), (4, [2.0]), (5, [0.25] * 5000)]
     unusable = [(6, None), (7, [1.0, None]), (8, [math.nan]), (9, [-math.inf]), (None, [1.0])]
