@@ -60,6 +60,12 @@ class SharedPath:
         return self._system.globStatus(self._path.suffix(f"/{pattern}")) or []
 
 
+def replace_table(table: DataFrame, folder: str, file_format: str) -> None:
+    """Write a table in place of an earlier one of that format. A folder with other content is refused."""
+    SharedPath(table.sparkSession, folder).require_only(f"part-*.{file_format}")
+    table.write.save(folder, file_format, "overwrite")
+
+
 def listed_files(scan: DataFrame) -> DataFrame:
     """The ``path`` of each file that a scan has listed, empty ones included.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.errors import ModelParameterError
-from patronage.files import SharedPath
+from patronage.files import SharedPath, replace_table
 from patronage.frames import small_table
 from patronage.models.fitting import Fit
 from patronage.models.parameters import Model, PurchaseModel, SpendModel, ValueModels
@@ -19,7 +19,7 @@ def fit_table(spark: SparkSession, fit: Fit) -> DataFrame:
 
 def save_fit(spark: SparkSession, fit: Fit, folder: str) -> None:
     """Store a fit under its model's name, replacing an earlier fit of that model."""
-    fit_table(spark, fit).write.json(f"{folder}/{fit.model.name}", "overwrite")
+    replace_table(fit_table(spark, fit), f"{folder}/{fit.model.name}", "json")
 
 
 def load_model(spark: SparkSession, kind: type[Model], folder: str) -> Model:

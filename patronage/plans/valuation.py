@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.files import replace_table
 from patronage.frames import small_table, union_all
 from patronage.models.fitting import BOTH_MODELS, fit_models
 from patronage.models.parameters import Horizon, Penalties, ValueModels
@@ -63,7 +64,7 @@ def publish_fitted_reports(
     settings = small_table(spark, [(as_of, *astuple(penalties), *astuple(horizon))], _SETTINGS_SCHEMA)
     side_by_side(
         spark,
-        partial(settings.write.json, f"{output}/models/settings", "overwrite"),
+        partial(replace_table, settings, f"{output}/models/settings", "json"),
         *(partial(save_fit, spark, fit, f"{output}/models") for fit in fits),
         *(partial(write_csv, report, f"{output}/{name}") for name, report in reports.items()),
     )
@@ -91,5 +92,5 @@ def publish_overview(ledger: DataFrame, as_of: date, models: ValueModels, output
     values = past.join(future, "customer_id", "left")
     overview = segments.join(values, "customer_id", "full")
     table = f"{output}/customer_overview"
-    overview.write.parquet(table, "overwrite")
+    replace_table(overview, table, "parquet")
     return ledger.sparkSession.read.schema(overview.schema).parquet(table)
