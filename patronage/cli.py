@@ -1,14 +1,12 @@
 """The command line: one sub-command per job. ``python -m patronage --help`` lists them."""
 
-import argparse
 import inspect
-import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from patronage.commands import command_parser, flag, run_command
 from patronage.errors import PatronageError
 from patronage.files import SharedPath
 from patronage.functions.dates import monthly_dates
@@ -18,7 +16,6 @@ from patronage.operators.historical import PROFIT_RATE
 from patronage.plans import ingestion, segmentation, snapshots, training, valuation
 from patronage.plans.refresh import RefreshSettings, full_refresh
 from patronage.queries import fits, forecasts, ledgers, live, loads, segments, trends, values
-from patronage.session import build_session
 from patronage.sinks.csv_files import write_csv
 from patronage.sources.feed import read_feed, stream_feed
 from patronage.sources.ledger import read_ledger
@@ -213,7 +210,7 @@ def stream(
         "models": _saved_models(spark, models) if models else None,
     }
     needed = [name for name in inspect.signature(_FEED_JOBS[job]).parameters if name in given]
-    if missing := [_flag(name) for name in needed if given[name] is None]:
+    if missing := [flag(name) for name in needed if given[name] is None]:
         raise PatronageError(f"The {job} job also needs {' and '.join(missing)}.")
     feed_job = _FEED_JOBS[job](**{name: given[name] for name in needed})
     if every:
@@ -305,39 +302,13 @@ _OPTIONS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        "patronage", description="Customer segmentation and lifetime value on Spark."
-    )
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in _COMMANDS:
-        name, summary = command.__name__.replace("_", "-"), command.__doc__
-        options = commands.add_parser(name, help=summary, description=summary)
-        options.set_defaults(command=command)
-        for parameter in list(inspect.signature(command).parameters.values())[1:]:
-            required = parameter.default is inspect.Parameter.empty
-            presence = {"required": True} if required else {"default": parameter.default}
-            options.add_argument(_flag(parameter.name), **presence, **_OPTIONS[parameter.name])
-    return parser
-
-
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit code. Unusable input or options are reported in a line."""
-    options = vars(build_parser().parse_args(arguments))
-    command = options.pop("command")
-    try:
-        command(SparkSession.getActiveSession() or build_session(), **options)
-    except (PatronageError, AnalysisException, ValueError) as error:
-        print(f"patronage: {error}", file=sys.stderr)
-        return 1
-    return 0
+    """Run one command and return its exit code."""
+    description = "Customer segmentation and lifetime value on Spark."
+    return run_command(command_parser("patronage", description, _COMMANDS, _OPTIONS), arguments)
 
 
 def _saved_models(spark: SparkSession, folder: str) -> ValueModels:
     if SharedPath(spark, folder).holds(PurchaseModel.name):
         return load_models(spark, folder)
     return training.load_version(spark, folder)
-
-
-def _flag(name: str) -> str:
-    return "--" + name.replace("_", "-")
