@@ -61,8 +61,9 @@ _FILLERS = "abcdefghijklmnopqrstuvwxyz 01234567890"
 class NoveltyScanner:
     """Reports strings that add ``fewest_bytes`` to their context, and ``least_novelty`` bytes per character.
 
-    A string is a candidate if a sensitive word stands in it or in the ``reach`` characters before it
-    on its line, and it isn't a plain word or number. ``context`` characters on each side surround it.
+    A string is a candidate if it isn't a plain word or number, and a sensitive word stands on its line
+    within ``reach`` characters of its start. Further in, encoded data such as an inline picture spells
+    such words by chance. ``context`` characters on each side surround a string.
     """
 
     identifiers: tuple[str, ...] = ()
@@ -99,7 +100,8 @@ class NoveltyScanner:
         for found in _CANDIDATE.finditer(text):
             earliest = max(0, found.start() - self.reach)
             earliest = max(earliest, text.rfind("\n", earliest, found.start()))
-            if not _PLAIN_WORD.fullmatch(found[0]) and _SENSITIVE.search(lowered, earliest, found.end()):
+            latest = min(found.end(), found.start() + self.reach)
+            if not _PLAIN_WORD.fullmatch(found[0]) and _SENSITIVE.search(lowered, earliest, latest):
                 yield found.span()
 
     def _is_novel(self, text: str, start: int, end: int) -> bool:

@@ -6,6 +6,7 @@ All credentials here are made up for the test.
 import random
 import re
 import string
+from base64 import b64encode
 from hashlib import sha256
 
 from hypothesis import given, settings
@@ -67,6 +68,13 @@ def test_random_strings_need_a_sensitive_context():
     assert reported(NoveltyScanner(), block) == [f"{key}\n{generated_key(2)}\n"]
 
 
+def test_encoded_data_is_no_secret_for_spelling_a_sensitive_word_by_chance():
+    data = b64encode(random.Random(0).randbytes(60_000)).decode()
+    assert "key" in data.lower()
+    assert reported(NoveltyScanner(), f'<img src="data:image/png;base64,{data}">') == []
+    assert reported(NoveltyScanner(), f"keystore: {data}") == [data]
+
+
 def test_the_corpus_and_the_surrounding_code_make_odd_names_known(spark):
     name = "zqxj_vkwz_jjqxv"
     line = f"key = {name}"
