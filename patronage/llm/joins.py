@@ -29,14 +29,15 @@ def salted_join(
 def with_host_hashes(
     rows: DataFrame, name: str, recurring: DataFrame, host: Column, spread_by: Column | str
 ) -> DataFrame:
-    """Add the array ``name``: the values of ``hash`` that ``recurring`` lists for the row's ``host``.
+    """Add the array ``name``: the sorted values of ``hash`` that ``recurring`` lists for the row's ``host``.
 
     Only what stands in a fixed share of a host's rows may be listed, which keeps the array within a
     fixed multiple of the items of an average row. The arrays are broadcast if they count up to
     about 8 MB, so that no text moves. Beyond that the join is salted.
     """
     (key,) = unused_names(rows, "host")
-    lists = materialize(recurring.groupBy(F.col("host").alias(key)).agg(F.collect_list("hash").alias(name)))
+    ordered = F.sort_array(F.collect_list("hash")).alias(name)
+    lists = materialize(recurring.groupBy(F.col("host").alias(key)).agg(ordered))
     hashes = lists.agg(F.sum(F.size(name) + _HASHES_PER_ROW_OVERHEAD)).first()[0] or 0
     keyed = rows.withColumn(key, host)
     if hashes <= _MOST_BROADCAST_HASHES:

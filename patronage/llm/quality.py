@@ -113,12 +113,27 @@ def _without_lines(text: Column, unwanted: Column) -> Column:
         )
 
     def marked(line: Column, line_hash: Column) -> Column:
-        goes = line_hash.isNotNull() & F.array_contains(unwanted, line_hash)
+        goes = line_hash.isNotNull() & _is_among(line_hash, unwanted)
         return F.struct(line.alias("text"), goes.alias("goes"))
 
     return bind(F.zip_with(F.split(text, "\n"), _line_hashes(text), marked), split_off)
 
 
+def _is_among(value: Column, ordered: Column) -> Column:
+    """Whether a sorted array holds the value.
+
+    Near copies of one long text make all its lines boilerplate, so a linear search would take
+    quadratic time. This one finds the value's place bit by bit.
+    """
+
+    def advance(place: Column, bit: Column) -> Column:
+        further = place + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ordered, further) <= value, further).otherwise(place)
+
+    bits = F.sequence(F.log2(F.size(ordered) + 1).cast("int"), F.lit(0), F.lit(-1))
+    return F.get(ordered, F.aggregate(bits, F.lit(0), advance)).eqNullSafe(value)
+
+
 def _measures(text: Column, window_words: int) -> Column:
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     return bind(
