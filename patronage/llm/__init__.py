@@ -13,5 +13,5 @@
 ``search``                Find each query vector's highest inner products, exactly
 ========================  ==========================================================================
 
-Nothing else in the library depends on this package.
+``python -m patronage.llm`` runs each as a command. Nothing else in the library depends on this package.
 """

@@ -165,6 +165,8 @@ class Vocabulary:
 
 def load_vocabulary(path: str | None = None) -> Vocabulary:
     """Read a byte-level BPE file of the ``tokenizers`` library, by default from ``$TOKENIZER_DIR``."""
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError("Name a vocabulary file, or set TOKENIZER_DIR.")
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], _DEFAULT_FILE)
     stated = json.loads(Path(path).read_text(encoding="utf-8"))
     if not _is_plain_byte_level(stated):

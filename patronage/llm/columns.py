@@ -50,3 +50,17 @@ def with_results(worked: DataFrame, original: DataFrame, **results: Column) -> D
     kept = [name for name in original.columns if name.lower() not in results]
     quoted = ["`" + name.replace("`", "``") + "`" for name in kept]
     return worked.select(*quoted, *(value.alias(name) for name, value in results.items()))
+
+
+def set_aside(documents: DataFrame) -> DataFrame:
+    """What the operators read, with all columns but the text kept safe from their results in ``given``."""
+    given = F.struct(F.col("*")).withField("text", F.lit(""))
+    return documents.select("doc_id", "source", "text", given.alias("given"))
+
+
+def restored(worked: DataFrame, text: str) -> DataFrame:
+    """The columns that were set aside, with a new text and an ``n_chars``, if there is one, to match."""
+    row = F.col("given").withField("text", F.col(text))
+    if "n_chars" in worked.schema["given"].dataType.names:
+        row = row.withField("n_chars", F.char_length(text).cast("long"))
+    return worked.select(row.alias("row")).select("row.*")

@@ -9,7 +9,17 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.columns import WORD, bind, text_or_empty, unused_names, with_results, word_count, words
+from patronage.llm.columns import (
+    WORD,
+    bind,
+    restored,
+    set_aside,
+    text_or_empty,
+    unused_names,
+    with_results,
+    word_count,
+    words,
+)
 from patronage.llm.joins import with_host_hashes
 from patronage.llm.recurrence import recurring_hashes
 
@@ -82,6 +92,14 @@ def apply_quality_rules(
     )
 
 
+def clean_documents(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The rows that ``apply_quality_rules`` keeps, in their own columns and with the cleaned text."""
+    judged = apply_quality_rules(set_aside(documents), rules)
+    # A plain filter would be pushed below the measures and compute them anew for each rule.
+    kept = judged.select("given", F.explode(F.when(F.col("kept"), F.array("clean_text"))).alias("clean_text"))
+    return restored(kept, "clean_text")
+
+
 def boilerplate_lines(documents: DataFrame, rules: QualityRules, host: str) -> DataFrame:
     """The hashes of each host and of its lines that are above both limits, with their counts."""
     text = text_or_empty("text")

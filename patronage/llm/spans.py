@@ -1,13 +1,13 @@
 """Spans that a scan has found in a text: stating, counting and redacting them."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.batches import batched
-from patronage.llm.columns import text_or_empty, unused_names, with_results
+from patronage.llm.columns import restored, set_aside, text_or_empty, unused_names, with_results
 from patronage.session import ship_to_executors
 
 ship_to_executors(__name__)
@@ -40,6 +40,11 @@ def with_spans(documents: DataFrame, find) -> DataFrame:
     return with_results(scanned, documents, spans=F.col(found)["spans"], redacted=redacted)
 
 
+def redact_documents(documents: DataFrame, scan: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Every row in its own columns, with the text that a scan such as ``find_secrets`` has redacted."""
+    return restored(scan(set_aside(documents)), "redacted")
+
+
 def redact(text: str, spans: Iterable[Span]) -> str:
     """The text with each span replaced by its kind, as in ``[EMAIL]``. Overlapping spans become one."""
     pieces, done = [], 0
