@@ -5,25 +5,29 @@ were given, with ``n_chars`` following any change to the text. Every stage accep
 rows, extra columns and an empty table, and treats them as its operator describes.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.files import SharedPath
 from patronage.llm.bpe import decode_tokens, encode_texts, load_vocabulary
+from patronage.llm.columns import restored, set_aside
 from patronage.llm.mixing import mix_documents, repeating_weights
 from patronage.llm.near_duplicates import drop_near_duplicates
-from patronage.llm.quality import apply_quality_rules
+from patronage.llm.quality import clean_documents
 from patronage.llm.queries import SOURCE_WEIGHTS
 from patronage.llm.secret_scan import find_secrets
+from patronage.llm.spans import redact_documents
 from patronage.queries.retailer import table
 from patronage.session import scratch_folder
 
+_FINISHED = "_FINISHED"
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Strip each source's boilerplate lines. Null, short, repetitive and depleted documents go."""
-    judged = apply_quality_rules(_set_aside(docs))
-    # A plain filter would be pushed below the measures and compute them anew for each rule.
-    kept = judged.select("given", F.explode(F.when(F.col("kept"), F.array("clean_text"))).alias("clean_text"))
-    return _restored(kept, "clean_text")
+    return clean_documents(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,12 +37,12 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each secret by the name of its kind. Every row stays."""
-    return _restored(find_secrets(_set_aside(docs)), "redacted")
+    return redact_documents(docs, find_secrets)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mix the sources to 150% of their words. A document comes once for each epoch that reads it."""
-    return _restored(mix_documents(_set_aside(docs), repeating_weights(docs, SOURCE_WEIGHTS)), "text")
+    return restored(mix_documents(set_aside(docs), repeating_weights(docs, SOURCE_WEIGHTS)), "text")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,23 +68,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each stage's result is written to the shared working folder and read again, so a lost executor
     costs at most a part of one stage. Those tables last until the application ends.
     """
-    folder = scratch_folder(spark, "corpus")
-    docs = table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+    return run_in_folder(spark, sf_dir, scratch_folder(spark, "corpus"))
 
 
-def _set_aside(docs: DataFrame) -> DataFrame:
-    """What the operators read, with all columns but the text kept safe from their results in ``given``."""
-    given = F.struct(F.col("*")).withField("text", F.lit(""))
-    return docs.select("doc_id", "source", "text", given.alias("given"))
+def run_in_folder(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Like ``run``, but the stages' tables stay in ``folder``, which belongs to this one corpus.
 
-
-def _restored(worked: DataFrame, text: str) -> DataFrame:
-    """The given columns with a new text."""
-    row = F.col("given").withField("text", F.col(text))
-    if "n_chars" in worked.schema["given"].dataType.names:
-        row = row.withField("n_chars", F.char_length(text).cast("long"))
-    return worked.select(row.alias("row")).select("row.*")
+    After a stop, a second call goes on with the first unfinished stage. Each attempt at a stage has
+    its own sub-folder, so nothing is removed and a half-written table is never read.
+    """
+    docs = table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        attempts = SharedPath(spark, f"{folder}/{name}")
+        if not attempts.folders_holding(_FINISHED):
+            attempt = uuid.uuid4().hex
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}/{attempt}")
+            attempts.touch(f"{attempt}/{_FINISHED}")
+        docs = spark.read.parquet(f"{folder}/{name}/{attempts.folders_holding(_FINISHED)[0]}")
+    return docs
