@@ -2,12 +2,14 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from patronage.llm.bpe import load_vocabulary
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import assert_passed_through, documents, odd_rows, prose, with_clashing_columns, words_of
+from tests.stopping import Stopped, stopped_before_marker
 
 
 def test_each_decision_takes_effect(spark, folder):
@@ -50,6 +52,21 @@ def test_the_sample_corpus(spark, small_dir):
     assert tokens.select(F.bool_and("round_trip"), F.min("n_tokens") > 0).first() == (True, True)
 
 
+def test_a_stopped_run_goes_on_with_the_unfinished_stage(spark, small_dir, folder, monkeypatch):
+    started = []
+
+    def stage_keeping(count: int):
+        return f"keep_{count}", lambda spark, docs, sf_dir: started.append(count) or docs.limit(count)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage_keeping(5)])
+    corpus_pipeline.run_in_folder(spark, small_dir, folder)
+    corpus_pipeline.STAGES.append(stage_keeping(3))
+    with stopped_before_marker(""), pytest.raises(Stopped):
+        corpus_pipeline.run_in_folder(spark, small_dir, folder)
+    assert corpus_pipeline.run_in_folder(spark, small_dir, folder).count() == 3
+    assert started == [5, 3, 3]
+
+
 def test_an_empty_corpus(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
