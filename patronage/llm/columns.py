@@ -9,7 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+# To Spark's regular expressions, white space is exactly U+0009 to U+000D and the space.
+WORD = r"\S+"
 
 
 def text_or_empty(text: Column | str) -> Column:

@@ -25,6 +25,8 @@ from patronage.llm.recurrence import recurring_hashes
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _SYMBOL = r"[#*$%&|<>]"
+# Spelt out, as a class without ranges is matched by one table lookup.
+_DIGIT_OR_ODD_SPACE = r"[0123456789\t\x0B\f\r]"
 
 
 @dataclass(frozen=True)
@@ -66,13 +68,13 @@ def apply_quality_rules(
     thin out. A null text is empty, so it measures 0 and fails. Documents without a host share one.
     Ids may be null. An empty table gives no rows.
     """
-    frequent, measures, cleaned = unused_names(documents, "frequent", "measures", "cleaned")
+    frequent, worded, measures, cleaned = unused_names(documents, "frequent", "worded", "measures", "cleaned")
     text = text_or_empty("text")
     boilerplate = boilerplate_lines(documents, rules, host)
     worked = with_host_hashes(documents, frequent, boilerplate, F.xxhash64(host), spread_by="doc_id")
-    worked = worked.withColumns(
+    worked = worked.withColumn(worded, _word_outline(text, rules.window_words)).withColumns(
         {
-            measures: bind(text, lambda whole: _measures(whole, rules.window_words)),
+            measures: _measures(text, F.col(worded), rules.window_words),
             cleaned: bind(text, lambda whole: _without_lines(whole, F.col(frequent))),
         }
     )
@@ -114,11 +116,16 @@ def boilerplate_lines(documents: DataFrame, rules: QualityRules, host: str) -> D
 
 def _line_hashes(text: Column) -> Column:
     """The hash of each normalised line, or null where it is blank."""
-    spaced = F.regexp_replace(F.lower(text), r"[\x20\t\x0B-\r]{2,}|[\t\x0B-\r]", " ")
-    lines = F.transform(F.split(F.regexp_replace(spaced, "[0-9]+", "0"), "\n"), lambda line: F.trim(line))
+    lines = F.transform(F.split(text, "\n"), _normalised)
     return F.transform(lines, lambda line: F.when(line != "", F.xxhash64(line)))
 
 
+def _normalised(line: Column) -> Column:
+    """A line in lower case, with single spaces and 0 for each number. Most lines need no replacing."""
+    replaced = F.regexp_replace(F.regexp_replace(line, r"\s\s+|[\t\x0B\f\r]", " "), r"\d+", "0")
+    return F.lower(F.trim(F.when(line.contains("  ") | line.rlike(_DIGIT_OR_ODD_SPACE), replaced).otherwise(line)))
+
+
 def _without_lines(text: Column, unwanted: Column) -> Column:
     """The ``text`` without the lines whose hashes are unwanted, and how many ``lines`` and ``words`` went."""
 
@@ -152,26 +159,35 @@ def _is_among(value: Column, ordered: Column) -> Column:
     return F.get(ordered, F.aggregate(bits, F.lit(0), advance)).eqNullSafe(value)
 
 
-def _measures(text: Column, window_words: int) -> Column:
-    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+def _word_outline(text: Column, window_words: int) -> Column:
+    """All that the measures need of the words: their ``count``, their ``chars`` and their ``windows``."""
     return bind(
         words(text),
         lambda found: F.struct(
-            F.size(found).alias("n_words"),
-            F.char_length(F.array_join(found, "")).alias("word_chars"),
-            F.regexp_count(text, F.lit(_SYMBOL)).alias("n_symbols"),
-            bind(worded_lines, _surplus).alias("n_dup_lines"),
-            _repeated_words(found, window_words).alias("n_repeat_words"),
+            F.size(found).alias("count"),
+            F.char_length(F.array_join(found, "")).alias("chars"),
+            _window_hashes(found, window_words).alias("windows"),
         ),
     )
 
 
+def _measures(text: Column, outline: Column, window_words: int) -> Column:
+    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    return F.struct(
+        outline["count"].alias("n_words"),
+        outline["chars"].alias("word_chars"),
+        F.regexp_count(text, F.lit(_SYMBOL)).alias("n_symbols"),
+        bind(worded_lines, _surplus).alias("n_dup_lines"),
+        _repeated_words(outline["windows"], window_words).alias("n_repeat_words"),
+    )
+
+
 def _surplus(values: Column) -> Column:
     """How many values equal an earlier one."""
     return F.size(values) - F.size(F.array_distinct(values))
 
 
-def _repeated_words(found: Column, length: int) -> Column:
+def _repeated_words(windows: Column, length: int) -> Column:
     """How many words lie in a window of ``length`` words that occurs twice or more.
 
     Sorting brings equal windows next to each other, so long texts cost n log n.
@@ -187,22 +203,18 @@ def _repeated_words(found: Column, length: int) -> Column:
         added = F.transform(starts, lambda start, index: F.least(start - F.get(starts, index - 1), F.lit(length)))
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, start: F.struct(window.alias("hash"), start.alias("start")))
-        return F.when(_surplus(windows) > 0, bind(bind(F.sort_array(placed), repeated_starts), covered))
-
-    return F.coalesce(F.when(F.size(found) > length, bind(_window_hashes(found, length), count)), F.lit(0))
+    placed = F.transform(windows, lambda window, start: F.struct(window.alias("hash"), start.alias("start")))
+    return F.when(_surplus(windows) > 0, bind(bind(F.sort_array(placed), repeated_starts), covered)).otherwise(0)
 
 
 def _window_hashes(found: Column, length: int) -> Column:
-    """A 64-bit hash of each window, by joining windows of half the length.
+    """A 64-bit hash of the window that starts at each word, by joining windows of half the length.
 
-    Slicing out each window would take quadratic time, as ``slice`` copies the whole array first.
+    The windows that the text's end cuts short all differ in length, so none of them has a twin.
     """
 
     def widened(windows: Column, step: int) -> Column:
-        left, right = (F.slice(windows, start, F.size(windows) - step) for start in (1, 1 + step))
-        return F.zip_with(left, right, lambda first, second: F.xxhash64(first, second))
+        return F.transform(windows, lambda window, start: F.xxhash64(window, F.get(windows, start + step)))
 
     hashes, width = found, 1
     while step := min(width, length - width):
