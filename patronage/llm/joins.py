@@ -12,36 +12,55 @@ _HASHES_PER_ROW_OVERHEAD = 8
 
 
 def salted_join(
-    rows: DataFrame, details: DataFrame, key: str, spread_by: Column | str, how: str = "inner"
+    rows: DataFrame, details: DataFrame, key: str | list[str], spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:
     """Join ``details``, which has one row per key, dealing each key's rows out by ``spread_by``.
 
     A key's details are copied once for each salt that its rows have, so rare keys aren't
     multiplied. The columns behind ``key`` and ``spread_by`` are read twice.
     """
+    keys = [key] if isinstance(key, str) else key
     (salt,) = unused_names(rows, "salt")
     salted = rows.withColumn(salt, F.pmod(F.hash(spread_by), F.lit(_SALTS)))
-    salts = salted.groupBy(key).agg(F.collect_set(salt).alias(salt))
-    copies = salts.join(details, key).withColumn(salt, F.explode(salt))
-    return salted.join(copies, [key, salt], how).drop(salt)
+    salts = salted.groupBy(*keys).agg(F.collect_set(salt).alias(salt))
+    copies = salts.join(details, keys).withColumn(salt, F.explode(salt))
+    return salted.join(copies, [*keys, salt], how).drop(salt)
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame, spread_by: Column | str) -> DataFrame:
+    """The rows that match one of the stored, distinct ``keys``: by broadcast if they are few, else salted."""
+    if keys.count() * _HASHES_PER_ROW_OVERHEAD <= _MOST_BROADCAST_HASHES:
+        return rows.join(F.broadcast(keys), keys.columns, "semi")
+    return salted_join(rows, keys, keys.columns, spread_by)
 
 
 def with_host_hashes(
-    rows: DataFrame, name: str, recurring: DataFrame, host: Column, spread_by: Column | str
+    rows: DataFrame,
+    name: str,
+    recurring: DataFrame,
+    *,
+    host: Column,
+    content: Column,
+    hashes: Column,
+    spread_by: Column | str,
+    longest_broadcast: int,
 ) -> DataFrame:
-    """Add the array ``name``: the sorted values of ``hash`` that ``recurring`` lists for the row's ``host``.
+    """Add the sorted array ``name``, which holds all the row's ``hashes`` that ``recurring`` lists for its ``host``.
 
-    Only what stands in a fixed share of a host's rows may be listed, which keeps the array within a
-    fixed multiple of the items of an average row. The arrays are broadcast if they count up to
-    about 8 MB, so that no text moves. Beyond that the join is salted.
+    While the hosts' whole lists count up to about 8 MB, and none is over ``longest_broadcast``, they are
+    broadcast, so that no text moves. Otherwise each row gets just its own hashes, by salted joins,
+    however many its host has. Rows of equal ``content`` must have equal ``hashes``.
     """
-    (key,) = unused_names(rows, "host")
-    ordered = F.sort_array(F.collect_list("hash")).alias(name)
-    lists = materialize(recurring.groupBy(F.col("host").alias(key)).agg(ordered))
-    hashes = lists.agg(F.sum(F.size(name) + _HASHES_PER_ROW_OVERHEAD)).first()[0] or 0
-    keyed = rows.withColumn(key, host)
-    if hashes <= _MOST_BROADCAST_HASHES:
-        joined = keyed.join(F.broadcast(lists), key, "left")
+    key, row_key = unused_names(rows, "host", "content")
+    recurring = materialize(recurring.select(F.col("host").alias(key), "hash"))
+    sizes = recurring.groupBy(key).count()
+    total, longest = sizes.agg(F.sum(F.col("count") + _HASHES_PER_ROW_OVERHEAD), F.max("count")).first()
+    ordered = F.sort_array(F.collect_set("hash")).alias(name)
+    keyed = rows.withColumns({key: host, row_key: F.xxhash64(content)})
+    if not total or total <= _MOST_BROADCAST_HASHES and longest <= longest_broadcast:
+        joined = keyed.join(F.broadcast(recurring.groupBy(key).agg(ordered)), key, "left")
     else:
-        joined = salted_join(keyed, lists, key, spread_by, "left")
-    return joined.withColumn(name, F.coalesce(name, F.array().cast("array<long>"))).drop(key)
+        items = materialize(keyed.select(key, row_key, hashes.alias("hash"))).withColumn("hash", F.explode("hash"))
+        lists = salted_join(items, recurring, [key, "hash"], row_key).groupBy(key, row_key).agg(ordered)
+        joined = salted_join(keyed, lists, [key, row_key], spread_by, "left")
+    return joined.withColumn(name, F.coalesce(name, F.array().cast("array<long>"))).drop(key, row_key)

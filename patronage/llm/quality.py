@@ -1,6 +1,7 @@
-"""Quality rules: measures of each text, and removal of the lines that a host repeats everywhere.
+"""Quality rules: measures of each text, and removal of the lines that a host repeats.
 
-Everything here is built-in Spark SQL. Words never leave their row; only line hashes are shuffled.
+Everything here is built-in Spark SQL. Line hashes are shuffled, and the hashed word pairs of the
+documents that may be near copies.
 """
 
 from dataclasses import dataclass
@@ -21,21 +22,28 @@ from patronage.llm.columns import (
     words,
 )
 from patronage.llm.joins import with_host_hashes
-from patronage.llm.recurrence import recurring_hashes
+from patronage.llm.recurrence import confined_to_near_copies, recurring_hashes
+from patronage.session import materialize
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _SYMBOL = r"[#*$%&|<>]"
 # Spelt out, as a class without ranges is matched by one table lookup.
 _DIGIT_OR_ODD_SPACE = r"[0123456789\t\x0B\f\r]"
+# A broadcast list is copied into each of its host's rows, which is cheap up to 256 KB.
+_LONGEST_BROADCAST = 2**15
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """The limits for documents and lines.
 
-    A line is boilerplate if it stands in more than ``most_line_documents`` of a host's documents and
-    also in more than ``most_line_share`` of them. A document is depleted if removing such lines
-    leaves it under ``fewest_words`` or takes more than ``most_removed_percent`` of its words.
+    A line is boilerplate if it stands in more than ``most_line_documents`` of a host's documents,
+    however large the host. A document is depleted if removing such lines leaves it under
+    ``fewest_words`` or takes more than ``most_removed_percent`` of its words.
+
+    Versions of one text mustn't empty each other. So of a line's documents, the first by digest and
+    those ``near_copy_percent`` like it, in length and in word pairs, count as one. Versions that make up
+    more than ``most_line_share`` of their host are a form that it fills in, and all count; at 0 they always do.
     """
 
     fewest_words: int = 20
@@ -44,10 +52,11 @@ class QualityRules:
     most_line_documents: int = 4
     most_line_share: float = 0.01
     most_removed_percent: int = 50
+    near_copy_percent: int = 80
 
     def __post_init__(self):
-        if self.most_line_share <= 0 or self.window_words < 1:
-            raise ValueError("The share of a line and the length of a window must be positive.")
+        if self.most_line_share < 0 or self.window_words < 1:
+            raise ValueError("The share of a line can't be negative, and a window needs at least one word.")
 
 
 def apply_quality_rules(
@@ -70,8 +79,16 @@ def apply_quality_rules(
     """
     frequent, worded, measures, cleaned = unused_names(documents, "frequent", "worded", "measures", "cleaned")
     text = text_or_empty("text")
-    boilerplate = boilerplate_lines(documents, rules, host)
-    worked = with_host_hashes(documents, frequent, boilerplate, F.xxhash64(host), spread_by="doc_id")
+    worked = with_host_hashes(
+        documents,
+        frequent,
+        boilerplate_lines(documents, rules, host),
+        host=F.xxhash64(host),
+        content=text,
+        hashes=F.array_compact(_line_hashes(text)),
+        spread_by="doc_id",
+        longest_broadcast=_LONGEST_BROADCAST,
+    )
     worked = worked.withColumn(worded, _word_outline(text, rules.window_words)).withColumns(
         {
             measures: _measures(text, F.col(worded), rules.window_words),
@@ -103,15 +120,27 @@ def clean_documents(documents: DataFrame, rules: QualityRules = QualityRules())
 
 
 def boilerplate_lines(documents: DataFrame, rules: QualityRules, host: str) -> DataFrame:
-    """The hashes of each host and of its lines that are above both limits, with their counts."""
+    """The hashes of each host and of its boilerplate lines, with their counts."""
     text = text_or_empty("text")
-    outlines = documents.select(
-        F.xxhash64(host).alias("host"),
-        F.xxhash64(text).alias("content"),
-        F.array_compact(_line_hashes(text)).alias("hashes"),
+    content = F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("long").alias("content")
+    outlines = materialize(
+        documents.select(
+            F.xxhash64(host).alias("host"),
+            content,
+            F.octet_length(text).cast("long").alias("length"),
+            F.array_compact(_line_hashes(text)).alias("hashes"),
+        )
+    )
+    recurring = materialize(recurring_hashes(outlines, rules.most_line_documents + 1))
+    copied = confined_to_near_copies(
+        recurring.where(F.col("share") <= rules.most_line_share).select("host", "hash"),
+        outlines,
+        documents.select("doc_id", content, "text"),
+        _window_hashes(words(text), 2),
+        rules.most_line_documents,
+        rules.near_copy_percent,
     )
-    recurring = recurring_hashes(outlines, rules.most_line_documents + 1)
-    return recurring.where(F.col("share") > rules.most_line_share)
+    return recurring.join(copied, ["host", "hash"], "anti")
 
 
 def _line_hashes(text: Column) -> Column:

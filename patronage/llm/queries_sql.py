@@ -65,11 +65,27 @@ WITH texts AS (
            regexp_replace(array_to_string(regexp_extract_all(lower(line), {_WORD}), ' '), '[0-9]+', '0', 'g') AS plain
     FROM (SELECT doc_id, host, body, unnest(string_split(body, chr(10))) AS line FROM texts)
     WHERE line_words > 0
-), boilerplate AS (
-    SELECT host, plain, true AS goes
+), recurring AS (
+    SELECT host, plain, count(DISTINCT content) AS holders, holders / host_size AS share, min(content) AS earliest
     FROM lines JOIN (SELECT host, count(DISTINCT body) AS host_size FROM texts GROUP BY host) USING (host)
     GROUP BY host, plain, host_size
-    HAVING count(DISTINCT content) > 4 AND count(DISTINCT content) / host_size > 0.01
+    HAVING holders > 4
+), shingled AS (
+    SELECT md5(body) AS content, strlen(body) AS size,
+           list_distinct([pair[1] || ' ' || coalesce(pair[2], '') FOR pair IN list_zip(words, words[2:])]) AS pairs
+    FROM (SELECT DISTINCT body, words FROM texts)
+), copied AS (
+    SELECT host, plain, count(*) AS copies
+    FROM (SELECT DISTINCT host, plain, content FROM lines) AS held JOIN recurring USING (host, plain)
+    JOIN shingled AS one ON one.content = held.content JOIN shingled AS other ON other.content = earliest
+    WHERE share <= 0.01 AND held.content <> earliest
+      AND 100 * least(one.size, other.size) >= 80 * greatest(one.size, other.size)
+      AND 100 * len(list_intersect(one.pairs, other.pairs)) >= 80 * len(list_distinct(one.pairs || other.pairs))
+    GROUP BY host, plain
+), boilerplate AS (
+    SELECT host, plain, true AS goes
+    FROM recurring LEFT JOIN copied USING (host, plain)
+    WHERE holders - coalesce(copies, 0) > 4
 ), by_line AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS doubled, count(goes) AS lines_gone,
            sum(line_words) FILTER (goes)::BIGINT AS words_gone

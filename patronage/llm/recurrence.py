@@ -1,11 +1,14 @@
 """Counting on how many of a host's documents the same line or element stands."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.joins import salted_join
+from patronage.llm.joins import rows_with_keys, salted_join
 from patronage.session import materialize
 
+_ITEM = ["host", "hash"]
+_PAIR = ["content", "first"]
+
 
 def recurring_hashes(outlines: DataFrame, fewest_documents: int) -> DataFrame:
     """The hashes that stand in at least ``fewest_documents`` different documents of one host.
@@ -25,3 +28,44 @@ def recurring_hashes(outlines: DataFrame, fewest_documents: int) -> DataFrame:
     hosts = counts.where(F.col("hash").isNull()).select("host", F.col("documents").alias("host_size"))
     joined = salted_join(counts.where(F.col("hash").isNotNull()), hosts, "host", spread_by="hash")
     return joined.select("host", "hash", "documents", (F.col("documents") / F.col("host_size")).alias("share"))
+
+
+def confined_to_near_copies(
+    items: DataFrame, outlines: DataFrame, texts: DataFrame, shingles: Column, most_documents: int, alike_percent: int
+) -> DataFrame:
+    """The ``items`` that stand in at most ``most_documents`` once the near copies of their first count as one.
+
+    ``items`` has ``host`` and ``hash``. ``outlines`` is as for :func:`recurring_hashes`, with each
+    document's ``length``. ``texts`` has its ``doc_id``, its ``content`` and what ``shingles`` reads. An
+    item's first document is that of the smallest ``content``. Two documents are near copies if both the
+    ratio of their lengths and the Jaccard index of their shingles reach ``alike_percent``. Lengths
+    settle most items, so few shingles are computed.
+    """
+
+    def confined(copies: DataFrame) -> DataFrame:
+        counts = copies.groupBy(*_ITEM, "documents").count()
+        return counts.where(F.col("documents") - F.col("count") <= most_documents).select(*_ITEM)
+
+    if items.isEmpty():
+        return items
+    held = outlines.select("host", "content", "length", F.explode("hashes").alias("hash"))
+    holders = materialize(rows_with_keys(held, items, "content").distinct())
+    firsts = holders.groupBy(*_ITEM).agg(
+        F.count("*").alias("documents"),
+        F.min("content").alias("first"),
+        F.min_by("length", "content").alias("first_length"),
+    )
+    as_long = 100 * F.least("length", "first_length") >= alike_percent * F.greatest("length", "first_length")
+    others = salted_join(holders, firsts, _ITEM, "content").where(F.col("content") != F.col("first"))
+    suspects = materialize(others.where(as_long))
+    pairs = materialize(salted_join(suspects, confined(suspects), _ITEM, "content").select(*_PAIR).distinct())
+
+    wanted = materialize(pairs.select(F.explode(F.array(*_PAIR)).alias("content")).distinct())
+    shingled = rows_with_keys(texts, wanted, "doc_id").select("content", F.array_distinct(shingles).alias("shingles"))
+    sets = materialize(shingled.dropDuplicates(["content"]))
+    first_sets = sets.select(F.col("content").alias("first"), F.col("shingles").alias("first_shingles"))
+    compared = salted_join(pairs, first_sets, "first", "content").join(sets, "content")
+    shared = F.size(F.array_intersect("shingles", "first_shingles")).cast("long")
+    both = F.size("shingles").cast("long") + F.size("first_shingles")
+    near = compared.where((100 + alike_percent) * shared >= alike_percent * both).select(*_PAIR)
+    return confined(suspects.join(near, _PAIR))

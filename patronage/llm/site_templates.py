@@ -34,6 +34,8 @@ _FURNITURE_WORDS = frozenset(
 )
 _QUALIFIERS = frozenset(["category", "has", "no", "tag", "with"])
 _HIDDEN = re.compile(r"""display\s*:\s*none|^(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden(?![\w-])""", re.IGNORECASE)
+# Python reads a broadcast list anew for each page, which shouldn't take longer than parsing the page.
+_LONGEST_BROADCAST = 2**10
 
 
 @dataclass(frozen=True)
@@ -62,16 +64,24 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
     ``url`` is null or has no host belong to no site. An empty table gives no rows.
     """
     (template,) = unused_names(pages, "template")
-    worked = with_host_hashes(pages, template, site_templates(pages, rules), _host_key(), spread_by="url")
+    worked = with_host_hashes(
+        pages,
+        template,
+        site_templates(pages, rules),
+        host=_host_key(),
+        content=F.col("html"),
+        hashes=_described(pages)["hashes"],
+        spread_by="url",
+        longest_broadcast=_LONGEST_BROADCAST,
+    )
     extract = batched(pages.sparkSession, main_text, "string")
     return with_results(worked, pages, text=extract(text_or_empty("html"), template))
 
 
 def site_templates(pages: DataFrame, rules: TemplateRules) -> DataFrame:
     """The hashes of each host and of its template subtrees, with the number and share of their pages."""
-    describe = batched(pages.sparkSession, _page_hashes, "content long, hashes array<long>")
     hosted = pages.select(_host_key().alias("host"), "html").where(F.col("host").isNotNull())
-    outlines = hosted.select("host", describe(text_or_empty("html")).alias("page")).select("host", "page.*")
+    outlines = hosted.select("host", _described(pages).alias("page")).select("host", "page.*")
     count, share = F.col("documents"), F.col("share")
     in_article = (count >= rules.fewest_pages_in_article) & (share >= rules.least_share_in_article)
     elsewhere = (count >= rules.fewest_pages) & (share >= rules.least_share)
@@ -89,6 +99,10 @@ def _host_key() -> Column:
     return F.when(host != "", F.xxhash64(host))
 
 
+def _described(pages: DataFrame) -> Column:
+    return batched(pages.sparkSession, _page_hashes, "content long, hashes array<long>")(text_or_empty("html"))
+
+
 def _page_hashes(html: str) -> tuple[int, list[int]]:
     page = Outline(html)
     return xxh3_64_intdigest(_remaining_text(page, frozenset()).encode()) >> 1, list(map(_key, page.elements))
