@@ -37,7 +37,17 @@ _CANDIDATE = re.compile(r"[A-Za-z0-9+/_][A-Za-z0-9+/_.~!#$%^&*-]{10,}[A-Za-z0-9+
 _PLAIN_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+|[0-9][0-9./_T-]*")
 _CAPITALISED = re.compile("[A-Z][a-z]{2}|(?<![A-Za-z])[A-Z]++(?![a-z])")
 _PIECE = 48
-_PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+((?:[A-Za-z0-9+/=]++\r?\n?)++)")
+# A key runs to its END line. Without one, it runs as far as lines of base64 do, quoted, commented or escaped.
+_PRIVATE_KEY = re.compile(
+    r"""-----BEGIN\ [A-Z0-9 ]{0,20}PRIVATE\ KEY(?:\ BLOCK)?-----(?:[\s"'\#>*]|\\++[nrt])*+
+        ( (?:[^-]++|-(?!----))*+(?=-----END)
+        | (?:[A-Za-z0-9+/=]++|\\++/|[ \t"',+]*+(?:\\*+[\r\n]|\\++[nr])(?:[\s"'\#>*]|\\++[nrt])*+)++ )""",
+    re.VERBOSE,
+)
+_KEY_LAYOUT = re.compile(r"\\++[nrt]?|[^A-Za-z0-9+/=]")
+# An assignment whose value starts on a later line, and what parts the strings of a wrapped value or a list.
+_OPEN_ASSIGNMENT = re.compile(r"""[:=][ \t"'`|>+(\[{\\-]*+[\r\n]\s*+""")
+_BETWEEN_STRINGS = re.compile(r"""(?:[\s"',+-]|\\++[nrt]?)*+""")
 _COMPOUND_NAME = r"\b[A-Za-z][a-z]{1,15}+(?:_[a-z]{2,15}+|[A-Z][a-z]{2,15}+){1,5}+\b"
 
 # Words of which identifiers, paths and placeholders in configuration code are commonly made.
@@ -63,7 +73,9 @@ class NoveltyScanner:
 
     A string is a candidate if it isn't a plain word or number, and a sensitive word stands on its line
     within ``reach`` characters of its start. Further in, encoded data such as an inline picture spells
-    such words by chance. ``context`` characters on each side surround a string.
+    such words by chance. A line that ends in ``:`` or ``=`` passes its sensitive word on to the next line
+    and to the strings that follow directly. A private key is measured as a whole, without its layout;
+    failing that, each string in it is a candidate. ``context`` characters on each side surround a string.
     """
 
     identifiers: tuple[str, ...] = ()
@@ -74,7 +86,7 @@ class NoveltyScanner:
 
     def spans(self, text: str) -> list[Span]:
         """The base spans and those of kind ``novel``, by start and then by kind."""
-        novel = [Span("novel", *place, False) for place in self._candidates(text) if self._is_novel(text, *place)]
+        novel = [Span("novel", *place, False) for place in self._novel_places(text)]
         return sorted(beside(base_spans(text), novel, len(text)), key=lambda span: span.start)
 
     def marginal_bytes(self, text: str, start: int, end: int) -> int:
@@ -92,17 +104,41 @@ class NoveltyScanner:
         without = len(compress(known))
         return sum(len(compress(known + folded[at : at + _PIECE])) - without for at in range(0, len(folded), _PIECE))
 
-    def _candidates(self, text: str) -> Iterator[tuple[int, int]]:
+    def _novel_places(self, text: str) -> Iterator[tuple[int, int]]:
         lowered = text.encode("ascii", "replace").lower().decode()
         if not _SENSITIVE.search(lowered):
             return
-        yield from (block.span(1) for block in _PRIVATE_KEY.finditer(text))
+        blocks = [block.span(1) for block in _PRIVATE_KEY.finditer(text)]
+        keys = [block for block in blocks if self._is_novel_key(text, *block)]
+        yield from keys
+        in_key = _marked(keys, len(text))
+        for start, end in self._candidates(text, lowered, blocks):
+            if not in_key[end - 1] and self._is_novel(text, start, end):
+                yield start, end
+
+    def _candidates(self, text: str, lowered: str, blocks: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+        values = [
+            (found.end(), found.end() + len(text[found.end() : found.end() + self.reach].partition("\n")[0]))
+            for found in _OPEN_ASSIGNMENT.finditer(text)
+            if self._is_sensitive(lowered, found.start(), found.start())
+        ]
+        announced, carried_to = _marked(blocks + values, len(text)), 0
         for found in _CANDIDATE.finditer(text):
-            earliest = max(0, found.start() - self.reach)
-            earliest = max(earliest, text.rfind("\n", earliest, found.start()))
-            latest = min(found.end(), found.start() + self.reach)
-            if not _PLAIN_WORD.fullmatch(found[0]) and _SENSITIVE.search(lowered, earliest, latest):
-                yield found.span()
+            start, end = found.span()
+            carried = announced[start] or carried_to and _BETWEEN_STRINGS.fullmatch(text, carried_to, start)
+            carried_to = end if carried else 0
+            if not _PLAIN_WORD.fullmatch(found[0]) and (carried or self._is_sensitive(lowered, start, end)):
+                yield start, end
+
+    def _is_sensitive(self, lowered: str, start: int, end: int) -> bool:
+        earliest = max(0, start - self.reach)
+        earliest = max(earliest, lowered.rfind("\n", earliest, start))
+        return bool(_SENSITIVE.search(lowered, earliest, min(end, start + self.reach)))
+
+    def _is_novel_key(self, text: str, start: int, end: int) -> bool:
+        """Indentation and escapes compress well, and would hide the key if they were measured with it."""
+        before, key = text[max(0, start - self.context) : start], _KEY_LAYOUT.sub("", text[start:end])
+        return self._is_novel(before + key + text[end : end + self.context], len(before), len(before) + len(key))
 
     def _is_novel(self, text: str, start: int, end: int) -> bool:
         return self.marginal_bytes(text, start, end) >= max(self.fewest_bytes, self.least_novelty * (end - start))
@@ -139,3 +175,10 @@ def base_spans(text: str) -> list[Span]:
     assignments = (found for found in _ASSIGNMENT.finditer(text) if len(found[2]) >= _SHORTEST_ASSIGNED)
     matches = assignments, _ACCESS_KEY.finditer(text), _HEX_RUN.finditer(text)
     return [Span(kind, *found.span(), True) for kind, each in zip(BASE_KINDS, matches) for found in each]
+
+
+def _marked(places: list[tuple[int, int]], length: int) -> bytearray:
+    marks = bytearray(length)
+    for start, end in places:
+        marks[start:end] = b"\1" * (end - start)
+    return marks

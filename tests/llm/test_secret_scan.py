@@ -9,6 +9,7 @@ import string
 from base64 import b64encode
 from hashlib import sha256
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -68,6 +69,30 @@ def test_random_strings_need_a_sensitive_context():
     assert reported(NoveltyScanner(), block) == [f"{key}\n{generated_key(2)}\n"]
 
 
+@pytest.mark.parametrize("opening", [":\n  ", " =\r\n\t'", ": |-\n" + " " * 60, ' = (\n    "', ":\n\n  - "])
+def test_a_sensitive_name_announces_the_value_on_the_lines_below(opening):
+    scanner, keys = NoveltyScanner(), [b64encode(random.Random(seed).randbytes(30)).decode() for seed in (1, 2, 3)]
+    value = opening + "\n  - ".join(keys)
+    assert reported(scanner, f"signing_key{value}\npicture: {generated_key(4)}") == keys
+    assert reported(scanner, f"the key is lost\npicture{value}") == []
+    assert [name for name in NAMES if reported(scanner, f"signing_key{opening}{name}")] == []
+
+
+@pytest.mark.parametrize("ending", ["-----END RSA PRIVATE KEY-----", ""])
+@pytest.mark.parametrize("gap", ["\n  ", "\r\n" + " " * 60, "\\n", "\\\\r\\\\n", '\\n" +\n    "', "\n# "])
+def test_a_private_key_is_reported_whole_in_any_layout(gap, ending):
+    lines = re.findall(".{1,64}", b64encode(random.Random(0).randbytes(1204)).decode())
+    (found,) = reported(NoveltyScanner(), gap.join(["pem: -----BEGIN RSA PRIVATE KEY-----", *lines, ending]))
+    assert gap.join(lines) in found
+
+
+def test_key_markers_announce_what_is_between_them_but_are_no_secret():
+    block, key = "-----BEGIN PRIVATE KEY-----\n{}\n-----END PRIVATE KEY-----", generated_key(1)
+    advice = "replace this with your value\n" * 40
+    assert reported(NoveltyScanner(), block.format(advice)) == []
+    assert reported(NoveltyScanner(), block.format(advice + key)) == [key]
+
+
 def test_encoded_data_is_no_secret_for_spelling_a_sensitive_word_by_chance():
     data = b64encode(random.Random(0).randbytes(60_000)).decode()
     assert "key" in data.lower()
