@@ -42,13 +42,15 @@ _LONGEST_BROADCAST = 2**10
 class TemplateRules:
     """When a subtree is template: it is on ``fewest_pages`` of its host, and on ``least_share`` of them.
 
-    Articles do quote one another, so within an ``article`` or ``main`` element stricter limits hold.
+    A section or language version may be a small part of its host, so ``many_pages`` suffice at any share.
+    Articles do quote one another, so within an ``article`` or ``main`` element only the stricter limits hold.
     """
 
     fewest_pages: int = 3
     least_share: float = 0.3
     fewest_pages_in_article: int = 5
     least_share_in_article: float = 0.8
+    many_pages: int = 50
 
     def __post_init__(self):
         if min(self.least_share, self.least_share_in_article) <= 0:
@@ -84,8 +86,8 @@ def site_templates(pages: DataFrame, rules: TemplateRules) -> DataFrame:
     outlines = hosted.select("host", _described(pages).alias("page")).select("host", "page.*")
     count, share = F.col("documents"), F.col("share")
     in_article = (count >= rules.fewest_pages_in_article) & (share >= rules.least_share_in_article)
-    elsewhere = (count >= rules.fewest_pages) & (share >= rules.least_share)
-    recurring = recurring_hashes(outlines, min(rules.fewest_pages, rules.fewest_pages_in_article))
+    elsewhere = (count >= rules.fewest_pages) & (share >= rules.least_share) | (count >= rules.many_pages)
+    recurring = recurring_hashes(outlines, min(rules.fewest_pages, rules.fewest_pages_in_article, rules.many_pages))
     return recurring.where(F.when(F.col("hash") % 2 == 1, in_article).otherwise(elsewhere))
 
 

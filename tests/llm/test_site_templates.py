@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from patronage.llm import joins
+from patronage.llm import joins, site_templates
 from patronage.llm.queries import page_texts
 from patronage.llm.site_templates import extract_main_text, main_text
 from tests.llm.corpora import assert_passed_through, documents, prose, with_clashing_columns
@@ -37,6 +37,18 @@ def test_unmarked_templates_go_only_on_their_own_host(spark, monkeypatch, most_b
     assert found == dict(enumerate(stories[:3] + framed[3:]))
 
 
+@pytest.mark.parametrize("longest_broadcast", [0, 1024])
+def test_each_section_of_a_large_host_loses_its_own_template(spark, monkeypatch, longest_broadcast):
+    def page(number: int) -> str:
+        if number % 5 == 0:
+            return f"<article><p>{prose(number, 9)}</p><p>As the saying goes</p></article>"
+        return f"<div>Welcome to section {number % 5}</div><p>{prose(number, 9)}</p>"
+
+    monkeypatch.setattr(site_templates, "_LONGEST_BROADCAST", longest_broadcast)
+    found = texts_of(spark, [(n, f"http://wiki.example/{n}", page(n)) for n in range(300)])
+    assert found == {n: prose(n, 9) + "\nAs the saying goes" * (n % 5 == 0) for n in range(300)}
+
+
 def test_articles_keep_quotations_and_copies_but_lose_their_standing_box(spark):
     def page(number: int) -> str:
         quotation = "<p>As the saying goes</p>" * (number < 5)
