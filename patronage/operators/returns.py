@@ -5,6 +5,8 @@ up and cancellations down. A sale keeps the units above the balance before it th
 takes away. A cancellation finds nothing to undo where it takes the balance to a new low below 0.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,31 +16,34 @@ from patronage.session import materialize
 
 _ACCOUNT = ("customer_id", "product_id")
 _ENTRY = (*_ACCOUNT, "invoice_id", "invoice_ts")
+# Accounts are counted by hash bucket, which bounds the list of counts whatever their number is.
+_BUCKETS = 2**16
+# Few enough for a task to sum and sort them without spilling.
+_LINES_PER_TASK = 500_000
+# The accounts of a bucket are busy if it exceeds this share of all lines, or this many lines.
+_BUSY_SHARE = 0.005
+_BUSY_LINES = _LINES_PER_TASK // 4
 
 
 def match_cancellations(ledger: DataFrame) -> DataFrame:
     """One row per customer, product, invoice and time, with the units that were matched and stay open.
 
     ``kind`` is ``sale`` or ``cancellation``; lines whose sign contradicts their invoice code are left
-    out. Units and amounts are positive for both kinds. At equal times, sales come first. Balances
-    are run within days and then over days, so one account with a mass of lines is spread over tasks.
+    out. Units and amounts are positive for both kinds. At equal times, sales come first.
+
+    The lines of most accounts are shuffled once, to as many tasks as the ledger's size calls for.
+    Only busy accounts, which would overload a task, take the further shuffles that part them by day.
     """
-    entries = materialize(_daily_balances(_entries(ledger)))
-    balance = F.col("opening") + F.col("balance")
-    low_before = F.least(F.lit(0), "low_earlier_days", F.col("opening") + F.col("low_before"))
-    low_since = F.least("low_later_days", F.col("opening") + F.col("low_since"))
-    left_over = F.when(is_cancellation(), low_before - balance).otherwise(low_since - balance + F.col("units"))
-    open_units = F.greatest(left_over, F.lit(0))
-    units, amount = (F.col(name).cast("double") for name in ("units", "amount"))
-    return entries.join(_days(entries), [*_ACCOUNT, "day"]).select(
-        *_ENTRY,
-        F.when(is_cancellation(), "cancellation").otherwise("sale").alias("kind"),
-        units,
-        amount,
-        (F.col("units") - open_units).cast("double").alias("matched_units"),
-        open_units.cast("double").alias("open_units"),
-        (amount * (open_units.cast("double") / units)).alias("open_amount"),
-    )
+    lines = _matchable_lines(ledger)
+    bucket = F.pmod(F.xxhash64(*_ACCOUNT), F.lit(_BUCKETS))
+    sizes = dict(lines.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    busy = sorted(number for number, size in sizes.items() if size > min(total * _BUSY_SHARE, _BUSY_LINES))
+    tasks = max(ledger.sparkSession.sparkContext.defaultParallelism, math.ceil(total / _LINES_PER_TASK))
+    if not busy:
+        return _match_by_account(lines, tasks)
+    is_busy = bucket.isin(busy)
+    return _match_by_account(lines.where(~is_busy), tasks).unionByName(_match_by_day(lines.where(is_busy)))
 
 
 def product_return_rates(matched: DataFrame) -> DataFrame:
@@ -58,25 +63,62 @@ def product_return_rates(matched: DataFrame) -> DataFrame:
     return products.withColumn("return_rate", F.try_divide("returned_units", "sold_units"))
 
 
-def _entries(ledger: DataFrame) -> DataFrame:
+def _match_by_account(lines: DataFrame, tasks: int) -> DataFrame:
+    """Match each account within one task. The sums and the windows share a single shuffle."""
+    entries = _balances(_entries(lines.repartition(tasks, *_ACCOUNT)), _ACCOUNT)
+    return _settle(entries, F.col("balance"), F.col("low_before"), F.col("low_since"))
+
+
+def _match_by_day(lines: DataFrame) -> DataFrame:
+    """Run balances within days and then over days, so one account with a mass of lines is spread over tasks."""
+    dated = _entries(lines).withColumn("day", F.col("invoice_ts").cast("date"))
+    entries = materialize(_balances(dated, [*_ACCOUNT, "day"]))
+    balance = F.col("opening") + F.col("balance")
+    low_before = F.least("low_earlier_days", F.col("opening") + F.col("low_before"))
+    low_since = F.least("low_later_days", F.col("opening") + F.col("low_since"))
+    return _settle(entries.join(_days(entries), [*_ACCOUNT, "day"]), balance, low_before, low_since)
+
+
+def _settle(entries: DataFrame, balance: Column, low_before: Column, low_since: Column) -> DataFrame:
+    """Each entry's matched and open units, from its account's balance and the lows before and from it on."""
+    new_low = F.least(F.lit(0), low_before) - balance
+    left_over = F.when(is_cancellation(), new_low).otherwise(low_since - balance + F.col("units"))
+    open_units = F.greatest(left_over, F.lit(0))
+    units, amount = (F.col(name).cast("double") for name in ("units", "amount"))
+    return entries.select(
+        *_ENTRY,
+        F.when(is_cancellation(), "cancellation").otherwise("sale").alias("kind"),
+        units,
+        amount,
+        (F.col("units") - open_units).cast("double").alias("matched_units"),
+        open_units.cast("double").alias("open_units"),
+        (amount * (open_units.cast("double") / units)).alias("open_amount"),
+    )
+
+
+def _matchable_lines(ledger: DataFrame) -> DataFrame:
     quantity = F.col("quantity")
     rounded = F.when(quantity == F.rint(quantity), quantity).otherwise(F.round(quantity, 6))
     lines = complete_lines(ledger).withColumn("units", F.when(is_cancellation(), -rounded).otherwise(rounded))
+    return lines.where(F.col("units") > 0).select(*_ENTRY, "units", "unit_price")
+
+
+def _entries(lines: DataFrame) -> DataFrame:
     units = F.col("units")
     totals = exact_sum(units).alias("units"), exact_sum(units * F.col("unit_price")).alias("amount")
-    return lines.where(units > 0).groupBy(*_ENTRY).agg(*totals)
+    return lines.groupBy(*_ENTRY).agg(*totals)
 
 
 def _change() -> Column:
     return F.when(is_cancellation(), -F.col("units")).otherwise(F.col("units"))
 
 
-def _daily_balances(entries: DataFrame) -> DataFrame:
-    """Add the ``balance`` since the start of the entry's day, and that day's lows before and from it on."""
+def _balances(entries: DataFrame, within) -> DataFrame:
+    """Add the ``balance`` since the start of the entry's group, and that group's lows before and from it on."""
     order = [F.col("invoice_ts"), F.col("cancels"), F.col("invoice_id")]
-    forward, backward = _both_ways([*_ACCOUNT, "day"], order)
-    dated = entries.withColumns({"day": F.col("invoice_ts").cast("date"), "cancels": is_cancellation()})
-    return dated.withColumn("balance", F.sum(_change()).over(forward(0))).withColumns(
+    forward, backward = _both_ways(within, order)
+    marked = entries.withColumn("cancels", is_cancellation())
+    return marked.withColumn("balance", F.sum(_change()).over(forward(0))).withColumns(
         {"low_before": F.min("balance").over(forward(-1)), "low_since": F.min("balance").over(backward(0))}
     )
 

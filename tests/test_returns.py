@@ -4,13 +4,16 @@ import random
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from patronage.operators.returns import match_cancellations
 from patronage.plans.ingestion import store_net_sales
 from patronage.queries import loads
 from patronage.queries import shared_sql as sql
+from patronage.session import default_settings
 from tests.comparing import assert_same_rows, duck
 from tests.made_up import ledger_of, sale, write_ledger
+from tests.measuring import shuffled_rows
 
 
 def by_stack(data_dir, lines=sql.BOTH_YEARS):
@@ -34,6 +37,18 @@ def by_stack(data_dir, lines=sql.BOTH_YEARS):
     return rows
 
 
+def trade(customers, count, year=2011):
+    """Sales and cancellations of two products over four weeks, with equal times and fractions."""
+    chance, lines = random.Random(count), []
+    for _ in range(count):
+        code = chance.choice(["", "", "C"]) + str(chance.randint(1, 40))
+        time = f"{year}-02-{chance.randint(1, 28):02} 0{chance.randint(1, 2)}"
+        units = chance.choice([0.1, 0.2, 1, 3, 8]) * (-2 if "C" in code else 1)
+        customer, product, price = chance.choice(customers), chance.choice("pP"), chance.randint(-1, 9)
+        lines.append(sale(customer, code, time, units, price, product_id=product))
+    return lines
+
+
 def test_busy_accounts_with_ties_and_fractions(spark, tmp_path):
     chance, lines = random.Random(0), []
     for _ in range(1500):
@@ -63,3 +78,27 @@ def test_unmatched_cancellations_are_listed_apart_and_a_rerun_replaces_all(spark
     store_net_sales(ledger, folder)
     assert spark.read.parquet(f"{folder}/area=unmatched").select("invoice_id", "open_units").collect() == [("C2", 3)]
     assert store_net_sales(ledger.limit(0), folder).collect() == []
+
+
+def test_storing_net_sales_shuffles_the_lines_of_ordinary_accounts_once(spark, tmp_path, folder):
+    lines = trade(range(1, 250), 10_000) + trade([0], 200)
+    write_ledger(lines, tmp_path / "mixed.parquet")
+    with shuffled_rows(spark) as shuffled:
+        stored = store_net_sales(spark.read.parquet(str(tmp_path / "mixed.parquet")), folder)
+    assert_same_rows(stored, by_stack(tmp_path, "mixed"))
+    assert sum(shuffled) < 1.5 * len(lines)
+
+
+def test_a_dominant_account_is_matched_in_many_tasks(spark):
+    ledger = ledger_of(spark, trade(range(1, 250), 2000) + trade([0], 6000)).withColumn("product_id", F.lit("p"))
+    with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = dict(match_cancellations(ledger).groupBy(F.spark_partition_id()).count().collect()).values()
+    assert max(sizes) < 0.3 * sum(sizes)
+
+
+def test_a_mass_of_equal_lines_is_summed_before_it_is_shuffled(spark):
+    ledger = ledger_of(spark, [sale(1, "1", "2011-01-01")] * 5000 + [sale(1, "C2", "2011-01-02", -7)])
+    with shuffled_rows(spark) as shuffled:
+        still_open = dict(match_cancellations(ledger).select("invoice_id", "open_units").collect())
+    assert still_open == {"1": 4993, "C2": 0}
+    assert sum(shuffled) < 1000
