@@ -102,3 +102,16 @@ def test_a_mass_of_equal_lines_is_summed_before_it_is_shuffled(spark):
         still_open = dict(match_cancellations(ledger).select("invoice_id", "open_units").collect())
     assert still_open == {"1": 4993, "C2": 0}
     assert sum(shuffled) < 1000
+
+
+def test_return_rates_shuffle_the_lines_of_both_years_once(spark, tmp_path):
+    years = {2010: trade(range(250), 4000, 2010), 2011: trade(range(250), 6000, 2011)}
+    for year, lines in years.items():
+        write_ledger(lines, tmp_path / f"ledger_{year}.parquet")
+    with shuffled_rows(spark) as shuffled:
+        rates = loads.product_return_rates(spark, str(tmp_path)).collect()
+    returned = defaultdict(float)
+    for _, product, _, _, kind, _, _, matched, *_ in by_stack(tmp_path):
+        returned[product] += matched if kind == "sale" else 0
+    assert_same_rows([(row.product_id, row.returned_units) for row in rates], list(returned.items()))
+    assert sum(shuffled) < 1.5 * sum(map(len, years.values()))
