@@ -6,17 +6,19 @@ takes away. A cancellation finds nothing to undo where it takes the balance to a
 """
 
 import math
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronage.frames import small_table
 from patronage.functions.amounts import exact_sum
 from patronage.operators.cleaning import complete_lines, is_cancellation
 from patronage.session import materialize
 
 _ACCOUNT = ("customer_id", "product_id")
 _ENTRY = (*_ACCOUNT, "invoice_id", "invoice_ts")
-# Accounts are counted by hash bucket, which bounds the list of counts whatever their number is.
+# Accounts and products are counted by hash bucket, which bounds the lists of counts whatever their number is.
 _BUCKETS = 2**16
 # Few enough for a task to sum and sort them without spilling.
 _LINES_PER_TASK = 500_000
@@ -32,18 +34,18 @@ def match_cancellations(ledger: DataFrame) -> DataFrame:
     out. Units and amounts are positive for both kinds. At equal times, sales come first.
 
     The lines of most accounts are shuffled once, to as many tasks as the ledger's size calls for.
+    A product's accounts share as few tasks as hold them, so sums by product have little left to shuffle.
     Only busy accounts, which would overload a task, take the further shuffles that part them by day.
     """
     lines = _matchable_lines(ledger)
-    bucket = F.pmod(F.xxhash64(*_ACCOUNT), F.lit(_BUCKETS))
-    sizes = dict(lines.groupBy(bucket).count().collect())
-    total = sum(sizes.values())
-    busy = sorted(number for number, size in sizes.items() if size > min(total * _BUSY_SHARE, _BUSY_LINES))
+    accounts, products = _bucket_sizes(lines)
+    total = sum(accounts.values())
+    busy = sorted(number for number, size in accounts.items() if size > min(total * _BUSY_SHARE, _BUSY_LINES))
     tasks = max(ledger.sparkSession.sparkContext.defaultParallelism, math.ceil(total / _LINES_PER_TASK))
     if not busy:
-        return _match_by_account(lines, tasks)
-    is_busy = bucket.isin(busy)
-    return _match_by_account(lines.where(~is_busy), tasks).unionByName(_match_by_day(lines.where(is_busy)))
+        return _match_by_account(lines, products, tasks)
+    is_busy = _bucket(*_ACCOUNT).isin(busy)
+    return _match_by_account(lines.where(~is_busy), products, tasks).unionByName(_match_by_day(lines.where(is_busy)))
 
 
 def product_return_rates(matched: DataFrame) -> DataFrame:
@@ -63,9 +65,38 @@ def product_return_rates(matched: DataFrame) -> DataFrame:
     return products.withColumn("return_rate", F.try_divide("returned_units", "sold_units"))
 
 
-def _match_by_account(lines: DataFrame, tasks: int) -> DataFrame:
-    """Match each account within one task. The sums and the windows share a single shuffle."""
-    entries = _balances(_entries(lines.repartition(tasks, *_ACCOUNT)), _ACCOUNT)
+def _bucket(*keys: str) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
+
+
+def _bucket_sizes(lines: DataFrame) -> tuple[dict[int, int], dict[int, int]]:
+    """The number of lines in each bucket of accounts and in each bucket of products, from one pass."""
+    buckets = lines.select(F.posexplode(F.array(_bucket(*_ACCOUNT), _bucket("product_id"))).alias("side", "bucket"))
+    sizes = {}, {}
+    for side, bucket, size in buckets.groupBy("side", "bucket").count().collect():
+        sizes[side][bucket] = size
+    return sizes
+
+
+def _with_task(lines: DataFrame, products: dict[int, int], tasks: int) -> DataFrame:
+    """Add each account's ``task``: the buckets of products are laid end to end and cut into equal shares.
+
+    An account's hash picks its place within the bucket, so a popular product is spread over several tasks.
+    """
+    buckets = sorted(products)
+    sizes = [products[bucket] for bucket in buckets]
+    stretches = zip(buckets, accumulate(sizes, initial=0), sizes)
+    layout = small_table(lines.sparkSession, stretches, "bucket bigint, start bigint, size bigint")
+    place = F.col("start") + F.pmod(F.xxhash64(*_ACCOUNT), "size")
+    task = (place / (sum(sizes) // tasks + 1)).cast("int")
+    placed = lines.join(F.broadcast(layout), _bucket("product_id") == F.col("bucket"), "left")
+    return placed.select(*lines.columns, task.alias("task"))
+
+
+def _match_by_account(lines: DataFrame, products: dict[int, int], tasks: int) -> DataFrame:
+    """Match each account within one task. With the task among their keys, the sums and windows share one shuffle."""
+    placed = _with_task(lines, products, tasks).repartitionById(tasks, "task")
+    entries = _balances(_entries(placed, "task"), [*_ACCOUNT, "task"])
     return _settle(entries, F.col("balance"), F.col("low_before"), F.col("low_since"))
 
 
@@ -103,10 +134,10 @@ def _matchable_lines(ledger: DataFrame) -> DataFrame:
     return lines.where(F.col("units") > 0).select(*_ENTRY, "units", "unit_price")
 
 
-def _entries(lines: DataFrame) -> DataFrame:
+def _entries(lines: DataFrame, *kept: str) -> DataFrame:
     units = F.col("units")
     totals = exact_sum(units).alias("units"), exact_sum(units * F.col("unit_price")).alias("amount")
-    return lines.groupBy(*_ENTRY).agg(*totals)
+    return lines.groupBy(*_ENTRY, *kept).agg(*totals)
 
 
 def _change() -> Column:

@@ -15,5 +15,10 @@ def shuffled_rows(spark):
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    rows += (store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    jobs = tracker.getJobIdsForGroup(group)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # Once its store is full, Spark forgets skipped stages first. They wrote nothing; all that ran must be there.
+    known = [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+    completed = sum(stage.status().toString() == "COMPLETE" for stage in known)
+    assert completed == sum(store.job(job).numCompletedStages() for job in jobs)
+    rows += (stage.shuffleWriteRecords() for stage in known)

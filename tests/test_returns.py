@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from patronage.operators.returns import match_cancellations
+from patronage.operators.returns import match_cancellations, product_return_rates
 from patronage.plans.ingestion import store_net_sales
 from patronage.queries import loads
 from patronage.queries import shared_sql as sql
@@ -115,3 +115,24 @@ def test_return_rates_shuffle_the_lines_of_both_years_once(spark, tmp_path):
         returned[product] += matched if kind == "sale" else 0
     assert_same_rows([(row.product_id, row.returned_units) for row in rates], list(returned.items()))
     assert sum(shuffled) < 1.5 * sum(map(len, years.values()))
+
+
+def test_a_product_is_summed_in_few_tasks_however_many_customers_buy_it(spark):
+    products = [str(number) for number in range(300)]
+    lines = [sale(customer, "1", "2011-01-01", 4, product_id=code) for code in products for customer in range(20)]
+    lines += [sale(7, "C2", "2011-01-02", -5, product_id=code) for code in products]
+    matched = match_cancellations(ledger_of(spark, lines))
+    with shuffled_rows(spark) as shuffled:
+        rates = product_return_rates(matched).collect()
+    assert_same_rows([row[:4] for row in rates], [(code, 80.0, 4.0, 1.0) for code in products])
+    tasks = spark.sparkContext.defaultParallelism
+    assert sum(shuffled) <= len(lines) + len(products) + 2 * tasks
+
+
+def test_a_dominant_product_is_matched_in_many_tasks(spark, tmp_path):
+    ledger = ledger_of(spark, trade(range(1000), 6000)).withColumn("product_id", F.lit("p"))
+    ledger.toPandas().to_parquet(tmp_path / "popular.parquet")
+    matched = match_cancellations(ledger)
+    assert_same_rows(matched, by_stack(tmp_path, "popular"))
+    sizes = dict(matched.groupBy(F.spark_partition_id()).count().collect()).values()
+    assert max(sizes) < 2 * sum(sizes) / spark.sparkContext.defaultParallelism
